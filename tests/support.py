@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tripweave import plain_sql
@@ -59,3 +63,45 @@ def assert_matches_sql(actual: DataFrame, folder: str | Path, name: str) -> None
     expected = sql(folder, plain_sql.statement(name))
     assert actual.columns == expected.columns
     assert_same_rows(actual, expected.fetchall())
+
+
+def write_table(folder: Path, name: str, rows: Iterable[tuple], part: str = "part") -> None:
+    """Add a file to an input table. Raw tables get their `loaded_at` filled in."""
+    schema = arrow_schema(name)
+    stamp = (datetime(2026, 2, 1),) if name.startswith("raw_") else ()
+    records = [dict(zip(schema.names, (*row, *stamp))) for row in rows]
+    table_folder = folder / f"{name}.parquet"
+    table_folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, schema), table_folder / f"{part}.parquet")
+
+
+def write_dataset(folder: Path, **tables: Iterable[tuple]) -> str:
+    """A folder with all input tables, empty where none is given."""
+    for name in SCHEMAS:
+        write_table(folder, name, tables.get(name, []))
+    return str(folder)
+
+
+def read_table(folder: str | Path, name: str) -> list[tuple]:
+    return sql(folder, f"FROM {name}").fetchall()
+
+
+def arrow_schema(name: str) -> pa.Schema:
+    kinds = {"bigint": "int64", "int": "int32", "date": "date32", "timestamp_ntz": "timestamp[us]"}
+    columns = [column.split() for column in SCHEMAS[name].split(", ")]
+    return pa.schema([(column, kinds.get(kind, kind)) for column, kind in columns])
+
+
+def run_all(names: Iterable[str], check: Callable[[str], object]) -> dict[str, Future]:
+    """Run a check per name, several at a time, as small Spark jobs mostly wait for planning."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+def clock(seconds: int) -> str:
+    return f"{seconds // 3600}:{seconds // 60 % 60:02d}:{seconds % 60:02d}"
+
+
+def timetable(trip_id: str, *calls: tuple[str, str]) -> list[tuple]:
+    """Raw stop times of a trip from pairs of a stop and a time such as `8:05`."""
+    return [(trip_id, f"{at}:00", f"{at}:00", stop, n) for n, (stop, at) in enumerate(calls, 1)]

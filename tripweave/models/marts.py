@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.operators.joins import collapse, lookup, side_by_side
+from tripweave.schemas import FEED_TABLES
+from tripweave.storage.scratch import materialize
 
 # Labels of the GTFS route_type and direction_id codes.
 TRANSIT_TYPES = {
@@ -37,19 +39,60 @@ _TRIP_DETAILS = ("route_id", "trip_headsign", "direction_id")
 _VISIT = ("trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time")
 
 
-def all_marts(staged: Mapping[str, DataFrame], scope: Sequence[str] = ()) -> dict[str, DataFrame]:
-    routes, stops, trips = staged["routes"], staged["stops"], staged["trips"]
-    stop_times = staged["stop_times"]
+def all_marts(
+    staged: Mapping[str, DataFrame], scope: Sequence[str] = (), share_visits: bool = True
+) -> dict[str, DataFrame]:
+    """The six marts by name.
+
+    With `share_visits`, the stop times are joined and reduced once, right away, for all four marts
+    that count them. Without it the marts are independent plans, which suits reading only some.
+    """
+    routes, stops, trips, stop_times = (staged[table] for table in FEED_TABLES)
+    visits = None
+    if share_visits:
+        visits = materialize(stop_visits(trips, stop_times, scope, _TRIP_DETAILS))
     return {
         "fct_trip_stops": trip_stops(routes, stops, trips, stop_times, scope),
-        "fct_stops_per_route": stops_per_route(routes, trips, stop_times, scope),
-        "fct_busiest_routes": busiest_routes(routes, trips, stop_times, scope),
-        "fct_stop_popularity": stop_popularity(stops, trips, stop_times, scope),
+        "fct_stops_per_route": stops_per_route(routes, trips, stop_times, scope, visits),
+        "fct_busiest_routes": busiest_routes(routes, trips, stop_times, scope, visits),
+        "fct_stop_popularity": stop_popularity(stops, trips, stop_times, scope, visits),
         "fct_route_type_summary": route_type_summary(routes, scope),
-        "fct_direction_analysis": direction_analysis(routes, trips, stop_times, scope),
+        "fct_direction_analysis": direction_analysis(routes, trips, stop_times, scope, visits),
     }
 
 
+def stop_visits(
+    trips: DataFrame,
+    stop_times: DataFrame,
+    scope: Sequence[str] = (),
+    by: Sequence[str] = ("route_id",),
+) -> DataFrame:
+    """The `visits` and outermost times per stop and trip columns `by`, null for unknown trips.
+
+    This is all that the aggregate marts need of the largest table. Each takes it as `visits`, at
+    its own grain or a finer one, or else works it out.
+    """
+    listings = collapse(trips, *scope, "trip_id", *by)
+    visits = lookup(stop_times, listings, [*scope, "trip_id"], "left").select(
+        *scope,
+        "stop_id",
+        *by,
+        F.coalesce("copies", F.lit(1)).alias("visits"),
+        F.col("arrival_time").alias("earliest_arrival"),
+        F.col("departure_time").alias("latest_departure"),
+    )
+    return add_visits(visits, [*scope, "stop_id", *by])
+
+
+def add_visits(visits: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
+    return visits.groupBy(*keys).agg(
+        F.sum("visits").alias("visits"),
+        F.min("earliest_arrival").alias("earliest_arrival"),
+        F.max("latest_departure").alias("latest_departure"),
+        *further,
+    )
+
+
 def trip_stops(
     routes: DataFrame,
     stops: DataFrame,
@@ -74,57 +117,54 @@ def trip_stops(
 
 
 def stops_per_route(
-    routes: DataFrame, trips: DataFrame, stop_times: DataFrame, scope: Sequence[str] = ()
+    routes: DataFrame,
+    trips: DataFrame,
+    stop_times: DataFrame,
+    scope: Sequence[str] = (),
+    visits: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct stops and trips per route name, counted from the stop times.
 
     Stop times of an unknown trip or route share the row without names.
     """
-    trip_routes = trips.select(*scope, "trip_id", "route_id").distinct()
-    names = routes.select(*scope, "route_id", *ROUTE_NAME).distinct()
-
-    def count_per_name(visits: DataFrame, counted: str, alias: str) -> DataFrame:
-        routed = lookup(visits, trip_routes, [*scope, "trip_id"], "left")
-        per_route = routed.select(*scope, "route_id", counted).distinct()
-        named = lookup(per_route, names, [*scope, "route_id"], "left")
-        return named.groupBy(*scope, *ROUTE_NAME).agg(F.count_distinct(counted).alias(alias))
-
+    if visits is None:
+        visits = stop_visits(trips, stop_times, scope)
+    keys, trip = [*scope, *ROUTE_NAME], [*scope, "trip_id"]
+    listings = trips.select(*trip, "route_id").distinct()
+    running = lookup(stop_times.select(*trip).distinct(), listings, trip, "left")
     return side_by_side(
-        [*scope, *ROUTE_NAME],
-        count_per_name(stop_times, "stop_id", "total_stops"),
-        count_per_name(stop_times.select(*scope, "trip_id").distinct(), "trip_id", "total_trips"),
+        keys,
+        _count_by_name(visits, routes, scope, keys, total_stops="stop_id"),
+        _count_by_name(running, routes, scope, keys, total_trips="trip_id"),
     )
 
 
 def busiest_routes(
-    routes: DataFrame, trips: DataFrame, stop_times: DataFrame, scope: Sequence[str] = ()
+    routes: DataFrame,
+    trips: DataFrame,
+    stop_times: DataFrame,
+    scope: Sequence[str] = (),
+    visits: DataFrame | None = None,
 ) -> DataFrame:
     """Trips, stops, stop events and stops per trip for each route name and type.
 
     Trips without stop times count, and a route without trips has zeros and no average.
     """
-    keys = [*scope, *ROUTE_NAME_AND_TYPE]
-    names = collapse(routes, *scope, "route_id", *ROUTE_NAME_AND_TYPE)
-    trip_routes = collapse(trips, *scope, "trip_id", "route_id")
-    trip_counts = (
-        lookup(trips, names, [*scope, "route_id"])
-        .groupBy(*keys)
-        .agg(F.count_distinct("trip_id").alias("total_trips"))
-    )
-    route_stops = (
-        lookup(stop_times, trip_routes, [*scope, "trip_id"])
-        .groupBy(*scope, "route_id", "stop_id")
-        .agg(F.sum("copies").alias("events"))
-    )
-    stop_counts = (
-        lookup(route_stops, names, [*scope, "route_id"])
-        .groupBy(*keys)
-        .agg(
+    if visits is None:
+        visits = stop_visits(trips, stop_times, scope)
+    keys, route = [*scope, *ROUTE_NAME_AND_TYPE], [*scope, "route_id"]
+    names = collapse(routes, *route, *ROUTE_NAME_AND_TYPE)
+    named_trips = lookup(trips, names, route).groupBy(*keys)
+    named_visits = lookup(visits, names, route).groupBy(*keys)
+    counts = side_by_side(
+        keys,
+        routes.select(*keys),
+        named_trips.agg(F.count_distinct("trip_id").alias("total_trips")),
+        named_visits.agg(
             F.count_distinct("stop_id").alias("unique_stops"),
-            F.sum(F.col("events") * F.col("copies")).alias("total_stop_events"),
-        )
+            F.sum(F.col("visits") * F.col("copies")).alias("total_stop_events"),
+        ),
     )
-    counts = side_by_side(keys, routes.select(*keys), trip_counts, stop_counts)
     # Whole hundredths keep ties exact: 201 / 200 is 1.01, which no division of doubles gives.
     hundredths = F.expr("(200 * total_stop_events + total_trips) DIV nullif(2 * total_trips, 0)")
     return counts.withColumn("avg_stops_per_trip", hundredths / 100)
@@ -139,44 +179,27 @@ def top_routes(busiest: DataFrame, count: int) -> DataFrame:
 
 
 def stop_popularity(
-    stops: DataFrame, trips: DataFrame, stop_times: DataFrame, scope: Sequence[str] = ()
+    stops: DataFrame,
+    trips: DataFrame,
+    stop_times: DataFrame,
+    scope: Sequence[str] = (),
+    visits: DataFrame | None = None,
 ) -> DataFrame:
     """Visits, serving routes, and first and last times of each stop.
 
     Times are compared as text, so `10:00:00` comes before `7:00:00`.
     """
-    return popularity_from_visits(stops, route_visits(trips, stop_times, scope), scope)
-
-
-def route_visits(trips: DataFrame, stop_times: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Visits and outermost times per stop and route. Parts of it add up with `add_visits`."""
-    trip_routes = collapse(trips, *scope, "trip_id", "route_id")
-    visits = lookup(stop_times, trip_routes, [*scope, "trip_id"], "left").select(
-        *scope,
-        "stop_id",
-        "route_id",
-        F.coalesce("copies", F.lit(1)).alias("visits"),
-        F.col("arrival_time").alias("earliest_arrival"),
-        F.col("departure_time").alias("latest_departure"),
-    )
-    return add_visits(visits, [*scope, "stop_id", "route_id"])
-
-
-def add_visits(visits: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
-    return visits.groupBy(*keys).agg(
-        F.sum("visits").alias("visits"),
-        F.min("earliest_arrival").alias("earliest_arrival"),
-        F.max("latest_departure").alias("latest_departure"),
-        *further,
-    )
+    if visits is None:
+        visits = stop_visits(trips, stop_times, scope)
+    return popularity_from_visits(stops, visits, scope)
 
 
 def popularity_from_visits(
     stops: DataFrame, visits: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The stop popularity mart from the result of `route_visits`."""
+    """The stop popularity mart from the result of `stop_visits`."""
     keys = [*scope, "stop_id"]
-    per_stop = add_visits(visits, keys, F.count("route_id").alias("routes"))
+    per_stop = add_visits(visits, keys, F.count_distinct("route_id").alias("routes"))
     return lookup(collapse(stops, *keys, *_STOP_DETAILS), per_stop, keys, "left").select(
         *keys,
         *_STOP_DETAILS,
@@ -198,25 +221,21 @@ def route_type_summary(routes: DataFrame, scope: Sequence[str] = ()) -> DataFram
 
 
 def direction_analysis(
-    routes: DataFrame, trips: DataFrame, stop_times: DataFrame, scope: Sequence[str] = ()
+    routes: DataFrame,
+    trips: DataFrame,
+    stop_times: DataFrame,
+    scope: Sequence[str] = (),
+    visits: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct trips and stops per route name, direction and headsign."""
+    if visits is None:
+        visits = stop_visits(trips, stop_times, scope, _TRIP_DETAILS)
     keys = [*scope, *ROUTE_NAME, "direction_id", "trip_headsign"]
-    names = routes.select(*scope, "route_id", *ROUTE_NAME).distinct()
-    directed = trips.where("direction_id IS NOT NULL")
-    directed = directed.select(*scope, "trip_id", *_TRIP_DETAILS).distinct()
-    visits = lookup(stop_times, directed, [*scope, "trip_id"])
-    served = visits.select(*scope, *_TRIP_DETAILS, "stop_id").distinct()
-
-    def count_per_name(rows: DataFrame, counted: str, alias: str) -> DataFrame:
-        named = lookup(rows, names, [*scope, "route_id"], "left")
-        return named.groupBy(*keys).agg(F.count_distinct(counted).alias(alias))
-
     counts = side_by_side(
         keys,
-        count_per_name(directed, "trip_id", "total_trips"),
-        count_per_name(served, "stop_id", "unique_stops"),
-    )
+        _count_by_name(trips, routes, scope, keys, total_trips="trip_id"),
+        _count_by_name(visits, routes, scope, keys, unique_stops="stop_id"),
+    ).where("direction_id IS NOT NULL")
     return counts.select(
         *scope,
         *ROUTE_NAME,
@@ -228,6 +247,15 @@ def direction_analysis(
     )
 
 
+def _count_by_name(
+    rows: DataFrame, routes: DataFrame, scope: Sequence[str], keys: Sequence[str], **counted: str
+) -> DataFrame:
+    """Distinct counts per `keys`, after giving the rows their routes' names or nulls."""
+    names = routes.select(*scope, "route_id", *ROUTE_NAME).distinct()
+    groups = lookup(rows, names, [*scope, "route_id"], "left").groupBy(*keys)
+    return groups.agg(*[F.count_distinct(column).alias(name) for name, column in counted.items()])
+
+
 def _label(column: str, labels: Mapping[str, str]) -> Column:
     known = [F.when(F.col(column) == code, label) for code, label in labels.items()]
     return F.coalesce(*known, F.lit(UNKNOWN))

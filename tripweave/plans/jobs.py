@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import suppress
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,11 @@ from tripweave.plans import publish, refresh, weekly
 from tripweave.plans.backfill import backfill
 from tripweave.plans.pending import unseen_archives
 from tripweave.quality.profile import column_profile
-from tripweave.schemas import FEED_TABLES, raw_name
+from tripweave.schemas import raw_name
 from tripweave.sources.archives import list_members, unpack, zip_files
 from tripweave.sources.dataset import Dataset, Source
 from tripweave.sources.export import export_feed, import_feed
 from tripweave.sources.synthetic import synthetic_feed
-from tripweave.storage import files
 from tripweave.storage.scratch import scratch_path
 from tripweave.storage.store import TableStore, append, replace
 
@@ -116,14 +116,13 @@ def feed_export_roundtrip(
     parts = export_feed(Dataset.open(spark, source).feed(), folder)
     logger.info("wrote %d zip files to %s", parts, folder)
     loaded_at = load_time()
-    names = {table: f"reloaded_{raw_name(table)}" for table in FEED_TABLES}
     store.commit(
         {
-            names[table]: replace(rows.withColumn("loaded_at", loaded_at))
+            raw_name(table): replace(rows.withColumn("loaded_at", loaded_at))
             for table, rows in import_feed(spark, folder).items()
         }
     )
-    profile = column_profile({table: store.read(name) for table, name in names.items()})
+    profile = column_profile(Dataset(spark, store.root).feed())
     return profile.select(
         "table_name", "column_name", "row_count", "filled", "distinct_values", "text_bytes"
     )
@@ -131,10 +130,10 @@ def feed_export_roundtrip(
 
 def _real_or_synthetic(data: Dataset) -> DataFrame:
     """The dataset's archives if one is a zip; else a made-up feed. The source is never changed."""
-    present = files.exists(data.spark, data.folder)
-    if present and not list_members(data.archives).where("is_zip").isEmpty():
-        return data.archives
-    logger.warning("no readable archive in %s, so a synthetic feed is loaded", data.folder)
+    with suppress(FileNotFoundError):
+        if not list_members(data.archives).where("is_zip").isEmpty():
+            return data.archives
+    logger.warning("no readable archive in %s, so a synthetic feed is loaded", data.folders)
     folder = f"{scratch_path(data.spark)}/synthetic"
     export_feed(synthetic_feed(data.spark), folder, single_archive=True)
     return zip_files(data.spark, folder)

@@ -7,8 +7,8 @@ can be stopped anywhere and simply be started again.
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Mapping
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +62,7 @@ def run_stages(
             try:
                 attempt(name, 1)
             except Exception:
-                time.sleep(retry_delay_s)
+                sleep(retry_delay_s)
                 attempt(name, 2)
     finally:
         rows = literal_table(

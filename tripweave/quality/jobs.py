@@ -110,4 +110,5 @@ def load_value_faults(
 def _models(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     """All ten models as plans, so that a check reads only the columns that it needs."""
     staged = read_staged(spark, source)
-    return {**{staged_name(table): rows for table, rows in staged.items()}, **all_marts(staged)}
+    views = {staged_name(table): rows for table, rows in staged.items()}
+    return {**views, **all_marts(staged, share_visits=False)}

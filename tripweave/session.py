@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches take a few kilobytes each, so a task can hold many before it has to sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    # Loops and streams run the same stages again and again; this keeps them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tripweave.operators.joins import lookup, stack
 from tripweave.storage.scratch import materialize, materialize_counted, materialize_measured
 
-# Both sides advance in the same step unless one has this many times more links to follow.
-_IMBALANCE = 4
+# A side waits if it has more links to follow than this, which is far more than the other side has.
+_AFFORDABLE_LINKS = "64 + 4 * least(forward_links, backward_links)"
 
 
 def betweenness(stops: DataFrame, links: DataFrame, pairs: int, seed: int) -> DataFrame:
@@ -102,9 +102,8 @@ def _assess(reached: DataFrame, seed: int) -> DataFrame:
 
 def _advance(reached: DataFrame, searches: DataFrame, steps: DataFrame, seed: int) -> DataFrame:
     """Take the cheaper side of each search, or both, one link further."""
-    own_links = "if(is_forward, forward_links, backward_links)"
     going = lookup(reached, searches, "pair").selectExpr(
-        "*", f"{own_links} <= {_IMBALANCE} * least(forward_links, backward_links) AS moves"
+        "*", f"if(is_forward, forward_links, backward_links) <= {_AFFORDABLE_LINKS} AS moves"
     )
     stayed = going.selectExpr(
         "pair", "is_forward", "stop_id", "ways", "path", "if(moves, 0, pending) AS pending"

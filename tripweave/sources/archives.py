@@ -31,6 +31,7 @@ RELEASE_ORDER = ("published_at", "archive_id")
 # Records of all tables share one layout: slot i holds the table's i-th wanted column, as text.
 SLOTS = tuple(f"slot_{i}" for i in range(max(map(len, FEED_COLUMNS.values()))))
 
+_PROBLEMS = ("invalid_archive", "absent", "malformed")
 _ZIP_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -44,9 +45,7 @@ def zip_files(spark: SparkSession, path: str, stream_options: dict | None = None
     found = reader.format("binaryFile").schema(_ZIP_FILE_SCHEMA)
     modified = F.col("modificationTime").cast("timestamp_ntz")
     return found.load(path, pathGlobFilter="*.zip", recursiveFileLookup=True).select(
-        F.shiftrightunsigned(F.xxhash64("path", "modificationTime", "length"), 1).alias(
-            "archive_id"
-        ),
+        F.expr("shiftrightunsigned(xxhash64(path, modificationTime, length), 1) AS archive_id"),
         F.element_at(F.split("path", "/"), -2).alias("feed_id"),
         modified.alias("published_at"),
         modified.alias("received_at"),
@@ -175,15 +174,11 @@ def unpack(
         .drop("record_number"),
         "table_name",
     )
-    members = (
-        records.groupBy("archive_id", "table_name", "problem")
-        .agg(F.count_if("kept").alias("kept"), F.count_if(~F.col("kept")).alias("dropped"))
-        .groupBy("archive_id", "table_name")
-        .agg(
-            F.coalesce(F.max("problem"), F.lit("ok")).alias("status"),
-            F.sum("kept").alias("rows_kept"),
-            F.sum("dropped").alias("rows_dropped"),
-        )
+    problems = [F.when(F.bool_or(F.col("problem") == name), name) for name in _PROBLEMS]
+    members = records.groupBy("archive_id", "table_name").agg(
+        F.coalesce(*problems, F.lit("ok")).alias("status"),
+        F.count_if("kept").alias("rows_kept"),
+        F.count_if(~F.col("kept")).alias("rows_dropped"),
     )
     described = members.join(archives.select(*ARCHIVE_COLUMNS), "archive_id")
     return Unpacked(materialize(described), records)

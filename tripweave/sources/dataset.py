@@ -12,51 +12,45 @@ from tripweave.storage.store import TableStore
 
 
 class Dataset:
-    """A folder with a `<table>.parquet` file or subfolder per input table.
+    """Input tables, taken from the given DataFrames or else from the first folder that has them.
 
-    DataFrames given by table name take the place of the folder's tables. Where the folder has no
-    `feed_archives` table, the zip files in it are the archives.
+    A folder holds a table as a `<table>.parquet` file or subfolder, or as the output of another job.
+    Tables that a refresh has loaded hold many feeds, of which `feed_id` picks one. Where there is no
+    `feed_archives` table, the zip files in the first folder are the archives.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame):
+    def __init__(
+        self, spark: SparkSession, *folders: str, feed_id: str | None = None, **tables: DataFrame
+    ):
         self.spark = spark
-        self._folder = None if folder is None else str(folder)
+        self.folders = [str(folder) for folder in folders]
+        self._feed_id = feed_id
         self._tables = tables
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Dataset:
         return source if isinstance(source, Dataset) else cls(spark, source)
 
-    @classmethod
-    def of_loaded_feed(cls, store: TableStore, feed_id: str, folder: str | None = None) -> Dataset:
-        """One feed's raw tables as a refresh has stored them, with other tables from `folder`."""
-        raw = {
-            name: store.read(name).where(F.col("feed_id") == feed_id).drop("feed_id", "archive_id")
-            for name in map(raw_name, FEED_TABLES)
-        }
-        return cls(store.spark, folder, **raw)
-
-    @property
-    def folder(self) -> str:
-        if self._folder is None:
-            raise LookupError(f"no folder was given, only the tables {sorted(self._tables)}")
-        return self._folder
-
     def table(self, name: str) -> DataFrame:
         if name in self._tables:
             return self._tables[name]
-        if self._is_zip_folder(name):
-            return zip_files(self.spark, self.folder)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        for folder in self.folders:
+            if self._has_files(folder, name):
+                return self.spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+            store = TableStore(self.spark, folder)
+            if name in store.tables:
+                return self._one_feed(store.read(name))
+        return zip_files(self.spark, self._zip_folder(name))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table's files as they arrive."""
         options = {"maxFilesPerTrigger": files_per_batch}
-        if self._is_zip_folder(name):
-            return zip_files(self.spark, self.folder, options)
-        # A stream takes a single file only when it is named by a glob pattern, hence the braces.
-        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        for folder in self.folders:
+            if self._has_files(folder, name):
+                # A stream takes a single file only if a glob pattern names it, hence the braces.
+                reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
+                return reader.parquet(f"{folder}/{{{name}.parquet}}")
+        return zip_files(self.spark, self._zip_folder(name), options)
 
     def feed(self) -> dict[str, DataFrame]:
         """The four raw tables, by their short names."""
@@ -94,10 +88,20 @@ class Dataset:
     def archives(self) -> DataFrame:
         return self.table("feed_archives")
 
-    def _is_zip_folder(self, name: str) -> bool:
-        return name == "feed_archives" and not files.exists(
-            self.spark, f"{self.folder}/{name}.parquet"
-        )
+    def _has_files(self, folder: str, name: str) -> bool:
+        return files.exists(self.spark, f"{folder}/{name}.parquet")
+
+    def _zip_folder(self, name: str) -> str:
+        if name == "feed_archives" and self.folders and files.exists(self.spark, self.folders[0]):
+            return self.folders[0]
+        raise FileNotFoundError(f"no {name} in {self.folders}")
+
+    def _one_feed(self, rows: DataFrame) -> DataFrame:
+        if "feed_id" not in rows.columns:
+            return rows
+        if self._feed_id is None:
+            raise ValueError("the stored tables are kept by feed, so one feed has to be named")
+        return rows.where(F.col("feed_id") == self._feed_id).drop("feed_id", "archive_id")
 
 
 # What every job takes as its input: a dataset, or the path of its folder.

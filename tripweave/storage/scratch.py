@@ -7,6 +7,10 @@ optimizer its real size, which decides whether a later join may broadcast it.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 from tripweave.storage import files
 
 _run_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -27,13 +32,28 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path that lasts as long as the Spark application."""
+def _run_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)
     if run not in _run_folders:
         _run_folders[run] = files.make_temporary_folder(spark, shared)
-    return f"{_run_folders[run]}/{uuid4().hex}"
+    return _run_folders[run]
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts as long as the Spark application, or the current `scratch_scope`."""
+    return f"{_scope_folder.get() or _run_folder(spark)}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the scratch tables made inside the block at its end, for jobs that run for months."""
+    with files.short_lived_folder(spark, _run_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -45,7 +65,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, float | None]:
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """`materialize`, and the value of one aggregate taken during the same pass."""
     observation = Observation()
     written = materialize(rows.observe(observation, measure.alias("value")))

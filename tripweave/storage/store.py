@@ -85,11 +85,8 @@ class TableStore:
             raise LookupError(f"no table {name} in {self.root}")
         return self._rows(name, self._state["tables"][name])
 
-    def read_or_empty(self, name: str, schema: StructType | str) -> DataFrame:
-        if name in self.tables:
-            return self.read(name)
-        parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return empty_table(self.spark, parsed)
+    def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
+        return self.read(name) if name in self.tables else empty_table(self.spark, schema)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as read back."""
@@ -102,8 +99,7 @@ class TableStore:
 
         @inheritable_thread_target(self.spark)
         def apply(name: str) -> dict:
-            earlier = self._state["tables"].get(name) if changes[name].keeps_old_rows else None
-            table = self._write(name, changes[name], earlier, number)
+            table = self._write(name, changes[name], self._base(name, changes[name]), number)
             return self._merge_recent(name, table, number)
 
         with ThreadPoolExecutor(max(1, len(changes))) as pool:
@@ -116,13 +112,30 @@ class TableStore:
         files.create_text(self.spark, f"{self.root}/_commits/{number:010d}.json", json.dumps(state))
         self._state = state
 
-    def _write(self, name: str, change: Change, earlier: dict | None, number: int) -> dict:
-        """Write a change to new folders and return the table's description with them added."""
-        table = earlier or {
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and abandoned writes, for an operator to clear between runs."""
+        used = {write["id"] for table in self._state["tables"].values() for write in table["writes"]}
+        folders = files.matches(self.spark, f"{self.root}/*/{{rows,keys}}/write_id=*")
+        return [folder for folder in folders if folder.rpartition("=")[2] not in used]
+
+    def _base(self, name: str, change: Change) -> dict:
+        """The description of the table that a change builds on."""
+        stored = self._state["tables"].get(name)
+        if stored and (stored["incremental"] or change.keeps_old_rows):
+            same_columns = StructType.fromJson(stored["rows"]).names == change.rows.columns
+            if not same_columns:
+                raise ValueError(f"{name} in {self.root} has other columns; use another folder")
+            if change.keeps_old_rows:
+                return stored
+        return {
             "rows": change.rows.schema.jsonValue(),
             "by_date": change.by_date,
+            "incremental": change.keeps_old_rows,
             "writes": [],
         }
+
+    def _write(self, name: str, change: Change, table: dict, number: int) -> dict:
+        """Write a change to new folders and return the table's description with them added."""
         write_id = f"{number:010d}-{uuid4().hex[:12]}"
         folder = f"{self.root}/{name}/rows/write_id={write_id}"
         if table["by_date"]:

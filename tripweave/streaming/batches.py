@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tripweave.operators.joins import stack
 from tripweave.schemas import empty_table
-from tripweave.storage.scratch import materialize
+from tripweave.storage.scratch import materialize, scratch_scope
 from tripweave.storage.store import Change, TableStore
 
 Changes = Mapping[str, Change]
@@ -58,7 +58,8 @@ def apply_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(batch.sparkSession, root)
         if batch_id > store.batch_id:
-            store.commit(changes_for(store, batch), batch_id)
+            with scratch_scope(spark):
+                store.commit(changes_for(store, batch), batch_id)
 
     run_query(stream.writeStream.foreachBatch(apply), f"{root}/_checkpoint", pace)
     store = TableStore(spark, root)

@@ -10,7 +10,7 @@ from tripweave.operators.joins import side_by_side
 from tripweave.storage.store import TableStore, append
 from tripweave.streaming.batches import Changes, first_deliveries
 
-LANDED = "landed_updates"
+LANDED = "trip_updates"
 QUARANTINED = "quarantined_updates"
 
 # A report counts as late if it reaches the collector more than this long after it was made.

@@ -41,7 +41,7 @@ def popularity_changes(
 
     The first batch also writes the rows of the stops that nothing has visited yet.
     """
-    visits = marts.route_visits(trips, stage("stop_times", stop_times))
+    visits = marts.stop_visits(trips, stage("stop_times", stop_times))
     touched = stop_times.select("stop_id").distinct()
     if ROUTE_VISITS in store.tables:
         earlier = lookup(store.read(ROUTE_VISITS), touched, "stop_id", "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.geo import DEFAULT_REGION, Region
 from tripweave.models.staging import read_staged
-from tripweave.schemas import literal_table
+from tripweave.schemas import literal_table, raw_name
 from tripweave.sources.dataset import Dataset, Source
 from tripweave.storage.scratch import materialize
 from tripweave.storage.store import TableStore, replace, upsert
@@ -120,10 +120,13 @@ def sample_feed(
     one_in: int = 10,
     seed: int = 0,
 ) -> DataFrame:
-    """Write a small consistent feed with a share of each route's trips, and list the draw."""
+    """Write a small consistent feed with a share of each route's trips, and list the draw.
+
+    The output folder can then be the source of other jobs.
+    """
     data = Dataset.open(spark, source)
     draw = materialize(sampling.draw_trips(data.trips, data.stop_times, one_in, seed))
     cut = sampling.cut_feed(data.feed(), draw.where("sampled"))
-    tables = {f"sample_{table}": replace(rows) for table, rows in cut.items()}
+    tables = {raw_name(table): replace(rows) for table, rows in cut.items()}
     TableStore(spark, output_dir).commit(tables)
     return draw
