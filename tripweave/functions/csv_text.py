@@ -60,10 +60,13 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin("", *NULL_WORDS), text)
 
 
+def is_finite(number: Column) -> Column:
+    return (F.abs(number.cast("double")) <= sys.float_info.max).eqNullSafe(True)
+
+
 def is_number(text: Column, kind: str) -> Column:
     """Whether text is a plain, finite `int` or `double`. Spark's cast alone also takes `43.5d`."""
-    in_range = F.abs(text.try_cast(kind).cast("double")) <= sys.float_info.max
-    return text.rlike(_NUMBER[kind]) & in_range.eqNullSafe(True)
+    return text.rlike(_NUMBER[kind]) & is_finite(text.try_cast(kind))
 
 
 def join_record(values: Sequence[Column]) -> Column:

@@ -48,7 +48,12 @@ def import_feed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def _lines(table: str, rows: DataFrame) -> DataFrame:
     """The table's CSV lines. A table without rows gives empty text, so its header is written."""
-    record = csv_text.join_record([F.col(name) for name in FEED_COLUMNS[table]])
+    # An infinite coordinate is left empty, as its text would make the whole member unreadable.
+    values = [
+        F.when(csv_text.is_finite(F.col(name)), F.col(name)) if kind == "double" else F.col(name)
+        for name, kind in FEED_COLUMNS[table].items()
+    ]
+    record = csv_text.join_record(values)
     line = F.concat(record, F.lit("\n"))
     if rows.isEmpty():
         rows, line = rows.sparkSession.range(1), F.lit("")
