@@ -91,8 +91,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert_same_rows(connected_components(spark.createDataFrame(links, "a int, b int")), expected)
 
 
-def test_search_takes_a_cheaper_way_with_more_steps(spark, monkeypatch):
-    monkeypatch.setattr("tripweave.operators.search._STEPS_BETWEEN_MERGES", 2)
+def test_search_takes_a_cheaper_way_with_more_steps(spark):
     links = spark.createDataFrame(
         [(0, 3, 50), (0, 1, 1), (1, 2, 1), (2, 3, 1), (3, 4, 1), (4, 0, 1), (9, 0, 1)],
         "node int, next int, price int",

@@ -28,10 +28,9 @@ def has_bad_time() -> Column:
 
 def seconds(column: str) -> Column:
     """Seconds after midnight as a bigint, or null unless the text is a well-formed time."""
-    hours = F.substring_index(column, ":", 1).cast("bigint")
-    minutes = F.substring(column, -5, 2).cast("bigint")
-    rest = F.substring(column, -2, 2).cast("bigint")
-    return F.when(is_valid_time(column), hours * HOUR_S + minutes * 60 + rest)
+    hours = f"bigint(substring_index({column}, ':', 1))"
+    minutes, rest = (f"bigint(substring({column}, {start}, 2))" for start in (-5, -2))
+    return F.when(is_valid_time(column), F.expr(f"{hours} * {HOUR_S} + {minutes} * 60 + {rest}"))
 
 
 def hour_of_day(time_s: Column) -> Column:

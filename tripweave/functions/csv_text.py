@@ -34,6 +34,7 @@ NULL_WORDS = (
     "null",
 )
 
+_NULL_WORD_LIST = ", ".join(f"'{word}'" for word in NULL_WORDS)
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'\G((?:"{_QUOTED_TEXT}")?+[^,]*+),'
 _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
@@ -56,8 +57,13 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
-def null_if_missing(text: Column) -> Column:
-    return F.when(~text.isin("", *NULL_WORDS), text)
+def is_null_word(column: str) -> Column:
+    return F.expr(f"{column} IN ({_NULL_WORD_LIST})")
+
+
+def null_if_missing(column: str) -> Column:
+    """The column's text, unless it is empty or a null word."""
+    return F.expr(f"if({column} IN ('', {_NULL_WORD_LIST}), NULL, {column})")
 
 
 def is_finite(number: Column) -> Column:

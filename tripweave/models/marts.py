@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripweave.operators.joins import collapse, lookup, side_by_side
+from tripweave.operators.joins import collapse, distinct_side_by_side, lookup, stack
 from tripweave.schemas import FEED_TABLES
 from tripweave.storage.scratch import materialize
 
@@ -132,11 +132,11 @@ def stops_per_route(
     keys, trip = [*scope, *ROUTE_NAME], [*scope, "trip_id"]
     listings = trips.select(*trip, "route_id").distinct()
     running = lookup(stop_times.select(*trip).distinct(), listings, trip, "left")
-    return side_by_side(
-        keys,
-        _count_by_name(visits, routes, scope, keys, total_stops="stop_id"),
-        _count_by_name(running, routes, scope, keys, total_trips="trip_id"),
-    )
+    counted = [
+        visits.selectExpr(*scope, "route_id", "stop_id AS total_stops"),
+        running.withColumnRenamed("trip_id", "total_trips"),
+    ]
+    return distinct_side_by_side(keys, _by_route_name(stack(counted), routes, scope))
 
 
 def busiest_routes(
@@ -153,17 +153,17 @@ def busiest_routes(
     if visits is None:
         visits = stop_visits(trips, stop_times, scope)
     keys, route = [*scope, *ROUTE_NAME_AND_TYPE], [*scope, "route_id"]
-    names = collapse(routes, *route, *ROUTE_NAME_AND_TYPE)
-    named_trips = lookup(trips, names, route).groupBy(*keys)
-    named_visits = lookup(visits, names, route).groupBy(*keys)
-    counts = side_by_side(
+    counted = [
+        routes.select(*route),
+        trips.selectExpr(*route, "trip_id AS total_trips"),
+        visits.selectExpr(*route, "stop_id AS unique_stops", "visits"),
+    ]
+    named = lookup(stack(counted), collapse(routes, *route, *ROUTE_NAME_AND_TYPE), route)
+    events = "visits * copies AS total_stop_events"
+    counts = distinct_side_by_side(
         keys,
-        routes.select(*keys),
-        named_trips.agg(F.count_distinct("trip_id").alias("total_trips")),
-        named_visits.agg(
-            F.count_distinct("stop_id").alias("unique_stops"),
-            F.sum(F.col("visits") * F.col("copies")).alias("total_stop_events"),
-        ),
+        named.selectExpr(*keys, "total_trips", "unique_stops", events),
+        summed=["total_stop_events"],
     )
     # Whole hundredths keep ties exact: 201 / 200 is 1.01, which no division of doubles gives.
     hundredths = F.expr("(200 * total_stop_events + total_trips) DIV nullif(2 * total_trips, 0)")
@@ -231,12 +231,12 @@ def direction_analysis(
     if visits is None:
         visits = stop_visits(trips, stop_times, scope, _TRIP_DETAILS)
     keys = [*scope, *ROUTE_NAME, "direction_id", "trip_headsign"]
-    counts = side_by_side(
-        keys,
-        _count_by_name(trips, routes, scope, keys, total_trips="trip_id"),
-        _count_by_name(visits, routes, scope, keys, unique_stops="stop_id"),
-    ).where("direction_id IS NOT NULL")
-    return counts.select(
+    counted = [
+        trips.selectExpr(*scope, *_TRIP_DETAILS, "trip_id AS total_trips"),
+        visits.selectExpr(*scope, *_TRIP_DETAILS, "stop_id AS unique_stops"),
+    ]
+    directed = stack(counted).where("direction_id IS NOT NULL")
+    return distinct_side_by_side(keys, _by_route_name(directed, routes, scope)).select(
         *scope,
         *ROUTE_NAME,
         "direction_id",
@@ -247,13 +247,10 @@ def direction_analysis(
     )
 
 
-def _count_by_name(
-    rows: DataFrame, routes: DataFrame, scope: Sequence[str], keys: Sequence[str], **counted: str
-) -> DataFrame:
-    """Distinct counts per `keys`, after giving the rows their routes' names or nulls."""
+def _by_route_name(rows: DataFrame, routes: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The rows under each of their route's names instead of its id; nulls if it is unknown."""
     names = routes.select(*scope, "route_id", *ROUTE_NAME).distinct()
-    groups = lookup(rows, names, [*scope, "route_id"], "left").groupBy(*keys)
-    return groups.agg(*[F.count_distinct(column).alias(name) for name, column in counted.items()])
+    return lookup(rows, names, [*scope, "route_id"], "left").drop("route_id")
 
 
 def _label(column: str, labels: Mapping[str, str]) -> Column:

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripweave.functions.fingerprint import fingerprint
 from tripweave.operators.components import connected_components, with_component
-from tripweave.operators.joins import lookup, stack
+from tripweave.operators.joins import lookup
 from tripweave.operators.ordered import Groups, running_min
 from tripweave.operators.search import least_costs
-from tripweave.storage.scratch import materialize
+from tripweave.storage.scratch import materialize, materialize_all
 from tripweave.timetable.calls import visits
 
 
@@ -31,25 +32,30 @@ def components(stops: DataFrame, stop_times: DataFrame) -> DataFrame:
 
 
 def ride_counts(stop_times: DataFrame, origin: str | None = None) -> DataFrame:
-    """The fewest rides from the origin to each stop, ignoring times; null if there is no way."""
+    """The fewest rides from the origin to each stop, ignoring times; null if there is no way.
+
+    Of the trips that make the same calls one stands for all, so the search runs on a small part of
+    the timetable.
+    """
     rows = visits(stop_times).where("stop_sequence IS NOT NULL")
-    trip_stops = materialize(
-        rows.groupBy("trip_id", "stop_id").agg(
-            F.min("stop_sequence").alias("first_call"),
-            F.max("stop_sequence").alias("last_call"),
-            F.count("*").alias("copies"),
-        )
+    patterns = rows.groupBy("trip_id").agg(fingerprint("stop_sequence", "stop_id"))
+    examples = patterns.groupBy("fingerprint").agg(F.min("trip_id").alias("trip_id"))
+    trip_stops, start = materialize_all(
+        lookup(rows, examples.select("trip_id"), "trip_id", "left_semi")
+        .groupBy("trip_id", "stop_id")
+        .agg(F.min("stop_sequence").alias("first_call"), F.max("stop_sequence").alias("last_call")),
+        _start(rows, origin, 0),
     )
 
-    def ride(frontier: DataFrame) -> DataFrame:
+    def ride(reached: DataFrame) -> DataFrame:
         boarded = (
-            lookup(trip_stops, frontier, "stop_id")
+            lookup(trip_stops, reached.where("improved"), "stop_id")
             .groupBy("trip_id")
             .agg(F.min("first_call").alias("boarded_at"), (F.min("cost") + 1).alias("cost"))
         )
         return lookup(trip_stops, boarded, "trip_id").where("last_call > boarded_at")
 
-    reached = least_costs(_start(trip_stops, origin, 0), ["stop_id"], ride)
+    reached = least_costs(start, ["stop_id"], ride)
     all_stops = trip_stops.select("stop_id").distinct()
     return all_stops.join(reached, "stop_id", "left").selectExpr("stop_id", "int(cost) AS rides")
 
@@ -63,41 +69,38 @@ def arrival_times(
 ) -> DataFrame:
     """The earliest arrival at every stop that the trips of one service lead to from the origin.
 
-    Conflicting rows are all usable, but a ride never ends before it began.
+    Conflicting rows are all usable, but a ride never ends before it began. A step sorts only the
+    departures that have just come within reach and the arrivals that would be an improvement.
     """
     running = trips.where(F.col("service_id") == service_id).select("trip_id").distinct()
     sequenced = visits(stop_times).where("stop_sequence IS NOT NULL")
+    served = lookup(sequenced, running, "trip_id", "left_semi")
     rows = materialize(
-        lookup(sequenced, running, "trip_id", "left_semi")
-        .groupBy("trip_id", "stop_sequence", "stop_id", "arrival_s", "departure_s")
-        .agg(F.count("*").alias("copies"))
+        served.select("trip_id", "stop_sequence", "stop_id", "arrival_s", "departure_s")
     )
-    by_trip = Groups(rows, "trip_id")
-    exits = rows.where(F.col("arrival_s") >= start_s).drop("departure_s")
-
-    def ride(frontier: DataFrame) -> DataFrame:
-        entries = boardable(rows, frontier).select("trip_id", "stop_sequence", "departure_s")
-        on_board = lookup(exits, entries.select("trip_id").distinct(), "trip_id", "left_semi")
+    later = rows.where(F.greatest("arrival_s", "departure_s") >= start_s)
+    by_trip = Groups(later, "trip_id")
+    alights = "if(arrival_s >= cost, NULL, arrival_s)"
+    boards = "if(improved AND departure_s >= cost, departure_s, NULL)"
+    two_events = f"stack(2, {alights}, NULL, NULL, {boards}) AS (cost, departure_s)"
+
+    def ride(reached: DataFrame) -> DataFrame:
+        events = lookup(later, reached, "stop_id", "left").selectExpr(
+            "trip_id", "stop_sequence", "stop_id", two_events
+        )
         ridden = by_trip.scan(
-            stack([on_board, entries]),
+            events.where("coalesce(cost, departure_s) IS NOT NULL"),
             ["stop_sequence", F.asc_nulls_first("departure_s")],
             boarded_s=running_min(F.col("departure_s")),
         )
-        return ridden.where("arrival_s >= boarded_s").selectExpr("stop_id", "arrival_s AS cost")
+        return ridden.where("cost >= boarded_s")
 
     reached = least_costs(_start(rows, origin, start_s), ["stop_id"], ride)
     return reached.selectExpr("stop_id", "cost AS arrival_s", f"cost - {start_s:d} AS travel_s")
 
 
-def boardable(departures: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The departures that a rider can catch now, and could not before the stop's time improved."""
-    newly = "departure_s >= cost AND (departure_s < old_cost OR old_cost IS NULL)"
-    return lookup(departures, frontier, "stop_id").where(newly)
-
-
 def _start(rows: DataFrame, origin: str | None, cost: int) -> DataFrame:
-    """The origin stop at a cost. If none is named, it is the stop with the most stop times."""
+    """The origin stop at a cost. If none is named, it is the stop with the most rows."""
     candidates = rows if origin is None else rows.where(F.col("stop_id") == origin)
-    sizes = candidates.groupBy("stop_id").agg(F.sum("copies").alias("size"))
-    busiest = sizes.orderBy(F.desc("size"), "stop_id").limit(1)
+    busiest = candidates.groupBy("stop_id").count().orderBy(F.desc("count"), "stop_id").limit(1)
     return busiest.selectExpr("stop_id", f"bigint({cost:d}) AS cost")

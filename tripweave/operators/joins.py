@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -44,11 +44,27 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def side_by_side(keys: Sequence[str], *counts: DataFrame) -> DataFrame:
-    """Add up tables of counts by `keys`, null being a key too, with 0 where one has no row."""
+    """Add up the other columns of the tables by `keys`, null being a key too.
+
+    This is a full outer join of their totals in a single shuffle, with 0 where one has no row.
+    """
     stacked = stack(counts)
-    totals = [
-        F.coalesce(F.sum(name), F.lit(0)).alias(name)
-        for name in stacked.columns
-        if name not in keys
-    ]
-    return stacked.groupBy(*keys).agg(*totals)
+    return stacked.groupBy(*keys).agg(*[_total(n) for n in stacked.columns if n not in keys])
+
+
+def distinct_side_by_side(
+    keys: Sequence[str], *tables: DataFrame, summed: Sequence[str] = ()
+) -> DataFrame:
+    """Like `side_by_side`, but count the distinct values of the columns that are not `summed`.
+
+    A row may fill only one such column. All counts then share two shuffles, and no row is copied
+    per count, as Spark does for several distinct aggregates.
+    """
+    stacked, totals = stack(tables), [_total(name) for name in summed]
+    counted = [name for name in stacked.columns if name not in (*keys, *summed)]
+    values = stacked.groupBy(*keys, *counted).agg(*totals) if summed else stacked.distinct()
+    return values.groupBy(*keys).agg(*[F.count(name).alias(name) for name in counted], *totals)
+
+
+def _total(name: str) -> Column:
+    return F.expr(f"coalesce(sum({name}), 0) AS {name}")

@@ -1,6 +1,6 @@
 """Window functions that do not put an oversized group into one task.
 
-A window sorts each group in a single task. `Groups` counts the groups first. Those of ordinary
+A window sorts each group in a single task. `Groups` sizes the groups first. Those of ordinary
 size take that window. A larger one is cut into ranges of its sort order; each range is scanned on
 its own, and then corrected with one summary row from each of the group's other ranges.
 """
@@ -13,12 +13,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tripweave.functions.ordering import fields, least_row
 from tripweave.operators.joins import lookup
 from tripweave.session import shuffle_partitions
-from tripweave.storage.scratch import materialize
+from tripweave.storage.scratch import materialize, materialize_counted
 
+# A group is oversized beyond this setting. Without it, a group is oversized if it outweighs an
+# average shuffle partition and is not small. Either way only the speed depends on it.
 MAX_GROUP_ROWS_SETTING = "spark.tripweave.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 200_000
+_SMALL_GROUP_ROWS = 200_000
+
+# A group at the limit has this many rows in the sample, which gives its size to about 5%.
+_SAMPLED_ROWS = 400
 
 
 @dataclass(frozen=True)
@@ -82,19 +88,26 @@ def row_number() -> Scan:
 class Groups:
     """The groups of `rows` by `keys`, with the knowledge of which are too large for one task.
 
-    Creating it runs one count. It can then scan any table that has about as many rows per key or
-    fewer, so the count is best taken on a stored input rather than on a costly derived one.
+    Creating it counts a sample of the keys. It can then scan any table that has about as many rows
+    per key or fewer, so it is best made from a stored input rather than a costly derived one.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
-        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        oversized = rows.groupBy(*keys).count().where(f"count > {limit}").drop("count")
         self.keys = keys
-        self.oversized = None if oversized.isEmpty() else materialize(oversized)
+        self.oversized = _oversized_groups(rows.select(*keys))
+
+    def least_rows(self, rows: DataFrame, position: str, values: Sequence[str]) -> DataFrame:
+        """One row per group and non-null `position`: the least by `values`, with nulls last.
 
-    def colocate(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by the keys where that is safe, so that later steps per group need no shuffle."""
-        return rows.repartition(*self.keys) if self.oversized is None else rows
+        For ordinary groups this leaves the rows sorted, so scans by `position` add no shuffle.
+        """
+        keys = [*self.keys, position]
+        if self.oversized is not None:
+            least = rows.groupBy(*keys).agg(least_row(*values).alias("least"))
+            return least.select(*keys, *fields("least", *values))
+        order = Window.partitionBy(*self.keys).orderBy(position, *map(F.asc_nulls_last, values))
+        ordered = rows.withColumn("_before", F.lag(position).over(order))
+        return ordered.where(f"NOT _before <=> {position}").select(*keys, *values)
 
     def scan(
         self,
@@ -116,6 +129,21 @@ class Groups:
         )
 
 
+def _oversized_groups(keys: DataFrame) -> DataFrame | None:
+    spark = keys.sparkSession
+    setting = spark.conf.get(MAX_GROUP_ROWS_SETTING, None)
+    limit = int(setting or _SMALL_GROUP_ROWS)
+    fraction = min(1.0, _SAMPLED_ROWS / limit)
+    sample = keys.sample(fraction, seed=0)
+    large = sample.groupBy(*keys.columns).count().where(f"count > {limit * fraction}")
+    if not large.take(1):
+        return None
+    if not setting:
+        large = large.where(F.col("count") > sample.count() / shuffle_partitions(spark))
+    oversized, count = materialize_counted(large.drop("count"))
+    return oversized if count else None
+
+
 def _scan_whole(
     rows: DataFrame, keys: list[str], order_by: Sequence[str | Column], scans: dict[str, Scan]
 ) -> DataFrame:

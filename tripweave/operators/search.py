@@ -7,37 +7,36 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.operators.joins import stack
-from tripweave.storage.scratch import materialize, materialize_counted
+from tripweave.storage.scratch import materialize_measured
 
-_STEPS_BETWEEN_MERGES = 16
+_ABOVE_ALL_COSTS = 1 << 48
 
 
 def least_costs(
-    start: DataFrame, keys: Sequence[str], expand: Callable[[DataFrame], DataFrame]
+    start: DataFrame,
+    keys: Sequence[str],
+    expand: Callable[[DataFrame], DataFrame],
+    costs: Sequence[str] = ("cost",),
 ) -> DataFrame:
-    """The least bigint `cost` at which each value of `keys` can be reached from `start`.
+    """The least whole-numbered cost at which each value of `keys` can be reached from `start`.
 
-    `expand` gets the places that the last step improved, with their new `cost` and their `old_cost`
-    (null if they were unreached), and returns the keys and costs one step further on. The search
-    ends when a step improves nothing. Each step writes only what it improved.
-    """
+    `expand` gets the best costs so far, with `improved` set where the last step changed them, and
+    returns keys and costs one step further on. The search ends when a step improves nothing.
 
-    def cheapest(found: list[DataFrame]) -> DataFrame:
-        return stack(found).groupBy(*keys).agg(F.min("cost").alias("cost"))
-
-    start = start.selectExpr(*keys, "cost", "bigint(NULL) AS old_cost")
-    frontier, size = materialize_counted(start)
-    found = [frontier]
-    while size:
-        known = stack(found).selectExpr(*keys, "cost AS old_cost")
-        frontier, size = materialize_counted(
-            stack([expand(frontier).select(*keys, "cost"), known])
-            .groupBy(*keys)
-            .agg(F.min("cost").alias("cost"), F.min("old_cost").alias("old_cost"))
-            .where("cost < old_cost OR old_cost IS NULL")
+    With several `costs` columns, as many separate searches share their rows, joins and shuffles. A
+    cost is null where its search has not arrived.
+    """
+    least = [F.expr(f"min({cost}) AS {cost}") for cost in costs]
+    # Costs only ever fall, so their total tells whether any has changed.
+    total = " + ".join(f"coalesce({cost}, {_ABOVE_ALL_COSTS})" for cost in costs)
+    offers = start.selectExpr(*keys, *costs, "bigint(NULL) AS known_total")
+    while True:
+        merged = offers.groupBy(*keys).agg(*least, F.expr("max(known_total) AS known_total"))
+        best, improvements = materialize_measured(
+            merged.selectExpr(*keys, *costs, f"NOT known_total <=> {total} AS improved"),
+            F.count_if("improved"),
         )
-        found.append(frontier)
-        if len(found) > _STEPS_BETWEEN_MERGES:
-            found = [materialize(cheapest(found))]
-    return cheapest(found)
+        if not improvements:
+            return best.drop("improved")
+        known = best.selectExpr(*keys, *costs, f"{total} AS known_total")
+        offers = known.union(expand(best).selectExpr(*keys, *costs, "NULL"))

@@ -14,7 +14,7 @@ from tripweave.plans.backfill import backfill
 from tripweave.plans.pending import unseen_archives
 from tripweave.quality.profile import column_profile
 from tripweave.schemas import raw_name
-from tripweave.sources.archives import list_members, unpack, zip_files
+from tripweave.sources.archives import inspect_members, list_members, zip_files
 from tripweave.sources.dataset import Dataset, Source
 from tripweave.sources.export import export_feed, import_feed
 from tripweave.sources.synthetic import synthetic_feed
@@ -77,7 +77,7 @@ def archive_load_log(
     store = TableStore(spark, output_dir)
     unseen = unseen_archives(Dataset.open(spark, source).archives, store, "archive_load_log")
     if unseen is not None:
-        store.commit({"archive_load_log": append(refresh.load_outcomes(unpack(unseen).members))})
+        store.commit({"archive_load_log": append(refresh.load_outcomes(inspect_members(unseen)))})
     return store.read("archive_load_log").drop("published_at", "received_at")
 
 

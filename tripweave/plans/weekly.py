@@ -21,7 +21,7 @@ from tripweave.plans.pending import listed_archives
 from tripweave.plans.refresh import LOAD_LOG, last_loads, refresh_raw_tables
 from tripweave.schemas import FEED_TABLES, literal_table, raw_name
 from tripweave.sources.archives import ARCHIVE_COLUMNS, RELEASE_ORDER, unpack
-from tripweave.storage.scratch import materialize_counted
+from tripweave.storage.scratch import materialize_all, materialize_counted
 from tripweave.storage.store import TableStore, append, upsert
 
 MODEL_INPUTS = "model_inputs"
@@ -31,7 +31,7 @@ RETRY_DELAY_S = 300.0
 logger = logging.getLogger(__name__)
 
 
-def run_weekly(store: TableStore, archives: DataFrame, retry_delay_s: float = RETRY_DELAY_S) -> None:
+def run_weekly(store: TableStore, archives: DataFrame, retry_delay_s: float) -> None:
     """Refresh the raw tables, then rebuild the marts of the feeds whose load succeeded."""
     stages = {
         "load": lambda: refresh_raw_tables(store, archives),
@@ -123,8 +123,8 @@ def _input_rows(
     again = listed_archives(archives, replaced)
     if again is None:
         return rows
-    unpacked = unpack(again)
-    return {
-        table: stack([rows[table], unpacked.rows(table, of_table(replaced, table))])
-        for table in FEED_TABLES
-    }
+    # An archive that gets as far as loading the last table has succeeded.
+    tables = FEED_TABLES[:-1]
+    unpacked = unpack(again, tables)
+    restored = [stack([rows[t], unpacked.rows(t, of_table(replaced, t))]) for t in tables]
+    return rows | dict(zip(tables, materialize_all(*restored)))

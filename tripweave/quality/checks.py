@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.operators.joins import side_by_side
+from tripweave.operators.joins import collapse, side_by_side
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,8 @@ def evaluate(rows: DataFrame, checks: Sequence[Check], scope: Sequence[str] = ()
     `repeated_values` (null except for uniqueness) and `success`. All row-level checks share one
     scan; each uniqueness check adds a count per value of its one column.
     """
-    row_level = [
-        F.count_if(_violation(check)).alias(f"rows_{i}")
+    violations = [
+        _violation(check).cast("int").alias(f"rows_{i}")
         for i, check in enumerate(checks)
         if check.kind not in ("unique", "row_count")
     ]
@@ -57,10 +57,9 @@ def evaluate(rows: DataFrame, checks: Sequence[Check], scope: Sequence[str] = ()
         for i, check in enumerate(checks)
         if check.kind == "unique"
     ]
-    counts = rows.groupBy(*scope).agg(F.count("*").alias("model_rows"), *row_level)
-    if repeats:
-        counts = side_by_side(scope, counts, *repeats)
-    return counts.select(*scope, F.inline(F.array(*[_result(c, i) for i, c in enumerate(checks)])))
+    flags = rows.select(*scope, F.lit(1).alias("model_rows"), *violations)
+    results = F.array(*[_result(check, i) for i, check in enumerate(checks)])
+    return side_by_side(scope, flags, *repeats).select(*scope, F.inline(results))
 
 
 def _violation(check: Check) -> Column:
@@ -76,25 +75,19 @@ def _violation(check: Check) -> Column:
 
 
 def _repeats(rows: DataFrame, column: str, scope: Sequence[str], index: int) -> DataFrame:
-    values = rows.where(F.col(column).isNotNull()).groupBy(*scope, column)
-    repeated = values.agg(F.count("*").alias("_copies")).where("_copies > 1")
-    return repeated.groupBy(*scope).agg(
-        F.sum("_copies").alias(f"rows_{index}"), F.count("*").alias(f"values_{index}")
+    values = collapse(rows.where(F.col(column).isNotNull()), *scope, column)
+    return values.where("copies > 1").selectExpr(
+        *scope, f"copies AS rows_{index}", f"1 AS values_{index}"
     )
 
 
 def _result(check: Check, index: int) -> Column:
-    nothing = F.lit(None).cast("bigint")
+    unexpected, success = f"rows_{index}", f"rows_{index} = 0"
     if check.kind == "row_count":
-        unexpected, success = nothing, F.col("model_rows").between(*check.arguments)
-    else:
-        unexpected = F.col(f"rows_{index}")
-        success = unexpected == 0
-    return F.struct(
-        F.lit(check.kind).alias("check"),
-        F.lit(check.column).alias("column_name"),
-        F.col("model_rows"),
-        unexpected.alias("unexpected_rows"),
-        (F.col(f"values_{index}") if check.kind == "unique" else nothing).alias("repeated_values"),
-        success.alias("success"),
+        low, high = check.arguments
+        unexpected, success = "bigint(NULL)", f"model_rows BETWEEN {low:d} AND {high:d}"
+    repeated = f"values_{index}" if check.kind == "unique" else "bigint(NULL)"
+    return F.expr(
+        f"struct({check.kind!r} AS `check`, {check.column!r} AS column_name, model_rows, "
+        f"{unexpected} AS unexpected_rows, {repeated} AS repeated_values, {success} AS success)"
     )

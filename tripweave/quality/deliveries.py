@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.functions.csv_text import NULL_WORDS
+from tripweave.functions.csv_text import is_null_word
 from tripweave.operators.joins import lookup
 from tripweave.operators.ordered import Groups, previous
 from tripweave.sources.archives import (
@@ -41,28 +41,23 @@ def value_faults(archives: DataFrame) -> DataFrame:
 
     Members that cannot be read to their end give no rows, as their records cannot be trusted.
     """
-    faults = {
-        f"{slot}_fault": F.when(F.col(slot).isin(*NULL_WORDS), "null_word").when(
-            is_bad_number(slot), "bad_number"
-        )
-        for slot in SLOTS
-    }
-    records = read_records(archives).withColumns(faults)
-    suspect = materialize(records.where(F.coalesce("problem", *faults).isNotNull()))
-    member = ["archive_id", "table_name"]
-    unreadable = suspect.where("problem IS NOT NULL").select(*member)
     values = [
         F.struct(
-            F.get(wanted_columns(), i).alias("column_name"),
-            F.col(f"{slot}_fault").alias("fault"),
-            F.col(slot).alias("raw_value"),
-        )
+            F.lit(i),
+            F.when(is_null_word(slot), "null_word").when(is_bad_number(slot), "bad_number"),
+            slot,
+        ).cast("struct<place: int, fault: string, raw_value: string>")
         for i, slot in enumerate(SLOTS)
     ]
-    return (
-        lookup(suspect, unreadable, member, "left_anti")
-        .select("archive_id", _member(), "record_number", F.inline(F.array(*values)))
-        .where("fault IS NOT NULL")
+    member = ["archive_id", "table_name"]
+    cells = read_records(archives).select(
+        *member, "problem", "record_number", F.inline(F.array(*values))
+    )
+    suspect = materialize(cells.where("coalesce(problem, fault) IS NOT NULL"))
+    unreadable = suspect.where("problem IS NOT NULL").select(*member).distinct()
+    column_name = F.get(wanted_columns(), "place").alias("column_name")
+    return lookup(suspect, unreadable, member, "left_anti").select(
+        "archive_id", _member(), "record_number", column_name, "fault", "raw_value"
     )
 
 

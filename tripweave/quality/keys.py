@@ -29,8 +29,8 @@ def orphans(staged: Mapping[str, DataFrame]) -> DataFrame:
     """Ids that are used but not defined (`unknown_*`), or defined but not used (`unused_*`)."""
 
     def counted(table: str, kind: str, alias: str) -> DataFrame:
-        ids = staged[table].select(F.col(f"{kind}_id").alias("record_id")).dropna()
-        return ids.groupBy("record_id").agg(F.count("*").alias(alias))
+        ids = staged[table].selectExpr(f"{kind}_id AS record_id", f"1 AS {alias}")
+        return ids.where("record_id IS NOT NULL")
 
     return stack(
         side_by_side(["record_id"], counted(parent, kind, "defined"), counted(child, kind, "used"))

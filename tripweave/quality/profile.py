@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.operators.joins import stack
-from tripweave.schemas import FEED_COLUMNS
+from tripweave.operators.joins import collapse, stack
+from tripweave.schemas import FEED_COLUMNS, literal_table
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -17,34 +17,42 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     Values are counted before the shuffle, so a frequent one costs a row per task. Lengths are null
     for numeric columns.
     """
-    cells = stack(_cells(table, rows) for table, rows in tables.items())
-    values = cells.groupBy("table_name", "column_name", "is_text", "value").agg(
-        F.sum("weight").alias("weight")
+    spark = next(iter(tables.values())).sparkSession
+    columns = [(t, name, kind) for t in tables for name, kind in FEED_COLUMNS[t].items()]
+    listed = literal_table(
+        spark,
+        [(place, *column) for place, column in enumerate(columns)],
+        "place int, table_name string, column_name string, kind string",
     )
-    filled = F.when(F.col("value").isNotNull(), F.col("weight")).otherwise(0)
-    size = F.coalesce(F.octet_length("value"), F.lit(0)) * F.col("weight")
-    return values.groupBy("table_name", "column_name").agg(
-        F.sum("weight").alias("row_count"),
-        F.sum(filled).alias("filled"),
-        F.count("value").alias("distinct_values"),
-        F.max(filled).alias("top_value_rows"),
-        F.max(F.when(F.col("is_text"), F.length("value"))).alias("max_length"),
-        F.sum(F.when(F.col("is_text"), size)).alias("text_bytes"),
+    owners = [table for table, _, _ in columns]
+    cells = stack(_cells(table, rows, owners.index(table)) for table, rows in tables.items())
+    measured = (
+        collapse(cells, "place", "value")
+        .groupBy("place")
+        .agg(
+            F.expr("sum(copies) AS row_count"),
+            F.expr("sum(if(value IS NULL, 0, copies)) AS filled"),
+            F.expr("count(value) AS distinct_values"),
+            F.expr("max(if(value IS NULL, 0, copies)) AS top_value_rows"),
+            F.expr("max(length(value)) AS max_length"),
+            F.expr("sum(octet_length(value) * copies) AS text_bytes"),
+        )
+    )
+    counts = ("row_count", "filled", "distinct_values", "top_value_rows")
+    return listed.join(measured, "place", "left").selectExpr(
+        "table_name",
+        "column_name",
+        *[f"coalesce({name}, 0) AS {name}" for name in counts],
+        "if(kind = 'string', max_length, NULL) AS max_length",
+        "if(kind = 'string', coalesce(text_bytes, 0), NULL) AS text_bytes",
     )
 
 
-def _cells(table: str, rows: DataFrame) -> DataFrame:
-    """Each value as text. A null row of weight 0 lets an empty table keep its columns."""
-    cells = []
-    for name, kind in FEED_COLUMNS[table].items():
-        # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
-        value = F.col(name) + 0.0 if kind == "double" else F.col(name)
-        cells.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(kind == "string").alias("is_text"),
-                value.cast("string").alias("value"),
-            )
-        )
-    weighted = stack([rows.withColumn("weight", F.lit(1)), rows.sparkSession.range(1).toDF("weight")])
-    return weighted.select(F.lit(table).alias("table_name"), F.inline(F.array(*cells)), "weight")
+def _cells(table: str, rows: DataFrame, first_place: int) -> DataFrame:
+    """Each `value` as text, with its column's `place` in the list of all profiled columns."""
+    # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
+    values = [
+        f"{place}, string({name} + 0D)" if kind == "double" else f"{place}, string({name})"
+        for place, (name, kind) in enumerate(FEED_COLUMNS[table].items(), first_place)
+    ]
+    return rows.selectExpr(f"stack({len(values)}, {', '.join(values)}) AS (place, value)")

@@ -64,8 +64,8 @@ def list_members(archives: DataFrame) -> DataFrame:
 
 def wanted_columns() -> Column:
     """The names of the columns that are loaded for the row's `table_name`."""
-    names = F.array(*[F.lit(list(columns)) for columns in FEED_COLUMNS.values()])
-    return F.map_from_arrays(F.lit(list(FEED_TABLES)), names)[F.col("table_name")]
+    cases = [f"WHEN '{table}' THEN array{tuple(names)}" for table, names in FEED_COLUMNS.items()]
+    return F.expr(f"CASE table_name {' '.join(cases)} END")
 
 
 def read_headers(archives: DataFrame) -> DataFrame:
@@ -85,15 +85,16 @@ def read_records(
     A `problem` (invalid_archive, absent, malformed) on any row applies to the whole member.
     """
     places = {
-        slot: F.array_position("column_names", F.get(wanted_columns(), i)).cast("int") - 1
+        slot: F.expr(f"int(array_position(column_names, get(wanted, {i}))) - 1")
         for i, slot in enumerate(SLOTS)
     }
     no_wanted_column = F.when(F.greatest(*SLOTS) < 0, "malformed")
+    # Keeping each table's blocks together lets a reader of one table skip the pages of the others.
     records = (
         _blocks(archives, tables, block_bytes)
         .repartition("archive_id", "table_name", "first_record")
         .sortWithinPartitions("table_name")
-        .withColumn("column_names", _header_names())
+        .withColumns({"column_names": _header_names(), "wanted": wanted_columns()})
         .withColumns(places)
         .withColumn("problem", F.coalesce("problem", no_wanted_column))
         .select("*", F.posexplode_outer("records").alias("offset", "record"))
@@ -110,11 +111,10 @@ def read_records(
 
 def is_bad_number(slot: str) -> Column:
     """Whether a slot holds text where the row's table needs a number or a missing value."""
-    text = F.col(slot)
     cases = [
         (F.col("table_name") == table)
-        & csv_text.null_if_missing(text).isNotNull()
-        & ~csv_text.is_number(text, kind)
+        & ~csv_text.is_number(F.col(slot), kind)
+        & csv_text.null_if_missing(slot).isNotNull()
         for table, columns in FEED_COLUMNS.items()
         for place, kind in zip(SLOTS, columns.values())
         if place == slot and kind != "string"
@@ -164,24 +164,13 @@ def unpack(
     number makes its whole member malformed, which is known only after all its blocks are parsed, so
     the records wait in a scratch table.
     """
-    bad_number = reduce(or_, map(is_bad_number, SLOTS))
-    has_value = F.coalesce(*SLOTS).isNotNull()
-    records = materialize(
-        read_records(archives, tables, block_bytes)
-        .withColumn("problem", F.coalesce("problem", F.when(bad_number, "malformed")))
-        .withColumns({slot: csv_text.null_if_missing(F.col(slot)) for slot in SLOTS})
-        .withColumn("kept", F.when(F.col("record_number").isNotNull(), has_value))
-        .drop("record_number"),
-        "table_name",
-    )
-    problems = [F.when(F.bool_or(F.col("problem") == name), name) for name in _PROBLEMS]
-    members = records.groupBy("archive_id", "table_name").agg(
-        F.coalesce(*problems, F.lit("ok")).alias("status"),
-        F.count_if("kept").alias("rows_kept"),
-        F.count_if(~F.col("kept")).alias("rows_dropped"),
-    )
-    described = members.join(archives.select(*ARCHIVE_COLUMNS), "archive_id")
-    return Unpacked(materialize(described), records)
+    records = materialize(_checked(read_records(archives, tables, block_bytes)))
+    return Unpacked(materialize(_members(archives, records)), records)
+
+
+def inspect_members(archives: DataFrame) -> DataFrame:
+    """The `members` that `unpack` would give, without storing any record."""
+    return _members(archives, _checked(read_records(archives)))
 
 
 def newest(archives: DataFrame, *keys: str) -> DataFrame:
@@ -190,6 +179,29 @@ def newest(archives: DataFrame, *keys: str) -> DataFrame:
     return last.select(*keys, "release.*")
 
 
+def _checked(records: DataFrame) -> DataFrame:
+    """The records with missing values as nulls, their `problem`, and whether they are `kept`."""
+    bad_number = reduce(or_, map(is_bad_number, SLOTS))
+    checked = records.withColumns(
+        {
+            "problem": F.coalesce("problem", F.when(bad_number, "malformed")),
+            **{slot: csv_text.null_if_missing(slot) for slot in SLOTS},
+        }
+    )
+    kept = f"if(record_number IS NULL, NULL, coalesce({', '.join(SLOTS)}) IS NOT NULL) AS kept"
+    return checked.selectExpr("archive_id", "table_name", "problem", *SLOTS, kept)
+
+
+def _members(archives: DataFrame, records: DataFrame) -> DataFrame:
+    problems = [f"if(any(problem = '{name}'), '{name}', NULL)" for name in _PROBLEMS]
+    members = records.groupBy("archive_id", "table_name").agg(
+        F.expr(f"coalesce({', '.join(problems)}, 'ok') AS status"),
+        F.expr("count_if(kept) AS rows_kept"),
+        F.expr("count_if(NOT kept) AS rows_dropped"),
+    )
+    return members.join(archives.select(*ARCHIVE_COLUMNS), "archive_id")
+
+
 def _header_names() -> Column:
     return F.transform(csv_text.split_record(F.col("header")), csv_text.unquote)
 

@@ -10,14 +10,22 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tripweave.session import concurrently
 from tripweave.storage import files
 
+# Building dictionaries takes a third of a write, which a short-lived table does not earn back.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _run_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -41,7 +49,7 @@ def _run_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path that lasts as long as the Spark application, or the current `scratch_scope`."""
+    """An unused path that lasts as long as the application, or the current `scratch_scope`."""
     return f"{_scope_folder.get() or _run_folder(spark)}/{uuid4().hex}"
 
 
@@ -56,15 +64,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, and return them as a scan of the written result."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    return concurrently(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])
+
+
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """`materialize`, and the value of one aggregate taken during the same pass."""
     observation = Observation()

@@ -16,16 +16,16 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripweave.schemas import empty_table
+from tripweave.session import concurrently
 from tripweave.storage import files
 from tripweave.storage.scratch import scratch_path
 
@@ -97,17 +97,15 @@ class TableStore:
         """Write the changes side by side, then show them to readers together."""
         number = self._state["number"] + 1
 
-        @inheritable_thread_target(self.spark)
         def apply(name: str) -> dict:
             table = self._write(name, changes[name], self._base(name, changes[name]), number)
             return self._merge_recent(name, table, number)
 
-        with ThreadPoolExecutor(max(1, len(changes))) as pool:
-            written = dict(zip(changes, pool.map(apply, changes)))
+        written = concurrently(self.spark, *[partial(apply, name) for name in changes])
         state = {
             "number": number,
             "batch_id": self.batch_id if batch_id is None else batch_id,
-            "tables": {**self._state["tables"], **written},
+            "tables": self._state["tables"] | dict(zip(changes, written)),
         }
         files.create_text(self.spark, f"{self.root}/_commits/{number:010d}.json", json.dumps(state))
         self._state = state

@@ -35,10 +35,9 @@ def landing_changes(store: TableStore, batch: DataFrame) -> Changes:
 def landing_report(store: TableStore) -> DataFrame:
     """The stored, quarantined and late updates of each service date."""
     late = F.col("received_at") > F.col("reported_at") + interval(LATE_DELIVERY_S)
-    landed = store.read(LANDED).groupBy("service_date")
-    quarantined = store.read(QUARANTINED).groupBy("service_date")
-    return side_by_side(
-        ["service_date"],
-        landed.agg(F.count("*").alias("stored_updates"), F.count_if(late).alias("late_updates")),
-        quarantined.agg(F.count("*").alias("quarantined_updates")),
-    ).select("service_date", "stored_updates", "quarantined_updates", "late_updates")
+    landed = store.read(LANDED).select(
+        "service_date", F.lit(1).alias("stored_updates"), late.cast("int").alias("late_updates")
+    )
+    quarantined = store.read(QUARANTINED).selectExpr("service_date", "1 AS quarantined_updates")
+    counts = side_by_side(["service_date"], landed, quarantined)
+    return counts.select("service_date", "stored_updates", "quarantined_updates", "late_updates")

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.clock import is_valid_time, seconds
 from tripweave.functions.geo import DEFAULT_REGION, Region, distance_m, point
-from tripweave.functions.ordering import fields, least_row
+from tripweave.models.staging import identified
 from tripweave.operators.joins import lookup
 from tripweave.operators.ordered import Groups, Scan, following
 
 
 def visits(stop_times: DataFrame) -> DataFrame:
     """The stop times that name a trip and a stop, with `arrival_s` and `departure_s` if valid."""
-    return _with_seconds(stop_times.where("trip_id IS NOT NULL AND stop_id IS NOT NULL"))
+    return _with_seconds(identified("stop_times", stop_times))
 
 
 def departures(stop_times: DataFrame) -> DataFrame:
@@ -70,18 +70,12 @@ class Calls:
         self, stop_times: DataFrame, timed: bool = True, of_trips: DataFrame | None = None
     ):
         self._trips = Groups(stop_times.where("trip_id IS NOT NULL"), "trip_id")
-        keyed = visits(stop_times).where("stop_sequence IS NOT NULL")
+        keyed = identified("stop_times", stop_times).where("stop_sequence IS NOT NULL")
         if of_trips is not None:
             keyed = lookup(keyed, of_trips.select("trip_id").distinct(), "trip_id", "left_semi")
-        repeats = self._trips.colocate(keyed).groupBy("trip_id", "stop_sequence")
-        values = ("stop_id", "arrival_time", "departure_time")
-        if timed:
-            least = repeats.agg(least_row(*values).alias("least"))
-            self.rows = _with_seconds(
-                least.select("trip_id", "stop_sequence", *fields("least", *values))
-            )
-        else:
-            self.rows = repeats.agg(F.min("stop_id").alias("stop_id"))
+        values = ["stop_id", "arrival_time", "departure_time"] if timed else ["stop_id"]
+        rows = self._trips.least_rows(keyed, "stop_sequence", values)
+        self.rows = _with_seconds(rows) if timed else rows
 
     def along_trips(
         self, rows: DataFrame, split_by: Sequence[str] = (), **scans: Scan

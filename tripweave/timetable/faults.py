@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.clock import has_bad_time
+from tripweave.functions.fingerprint import fingerprint
 from tripweave.operators.joins import lookup
 from tripweave.operators.ordered import following, previous, row_number
 from tripweave.storage.scratch import materialize
@@ -48,16 +49,14 @@ def too_fast_hops(calls: Calls, positions: DataFrame, max_speed_kmh: float) -> D
 def same_timetable_trips(trips: DataFrame, calls: Calls) -> DataFrame:
     """Trips of one route and service that call at the same stops at the same times.
 
-    A timetable is compared by its length and a 128-bit digest of its numbered calls, so no trip is
-    gathered into one value.
+    Timetables are compared by fingerprint, so no trip is gathered into one value.
     """
     numbered = calls.along_trips(calls.rows, nth=row_number())
-    call = ["nth", "stop_id", *[F.coalesce(t, F.lit(-1)) for t in ("arrival_s", "departure_s")]]
-    halves = ("digest_high", "digest_low")
-    digest = [F.bit_xor(F.xxhash64(F.lit(half), *call)).alias(half) for half in halves]
-    timetables = numbered.groupBy("trip_id").agg(F.count("*").alias("calls"), *digest)
+    timetables = numbered.groupBy("trip_id").agg(
+        fingerprint("nth", "stop_id", "coalesce(arrival_s, -1)", "coalesce(departure_s, -1)")
+    )
     listed = materialize(lookup(trip_listings(trips, "service_id"), timetables, "trip_id"))
-    same = ["route_id", "service_id", "calls", *halves]
+    same = ["route_id", "service_id", "fingerprint"]
     groups = listed.groupBy(*same).agg(
         F.min("trip_id").alias("kept_trip_id"), F.count("*").alias("group_size")
     )

@@ -48,6 +48,8 @@ def headways(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
         .withColumn("gap", F.col("departure_s") - before)
         .selectExpr(*keys, "stack(2, gap, 1L, 0L, count - 1) AS (value, weight)")
         .where("value IS NOT NULL AND weight > 0")
+        .groupBy(*keys, "value")
+        .agg(F.sum("weight").alias("weight"))
     )
     squares = F.expr("sum(value * value * weight)")
     return quantiles.weighted_distribution(gaps, keys).agg(
