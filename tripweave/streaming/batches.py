@@ -82,4 +82,4 @@ def first_deliveries(store: TableStore, batch: DataFrame, by_date: str, *logs: s
     if not seen:
         return updates
     recent = on_same_dates(stack(seen), batch, by_date).select("update_id")
-    return materialize(updates.join(recent, "update_id", "left_anti"))
+    return materialize(updates.join(recent, "update_id", "left_anti").select(*batch.columns))
