@@ -53,3 +53,8 @@ def mixed(data_dir, tmp_path_factory) -> str:
     odd = messy.tables()
     tables = {name: read_table(data_dir / "sf0.001", name) + odd[name] for name in SCHEMAS}
     return write_dataset(tmp_path_factory.mktemp("mixed"), **tables)
+
+
+@pytest.fixture(scope="session")
+def odd_only(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("odd_only"), **messy.tables())
