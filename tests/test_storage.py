@@ -67,6 +67,16 @@ def test_small_writes_are_merged_without_rewriting_a_large_one(spark, tmp_path,
     assert large_file in row_files and len(row_files) == 2
 
 
+def test_large_writes_are_rewritten_only_to_shed_replaced_rows(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripweave.storage.store.LARGE_WRITE_BYTES", 1)
+    store = TableStore(spark, tmp_path)
+    for week in (1, 2, 3):
+        rows = table(*[("feed", n) for n in range(9 * week)])
+        store.commit({"log": append(rows), "current": upsert(rows, rows.select("key").distinct())})
+    assert (store.read("log").count(), len(store.read("log").inputFiles())) == (54, 3)
+    assert (store.read("current").count(), len(store.read("current").inputFiles())) == (27, 1)
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark, table):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     with scratch_scope(spark):

@@ -14,14 +14,14 @@ writer at a time, and any number of readers.
 
 from __future__ import annotations
 
+import dataclasses
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripweave.schemas import empty_table
@@ -29,9 +29,12 @@ from tripweave.session import concurrently
 from tripweave.storage import files
 from tripweave.storage.scratch import scratch_path
 
-# This many recent writes are rewritten as one, so a stream does not pile up small folders.
+# This many small writes are rewritten as one, so a stream does not pile up small folders.
 MERGE_AFTER_WRITES = 8
 
+# A write of this size is rewritten only to shed rows that later writes have replaced.
+LARGE_WRITE_BYTES = 1 << 30
+
 
 @dataclass(frozen=True)
 class Change:
@@ -45,48 +48,69 @@ class Change:
 
 def replace(rows: DataFrame, by_date: str | None = None) -> Change:
     """Make `rows` the whole table. `by_date` names a date column to partition the files by."""
-    return Change(rows, False, None, by_date)
+    return Change(rows, keeps_old_rows=False, by_date=by_date)
 
 
 def append(rows: DataFrame, by_date: str | None = None) -> Change:
-    return Change(rows, True, None, by_date)
+    """Add `rows` to the table, which is created if it is absent."""
+    return Change(rows, keeps_old_rows=True, by_date=by_date)
 
 
 def upsert(rows: DataFrame, keys: DataFrame, by_date: str | None = None) -> Change:
     """Retire the stored rows that match a row of `keys`, null matching null, and add `rows`."""
-    return Change(rows, True, keys, by_date)
+    return Change(rows, keeps_old_rows=True, replaced_keys=keys, by_date=by_date)
+
+
+@dataclass(frozen=True)
+class _Write:
+    id: str
+    size_bytes: int
+    has_keys: bool
+
+
+@dataclass(frozen=True)
+class _Table:
+    """What a commit records of one table. `columns` maps names to SQL types."""
+
+    name: str
+    columns: Mapping[str, str]
+    by_date: str | None
+    incremental: bool
+    key_columns: Sequence[str] = ()
+    writes: Sequence[_Write] = ()
+
+    def with_writes(self, writes: Sequence[_Write]) -> _Table:
+        return dataclasses.replace(self, writes=writes)
 
 
 class TableStore:
     """The tables under one folder, as of the moment it was opened or last committed to.
 
     Without a `root`, the tables go to a scratch folder and last as long as the application.
+    `batch_id` is the last streaming batch that was committed, or -1.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root or scratch_path(spark))
+        self.batch_id = -1
+        self._commits = 0
+        self._tables: dict[str, _Table] = {}
         latest = files.last_match(spark, f"{self.root}/_commits/*.json")
-        self._state = {"number": 0, "batch_id": -1, "tables": {}}
         if latest:
-            self._state = json.loads(files.read_text(spark, latest))
+            self._adopt(json.loads(files.read_text(spark, latest)))
 
     @property
     def tables(self) -> list[str]:
-        return list(self._state["tables"])
-
-    @property
-    def batch_id(self) -> int:
-        """The last streaming batch that was committed, or -1."""
-        return self._state["batch_id"]
+        return list(self._tables)
 
     def read(self, name: str) -> DataFrame:
-        if name not in self.tables:
+        if name not in self._tables:
             raise LookupError(f"no table {name} in {self.root}")
-        return self._rows(name, self._state["tables"][name])
+        return self._rows(self._tables[name])
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
-        return self.read(name) if name in self.tables else empty_table(self.spark, schema)
+        return self.read(name) if name in self._tables else empty_table(self.spark, schema)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as read back."""
@@ -95,86 +119,88 @@ class TableStore:
 
     def commit(self, changes: Mapping[str, Change], batch_id: int | None = None) -> None:
         """Write the changes side by side, then show them to readers together."""
-        number = self._state["number"] + 1
-
-        def apply(name: str) -> dict:
-            table = self._write(name, changes[name], self._base(name, changes[name]), number)
-            return self._merge_recent(name, table, number)
-
-        written = concurrently(self.spark, *[partial(apply, name) for name in changes])
+        changed = concurrently(self.spark, *[partial(self._apply, *c) for c in changes.items()])
+        tables = self._tables | {table.name: table for table in changed}
+        number = self._commits + 1
         state = {
             "number": number,
             "batch_id": self.batch_id if batch_id is None else batch_id,
-            "tables": self._state["tables"] | dict(zip(changes, written)),
+            "tables": [dataclasses.asdict(table) for table in tables.values()],
         }
         files.create_text(self.spark, f"{self.root}/_commits/{number:010d}.json", json.dumps(state))
-        self._state = state
+        self._adopt(state)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and abandoned writes, for an operator to clear between runs."""
-        used = {write["id"] for table in self._state["tables"].values() for write in table["writes"]}
+        used = {write.id for table in self._tables.values() for write in table.writes}
         folders = files.matches(self.spark, f"{self.root}/*/{{rows,keys}}/write_id=*")
         return [folder for folder in folders if folder.rpartition("=")[2] not in used]
 
-    def _base(self, name: str, change: Change) -> dict:
-        """The description of the table that a change builds on."""
-        stored = self._state["tables"].get(name)
-        if stored and (stored["incremental"] or change.keeps_old_rows):
-            same_columns = StructType.fromJson(stored["rows"]).names == change.rows.columns
-            if not same_columns:
-                raise ValueError(f"{name} in {self.root} has other columns; use another folder")
-            if change.keeps_old_rows:
-                return stored
-        return {
-            "rows": change.rows.schema.jsonValue(),
-            "by_date": change.by_date,
-            "incremental": change.keeps_old_rows,
-            "writes": [],
+    def _adopt(self, state: dict) -> None:
+        self._commits, self.batch_id = state["number"], state["batch_id"]
+        self._tables = {
+            table["name"]: _Table(**table).with_writes([_Write(**w) for w in table["writes"]])
+            for table in state["tables"]
         }
 
-    def _write(self, name: str, change: Change, table: dict, number: int) -> dict:
-        """Write a change to new folders and return the table's description with them added."""
-        write_id = f"{number:010d}-{uuid4().hex[:12]}"
-        folder = f"{self.root}/{name}/rows/write_id={write_id}"
-        if table["by_date"]:
-            rows = change.rows.hint("rebalance", table["by_date"])
-            rows.write.partitionBy(table["by_date"]).parquet(folder)
+    def _apply(self, name: str, change: Change) -> _Table:
+        table = _Table(name, dict(change.rows.dtypes), change.by_date, change.keeps_old_rows)
+        stored = self._tables.get(name, table)
+        if (stored.incremental or table.incremental) and stored.columns != table.columns:
+            raise ValueError(f"{name} in {self.root} has other columns; use another folder")
+        base = stored if change.keeps_old_rows else table
+        return self._merge_recent(self._write(base, change.rows, change.replaced_keys))
+
+    def _write(self, table: _Table, rows: DataFrame, keys: DataFrame | None) -> _Table:
+        """Write rows and the keys they replace to new folders, and add those to the table."""
+        write_id = f"{self._commits + 1:010d}-{uuid4().hex[:12]}"
+        folder = f"{self.root}/{table.name}/rows/write_id={write_id}"
+        if table.by_date:
+            rows.hint("rebalance", table.by_date).write.partitionBy(table.by_date).parquet(folder)
         else:
-            change.rows.write.parquet(folder)
-        has_keys = change.replaced_keys is not None and bool(table["writes"])
+            rows.write.parquet(folder)
+        has_keys = keys is not None and bool(table.writes)
         if has_keys:
-            change.replaced_keys.write.parquet(f"{self.root}/{name}/keys/write_id={write_id}")
-            table = {**table, "keys": change.replaced_keys.schema.jsonValue()}
-        write = {"id": write_id, "has_keys": has_keys, "bytes": files.size(self.spark, folder)}
-        return {**table, "writes": [*table["writes"], write]}
-
-    def _merge_recent(self, name: str, table: dict, number: int) -> dict:
-        """Rewrite many recent writes as one, leaving older ones that outweigh them untouched."""
-        writes = table["writes"]
-        sizes = [write["bytes"] for write in writes]
-        for start in range(len(writes) - MERGE_AFTER_WRITES + 1):
-            if sizes[start] <= sum(sizes[start + 1 :]):
-                recent = {**table, "writes": writes[start:]}
-                keys = self._keys(name, table, writes[start:])
+            keys.write.parquet(f"{self.root}/{table.name}/keys/write_id={write_id}")
+            table = dataclasses.replace(table, key_columns=keys.columns)
+        write = _Write(write_id, files.size(self.spark, folder), has_keys)
+        return table.with_writes([*table.writes, write])
+
+    def _merge_recent(self, table: _Table) -> _Table:
+        """Rewrite the longest series of most recent writes that is worth it as a single write."""
+        for start in range(len(table.writes)):
+            older, recent = table.writes[:start], table.writes[start:]
+            if _worth_merging(recent):
+                rows, keys = self._rows(table.with_writes(recent)), self._keys(table, recent)
                 keys = None if keys is None else keys.drop("write_id").distinct()
-                merged = Change(self._rows(name, recent), True, keys)
-                return self._write(name, merged, {**table, "writes": writes[:start]}, number)
+                return self._write(table.with_writes(older), rows, keys)
         return table
 
-    def _rows(self, name: str, table: dict) -> DataFrame:
-        rows = self._scan(name, table, "rows", table["writes"])
-        keys = self._keys(name, table, table["writes"][1:])
+    def _rows(self, table: _Table) -> DataFrame:
+        rows = self._scan(table, "rows", list(table.columns), table.writes)
+        keys = self._keys(table, table.writes[1:])
         if keys is not None:
-            same_key = [rows[key].eqNullSafe(keys[key]) for key in keys.drop("write_id").columns]
+            same_key = [rows[key].eqNullSafe(keys[key]) for key in table.key_columns]
             rows = rows.join(keys, [*same_key, rows["write_id"] < keys["write_id"]], "left_anti")
-        return rows.select(*StructType.fromJson(table["rows"]).names)
-
-    def _keys(self, name: str, table: dict, writes: list[dict]) -> DataFrame | None:
-        replacing = [write for write in writes if write["has_keys"]]
-        return self._scan(name, table, "keys", replacing) if replacing else None
-
-    def _scan(self, name: str, table: dict, kind: str, writes: list[dict]) -> DataFrame:
-        base = f"{self.root}/{name}/{kind}"
-        schema = StructType.fromJson(table[kind]).add("write_id", "string")
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*[f"{base}/write_id={write['id']}" for write in writes])
+        return rows.selectExpr(*[f"`{name}`" for name in table.columns])
+
+    def _keys(self, table: _Table, writes: Sequence[_Write]) -> DataFrame | None:
+        replacing = [write for write in writes if write.has_keys]
+        return self._scan(table, "keys", table.key_columns, replacing) if replacing else None
+
+    def _scan(
+        self, table: _Table, kind: str, columns: Sequence[str], writes: Sequence[_Write]
+    ) -> DataFrame:
+        base = f"{self.root}/{table.name}/{kind}"
+        schema = ", ".join(f"`{name}` {table.columns[name]}" for name in columns)
+        reader = self.spark.read.schema(f"{schema}, write_id string").option("basePath", base)
+        return reader.parquet(*[f"{base}/write_id={write.id}" for write in writes])
+
+
+def _worth_merging(writes: Sequence[_Write]) -> bool:
+    """Whether later writes outweigh the first. This keeps the rewrites of any row logarithmic."""
+    first, *later = writes
+    if first.size_bytes >= LARGE_WRITE_BYTES:
+        return sum(write.size_bytes for write in later if write.has_keys) >= 2 * first.size_bytes
+    piled_up = len(writes) >= MERGE_AFTER_WRITES
+    return piled_up and sum(write.size_bytes for write in later) >= first.size_bytes
