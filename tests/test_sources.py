@@ -13,7 +13,7 @@ from tests.messy import zipped
 from tests.support import assert_same_rows, read_table
 from tripweave.functions.csv_text import NULL_WORDS
 from tripweave.schemas import FEED_COLUMNS, FEED_TABLES, SCHEMAS
-from tripweave.sources.archives import SLOTS, read_records, unpack
+from tripweave.sources.archives import SLOTS, read_records, unpack, zip_files
 from tripweave.sources.dataset import Dataset
 from tripweave.sources.export import export_feed, import_feed
 from tripweave.sources.synthetic import synthetic_feed
@@ -65,6 +65,21 @@ def test_a_bad_number_in_the_last_block_voids_the_whole_member(spark):
     assert (unpacked.rows("stop_times").count(), unpacked.rows("stops").count()) == (0, 500)
 
 
+def test_zip_files_too_large_for_a_row_are_read_by_path(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripweave.sources.archives.MAX_CONTENT_BYTES", 1000)
+    stops = {"small": 3, "50% larger": 900}
+    contents = {feed: zipped(("stops.txt", "stop_id\n" + "S1\n" * n)) for feed, n in stops.items()}
+    for feed, content in {**contents, "no zip": b"x" * 2000}.items():
+        (tmp_path / feed).mkdir()
+        (tmp_path / feed / "feed.zip").write_bytes(content)
+    archives = zip_files(spark, str(tmp_path))
+    assert archives.where("content IS NULL").count() == 2
+    assert_same_rows(
+        unpack(archives, ["stops"]).members.select("feed_id", "status", "rows_kept"),
+        [("small", "ok", 3), ("50% larger", "ok", 900), ("no zip", "invalid_archive", 0)],
+    )
+
+
 def test_every_value_survives_an_export_in_parts(spark, mixed, tmp_path):
     feed = {table: rows.repartition(2) for table, rows in Dataset(spark, mixed).feed().items()}
     assert export_feed(feed, str(tmp_path / "a feed")) == 8

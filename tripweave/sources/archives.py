@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripweave.functions import csv_text
-from tripweave.operators.joins import lookup
+from tripweave.operators.joins import lookup, stack
 from tripweave.schemas import FEED_COLUMNS, FEED_TABLES, member_name
 from tripweave.sources import zip_io
 from tripweave.storage.scratch import materialize
 
 BLOCK_BYTES = 1 << 20
+
+# A value in a row must stay under 2 GB, so tasks read zip files beyond this size by their path.
+MAX_CONTENT_BYTES = 1 << 30
+
 ARCHIVE_COLUMNS = ("archive_id", "feed_id", "published_at", "received_at")
 
 # The order in which a feed's archives supersede each other, whenever they were received.
@@ -42,20 +46,23 @@ def zip_files(spark: SparkSession, path: str, stream_options: dict | None = None
     file that is overwritten in place is a new archive. With `stream_options` this is a stream.
     """
     reader = spark.read if stream_options is None else spark.readStream.options(**stream_options)
-    found = reader.format("binaryFile").schema(_ZIP_FILE_SCHEMA)
+    reader = reader.format("binaryFile").schema(_ZIP_FILE_SCHEMA)
+    found = reader.load(path, pathGlobFilter="*.zip", recursiveFileLookup=True)
+    fits = F.col("length") <= MAX_CONTENT_BYTES
     modified = F.col("modificationTime").cast("timestamp_ntz")
-    return found.load(path, pathGlobFilter="*.zip", recursiveFileLookup=True).select(
+    return stack([found.where(fits), found.where(~fits).drop("content")]).select(
         F.expr("shiftrightunsigned(xxhash64(path, modificationTime, length), 1) AS archive_id"),
         F.element_at(F.split("path", "/"), -2).alias("feed_id"),
         modified.alias("published_at"),
         modified.alias("received_at"),
         "content",
+        "path",
     )
 
 
 def list_members(archives: DataFrame) -> DataFrame:
     """Every entry of every archive with its unpacked size. Only the zip directory is read."""
-    entries = archives.select("archive_id", "feed_id", "content").mapInArrow(
+    entries = _contents(archives, "archive_id", "feed_id").mapInArrow(
         zip_io.list_entries, from_arrow_schema(zip_io.ENTRY_SCHEMA)
     )
     wanted = F.col("member").isin(*map(member_name, FEED_TABLES))
@@ -215,6 +222,12 @@ def _blocks(
         block_bytes=block_bytes,
         header_only=header_only,
     )
-    return archives.select("archive_id", "content").mapInArrow(
+    return _contents(archives, "archive_id").mapInArrow(
         read, from_arrow_schema(zip_io.BLOCK_SCHEMA)
     )
+
+
+def _contents(archives: DataFrame, *columns: str) -> DataFrame:
+    """The `columns`, with the archive's `content` or, where that is null, its `path`."""
+    path = "path" if "path" in archives.columns else "string(NULL) AS path"
+    return archives.selectExpr(*columns, "content", path)

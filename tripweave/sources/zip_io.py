@@ -53,7 +53,7 @@ _MAX_RECORD_BYTES = 1 << 28
 # last quoted field of a chunk may still be open.
 _RECORD = re.compile(rb'(?:[^"\r\n]++|(?<=[^,\r\n])"|"(?:[^"]++|"")*+(?:"|\Z))++')
 
-# What reading a damaged, encrypted or wrongly encoded zip file from memory can raise.
+# What reading a damaged, encrypted or wrongly encoded zip file can raise.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -67,12 +67,38 @@ _DAMAGE = (
 )
 
 
-def _archives(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, zipfile.ZipFile | None]]:
-    """Each row's other columns, with its `content` opened, or None if that is no zip."""
-    for batch in batches:
-        for row, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
+class StorageError(Exception):
+    """A file could not be read. Unlike damage, this fails the task, which Spark then retries."""
+
+
+class _StoredFile(io.BufferedReader):
+    def read(self, size: int | None = -1) -> bytes:
+        try:
+            return super().read(size)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+
+def _file_system(uri: str) -> tuple[pafs.FileSystem, str]:
+    """Arrow's file system and path for a Hadoop URI."""
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), uri.removeprefix("file:")
+    return pafs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
+
+
+def _open_content(content: bytes | None, uri: str | None) -> IO[bytes]:
+    if content is not None:
+        return io.BytesIO(content)
+    system, path = _file_system(uri)
+    return _StoredFile(system.open_input_file(path))
+
+
+def _archives(batch: pa.RecordBatch) -> Iterator[tuple[dict, zipfile.ZipFile | None]]:
+    """Each row's other columns, with its `content` or `path` opened, or None if that is no zip."""
+    for row, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
+        with _open_content(content.as_py(), row.pop("path")) as file:
             try:
-                archive = zipfile.ZipFile(io.BytesIO(content.as_py()))
+                archive = zipfile.ZipFile(file)
             except _DAMAGE:
                 archive = None
             yield row, archive
@@ -82,7 +108,7 @@ def list_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per archive and entry name, or a single row for an archive without any."""
     for batch in batches:
         entries = []
-        for row, archive in _archives([batch]):
+        for row, archive in _archives(batch):
             sizes = {e.filename: e.file_size for e in archive.infolist()} if archive else {}
             for name, size in sizes.items() or [(None, None)]:
                 entries.append({**row, "is_zip": bool(archive), "member": name, "size_bytes": size})
@@ -139,7 +165,7 @@ def read_blocks(
     """Stream the `members` (table name to file name) of each archive as blocks of records."""
     for batch in batches:
         pending, size = [], 0
-        for row, archive in _archives([batch]):
+        for row, archive in _archives(batch):
             for table, member in members.items():
                 for block in _member_blocks(archive, member, block_bytes, header_only):
                     size += block.pop("size", 0)
@@ -160,13 +186,6 @@ def _member_text(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Bu
             yield member.as_py(), pc.binary_join(as_list, pa.scalar("", lines.type))[0].as_buffer()
 
 
-def _file_system(uri: str) -> tuple[pafs.FileSystem, str]:
-    """Arrow's file system and path for a Hadoop URI."""
-    if uri.startswith("file:"):
-        return pafs.LocalFileSystem(), uri.removeprefix("file:")
-    return pafs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
-
-
 def write_archive(
     batches: Iterable[pa.RecordBatch], folder_uri: str, headers: Mapping[str, str]
 ) -> Iterator[pa.RecordBatch]:
