@@ -6,7 +6,7 @@ from tripweave.models import jobs
 from tripweave.models.marts import busiest_routes
 from tripweave.models.staging import read_staged
 from tripweave.quality.jobs import expectation_suite_summary
-from tripweave.quality.suites import expectation_suites
+from tripweave.quality.suites import Bounds
 from tripweave.sources.dataset import Dataset
 from tripweave.sources.synthetic import synthetic_feed
 from tripweave.storage.store import TableStore
@@ -40,9 +40,8 @@ def test_models_of_the_synthetic_feed_and_their_replacement(spark, synthetic, mi
 
 
 def test_the_synthetic_feed_misses_only_the_size_of_a_city(spark, synthetic):
-    suites = expectation_suites(route_rows=(10, 10))
     assert_same_rows(
-        expectation_suite_summary(spark, synthetic, suites),
+        expectation_suite_summary(spark, synthetic, Bounds(route_rows=(10, 10))),
         [
             ("routes", 5, 5, True, []),
             ("stops", 7, 8, False, ["row_count:*"]),

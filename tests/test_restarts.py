@@ -8,11 +8,13 @@ import pytest
 from tests.messy import zipped
 from tests.replay import Replay
 from tests.support import assert_same_rows, read_table, rows_of, write_table
+from tripweave.models.staging import read_staged
 from tripweave.plans import jobs, weekly
 from tripweave.releases import catalog, history
 from tripweave.sources.archives import unpack
 from tripweave.sources.dataset import Dataset
 from tripweave.storage.store import TableStore
+from tripweave.streaming.jobs import stream_feed_refresh
 
 
 def release(route: str, stop_name: str = "Main") -> bytes:
@@ -67,12 +69,22 @@ def test_a_zip_overwritten_in_place_is_a_new_release(spark, tmp_path):
         os.utime(source, (week * 604_800,) * 2)
         jobs.feed_full_refresh(spark, str(source.parent), output)
     loaded = {t: rows_of(r) for t, r in Dataset(spark, output, feed_id="metro").feed().items()}
-    assert [row[:3] for row in loaded["routes"]] == [("R", None, "new")]
+    assert [row[1:4] for row in loaded["routes"]] == [("R", None, "new")]
     assert len({row[-1] for rows in loaded.values() for row in rows}) == 1
     with pytest.raises(ValueError, match="one feed"):
         Dataset(spark, output).feed()
 
 
+def test_a_stream_of_zip_files_passes_over_an_incomplete_release(spark, tmp_path):
+    source, output = tmp_path / "metro", tmp_path / "out"
+    source.mkdir()
+    (source / "first.zip").write_bytes(release("1"))
+    (source / "second.zip").write_bytes(zipped(("routes.txt", "route_id\nR\n")))
+    mart = stream_feed_refresh(spark, str(source), output)
+    assert rows_of(mart.drop("archive_id")) == [("metro", "1", "Line", 1, 1)]
+    assert TableStore(spark, output).read("archive_verdicts").where("NOT passed").count() == 1
+
+
 def test_a_missing_source_is_an_error_unless_a_synthetic_feed_is_wanted(spark, tmp_path):
     missing = str(tmp_path / "absent.zip")
     with pytest.raises(FileNotFoundError):
@@ -90,7 +102,8 @@ def test_rejected_releases_are_recorded_and_never_shown(spark, tmp_path):
     write_table(tmp_path, "feed_archives", rows)
     jobs.validated_publish(spark, str(tmp_path), tmp_path / "out")
     store = TableStore(spark, tmp_path / "out")
-    assert store.read("stg_routes").first().route_short_name == "good"
+    published = read_staged(spark, Dataset(spark, store.root, feed_id="metro"))
+    assert published["routes"].first().route_short_name == "good"
     assert dict(rows_of(store.read("archive_verdicts").select("archive_id", "reasons"))) == {
         1: [],
         2: ["stg_stops:not_null:stop_name"],

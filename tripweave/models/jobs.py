@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.models import marts
-from tripweave.models.staging import offer_views, read_staged, staged_name
+from tripweave.models.staging import offer_views, read_staged, stage, staged_name
 from tripweave.operators.joins import stack
-from tripweave.sources.dataset import Source
+from tripweave.schemas import FEED_TABLES, raw_name
+from tripweave.sources.dataset import Dataset, Source
 from tripweave.storage.store import TableStore, replace
 
 
@@ -106,6 +107,19 @@ def top_five_busiest_routes(spark: SparkSession, source: Source) -> DataFrame:
     return marts.top_routes(mart, 5)
 
 
+def run_sql(spark: SparkSession, source: Source, statement: str = "SHOW VIEWS") -> DataFrame:
+    """Run Spark SQL over the input tables, the staging views and every stored table."""
+    tables = Dataset.open(spark, source).find_all()
+    for table in FEED_TABLES:
+        raw = tables.get(raw_name(table))
+        if raw is not None:
+            scope = ["feed_id"] if "feed_id" in raw.columns else []
+            tables.setdefault(staged_name(table), stage(table, raw, scope))
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    return spark.sql(statement)
+
+
 def _view(spark: SparkSession, source: Source, table: str) -> DataFrame:
     staged = read_staged(spark, source, table)
     offer_views(staged)

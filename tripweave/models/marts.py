@@ -19,6 +19,15 @@ from tripweave.operators.joins import collapse, distinct_side_by_side, lookup, s
 from tripweave.schemas import FEED_TABLES
 from tripweave.storage.scratch import materialize
 
+MARTS = (
+    "fct_trip_stops",
+    "fct_stops_per_route",
+    "fct_busiest_routes",
+    "fct_stop_popularity",
+    "fct_route_type_summary",
+    "fct_direction_analysis",
+)
+
 # Labels of the GTFS route_type and direction_id codes.
 TRANSIT_TYPES = {
     "0": "Tram / Streetcar",
@@ -39,26 +48,34 @@ _TRIP_DETAILS = ("route_id", "trip_headsign", "direction_id")
 _VISIT = ("trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time")
 
 
-def all_marts(
-    staged: Mapping[str, DataFrame], scope: Sequence[str] = (), share_visits: bool = True
-) -> dict[str, DataFrame]:
-    """The six marts by name.
+def all_marts(staged: Mapping[str, DataFrame], scope: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The six marts by name. Stop times are reduced once, right away, for all that count them."""
+    visits = materialize(stop_visits(staged["trips"], staged["stop_times"], scope, _TRIP_DETAILS))
+    return {name: mart(name, staged, scope, visits) for name in MARTS}
 
-    With `share_visits`, the stop times are joined and reduced once, right away, for all four marts
-    that count them. Without it the marts are independent plans, which suits reading only some.
-    """
+
+def mart(
+    name: str,
+    staged: Mapping[str, DataFrame],
+    scope: Sequence[str] = (),
+    visits: DataFrame | None = None,
+) -> DataFrame:
+    """The plan of the mart that is stored under `name`."""
     routes, stops, trips, stop_times = (staged[table] for table in FEED_TABLES)
-    visits = None
-    if share_visits:
-        visits = materialize(stop_visits(trips, stop_times, scope, _TRIP_DETAILS))
-    return {
-        "fct_trip_stops": trip_stops(routes, stops, trips, stop_times, scope),
-        "fct_stops_per_route": stops_per_route(routes, trips, stop_times, scope, visits),
-        "fct_busiest_routes": busiest_routes(routes, trips, stop_times, scope, visits),
-        "fct_stop_popularity": stop_popularity(stops, trips, stop_times, scope, visits),
-        "fct_route_type_summary": route_type_summary(routes, scope),
-        "fct_direction_analysis": direction_analysis(routes, trips, stop_times, scope, visits),
-    }
+    match name:
+        case "fct_trip_stops":
+            return trip_stops(routes, stops, trips, stop_times, scope)
+        case "fct_stops_per_route":
+            return stops_per_route(routes, trips, stop_times, scope, visits)
+        case "fct_busiest_routes":
+            return busiest_routes(routes, trips, stop_times, scope, visits)
+        case "fct_stop_popularity":
+            return stop_popularity(stops, trips, stop_times, scope, visits)
+        case "fct_route_type_summary":
+            return route_type_summary(routes, scope)
+        case "fct_direction_analysis":
+            return direction_analysis(routes, trips, stop_times, scope, visits)
+    raise LookupError(f"there is no mart called {name}")
 
 
 def stop_visits(

@@ -43,9 +43,10 @@ def stage_all(raw: Mapping[str, DataFrame], scope: Sequence[str] = ()) -> dict[s
 
 
 def read_staged(spark: SparkSession, source: Source, *tables: str) -> dict[str, DataFrame]:
-    """The named staging models of a dataset, or all four."""
+    """The named staging models, or all four: as published if they are, else over the raw tables."""
     data = Dataset.open(spark, source)
-    return stage_all({table: data.table(raw_name(table)) for table in tables or FEED_TABLES})
+    name_of = raw_name if data.find(staged_name("routes")) is None else staged_name
+    return stage_all({table: data.table(name_of(table)) for table in tables or FEED_TABLES})
 
 
 def offer_views(staged: Mapping[str, DataFrame]) -> None:

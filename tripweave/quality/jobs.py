@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.models.marts import all_marts
+from tripweave.functions.geo import DEFAULT_REGION, Region
+from tripweave.models.marts import mart
 from tripweave.models.staging import read_staged, staged_name
 from tripweave.quality import deliveries, keys, quarantine
 from tripweave.quality.profile import column_profile
 from tripweave.quality.suites import (
-    DEFAULT_SUITES,
+    CITY_BOUNDS,
     MODEL_TESTS,
+    Bounds,
     ModelTests,
     Suite,
+    expectation_suites,
     run_suites,
     run_tests,
     summarize_suites,
@@ -33,21 +36,34 @@ def model_column_tests(
     All tests run even if some fail. The command line then exits with status 1; in Python, pass the
     result to `suites.require_passed`.
     """
-    return run_tests(_models(spark, source), tests)
+    return run_tests(_models(spark, source, tests), tests)
 
 
 def expectation_results(
-    spark: SparkSession, source: Source, suites: Sequence[Suite] = DEFAULT_SUITES
+    spark: SparkSession,
+    source: Source,
+    bounds: Bounds = CITY_BOUNDS,
+    region: Region = DEFAULT_REGION,
+    suites: Sequence[Suite] | None = None,
 ) -> DataFrame:
-    """Validate the models against the expectation suites, counting the offending rows."""
-    return run_suites(_models(spark, source), suites)
+    """Validate the models against expectations, counting the offending rows.
+
+    The standard suites take `bounds` and `region`; other `suites` replace them. A failed
+    expectation is reported, and never raises an error.
+    """
+    suites = suites or expectation_suites(bounds, region)
+    return run_suites(_models(spark, source, [suite.model for suite in suites]), suites)
 
 
 def expectation_suite_summary(
-    spark: SparkSession, source: Source, suites: Sequence[Suite] = DEFAULT_SUITES
+    spark: SparkSession,
+    source: Source,
+    bounds: Bounds = CITY_BOUNDS,
+    region: Region = DEFAULT_REGION,
+    suites: Sequence[Suite] | None = None,
 ) -> DataFrame:
     """Report how many expectations of each suite hold, and which do not."""
-    return summarize_suites(expectation_results(spark, source, suites))
+    return summarize_suites(expectation_results(spark, source, bounds, region, suites))
 
 
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
@@ -107,8 +123,12 @@ def load_value_faults(
     return store.read("rejected_values")
 
 
-def _models(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
-    """All ten models as plans, so that a check reads only the columns that it needs."""
-    staged = read_staged(spark, source)
-    views = {staged_name(table): rows for table, rows in staged.items()}
-    return {**views, **all_marts(staged, share_visits=False)}
+def _models(spark: SparkSession, source: Source, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The named models. A mart is checked as stored if the source has it, and else as a plan."""
+    data = Dataset.open(spark, source)
+    staged = read_staged(spark, data)
+    models = {staged_name(table): rows for table, rows in staged.items()}
+    for name in set(names) - set(models):
+        stored = data.find(name)
+        models[name] = mart(name, staged) if stored is None else stored
+    return models

@@ -46,47 +46,44 @@ class Suite:
     checks: Sequence[Check]
 
 
+@dataclass(frozen=True)
+class Bounds:
+    """Least and greatest plausible sizes. The defaults describe the network of one large city."""
+
+    route_rows: tuple[int, int] = (100, 500)
+    stop_rows: tuple[int, int] = (5_000, 20_000)
+    trip_rows: tuple[int, int] = (50_000, 500_000)
+    trips_per_route: tuple[int, int] = (1, 10_000)
+    stops_per_trip: tuple[int, int] = (1, 200)
+
+
+CITY_BOUNDS = Bounds()
+
+
 def expectation_suites(
-    route_rows: tuple[int, int] = (100, 500),
-    stop_rows: tuple[int, int] = (5_000, 20_000),
-    trip_rows: tuple[int, int] = (50_000, 500_000),
-    trips_per_route: tuple[int, int] = (1, 10_000),
-    stops_per_trip: tuple[int, int] = (1, 200),
-    region: Region = DEFAULT_REGION,
+    bounds: Bounds = CITY_BOUNDS, region: Region = DEFAULT_REGION
 ) -> tuple[Suite, ...]:
-    """The standard suites. The default bounds describe the network of one large city."""
+    """The standard suites: the staging tests, and on top of them what is merely plausible."""
+    routes = [row_count(*bounds.route_rows)]
+    stops = [
+        between("stop_lat", region.south, region.north),
+        between("stop_lon", region.west, region.east),
+        row_count(*bounds.stop_rows),
+    ]
+    trips = [in_set("direction_id", "0", "1"), row_count(*bounds.trip_rows)]
+    busiest_routes = [
+        *map(not_null, ("route_short_name", "total_trips", "unique_stops")),
+        between("total_trips", *bounds.trips_per_route),
+        between("avg_stops_per_trip", *bounds.stops_per_trip),
+    ]
     return (
-        Suite("routes", "stg_routes", (*STAGING_TESTS["stg_routes"], row_count(*route_rows))),
-        Suite(
-            "stops",
-            "stg_stops",
-            (
-                *STAGING_TESTS["stg_stops"],
-                between("stop_lat", region.south, region.north),
-                between("stop_lon", region.west, region.east),
-                row_count(*stop_rows),
-            ),
-        ),
-        Suite(
-            "trips",
-            "stg_trips",
-            (*STAGING_TESTS["stg_trips"], in_set("direction_id", "0", "1"), row_count(*trip_rows)),
-        ),
-        Suite(
-            "busiest_routes",
-            "fct_busiest_routes",
-            (
-                *map(not_null, ("route_short_name", "total_trips", "unique_stops")),
-                between("total_trips", *trips_per_route),
-                between("avg_stops_per_trip", *stops_per_trip),
-            ),
-        ),
+        Suite("routes", "stg_routes", [*STAGING_TESTS["stg_routes"], *routes]),
+        Suite("stops", "stg_stops", [*STAGING_TESTS["stg_stops"], *stops]),
+        Suite("trips", "stg_trips", [*STAGING_TESTS["stg_trips"], *trips]),
+        Suite("busiest_routes", "fct_busiest_routes", busiest_routes),
     )
 
 
-DEFAULT_SUITES = expectation_suites()
-
-
 def run_tests(
     models: Mapping[str, DataFrame], tests: ModelTests, scope: Sequence[str] = ()
 ) -> DataFrame:

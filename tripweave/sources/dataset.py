@@ -10,12 +10,15 @@ from tripweave.sources.archives import zip_files
 from tripweave.storage import files
 from tripweave.storage.store import TableStore
 
+ARCHIVES = "feed_archives"
+
 
 class Dataset:
     """Input tables, taken from the given DataFrames or else from the first folder that has them.
 
-    A folder holds a table as a `<table>.parquet` file or subfolder, or as the output of another job.
-    Tables that a refresh has loaded hold many feeds, of which `feed_id` picks one. Where there is no
+    A folder holds a table as a `<table>.parquet` file or subfolder, or as the output of another
+    job. Such output is read as it was when the dataset was made, so its tables fit together. Tables
+    that a refresh has loaded hold many feeds, of which `feed_id` picks one. Where there is no
     `feed_archives` table, the zip files in the first folder are the archives.
     """
 
@@ -24,6 +27,7 @@ class Dataset:
     ):
         self.spark = spark
         self.folders = [str(folder) for folder in folders]
+        self._stores = [TableStore(spark, folder) for folder in self.folders]
         self._feed_id = feed_id
         self._tables = tables
 
@@ -31,16 +35,31 @@ class Dataset:
     def open(cls, spark: SparkSession, source: Source) -> Dataset:
         return source if isinstance(source, Dataset) else cls(spark, source)
 
-    def table(self, name: str) -> DataFrame:
+    def find(self, name: str) -> DataFrame | None:
+        """An input table or any table that a job has stored, or None if there is no such table."""
         if name in self._tables:
             return self._tables[name]
-        for folder in self.folders:
+        for folder, store in zip(self.folders, self._stores):
             if self._has_files(folder, name):
                 return self.spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-            store = TableStore(self.spark, folder)
             if name in store.tables:
-                return self._one_feed(store.read(name))
-        return zip_files(self.spark, self._zip_folder(name))
+                return self._of_named_feed(store.read(name))
+        return None
+
+    def find_all(self) -> dict[str, DataFrame]:
+        """Every table that the dataset has, by name."""
+        stored = [name for store in self._stores for name in store.tables]
+        found = {name: self.find(name) for name in {*SCHEMAS, *self._tables, *stored}}
+        return {name: rows for name, rows in found.items() if rows is not None}
+
+    def table(self, name: str) -> DataFrame:
+        """A table that must exist, and must hold a single feed."""
+        rows = self.find(name)
+        if rows is None:
+            raise self._missing(name)
+        if "feed_id" in rows.columns:
+            raise ValueError(f"{name} is kept by feed, so one feed has to be named")
+        return rows
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table's files as they arrive."""
@@ -50,7 +69,9 @@ class Dataset:
                 # A stream takes a single file only if a glob pattern names it, hence the braces.
                 reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
                 return reader.parquet(f"{folder}/{{{name}.parquet}}")
-        return zip_files(self.spark, self._zip_folder(name), options)
+        if name != ARCHIVES:
+            raise self._missing(name)
+        return zip_files(self.spark, self._zip_folder(), options)
 
     def feed(self) -> dict[str, DataFrame]:
         """The four raw tables, by their short names."""
@@ -86,22 +107,24 @@ class Dataset:
 
     @property
     def archives(self) -> DataFrame:
-        return self.table("feed_archives")
+        rows = self.find(ARCHIVES)
+        return zip_files(self.spark, self._zip_folder()) if rows is None else rows
 
     def _has_files(self, folder: str, name: str) -> bool:
-        return files.exists(self.spark, f"{folder}/{name}.parquet")
+        return name in SCHEMAS and files.exists(self.spark, f"{folder}/{name}.parquet")
+
+    def _zip_folder(self) -> str:
+        if not self.folders or not files.exists(self.spark, self.folders[0]):
+            raise self._missing(ARCHIVES)
+        return self.folders[0]
 
-    def _zip_folder(self, name: str) -> str:
-        if name == "feed_archives" and self.folders and files.exists(self.spark, self.folders[0]):
-            return self.folders[0]
-        raise FileNotFoundError(f"no {name} in {self.folders}")
+    def _missing(self, name: str) -> FileNotFoundError:
+        return FileNotFoundError(f"no {name} in {self.folders}")
 
-    def _one_feed(self, rows: DataFrame) -> DataFrame:
-        if "feed_id" not in rows.columns:
+    def _of_named_feed(self, rows: DataFrame) -> DataFrame:
+        if self._feed_id is None or "feed_id" not in rows.columns:
             return rows
-        if self._feed_id is None:
-            raise ValueError("the stored tables are kept by feed, so one feed has to be named")
-        return rows.where(F.col("feed_id") == self._feed_id).drop("feed_id", "archive_id")
+        return rows.where(F.col("feed_id") == self._feed_id).drop("feed_id")
 
 
 # What every job takes as its input: a dataset, or the path of its folder.
