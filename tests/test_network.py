@@ -11,8 +11,9 @@ from tests.brute_force import distances, grouped, metres
 from tests.support import assert_same_rows, clock, rows_of, timetable, write_dataset
 from tripweave.functions.geo import DEFAULT_REGION
 from tripweave.network import jobs, proximity
-from tripweave.network.journeys import WALK_M_PER_S, JourneyRules
+from tripweave.network.journeys import JourneyRules
 from tripweave.network.overlap import similar_routes
+from tripweave.network.walking import WALK_M_PER_S
 
 
 def test_components_equal_a_flood_fill(spark, mixed):

@@ -13,7 +13,7 @@ from tripweave.realtime.observations import LATE_S, RUN
 from tripweave.schemas import literal_table
 from tripweave.storage.scratch import materialize
 from tripweave.storage.store import TableStore, replace
-from tripweave.timetable.calls import visits
+from tripweave.timetable.calls import trip_lengths, visits
 
 MODEL = "late_finish_model"
 WEIGHTS = f"{MODEL}_weights"
@@ -40,8 +40,7 @@ def described_runs(described: DataFrame, stop_times: DataFrame) -> DataFrame:
         F.max_by("arrival_delay", "stop_sequence").alias("last_delay_s"),
         F.count("*").alias("observations"),
     )
-    tracked = lookup(visits(stop_times), described.select("trip_id").distinct(), "trip_id")
-    lengths = tracked.groupBy("trip_id").agg(F.count_distinct("stop_sequence").alias("calls"))
+    lengths = trip_lengths(visits(stop_times))
     return lookup(runs.where("observations > 1"), lengths, "trip_id", "left").selectExpr(
         *RUN,
         "first.arrival_delay AS first_delay_s",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.fingerprint import fingerprint
 from tripweave.operators.components import connected_components, with_component
-from tripweave.operators.joins import lookup
+from tripweave.operators.joins import lookup, matching
 from tripweave.operators.ordered import Groups, running_min
 from tripweave.operators.search import least_costs
 from tripweave.storage.scratch import materialize, materialize_all
@@ -72,9 +72,8 @@ def arrival_times(
     Conflicting rows are all usable, but a ride never ends before it began. A step sorts only the
     departures that have just come within reach and the arrivals that would be an improvement.
     """
-    running = trips.where(F.col("service_id") == service_id).select("trip_id").distinct()
     sequenced = visits(stop_times).where("stop_sequence IS NOT NULL")
-    served = lookup(sequenced, running, "trip_id", "left_semi")
+    served = matching(sequenced, trips.where(F.col("service_id") == service_id), "trip_id")
     rows = materialize(
         served.select("trip_id", "stop_sequence", "stop_id", "arrival_s", "departure_s")
     )

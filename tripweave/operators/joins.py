@@ -26,11 +26,16 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_lookup_{key}" for key in keys}
+    conditions = [f"{key} <=> {other}" for key, other in renamed.items()]
     if not match_nulls:
-        table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+        conditions += [f"{other} IS NOT NULL" for other in renamed.values()]
     table = table.toDF(*[renamed.get(name, name) for name in table.columns])
-    return rows.join(table, same_key, how).drop(*renamed.values())
+    return rows.join(table, F.expr(" AND ".join(conditions)), how).drop(*renamed.values())
+
+
+def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The `rows` whose `keys` occur in `others`. Either side may have a very frequent key."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
 def collapse(rows: DataFrame, *columns: str) -> DataFrame:

@@ -7,9 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.operators.joins import lookup, side_by_side, stack
+from tripweave.operators.joins import collapse, lookup, side_by_side, stack
 from tripweave.schemas import FEED_COLUMNS, raw_name
-from tripweave.storage.scratch import materialize
+from tripweave.storage.scratch import materialize_all
+from tripweave.timetable.calls import trip_lengths
 
 # For each kind of record, the table that defines it and the table that points to it.
 LINKS = {
@@ -47,24 +48,26 @@ def orphans(staged: Mapping[str, DataFrame]) -> DataFrame:
 def repeated_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Every key that occurs more than once, with the number of different rows that carry it.
 
-    Only the keys of a whole table are shuffled. Full rows are compared for the repeated keys alone.
+    Only the ids of a whole table are shuffled. Full rows are compared for ids with a repeat alone.
     """
-    repeated = materialize(
-        stack(
-            raw[table].groupBy(F.lit(table).alias("table"), *key).count().where("count > 1")
-            for table, key in KEYS.items()
-        )
-    )
 
-    def variants(table: str, key: tuple[str, ...]) -> DataFrame:
-        own_keys = repeated.where(F.col("table") == table).select(*key)
-        rows = lookup(raw[table], own_keys, key, "left_semi").groupBy(*FEED_COLUMNS[table]).count()
-        table_name = F.lit(raw_name(table)).alias("table_name")
-        return rows.groupBy(table_name, F.col(key[0]).alias("record_id"), *key[1:]).agg(
-            F.sum("count").alias("row_count"), F.count("*").alias("variants")
+    def ids_with_repeats(table: str) -> DataFrame:
+        if table == "stop_times":
+            return trip_lengths(raw[table]).where("numbered_rows > calls").select("trip_id")
+        return collapse(raw[table], *KEYS[table]).where("copies > 1").drop("copies")
+
+    def repeats(table: str, ids: DataFrame) -> DataFrame:
+        own_id, *rest_of_key = KEYS[table]
+        rows = lookup(raw[table].dropna(subset=KEYS[table]), ids, own_id, "left_semi")
+        names = F.lit(raw_name(table)).alias("table_name"), F.col(own_id).alias("record_id")
+        return (
+            collapse(rows, *FEED_COLUMNS[table])
+            .groupBy(*names, *rest_of_key)
+            .agg(F.sum("copies").alias("row_count"), F.count("*").alias("variants"))
+            .where("row_count > 1")
         )
 
-    found = stack(variants(table, key) for table, key in KEYS.items())
+    found = stack(map(repeats, KEYS, materialize_all(*map(ids_with_repeats, KEYS))))
     return found.select("table_name", "record_id", "stop_sequence", "row_count", "variants")
 
 
@@ -78,7 +81,7 @@ def join_fanout(
     """
 
     def with_copies(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-        repeats = table.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")
+        repeats = collapse(table, key).where("copies > 1")
         return lookup(rows, repeats, key, "left").fillna({"copies": 1})
 
     visits = (

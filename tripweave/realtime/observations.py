@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.clock import interval, local_time
-from tripweave.operators.joins import lookup
+from tripweave.operators.joins import lookup, matching
 from tripweave.operators.ordered import following, previous
 from tripweave.timetable.calls import Calls
 
@@ -41,7 +41,7 @@ def reported_runs(updates: DataFrame) -> DataFrame:
 
 def reported_dates(dates: DataFrame, updates: DataFrame) -> DataFrame:
     """The rows of `dates` whose `service_date` has any report."""
-    return dates.join(updates.select("service_date").distinct(), "service_date", "left_semi")
+    return matching(dates, updates, "service_date")
 
 
 def run_calls(calls: Calls, updates: DataFrame) -> DataFrame:

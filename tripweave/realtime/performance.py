@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.operators import quantiles
-from tripweave.operators.joins import lookup, side_by_side
+from tripweave.operators.joins import lookup, matching, side_by_side
 from tripweave.operators.ordered import Groups, following, previous
 from tripweave.realtime.observations import (
     EARLY_S,
@@ -83,8 +83,7 @@ def bunching(trips: DataFrame, stop_times: DataFrame, updates: DataFrame) -> Dat
     """How often consecutive vehicles at a stop run at under half their planned gap, or overtake."""
     visit = ["trip_id", "stop_sequence", "stop_id"]
     line = ["route_id", "direction_id"]
-    tracked_trips = updates.select("trip_id").distinct()
-    tracked = lookup(visits(stop_times), tracked_trips, "trip_id", "left_semi")
+    tracked = matching(visits(stop_times), updates, "trip_id")
     planned = tracked.groupBy(*visit).agg(F.min("arrival_s").alias("planned_s")).dropna()
     timed = lookup(observations(updates), planned, visit)
     arrivals = lookup(timed, first_listing(trips, *line), "trip_id")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.functions.ordering import fields, least_row
-from tripweave.operators.joins import lookup
+from tripweave.operators.joins import lookup, matching
 from tripweave.operators.ordered import Groups, following, row_number, running_sum
 from tripweave.releases.sequence import not_yet_in
 from tripweave.sources.archives import RELEASE_ORDER, Unpacked
@@ -30,7 +30,7 @@ def merge_stop_history(store: TableStore, batch: Unpacked) -> None:
     merged = store.read_or_empty(MERGED_ARCHIVES, batch.members.schema)
     batch = not_yet_in(batch, merged)
     new = batch.usable("stops")
-    known = lookup(merged.where("status = 'ok'"), new.select("feed_id"), "feed_id", "left_semi")
+    known = matching(merged.where("status = 'ok'"), new, "feed_id")
     releases = materialize(_numbered(known.select(*new.columns), new))
     periods = _new_periods(batch, releases)
     if HISTORY in store.tables:

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hub stop or a shuttle route is worth splitting even when that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Once a join's smaller side has proved this small per partition, the other need not be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches take a few kilobytes each, so a task can hold many before it has to sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # Loops and streams run the same stages again and again; this keeps them compiled.

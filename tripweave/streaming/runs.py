@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.ordering import fields
-from tripweave.operators.joins import lookup
+from tripweave.operators.joins import lookup, matching
 from tripweave.operators.ordered import Groups, following, row_number, running_sum
 from tripweave.realtime.observations import GIVES_DELAY, LATE_S, REPORT_ORDER, RUN
 from tripweave.storage.store import TableStore, append, upsert
@@ -44,7 +44,8 @@ def status_changes(store: TableStore, batch: DataFrame, trips: DataFrame) -> Cha
             F.sum("updates").alias("updates"),
         )
     )
-    status = lookup(merged, trip_routes(trips), "trip_id", "left").select(
+    routes = trip_routes(matching(trips, updates, "trip_id"))
+    status = lookup(merged, routes, "trip_id", "left").select(
         *RUN,
         "route_id",
         *fields("last", "stop_id", "vehicle_id", "schedule_relationship", *REPORT_ORDER),
@@ -107,4 +108,4 @@ def _with_stored(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
     if table not in store.tables:
         return rows
     stored = on_same_dates(store.read(table), rows, "service_date").select(*rows.columns)
-    return rows.unionByName(lookup(stored, rows.select(*RUN).distinct(), RUN, "left_semi"))
+    return rows.unionByName(matching(stored, rows, *RUN))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tripweave.models import marts
 from tripweave.models.staging import stage, stage_all
-from tripweave.operators.joins import lookup
+from tripweave.operators.joins import lookup, matching
 from tripweave.plans.pending import unseen_archives
 from tripweave.plans.publish import RELEASE_SCOPE, VERDICTS, select_releases
 from tripweave.schemas import raw_name
@@ -41,7 +41,8 @@ def popularity_changes(
 
     The first batch also writes the rows of the stops that nothing has visited yet.
     """
-    visits = marts.stop_visits(trips, stage("stop_times", stop_times))
+    stop_times = stage("stop_times", stop_times)
+    visits = marts.stop_visits(matching(trips, stop_times, "trip_id"), stop_times)
     touched = stop_times.select("stop_id").distinct()
     if ROUTE_VISITS in store.tables:
         earlier = lookup(store.read(ROUTE_VISITS), touched, "stop_id", "left_semi")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripweave.functions.clock import is_valid_time, seconds
 from tripweave.functions.geo import DEFAULT_REGION, Region, distance_m, point
 from tripweave.models.staging import identified
-from tripweave.operators.joins import lookup
+from tripweave.operators.joins import lookup, matching
 from tripweave.operators.ordered import Groups, Scan, following
 
 
@@ -25,6 +25,22 @@ def departures(stop_times: DataFrame) -> DataFrame:
     return timed.select("trip_id", "stop_id", "departure_s").distinct()
 
 
+def trip_lengths(stop_times: DataFrame) -> DataFrame:
+    """Per trip, the `numbered_rows` that have a sequence number, and the distinct ones as `calls`.
+
+    Numbers are gathered in masks of 64 bits, so the shuffle moves about a row per trip and not a
+    row per call.
+    """
+    blocks = stop_times.groupBy("trip_id", F.shiftright("stop_sequence", 6)).agg(
+        F.count("stop_sequence").alias("numbered_rows"),
+        F.expr("bit_or(shiftleft(1L, stop_sequence & 63)) AS mask"),
+    )
+    return blocks.groupBy("trip_id").agg(
+        F.sum("numbered_rows").alias("numbered_rows"),
+        F.expr("coalesce(sum(bit_count(mask)), 0) AS calls"),
+    )
+
+
 def stop_positions(stops: DataFrame, region: Region = DEFAULT_REGION) -> DataFrame:
     """One `position` per stop: the least of its coordinates that lie within the region."""
     lat, lon = F.col("stop_lat"), F.col("stop_lon")
@@ -72,7 +88,7 @@ class Calls:
         self._trips = Groups(stop_times.where("trip_id IS NOT NULL"), "trip_id")
         keyed = identified("stop_times", stop_times).where("stop_sequence IS NOT NULL")
         if of_trips is not None:
-            keyed = lookup(keyed, of_trips.select("trip_id").distinct(), "trip_id", "left_semi")
+            keyed = matching(keyed, of_trips, "trip_id")
         values = ["stop_id", "arrival_time", "departure_time"] if timed else ["stop_id"]
         rows = self._trips.least_rows(keyed, "stop_sequence", values)
         self.rows = _with_seconds(rows) if timed else rows

@@ -109,7 +109,7 @@ def stop_departure_board(
     dates = service_days.service_dates(data.calendar, data.exceptions)
     board = service_days.departure_board(data.trips, data.stop_times, dates, day)
     the_day = literal_table(spark, [(day,)], "day date")
-    store.commit({"departure_board": upsert(board.withColumn("day", F.lit(day)), the_day, "day")})
+    store.commit({"departure_board": upsert(board.withColumn("day", F.lit(day)), the_day)})
     return store.read("departure_board").where(F.col("day") == day).drop("day")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.operators.joins import lookup
+from tripweave.operators.joins import lookup, matching
 from tripweave.operators.ordered import Groups, row_number
 from tripweave.timetable.calls import trip_routes
 
@@ -37,15 +37,11 @@ def draw_trips(trips: DataFrame, stop_times: DataFrame, one_in: int, seed: int)
 
 def cut_feed(raw: Mapping[str, DataFrame], trip_ids: DataFrame) -> dict[str, DataFrame]:
     """The given trips with all their stop times, and the routes and stops that those name."""
-
-    def named_in(table: str, rows: DataFrame, key: str) -> DataFrame:
-        return lookup(raw[table], rows.select(key).distinct(), key, "left_semi")
-
-    trips = named_in("trips", trip_ids, "trip_id")
-    stop_times = named_in("stop_times", trip_ids, "trip_id")
+    trips = matching(raw["trips"], trip_ids, "trip_id")
+    stop_times = matching(raw["stop_times"], trip_ids, "trip_id")
     return {
-        "routes": named_in("routes", trips, "route_id"),
-        "stops": named_in("stops", stop_times, "stop_id"),
+        "routes": matching(raw["routes"], trips, "route_id"),
+        "stops": matching(raw["stops"], stop_times, "stop_id"),
         "trips": trips,
         "stop_times": stop_times,
     }
