@@ -243,6 +243,15 @@ class Replay:
                             change = "changed" if was and now else "added" if now else "removed"
                             yield feed, later.id, earlier.id, table, *record, change
 
+    def release_volume_alerts(self):
+        for table in FEED_TABLES:
+            for feed, archives in self._feeds(table):
+                for earlier, later in pairwise(archives):
+                    old, new = (len(a.members[table].rows) for a in (earlier, later))
+                    if abs(new - old) > old / 4:
+                        percent = 100 * (new - old) / old if old else None
+                        yield feed, later.id, earlier.id, table, new, old, percent
+
     def _least(self, archive: Archive, table: str) -> dict[str, tuple]:
         """Per id, the least of the other values."""
         key = OWN_ID[table]

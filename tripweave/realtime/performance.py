@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripweave.functions.clock import HOUR_S
 from tripweave.operators import quantiles
 from tripweave.operators.joins import lookup, matching, side_by_side
 from tripweave.operators.ordered import Groups, following, previous
@@ -57,6 +58,35 @@ def delay_gains(calls: Calls, updates: DataFrame) -> DataFrame:
     )
 
 
+def running_time_overruns(
+    trips: DataFrame, calls: Calls, updates: DataFrame, percent: int
+) -> DataFrame:
+    """Per route and starting hour, how much longer than planned the runs seen at both ends took.
+
+    `advised_change_s`, added to the planned running time, would have sufficed for `percent` of
+    them. It is negative where the timetable has time to spare.
+    """
+    call = F.struct("stop_sequence", "departure_s", "arrival_delay")
+    runs = run_calls(calls, updates).groupBy(*RUN)
+    ends = runs.agg(F.min(call).alias("first"), F.max(call).alias("last"))
+    overruns = (
+        lookup(ends, trip_routes(trips), "trip_id")
+        .where("first.stop_sequence < last.stop_sequence")
+        .selectExpr(
+            "route_id",
+            f"int(first.departure_s DIV {HOUR_S}) AS start_hour",
+            "bigint(last.arrival_delay) - first.arrival_delay AS overrun_s",
+        )
+        .dropna()
+    )
+    return quantiles.distribution(overruns, ["route_id", "start_hour"], F.col("overrun_s")).agg(
+        quantiles.count().alias("runs"),
+        quantiles.count(F.col("value") > 0).alias("slow_runs"),
+        quantiles.median().alias("median_overrun_s"),
+        quantiles.percentile(percent).alias("advised_change_s"),
+    )
+
+
 def worst_stops(
     stops: DataFrame, trips: DataFrame, updates: DataFrame, per_route: int, min_observations: int
 ) -> DataFrame:

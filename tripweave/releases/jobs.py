@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripweave.plans.pending import unseen_archives
-from tripweave.releases import catalog, changes, history
+from tripweave.releases import catalog, changes, history, monitoring
 from tripweave.releases.sequence import in_order_of_receipt
 from tripweave.sources.archives import unpack
 from tripweave.sources.dataset import Dataset, Source
@@ -23,6 +25,20 @@ def route_service_trend(spark: SparkSession, source: Source) -> DataFrame:
     return changes.service_trend(unpack(archives, ["trips", "stop_times"]))
 
 
+def feed_freshness(
+    spark: SparkSession, source: Source, as_of: date | None = None, max_age_days: int = 7
+) -> DataFrame:
+    """Show which feeds are overdue for a release, and how regularly each has been delivered."""
+    return monitoring.freshness(Dataset.open(spark, source).archives, as_of, max_age_days)
+
+
+def release_volume_alerts(
+    spark: SparkSession, source: Source, max_change_percent: int = 25
+) -> DataFrame:
+    """Flag tables that shrink or grow sharply from one release to the next, as cut exports do."""
+    return monitoring.volume_jumps(Dataset.open(spark, source).archives, max_change_percent)
+
+
 def stop_history(
     spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:

@@ -62,6 +62,15 @@ def segment_run_times(spark: SparkSession, source: Source) -> DataFrame:
     return trips.run_times(Calls(Dataset.open(spark, source).stop_times))
 
 
+def route_stop_spacing(
+    spark: SparkSession, source: Source, short_m: int = 200, region: Region = DEFAULT_REGION
+) -> DataFrame:
+    """Measure how far apart each route's stops are, and count those close enough to merge."""
+    data = Dataset.open(spark, source)
+    positions = stop_positions(data.stops, region)
+    return trips.stop_spacing(data.trips, Calls(data.stop_times), positions, short_m)
+
+
 def stop_service_span(spark: SparkSession, source: Source) -> DataFrame:
     """Give each stop's first arrival and last departure by clock value."""
     data = Dataset.open(spark, source)
