@@ -74,11 +74,16 @@ def frequent_stops(stop_times: DataFrame, min_share: float) -> DataFrame:
     sized to keep that under a quarter of `min_share`, and the cut is made at three quarters.
     """
     tracked = math.ceil(12 / min_share)
-    parts = visits(stop_times).groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-    merged = parts.agg(
+    groups = visits(stop_times).groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+    parts = groups.agg(
         F.expr(f"approx_top_k_accumulate(stop_id, {tracked}) AS sketch"), F.count("*").alias("rows")
-    ).selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_visits")
-    estimates = merged.where("total_visits > 0").selectExpr(
+    )
+    # Spark fails to combine no sketches at all. With a constant key, no rows make no group.
+    merged = parts.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        F.sum("rows").alias("total_visits"),
+    )
+    estimates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {tracked})) AS (stop_id, approx_visits)",
         "total_visits",
     )
