@@ -1,6 +1,6 @@
-from tests.support import assert_same_rows, read_table, rows_of
+from tests.support import assert_same_rows, read_table, rows_of, write_dataset
 from tripweave.quality import checks, quarantine
-from tripweave.quality.jobs import quarantine_stop_times
+from tripweave.quality.jobs import join_fanout_audit, model_column_tests, quarantine_stop_times
 from tripweave.storage.store import TableStore
 
 CHECKS = [
@@ -33,6 +33,18 @@ def test_an_empty_table_fails_only_its_row_count(spark):
     assert [row[-1] for row in rows_of(results)] == [True] * 5 + [False]
 
 
+def test_a_wide_fact_too_large_to_build_is_still_tested_and_explained(spark, tmp_path):
+    folder = write_dataset(
+        tmp_path,
+        raw_stops=[("S", str(n), None, None) for n in range(10_000)],
+        raw_trips=[(None, None, "T", str(n), None) for n in range(10_000)],
+        raw_stop_times=[("T", None, None, "S", 1)] * 10_000,
+    )
+    failed = model_column_tests(spark, folder).where("model = 'fct_trip_stops' AND NOT passed")
+    assert rows_of(failed.select("column_name", "failures")) == [("route_id", 10**12)]
+    assert rows_of(join_fanout_audit(spark, folder)) == [("T", 10_000, 10**12, True, True, False)]
+
+
 def test_clean_and_quarantined_rows_together_are_the_input(spark, mixed, tmp_path):
     set_aside = quarantine_stop_times(spark, mixed, tmp_path).drop("reason")
     clean = rows_of(TableStore(spark, tmp_path).read(quarantine.CLEAN))

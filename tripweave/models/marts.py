@@ -10,7 +10,7 @@ group, so one plan builds the marts of any number of feeds.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -133,6 +133,20 @@ def trip_stops(
     return lookup(placed, named_trips, [*scope, "trip_id"], "left")
 
 
+def counted_trip_stops(staged: Mapping[str, DataFrame], columns: Collection[str]) -> DataFrame:
+    """Some `columns` of the wide fact, with the rows that repeated ids would add as `copies`."""
+    rows = staged["stop_times"].withColumn("copies", F.lit(1))
+    for table, key, details in (
+        ("stops", "stop_id", _STOP_DETAILS),
+        ("trips", "trip_id", _TRIP_DETAILS),
+        ("routes", "route_id", ROUTE_NAME),
+    ):
+        needed = [name for name in details if name in (*columns, "route_id")]
+        joined = lookup(rows, staged[table].groupBy(key, *needed).count(), key, "left")
+        rows = joined.withColumn("copies", F.expr("copies * coalesce(count, 1)")).drop("count")
+    return rows.select(*columns, "copies")
+
+
 def stops_per_route(
     routes: DataFrame,
     trips: DataFrame,

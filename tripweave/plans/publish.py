@@ -48,9 +48,9 @@ def assess(unpacked: Unpacked, tests: ModelTests) -> DataFrame:
     findings = [unpacked.members.select(*ARCHIVE_COLUMNS, unusable.alias("reason"))]
     if tests:
         staged = {staged_name(t): identified(t, unpacked.rows(t)) for t in FEED_TABLES}
-        failed = run_tests(staged, tests, ["archive_id"]).where("NOT passed")
+        results = run_tests(lambda model, _: staged[model], tests, ["archive_id"])
         reason = F.concat_ws(":", "model", "test", "column_name").alias("reason")
-        findings.append(failed.select("archive_id", reason))
+        findings.append(results.where("NOT passed").select("archive_id", reason))
     description = [F.max(name).alias(name) for name in ARCHIVE_COLUMNS if name != "archive_id"]
     return (
         stack(findings)

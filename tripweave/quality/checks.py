@@ -8,7 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.operators.joins import collapse, side_by_side
+from tripweave.operators.joins import side_by_side
+
+# Where a table has this column, each of its rows stands for that many equal rows.
+ROW_WEIGHT = "_row_weight"
 
 
 @dataclass(frozen=True)
@@ -47,8 +50,11 @@ def evaluate(rows: DataFrame, checks: Sequence[Check], scope: Sequence[str] = ()
     `repeated_values` (null except for uniqueness) and `success`. All row-level checks share one
     scan; each uniqueness check adds a count per value of its one column.
     """
+    if ROW_WEIGHT not in rows.columns:
+        rows = rows.withColumn(ROW_WEIGHT, F.lit(1))
+    weight = F.col(ROW_WEIGHT)
     violations = [
-        _violation(check).cast("int").alias(f"rows_{i}")
+        F.when(_violation(check), weight).alias(f"rows_{i}")
         for i, check in enumerate(checks)
         if check.kind not in ("unique", "row_count")
     ]
@@ -57,7 +63,7 @@ def evaluate(rows: DataFrame, checks: Sequence[Check], scope: Sequence[str] = ()
         for i, check in enumerate(checks)
         if check.kind == "unique"
     ]
-    flags = rows.select(*scope, F.lit(1).alias("model_rows"), *violations)
+    flags = rows.select(*scope, weight.alias("model_rows"), *violations)
     results = F.array(*[_result(check, i) for i, check in enumerate(checks)])
     return side_by_side(scope, flags, *repeats).select(*scope, F.inline(results))
 
@@ -75,7 +81,8 @@ def _violation(check: Check) -> Column:
 
 
 def _repeats(rows: DataFrame, column: str, scope: Sequence[str], index: int) -> DataFrame:
-    values = collapse(rows.where(F.col(column).isNotNull()), *scope, column)
+    filled = rows.where(F.col(column).isNotNull())
+    values = filled.groupBy(*scope, column).agg(F.sum(ROW_WEIGHT).alias("copies"))
     return values.where("copies > 1").selectExpr(
         *scope, f"copies AS rows_{index}", f"1 AS values_{index}"
     )

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions.geo import DEFAULT_REGION, Region
-from tripweave.models.marts import mart
+from tripweave.models.marts import counted_trip_stops, mart
 from tripweave.models.staging import read_staged, staged_name
 from tripweave.quality import deliveries, keys, quarantine
+from tripweave.quality.checks import ROW_WEIGHT, Check
 from tripweave.quality.profile import column_profile
 from tripweave.quality.suites import (
     CITY_BOUNDS,
     MODEL_TESTS,
     Bounds,
+    ModelReader,
     ModelTests,
     Suite,
     expectation_suites,
@@ -36,7 +38,7 @@ def model_column_tests(
     All tests run even if some fail. The command line then exits with status 1; in Python, pass the
     result to `suites.require_passed`.
     """
-    return run_tests(_models(spark, source, tests), tests)
+    return run_tests(_models(spark, source), tests)
 
 
 def expectation_results(
@@ -51,8 +53,7 @@ def expectation_results(
     The standard suites take `bounds` and `region`; other `suites` replace them. A failed
     expectation is reported, and never raises an error.
     """
-    suites = suites or expectation_suites(bounds, region)
-    return run_suites(_models(spark, source, [suite.model for suite in suites]), suites)
+    return run_suites(_models(spark, source), suites or expectation_suites(bounds, region))
 
 
 def expectation_suite_summary(
@@ -123,12 +124,19 @@ def load_value_faults(
     return store.read("rejected_values")
 
 
-def _models(spark: SparkSession, source: Source, names: Iterable[str]) -> dict[str, DataFrame]:
-    """The named models. A mart is checked as stored if the source has it, and else as a plan."""
+def _models(spark: SparkSession, source: Source) -> ModelReader:
+    """Read a mart as stored if the source has it, and else work out what the checks need of it."""
     data = Dataset.open(spark, source)
     staged = read_staged(spark, data)
-    models = {staged_name(table): rows for table, rows in staged.items()}
-    for name in set(names) - set(models):
-        stored = data.find(name)
-        models[name] = mart(name, staged) if stored is None else stored
-    return models
+    views = {staged_name(table): rows for table, rows in staged.items()}
+
+    def read(name: str, checks: Sequence[Check]) -> DataFrame:
+        existing = views[name] if name in views else data.find(name)
+        if existing is not None:
+            return existing
+        if name == "fct_trip_stops":
+            columns = sorted({check.column for check in checks} - {"*"})
+            return counted_trip_stops(staged, columns).withColumnRenamed("copies", ROW_WEIGHT)
+        return mart(name, staged)
+
+    return read

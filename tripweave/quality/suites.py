@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,9 @@ from tripweave.quality.checks import Check, between, evaluate, in_set, not_null,
 
 ModelTests = Mapping[str, Sequence[Check]]
 
+# Gives the rows of a named model, with at least the columns that the checks look at.
+ModelReader = Callable[[str, Sequence[Check]], DataFrame]
+
 STAGING_TESTS: ModelTests = {
     "stg_routes": (
         *map(not_null, ("route_id", "route_short_name", "route_long_name")),
@@ -84,12 +87,10 @@ def expectation_suites(
     )
 
 
-def run_tests(
-    models: Mapping[str, DataFrame], tests: ModelTests, scope: Sequence[str] = ()
-) -> DataFrame:
+def run_tests(read: ModelReader, tests: ModelTests, scope: Sequence[str] = ()) -> DataFrame:
     """A row per test. `failures` counts repeated values for uniqueness, and rows otherwise."""
     return stack(
-        evaluate(models[model], checks, scope).select(
+        evaluate(read(model, checks), checks, scope).select(
             *scope,
             F.lit(model).alias("model"),
             F.col("check").alias("test"),
@@ -109,10 +110,10 @@ def require_passed(results: DataFrame) -> None:
         raise FailedTestsError("\n".join([f"{len(failed)} tests failed", *lines]))
 
 
-def run_suites(models: Mapping[str, DataFrame], suites: Sequence[Suite]) -> DataFrame:
+def run_suites(read: ModelReader, suites: Sequence[Suite]) -> DataFrame:
     """A row per expectation. For uniqueness, every row of a repeated value is unexpected."""
     return stack(
-        evaluate(models[suite.model], suite.checks).select(
+        evaluate(read(suite.model, suite.checks), suite.checks).select(
             F.lit(suite.name).alias("suite"),
             F.col("check").alias("expectation"),
             "column_name",
