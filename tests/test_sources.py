@@ -40,7 +40,7 @@ def test_records_are_cut_where_a_csv_reader_ends_them(text, block_bytes):
         with pytest.raises(ValueError, match="never closed"):
             list(blocks)
     else:
-        cut = [parse(record.decode()) for block in blocks for record in block]
+        cut = [parse(record.decode()) for block in blocks for record in block.to_pylist()]
         assert cut == [[record] for record in parse(text)]
 
 

@@ -35,9 +35,11 @@ NULL_WORDS = (
 )
 
 _NULL_WORD_LIST = ", ".join(f"'{word}'" for word in NULL_WORDS)
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'\G((?:"{_QUOTED_TEXT}")?+[^,]*+),'
-_QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
+_FIELD = r'\G((?:"[^"]*+")*+[^,]*+),'
+
+# A quoted field is read as a chain of quoted pieces, with a quote wherever two of them meet.
+_QUOTED_PIECE = r'\G"([^"]*+)"(?=("?))'
+
 _NUMBER = {
     "int": r"\A *[+-]?[0-9]+ *\z",
     "double": r"\A *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]+)? *\z",
@@ -52,9 +54,12 @@ def split_record(record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """The text of a field. A quote is special only as the field's first character."""
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    inside = F.substring(field, F.lit(2), F.length(field) - 2)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(~inside.contains('"'), inside)
+        .otherwise(F.regexp_replace(field, _QUOTED_PIECE, "$1$2"))
+    )
 
 
 def is_null_word(column: str) -> Column:

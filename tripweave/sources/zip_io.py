@@ -18,6 +18,7 @@ import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from typing import IO
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs as pafs
@@ -46,12 +47,13 @@ BLOCK_SCHEMA = pa.schema(
     }
 )
 
+_NO_RECORDS = pa.array([], pa.string())
+
 # A quote that is still open after this many bytes is taken to be unclosed.
 _MAX_RECORD_BYTES = 1 << 28
 
-# A record is a run of plain text, of quotes in the middle of a field, and of quoted fields. The
-# last quoted field of a chunk may still be open.
-_RECORD = re.compile(rb'(?:[^"\r\n]++|(?<=[^,\r\n])"|"(?:[^"]++|"")*+(?:"|\Z))++')
+# A quote is special only at the start of a field. The last quoted field may still be open.
+_QUOTED_FIELD = re.compile(rb'"(?<![^,\r\n]")(?:[^"]++|"")*+("|\Z)')
 
 # What reading a damaged, encrypted or wrongly encoded zip file can raise.
 _DAMAGE = (
@@ -115,15 +117,40 @@ def list_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(entries, ENTRY_SCHEMA)
 
 
-def cut_records(stream: IO[bytes], block_bytes: int) -> Iterator[list[bytes]]:
-    """The records of a CSV stream, without line ends and blank lines, in non-empty blocks."""
+def _quote_edges(text: bytes) -> np.ndarray:
+    """The positions at which quoted text begins and ends, in turn."""
+    codes = np.frombuffer(text, np.uint8)
+    quotes = np.flatnonzero(codes == ord('"'))
+    opening = quotes[::2]
+    if np.isin(codes[opening[opening > 0] - 1], list(b',\r\n"')).all():
+        return quotes
+    # Some quote is plain text, as in `5" pipe`, so they cannot simply be paired off.
+    edges = []
+    for field in _QUOTED_FIELD.finditer(text):
+        edges += [field.start(), field.start(1)] if field[1] else [field.start()]
+    return np.array(edges, np.int64)
+
+
+def _whole_records(text: bytes) -> tuple[pa.BinaryArray, bytes]:
+    """The records that end within `text`, without line ends and blank lines, and the rest."""
+    codes = np.frombuffer(text, np.uint8)
+    breaks = np.flatnonzero((codes == ord("\n")) | (codes == ord("\r")))
+    ends = breaks[np.searchsorted(_quote_edges(text), breaks) % 2 == 0]
+    # These offsets cut the text into lines and their line ends, in turn.
+    offsets = np.append(0, np.column_stack([ends, ends + 1])).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(text)]
+    pieces = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    filled_lines = 2 * np.flatnonzero(np.diff(offsets)[::2])
+    return pieces.take(filled_lines), text[offsets[-1] :]
+
+
+def cut_records(stream: IO[bytes], block_bytes: int) -> Iterator[pa.BinaryArray]:
+    """The records of a CSV stream, in non-empty blocks."""
     rest = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
     while True:
         chunk = stream.read(max(block_bytes, len(rest)))
-        text = rest + (chunk or b"\n")
-        records = _RECORD.findall(text) if b'"' in text else list(filter(None, text.splitlines()))
-        rest = records.pop() if records and text.endswith(records[-1]) else b""
-        if records:
+        records, rest = _whole_records(rest + (chunk or b"\n"))
+        if len(records):
             yield records
         if not chunk or len(rest) > _MAX_RECORD_BYTES:
             break
@@ -147,11 +174,14 @@ def _member_blocks(
             first_block = next(blocks, None)
             if first_block is None:
                 raise ValueError("the member has no header")
-            header, number = first_block.pop(0).decode(), 1
-            for records in [[]] if header_only else itertools.chain([first_block], blocks):
-                size = len(b"\n".join(records).decode())
-                yield {"header": header, "first_record": number, "records": records, "size": size}
-                number += len(records)
+            header, number = first_block[0].as_py().decode(), 1
+            if header_only:
+                yield {"header": header}
+                return
+            for block in itertools.chain([first_block[1:]], blocks):
+                # The cast fails unless the bytes are UTF-8.
+                yield {"header": header, "first_record": number, "records": block.cast(pa.string())}
+                number += len(block)
     except _DAMAGE:
         yield {"problem": "malformed"}
 
@@ -168,13 +198,21 @@ def read_blocks(
         for row, archive in _archives(batch):
             for table, member in members.items():
                 for block in _member_blocks(archive, member, block_bytes, header_only):
-                    size += block.pop("size", 0)
-                    pending.append({**row, "table_name": table, **block})
+                    pending.append({**row, "table_name": table, "records": _NO_RECORDS, **block})
+                    size += pending[-1]["records"].nbytes
                     if size >= block_bytes:
-                        yield pa.RecordBatch.from_pylist(pending, BLOCK_SCHEMA)
+                        yield _block_batch(pending)
                         pending, size = [], 0
         if pending:
-            yield pa.RecordBatch.from_pylist(pending, BLOCK_SCHEMA)
+            yield _block_batch(pending)
+
+
+def _block_batch(blocks: list[dict]) -> pa.RecordBatch:
+    """Blocks as one batch, without turning each record into a Python object."""
+    records = [block["records"] for block in blocks]
+    lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, records)]), pa.concat_arrays(records))
+    columns = {name: [block.get(name) for block in blocks] for name in BLOCK_SCHEMA.names}
+    return pa.RecordBatch.from_pydict({**columns, "records": lists}, BLOCK_SCHEMA)
 
 
 def _member_text(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
