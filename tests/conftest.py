@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests import messy
 from tests.support import read_table, write_dataset
-from tripweave.operators.ordered import MAX_GROUP_ROWS_SETTING
+from tripweave.operators.skew import MAX_GROUP_ROWS_SETTING
 from tripweave.schemas import SCHEMAS
 from tripweave.session import build_session
 
@@ -27,9 +27,16 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def no_retry_delay():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tripweave.plans.weekly.sleep", lambda seconds: None)
+        yield
+
+
 @pytest.fixture(scope="session")
 def cramped_spark(spark) -> SparkSession:
-    """A session that treats small inputs as huge: no broadcasts, and nearly all groups oversized."""
+    """A session that treats small inputs as huge: no broadcasts, and most groups oversized."""
     session = spark.newSession()
     session.conf.set(MAX_GROUP_ROWS_SETTING, "6")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

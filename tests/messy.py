@@ -16,7 +16,7 @@ from datetime import date, datetime, timedelta
 from tests.support import clock
 from tripweave.schemas import FEED_COLUMNS
 
-NAMES = ["Main", "main", " Main ", 'A, "B"', "two\nlines", "cr\r\nlf", "c:\\x", "é😀", "", "NA", None]
+NAMES = ["Main", "main", " Main ", 'A, "B"', "l\nf", "cr\r\nlf", "c:\\x", "é😀", "", "NA", None]
 ROUTES = ["R1", "R2", "R3", "R4", "r1", "R1 ", "", None]
 STOPS = [*[f"S{i}" for i in range(14)], "S1 ", "", None]
 TRIPS = [*[f"T{i}" for i in range(30)], "", None]
@@ -70,6 +70,8 @@ def tables() -> dict[str, list[tuple]]:
         "trip_updates": [update(number) for number in range(700)],
     }
     repeated = {name: rows + rng.choices(rows, k=len(rows) // 5) for name, rows in made.items()}
+    for name in ("raw_stops", "raw_trips"):
+        repeated[name] += made[name][:1] * 7
     return {**repeated, "feed_archives": archives()}
 
 
@@ -132,10 +134,17 @@ def _special_archives() -> list[bytes]:
         zipped(("x/", ""), ("x/stops.txt", "stop_id\nS9\n"), ("Stops.txt", "stop_id\nS9\n")),
         zipped(
             ("routes.txt", "route_id\nfirst\n"),
-            ("routes.txt", '\ufeff"route_id",route_id,route_type\r\n\r\na,b,3,surplus\r\n""\r\n5" pipe'),
+            (
+                "routes.txt",
+                '\ufeff"route_id",route_id,route_type\r\n\r\na,b,3,surplus\r\n""\r\n5" pipe',
+            ),
             ("stops.txt", 'stop_lat,stop_id\n"43,65",S1\n43.5d,NA \n1e999,n/a\nInfinity,\n \nnan'),
             ("stop_times.txt", "stop_sequence\n1.0\n2147483648\n-2147483648\n１\n"),
         ),
-        zipped(("routes.txt", ""), ("stops.txt", "other\n1\n"), ("trips.txt", b"trip_id\nNA\n\xff")),
-        zipped(("stops.txt", "\n\nstop_id,stop_name\nS1\n \nS2,a\\\n"), ("trips.txt", b"\xfftrip_id\n")),
+        zipped(
+            ("routes.txt", ""), ("stops.txt", "other\n1\n"), ("trips.txt", b"trip_id\nNA\n\xff")
+        ),
+        zipped(
+            ("stops.txt", "\n\nstop_id,stop_name\nS1\n \nS2,a\\\n"), ("trips.txt", b"\xfftrip_id\n")
+        ),
     ]

@@ -83,7 +83,7 @@ def _typed(text: str, kind: str) -> object:
 
 
 def _nulls_last(values: tuple) -> list:
-    return [(value is None, value or 0 if not isinstance(value, str) else value) for value in values]
+    return [(value is None, value) for value in values]
 
 
 def _left_join(rows: list[dict], others: list[dict], key: str) -> list[dict]:
@@ -136,7 +136,8 @@ class Replay:
     def _backfill(self, table: str):
         for feed, archives in self._feeds(table):
             for archive in archives:
-                yield from ((archive.id, feed, *row.values()) for row in archive.members[table].rows)
+                for row in archive.members[table].rows:
+                    yield archive.id, feed, *row.values()
 
     def load_routes(self):
         return self._backfill("routes")
@@ -206,7 +207,8 @@ class Replay:
         for feed, archives in self._feeds():
             good = [a for a in archives if all(passes(a, table) for table in FEED_TABLES)]
             rows = _staged("stop_times", good[-1].members["stop_times"].rows) if good else []
-            yield feed, good[-1].id if good else None, len(good), len(archives) - len(good), len(rows)
+            published = good[-1].id if good else None
+            yield feed, published, len(good), len(archives) - len(good), len(rows)
 
     def archive_members(self):
         wanted = [f"{table}.txt" for table in FEED_TABLES]
@@ -238,7 +240,7 @@ class Replay:
                 for earlier, later in pairwise(archives):
                     old, new = (_grouped(a.members[table].rows, key) for a in (earlier, later))
                     for record in (set(old) | set(new)) - {(None,)}:
-                        was, now = ({tuple(r.values()) for r in side[record]} for side in (old, new))
+                        was, now = ({tuple(r.values()) for r in of[record]} for of in (old, new))
                         if was != now:
                             change = "changed" if was and now else "added" if now else "removed"
                             yield feed, later.id, earlier.id, table, *record, change

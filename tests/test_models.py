@@ -65,7 +65,8 @@ def test_a_tie_in_the_average_goes_up(spark, tmp_path):
 
 
 def test_a_mart_reads_only_the_ids_of_the_stop_times_once(spark, mixed, capsys):
-    busiest_routes(**read_staged(spark, mixed, "routes", "trips", "stop_times")).explain("formatted")
+    staged = read_staged(spark, mixed, "routes", "trips", "stop_times")
+    busiest_routes(**staged).explain("formatted")
     plan = capsys.readouterr().out
     assert plan.count("raw_stop_times.parquet") == 1
     assert "ReadSchema: struct<trip_id:string,stop_id:string>" in plan

@@ -97,7 +97,10 @@ def travel_times(stops: dict, runs: list[list[tuple]], rules: JourneyRules) -> l
     def walk_s(a, b):
         return math.ceil(metres(a, b) / WALK_M_PER_S)
 
-    zones = grouped((f"{math.floor(y * 10)}:{math.floor(x * 10)}", s) for s, (y, x) in stops.items())
+    def zone_of(lat, lon):
+        return f"{math.floor(lat * 10)}:{math.floor(lon * 10)}"
+
+    zones = grouped((zone_of(*spot), stop) for stop, spot in stops.items())
     access = {}
     for members in zones.values():
         centre = [statistics.fmean(stops[stop][axis] for stop in members) for axis in (0, 1)]

@@ -1,22 +1,24 @@
 import math
 import random
 import statistics
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 from tripweave.operators import ordered, quantiles
 from tripweave.operators.components import connected_components
 from tripweave.operators.joins import lookup, side_by_side
 from tripweave.operators.search import least_costs
+from tripweave.operators.skew import MAX_GROUP_ROWS_SETTING, fan_out, oversized_groups
 
 
 @pytest.mark.parametrize("session", ["spark", "cramped_spark"])
 def test_scans_equal_a_walk_through_each_group(request, session):
     spark, rng = request.getfixturevalue(session), random.Random(1)
     groups = {"hot": 120, None: 60, "small": 4, "single": 1}
-    values = {key: [rng.choice([*[None] * 9, -3, 8]) for _ in range(n)] for key, n in groups.items()}
+    values = {key: rng.choices([None, -3, 8], [9, 1, 1], k=n) for key, n in groups.items()}
     values["empty"] = [None] * 40
     expected = []
     for key, group in values.items():
@@ -60,6 +62,22 @@ def test_lookup_splits_a_hot_key_between_two_aggregates_on_that_key(spark):
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
 
+def test_fan_out_spreads_the_copies_of_one_row_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "100")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [("hot", 1), ("hot", 2), ("cold", 3), ("unknown", 4), (None, 5)]
+    table = [("hot", "copy")] * 900 + [(None, "keyless")] * 900 + [("cold", "a"), ("cold", "b")]
+    left = session.createDataFrame(rows, "key string, n int")
+    right = session.createDataFrame(table, "key string, text string")
+    joined = fan_out(left, right, ["key"], oversized_groups(right, ["key"]))
+    placed = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    unmatched = [("unknown", 4, None), (None, 5, None)]
+    matched = [(key, n, text) for key, n in rows for other, text in table if key and key == other]
+    assert_same_rows([row[:3] for row in placed], matched + unmatched)
+    assert max(Counter(row[3] for row in placed).values()) < len(placed) / 2
+
+
 def test_null_keys_match_only_on_request(spark):
     rows = spark.createDataFrame([("a", 1), (None, 2), ("", 3)], "key string, n int")
     table = spark.createDataFrame([("a", 10), (None, 20)], "key string, m int")
@@ -87,7 +105,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
     chain = random.Random(3).sample(range(300), 300)
     star = [(2000, leaf) for leaf in range(1000, 1100)]
     links = [*zip(chain, chain[1:]), *star, *star, (5000, 5000), (None, 7)]
-    expected = [(node, 0) for node in range(1, 300)] + [(n, 1000) for n in [*range(1001, 1100), 2000]]
+    expected = [(node, 0) for node in range(1, 300)]
+    expected += [(node, 1000) for node in [*range(1001, 1100), 2000]]
     assert_same_rows(connected_components(spark.createDataFrame(links, "a int, b int")), expected)
 
 

@@ -21,7 +21,8 @@ def test_upsert_replaces_removes_and_keeps_by_key(spark, table, tmp_path):
     keys = table(("a", 0), ("b", 0), (None, 0)).select("key")
     store.commit({"t": upsert(table(("a", 6), (None, 7)), keys)})
     store.commit({"t": append(table(("b", 8)))})
-    assert_same_rows(TableStore(spark, tmp_path).read("t"), [("a", 6), (None, 7), ("", 5), ("b", 8)])
+    reopened = TableStore(spark, tmp_path)
+    assert_same_rows(reopened.read("t"), [("a", 6), (None, 7), ("", 5), ("b", 8)])
 
 
 def test_a_failed_commit_changes_none_of_its_tables(spark, table, tmp_path):
@@ -55,7 +56,8 @@ def test_a_growing_table_refuses_other_columns(spark, table, tmp_path):
 def test_small_writes_are_merged_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tripweave.storage.store.MERGE_AFTER_WRITES", 3)
     store = TableStore(spark, tmp_path)
-    rows = spark.range(5000, numPartitions=1).selectExpr("id", "0 AS version", "DATE '2026-02-01' day")
+    ids = spark.range(5000, numPartitions=1)
+    rows = ids.selectExpr("id", "0 AS version", "DATE '2026-02-01' AS day")
     store.commit({"t": append(rows, "day")})
     (large_file,) = store.read("t").inputFiles()
     for version in range(1, 6):

@@ -34,6 +34,7 @@ def seconds(column: str) -> Column:
 
 
 def hour_of_day(time_s: Column) -> Column:
+    """The hour on the clock, from 0 to 23, also for times past 24:00:00."""
     return F.pmod(F.floor(time_s / HOUR_S), F.lit(24)).cast("int")
 
 

@@ -72,6 +72,7 @@ def null_if_missing(column: str) -> Column:
 
 
 def is_finite(number: Column) -> Column:
+    """False for infinity and NaN, and true for anything else, null included."""
     return (F.abs(number.cast("double")) <= sys.float_info.max).eqNullSafe(True)
 
 

@@ -50,6 +50,7 @@ def described_observations(
 
 
 def train(store: TableStore, described: DataFrame) -> None:
+    """Fit the delay model to described observations, and save it."""
     store.commit(MedianEffects.fit(described, "arrival_delay", TERMS).as_changes(MODEL))
 
 

@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.operators.joins import collapse, distinct_side_by_side, lookup, stack
+from tripweave.operators.skew import fan_out, oversized_groups
 from tripweave.schemas import FEED_TABLES
+from tripweave.session import concurrently
 from tripweave.storage.scratch import materialize
 
 MARTS = (
@@ -102,6 +104,7 @@ def stop_visits(
 
 
 def add_visits(visits: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
+    """Rows like those of `stop_visits`, merged by `keys`, with any `further` aggregates."""
     return visits.groupBy(*keys).agg(
         F.sum("visits").alias("visits"),
         F.min("earliest_arrival").alias("earliest_arrival"),
@@ -117,20 +120,27 @@ def trip_stops(
     stop_times: DataFrame,
     scope: Sequence[str] = (),
 ) -> DataFrame:
-    """Every stop time with its stop, trip and route; null where one of them is unknown."""
-    named_trips = lookup(
-        trips.select(*scope, "trip_id", *_TRIP_DETAILS),
-        routes.select(*scope, "route_id", *ROUTE_NAME),
-        [*scope, "route_id"],
-        "left",
+    """Every stop time with its stop, trip and route; null where one of them is unknown.
+
+    Trips get their route names first, which spares the stop times a join.
+    """
+    route, stop, trip = ([*scope, key] for key in ("route_id", "stop_id", "trip_id"))
+    crowded_routes, crowded_stops, crowded_trips = concurrently(
+        routes.sparkSession,
+        lambda: oversized_groups(routes, route),
+        lambda: oversized_groups(stops, stop),
+        lambda: oversized_groups(trips, trip),
+    )
+    named_trips = fan_out(
+        trips.select(*trip, *_TRIP_DETAILS),
+        routes.select(*route, *ROUTE_NAME),
+        route,
+        crowded_routes,
     )
-    placed = lookup(
-        stop_times.select(*scope, *_VISIT),
-        stops.select(*scope, "stop_id", *_STOP_DETAILS),
-        [*scope, "stop_id"],
-        "left",
+    placed = fan_out(
+        stop_times.select(*scope, *_VISIT), stops.select(*stop, *_STOP_DETAILS), stop, crowded_stops
     )
-    return lookup(placed, named_trips, [*scope, "trip_id"], "left")
+    return fan_out(placed, named_trips, trip, crowded_trips)
 
 
 def counted_trip_stops(staged: Mapping[str, DataFrame], columns: Collection[str]) -> DataFrame:
@@ -167,7 +177,8 @@ def stops_per_route(
         visits.selectExpr(*scope, "route_id", "stop_id AS total_stops"),
         running.withColumnRenamed("trip_id", "total_trips"),
     ]
-    return distinct_side_by_side(keys, _by_route_name(stack(counted), routes, scope))
+    counts = distinct_side_by_side(keys, _by_route_name(stack(counted), routes, scope))
+    return _largest_first(counts, "total_trips", scope)
 
 
 def busiest_routes(
@@ -198,7 +209,8 @@ def busiest_routes(
     )
     # Whole hundredths keep ties exact: 201 / 200 is 1.01, which no division of doubles gives.
     hundredths = F.expr("(200 * total_stop_events + total_trips) DIV nullif(2 * total_trips, 0)")
-    return counts.withColumn("avg_stops_per_trip", hundredths / 100)
+    averaged = counts.withColumn("avg_stops_per_trip", hundredths / 100)
+    return _largest_first(averaged, "total_trips", scope)
 
 
 def top_routes(busiest: DataFrame, count: int) -> DataFrame:
@@ -231,7 +243,7 @@ def popularity_from_visits(
     """The stop popularity mart from the result of `stop_visits`."""
     keys = [*scope, "stop_id"]
     per_stop = add_visits(visits, keys, F.count_distinct("route_id").alias("routes"))
-    return lookup(collapse(stops, *keys, *_STOP_DETAILS), per_stop, keys, "left").select(
+    popularity = lookup(collapse(stops, *keys, *_STOP_DETAILS), per_stop, keys, "left").select(
         *keys,
         *_STOP_DETAILS,
         F.coalesce(F.col("visits") * F.col("copies"), F.lit(0)).alias("total_visits"),
@@ -239,6 +251,7 @@ def popularity_from_visits(
         "earliest_arrival",
         "latest_departure",
     )
+    return _largest_first(popularity, "total_visits", scope)
 
 
 def route_type_summary(routes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -248,7 +261,8 @@ def route_type_summary(routes: DataFrame, scope: Sequence[str] = ()) -> DataFram
         F.count_distinct("route_short_name").alias("unique_route_names"),
     )
     label = _label("route_type", TRANSIT_TYPES).alias("transit_type")
-    return counts.select(*scope, label, "total_routes", "unique_route_names")
+    labelled = counts.select(*scope, label, "total_routes", "unique_route_names")
+    return _largest_first(labelled, "total_routes", scope)
 
 
 def direction_analysis(
@@ -267,7 +281,7 @@ def direction_analysis(
         visits.selectExpr(*scope, *_TRIP_DETAILS, "stop_id AS unique_stops"),
     ]
     directed = stack(counted).where("direction_id IS NOT NULL")
-    return distinct_side_by_side(keys, _by_route_name(directed, routes, scope)).select(
+    labelled = distinct_side_by_side(keys, _by_route_name(directed, routes, scope)).select(
         *scope,
         *ROUTE_NAME,
         "direction_id",
@@ -276,6 +290,12 @@ def direction_analysis(
         "total_trips",
         "unique_stops",
     )
+    return _largest_first(labelled, "total_trips", scope)
+
+
+def _largest_first(rows: DataFrame, measure: str, scope: Sequence[str]) -> DataFrame:
+    """Order each file of a mart for whoever glances at it. A total order would cost a shuffle."""
+    return rows.sortWithinPartitions(*scope, F.desc(measure))
 
 
 def _by_route_name(rows: DataFrame, routes: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -39,6 +39,7 @@ def stage(table: str, raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def stage_all(raw: Mapping[str, DataFrame], scope: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The staging models of raw tables, both by their short names."""
     return {table: stage(table, rows, scope) for table, rows in raw.items()}
 
 

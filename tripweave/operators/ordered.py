@@ -15,21 +15,19 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.ordering import fields, least_row
 from tripweave.operators.joins import lookup
+from tripweave.operators.skew import oversized_groups
 from tripweave.session import shuffle_partitions
-from tripweave.storage.scratch import materialize, materialize_counted
-
-# A group is oversized beyond this setting. Without it, a group is oversized if it outweighs an
-# average shuffle partition and is not small. Either way only the speed depends on it.
-MAX_GROUP_ROWS_SETTING = "spark.tripweave.maxGroupRows"
-_SMALL_GROUP_ROWS = 200_000
-
-# A group at the limit has this many rows in the sample, which gives its size to about 5%.
-_SAMPLED_ROWS = 400
+from tripweave.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Scan:
-    """A value computed along a sorted group, in a form that can be joined up across ranges."""
+    """A value computed along a sorted group, in a form that can be joined up across ranges.
+
+    `over_rows` is the window function that does it for a whole group or for one range.
+    `summarize_range` reduces a range to one value, `over_other_ranges` gathers those of the ranges
+    before or after, and `combine` corrects a row's own result with that.
+    """
 
     value: Column
     over_rows: Callable[[str, WindowSpec], Column]
@@ -73,10 +71,12 @@ def running_sum(value: Column) -> Scan:
 
 
 def running_min(value: Column) -> Scan:
+    """The least value up to and including this row."""
     return _running(value, F.min, F.least)
 
 
 def running_max(value: Column) -> Scan:
+    """The greatest value up to and including this row."""
     return _running(value, F.max, F.greatest)
 
 
@@ -94,7 +94,7 @@ class Groups:
 
     def __init__(self, rows: DataFrame, *keys: str):
         self.keys = keys
-        self.oversized = _oversized_groups(rows.select(*keys))
+        self.oversized = oversized_groups(rows, keys)
 
     def least_rows(self, rows: DataFrame, position: str, values: Sequence[str]) -> DataFrame:
         """One row per group and non-null `position`: the least by `values`, with nulls last.
@@ -129,21 +129,6 @@ class Groups:
         )
 
 
-def _oversized_groups(keys: DataFrame) -> DataFrame | None:
-    spark = keys.sparkSession
-    setting = spark.conf.get(MAX_GROUP_ROWS_SETTING, None)
-    limit = int(setting or _SMALL_GROUP_ROWS)
-    fraction = min(1.0, _SAMPLED_ROWS / limit)
-    sample = keys.sample(fraction, seed=0)
-    large = sample.groupBy(*keys.columns).count().where(f"count > {limit * fraction}")
-    if not large.take(1):
-        return None
-    if not setting:
-        large = large.where(F.col("count") > sample.count() / shuffle_partitions(spark))
-    oversized, count = materialize_counted(large.drop("count"))
-    return oversized if count else None
-
-
 def _scan_whole(
     rows: DataFrame, keys: list[str], order_by: Sequence[str | Column], scans: dict[str, Scan]
 ) -> DataFrame:

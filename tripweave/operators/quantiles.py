@@ -49,4 +49,5 @@ def count(condition: Column | None = None) -> Column:
 
 
 def total() -> Column:
+    """The sum of the values of the original rows."""
     return F.sum(F.col("value") * F.col("weight"))

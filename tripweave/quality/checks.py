@@ -24,22 +24,27 @@ class Check:
 
 
 def not_null(column: str) -> Check:
+    """Every row has a value. Blank text is a value."""
     return Check("not_null", column)
 
 
 def unique(column: str) -> Check:
+    """No value occurs twice."""
     return Check("unique", column)
 
 
 def between(column: str, low: float, high: float) -> Check:
+    """Every value lies from `low` to `high`."""
     return Check("between", column, (low, high))
 
 
 def in_set(column: str, *values: object) -> Check:
+    """Every value is exactly one of `values`."""
     return Check("in_set", column, values)
 
 
 def row_count(low: int, high: int) -> Check:
+    """The table has from `low` to `high` rows, repeats included."""
     return Check("row_count", "*", (low, high))
 
 

@@ -48,6 +48,7 @@ def upsert_trips(store: TableStore, batch: Unpacked) -> None:
 
 
 def read_trip_catalog(store: TableStore) -> DataFrame:
+    """Every trip ever published, with its last values and whether it is still `active`."""
     return store.read(CATALOG).drop("last_archive_id")
 
 

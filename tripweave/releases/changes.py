@@ -79,7 +79,7 @@ def service_trend(unpacked: Unpacked) -> DataFrame:
         keys,
         lookup(routes, releases, "feed_id").select(*keys),
         trip_counts.select(*keys, "total_trips"),
-        trip_counts.selectExpr("next_archive_id AS archive_id", "route_id", "total_trips AS before"),
+        trip_counts.select("next_archive_id", "route_id", "total_trips").toDF(*keys, "before"),
         visits.groupBy(*keys).agg(F.count_distinct("stop_id").alias("unique_stops")),
     )
     return lookup(counts, releases, "archive_id").selectExpr(

@@ -44,6 +44,7 @@ def merge_stop_history(store: TableStore, batch: Unpacked) -> None:
 
 
 def read_stop_history(store: TableStore) -> DataFrame:
+    """A row per `version` of each stop. `valid_to` is null for the current one."""
     return store.read(HISTORY).drop("first_archive_id", "last_archive_id")
 
 

@@ -73,6 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` for several tables at once."""
     return concurrently(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])
 
 
@@ -84,4 +85,5 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows written."""
     return materialize_measured(rows, F.count("*"))

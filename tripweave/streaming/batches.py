@@ -34,6 +34,7 @@ CATCH_UP = Pace()
 
 
 def run_query(writer: DataStreamWriter, checkpoint_dir: str, pace: Pace) -> None:
+    """Start or resume a stream, and wait until it ends."""
     if pace.poll_s:
         writer = writer.trigger(processingTime=f"{pace.poll_s} seconds")
     else:
@@ -53,16 +54,14 @@ def apply_stream(
 ) -> TableStore:
     """Commit the changes of each batch to a folder that belongs to this stream alone."""
     spark = stream.sparkSession
-    root = TableStore(spark, output_dir).root
+    store = TableStore(spark, output_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store = TableStore(batch.sparkSession, root)
         if batch_id > store.batch_id:
             with scratch_scope(spark):
                 store.commit(changes_for(store, batch), batch_id)
 
-    run_query(stream.writeStream.foreachBatch(apply), f"{root}/_checkpoint", pace)
-    store = TableStore(spark, root)
+    run_query(stream.writeStream.foreachBatch(apply), f"{store.root}/_checkpoint", pace)
     if not store.tables:
         store.commit(changes_for(store, empty_table(spark, stream.schema)))
     return store

@@ -18,6 +18,7 @@ LATE_DELIVERY_S = 300
 
 
 def landing_changes(store: TableStore, batch: DataFrame) -> Changes:
+    """Append new reports to the landed table, or with their `reason` to the quarantine."""
     reason = F.expr(
         """CASE WHEN trip_id IS NULL THEN 'no_trip'
             WHEN service_date IS NULL THEN 'no_service_date'

@@ -61,6 +61,7 @@ def status_changes(store: TableStore, batch: DataFrame, trips: DataFrame) -> Cha
 
 
 def read_status(store: TableStore) -> DataFrame:
+    """The latest state of every run, without the columns that only merging needs."""
     return store.read(STATUS).drop("update_id", "last_delay_report")
 
 

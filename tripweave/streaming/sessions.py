@@ -28,6 +28,7 @@ _SESSION = ("vehicle_id", "session_start", "session_end")
 
 
 def session_changes(store: TableStore, batch: DataFrame) -> Changes:
+    """Merge new reports with the stored sessions near them, and replace those sessions."""
     usable = batch.where("vehicle_id IS NOT NULL").selectExpr(
         "update_id", "vehicle_id", "trip_id", "reported_at", "date(reported_at) AS report_date"
     )

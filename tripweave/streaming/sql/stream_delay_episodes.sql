@@ -1,7 +1,8 @@
 -- uses: distinct_updates
 WITH numbered AS (
     SELECT *, count(*) OVER (PARTITION BY service_date, trip_id) AS reports,
-        row_number() OVER (PARTITION BY service_date, trip_id ORDER BY reported_at, update_id) AS nth
+        row_number() OVER (
+            PARTITION BY service_date, trip_id ORDER BY reported_at, update_id) AS nth
     FROM distinct_updates
     WHERE gives_delay AND service_date IS NOT NULL AND trip_id IS NOT NULL
 ), late AS (

@@ -4,7 +4,8 @@ WITH marked AS (
         + INTERVAL 1800 SECOND AS after_gap
     FROM distinct_updates WHERE vehicle_id IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY vehicle_id ORDER BY reported_at) AS gaps
+    SELECT *,
+        count(*) FILTER (after_gap) OVER (PARTITION BY vehicle_id ORDER BY reported_at) AS gaps
     FROM marked
 )
 SELECT vehicle_id, min(reported_at) AS session_start, max(reported_at) AS session_end,

@@ -48,6 +48,7 @@ def window_changes(store: TableStore, batch: DataFrame, trips: DataFrame) -> Cha
 
 
 def read_windows(store: TableStore) -> DataFrame:
+    """The figures of every route and window, with the mean worked out from the stored totals."""
     return store.read(WINDOWS).selectExpr(
         "route_id",
         "window_start",

@@ -7,7 +7,8 @@ WITH filled AS (
     FROM filled WHERE arrives IS NOT NULL
 ), framed AS (
     SELECT c.*,
-        b.leaves + floor((a.arrives - b.leaves) * (c.nth - b.nth) / (a.nth - b.nth))::BIGINT AS guess
+        b.leaves + floor((a.arrives - b.leaves) * (c.nth - b.nth) / (a.nth - b.nth))::BIGINT
+            AS guess
     FROM filled c
     ASOF LEFT JOIN given b ON c.trip_id = b.trip_id AND c.nth > b.nth
     ASOF LEFT JOIN given a ON c.trip_id = a.trip_id AND c.nth < a.nth
