@@ -61,6 +61,19 @@ def test_a_weekly_run_that_stopped_after_loading_is_finished_by_the_next(spark,
     assert again.inputFiles() == mart.inputFiles()
 
 
+def test_a_feed_whose_last_good_archive_is_gone_holds_up_no_other(spark, tmp_path, caplog):
+    source, output = tmp_path / "feeds", tmp_path / "out"
+    for feed in ("metro", "ferry"):
+        (source / feed).mkdir(parents=True)
+        (source / feed / "feed.zip").write_bytes(release(feed))
+    jobs.feed_full_refresh(spark, str(source), output)
+    half_good = zipped(("routes.txt", "route_id\nR2\n"), ("stops.txt", "stop_lat\nnorth\n"))
+    (source / "ferry" / "feed.zip").write_bytes(half_good)
+    mart = jobs.weekly_refresh(spark, str(source), output)
+    assert rows_of(mart.select("feed_id")) == [("metro",)]
+    assert "ferry keep their old marts" in caplog.text
+
+
 def test_a_zip_overwritten_in_place_is_a_new_release(spark, tmp_path):
     source, output = tmp_path / "metro" / "feed.zip", tmp_path / "out"
     source.parent.mkdir()

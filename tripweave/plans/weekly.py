@@ -10,24 +10,26 @@ import logging
 from collections.abc import Callable, Mapping
 from time import sleep
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.functions.clock import load_time
 from tripweave.models.marts import all_marts
 from tripweave.models.staging import offer_views, stage_all
-from tripweave.operators.joins import lookup, stack
+from tripweave.operators.joins import lookup, matching, stack
 from tripweave.plans.pending import listed_archives
 from tripweave.plans.refresh import LOAD_LOG, last_loads, refresh_raw_tables
 from tripweave.schemas import FEED_TABLES, literal_table, raw_name
 from tripweave.sources.archives import ARCHIVE_COLUMNS, RELEASE_ORDER, unpack
-from tripweave.storage.scratch import materialize_all, materialize_counted
+from tripweave.storage.scratch import materialize_all, materialize_measured
 from tripweave.storage.store import TableStore, append, upsert
 
 MODEL_INPUTS = "model_inputs"
 STAGE_OUTCOMES = "stage_outcomes"
 RETRY_DELAY_S = 300.0
 
+_INPUT = ("feed_id", "table_name", "archive_id")
+
 logger = logging.getLogger(__name__)
 
 
@@ -78,28 +80,45 @@ def model_inputs(log: DataFrame) -> DataFrame:
     release = F.struct(*RELEASE_ORDER)
     last_success = successes.groupBy("feed_id").agg(F.max(release).alias("last_success"))
     until_then = lookup(log, last_success, "feed_id").where(release <= F.col("last_success"))
-    return last_loads(until_then).select("feed_id", "table_name", "archive_id")
+    return last_loads(until_then).select(*_INPUT)
 
 
 def rebuild_models(store: TableStore, archives: DataFrame) -> None:
     """Offer the staging views, and rebuild the marts of the feeds whose inputs have changed."""
     raw = {table: store.read(raw_name(table)) for table in FEED_TABLES}
     offer_views(stage_all(raw, ["feed_id"]))
-    log = store.read(LOAD_LOG)
-    wanted = model_inputs(log)
-    if MODEL_INPUTS in store.tables:
-        changed = wanted.join(store.read(MODEL_INPUTS), wanted.columns, "left_anti")
-        wanted = wanted.join(changed.select("feed_id"), "feed_id", "left_semi")
-    held = last_loads(log).select(*wanted.columns, F.lit(True).alias("held"))
-    inputs, input_count = materialize_counted(wanted.join(held, wanted.columns, "left"))
-    if not input_count and MODEL_INPUTS in store.tables:
+    inputs, (at_hand, lost) = materialize_measured(
+        _changed_inputs(store, archives),
+        F.struct(F.count_if("buildable"), F.min(F.when(~F.col("buildable"), F.col("feed_id")))),
+    )
+    if lost is not None:
+        logger.warning("feeds such as %s keep their old marts, as an archive is gone", lost)
+    if not at_hand and MODEL_INPUTS in store.tables:
         return
-    feeds = inputs.select("feed_id").distinct()
+    inputs = inputs.where("buildable")
     marts = all_marts(stage_all(_input_rows(raw, archives, inputs), ["feed_id"]), ["feed_id"])
-    rebuilt = {**marts, MODEL_INPUTS: inputs.drop("held")}
+    rebuilt = {**marts, MODEL_INPUTS: inputs.select(*_INPUT)}
+    feeds = inputs.select("feed_id").distinct()
     store.commit({name: upsert(rows, feeds) for name, rows in rebuilt.items()})
 
 
+def _changed_inputs(store: TableStore, archives: DataFrame) -> DataFrame:
+    """The `model_inputs` of the feeds whose marts are out of date.
+
+    A feed is `buildable` if each of its inputs is `held` by a raw table or can be read again.
+    """
+    log = store.read(LOAD_LOG)
+    wanted = model_inputs(log)
+    if MODEL_INPUTS in store.tables:
+        changed = wanted.join(store.read(MODEL_INPUTS), list(_INPUT), "left_anti")
+        wanted = matching(wanted, changed, "feed_id")
+    held = last_loads(log).selectExpr(*_INPUT, "true AS held")
+    kept = archives.selectExpr("archive_id", "true AS kept")
+    buildable = F.expr("every(coalesce(held, kept, false))").over(Window.partitionBy("feed_id"))
+    traced = wanted.join(held, list(_INPUT), "left").join(kept, "archive_id", "left")
+    return traced.select(*_INPUT, "held", buildable.alias("buildable"))
+
+
 def _input_rows(
     raw: Mapping[str, DataFrame], archives: DataFrame, inputs: DataFrame
 ) -> dict[str, DataFrame]:
@@ -117,9 +136,6 @@ def _input_rows(
         for table in FEED_TABLES
     }
     replaced = inputs.where("held IS NULL")
-    lost = replaced.join(archives.select("archive_id"), "archive_id", "left_anti").first()
-    if lost:
-        raise LookupError(f"the marts of {lost.feed_id} need archive {lost.archive_id} again")
     again = listed_archives(archives, replaced)
     if again is None:
         return rows
