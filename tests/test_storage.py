@@ -3,10 +3,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from tripweave.schemas import literal_table
-from tripweave.storage.scratch import materialize, scratch_path, scratch_scope
+from tripweave.storage.scratch import iterate, materialize, scratch_path, scratch_scope
 from tripweave.storage.store import TableStore, append, replace, upsert
 
 
@@ -88,6 +89,18 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark,
     assert not path.exists()
 
 
+def test_a_loop_keeps_only_its_latest_table(table):
+    outdated = []
+
+    def double(rows):
+        outdated.extend(rows.inputFiles())
+        return rows.withColumn("value", F.col("value") * 2)
+
+    assert_same_rows(iterate(table(("a", 1)), double, F.max("value") < 5), [("a", 8)])
+    assert len(outdated) == 3
+    assert not any(Path(name.removeprefix("file:")).exists() for name in outdated)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

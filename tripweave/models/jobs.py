@@ -23,7 +23,7 @@ def build_models(spark: SparkSession, source: Source, output_dir: str | None = N
     tables = marts.all_marts(staged)
     store = TableStore(spark, output_dir)
     store.commit({name: replace(rows) for name, rows in tables.items()})
-    built = [(name, "view", spark.table(name)) for name in map(staged_name, staged)]
+    built = [(staged_name(table), "view", rows) for table, rows in staged.items()]
     built += [(name, "table", store.read(name)) for name in tables]
     return stack(
         rows.select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripweave.operators.joins import lookup
 from tripweave.operators.ordered import following
-from tripweave.storage.scratch import materialize, materialize_measured
+from tripweave.storage.scratch import iterate, materialize
 from tripweave.timetable.calls import Calls
 
 # Steps in one plan share a single shuffle or broadcast of the links.
@@ -37,19 +37,19 @@ def pagerank(stops: DataFrame, links: DataFrame, damping: float, tolerance: floa
     )
     # A link of share 0 to itself keeps a stop without inflow, and carries its previous rank.
     flows = materialize(onward.union(stops.selectExpr("stop_id", "stop_id AS to_stop_id", "0D")))
-    ranks = stops.withColumn("rank", F.lit(1 / (1 - damping)))
     target = F.col("to_stop_id").alias("stop_id")
-    step = [
-        (1 + damping * F.expr("sum(rank * share)")).alias("rank"),
-        F.expr("sum(if(share = 0, rank, 0)) AS rank_before"),
-    ]
-    progress = F.expr("struct(max(abs(rank - rank_before)) AS change, sum(rank) AS total)")
-    while True:
+    new_rank = (1 + damping * F.expr("sum(rank * share)")).alias("rank")
+    rank_before = F.expr("sum(if(share = 0, rank, 0)) AS rank_before")
+
+    def advance(ranks: DataFrame) -> DataFrame:
         for _ in range(_STEPS_PER_WRITE):
-            ranks = lookup(flows, ranks, "stop_id").groupBy(target).agg(*step)
-        ranks, (change, total) = materialize_measured(ranks, progress)
-        if (change or 0) <= tolerance / (2 + tolerance):
-            break
+            ranks = lookup(flows, ranks, "stop_id").groupBy(target).agg(new_rank, rank_before)
+        return ranks
+
+    even = stops.withColumn("rank", F.lit(1 / (1 - damping)))
+    unsettled = F.expr("max(abs(rank - rank_before))") > tolerance / (2 + tolerance)
+    ranks = iterate(advance(even), advance, unsettled)
+    (total,) = ranks.select(F.sum("rank")).first()
     scores = ranks.join(totals.toDF("stop_id", "out_weight"), "stop_id", "left")
     score = (F.col("rank") / F.lit(total)).alias("score")
     return scores.fillna({"out_weight": 0}).select("stop_id", "out_weight", score)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.operators.joins import lookup
-from tripweave.storage.scratch import materialize_counted, materialize_measured
+from tripweave.storage.scratch import iterate
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,17 +20,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has two columns of one orderable type. A component's least node gets no row of its own;
     `with_component` fills those in.
     """
-    edges, unsettled = materialize_counted(
+    edges = (
         links.toDF("a", "b")
         .where("a <> b")
-        .selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+        .selectExpr("greatest(a, b) AS high", "least(a, b) AS low", "true AS moved")
         .distinct()
     )
-    while unsettled:
-        edges, unsettled = materialize_measured(
-            _small_star(_large_star(edges)), F.count_if("moved")
-        )
-    return edges.selectExpr("high AS node", "low AS component")
+    stars = iterate(edges, lambda edges: _small_star(_large_star(edges)), F.bool_or("moved"))
+    return stars.selectExpr("high AS node", "low AS component")
 
 
 def with_component(rows: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:

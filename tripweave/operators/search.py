@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.storage.scratch import materialize_measured
+from tripweave.storage.scratch import iterate
 
 _ABOVE_ALL_COSTS = 1 << 48
 
@@ -29,14 +29,16 @@ def least_costs(
     least = [F.expr(f"min({cost}) AS {cost}") for cost in costs]
     # Costs only ever fall, so their total tells whether any has changed.
     total = " + ".join(f"coalesce({cost}, {_ABOVE_ALL_COSTS})" for cost in costs)
-    offers = start.selectExpr(*keys, *costs, "bigint(NULL) AS known_total")
-    while True:
+
+    def best_of(offers: DataFrame) -> DataFrame:
         merged = offers.groupBy(*keys).agg(*least, F.expr("max(known_total) AS known_total"))
-        best, improvements = materialize_measured(
-            merged.selectExpr(*keys, *costs, f"NOT known_total <=> {total} AS improved"),
-            F.count_if("improved"),
-        )
-        if not improvements:
-            return best.drop("improved")
+        return merged.selectExpr(*keys, *costs, f"NOT known_total <=> {total} AS improved")
+
+    def offered(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*keys, *costs, "bigint(NULL) AS known_total")
+
+    def step(best: DataFrame) -> DataFrame:
         known = best.selectExpr(*keys, *costs, f"{total} AS known_total")
-        offers = known.union(expand(best).selectExpr(*keys, *costs, "NULL"))
+        return best_of(known.unionByName(offered(expand(best))))
+
+    return iterate(best_of(offered(start)), step, F.bool_or("improved")).drop("improved")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -33,23 +31,18 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new folder inside `parent` that is removed when the application ends."""
-    path = make_folder(spark, f"{parent}/tripweave-{uuid4().hex}")
-    system, location = _open(spark, path)
-    system.deleteOnExit(location)
-    return path
+class OwnFolder:
+    """A folder newly made under a random name inside `parent`: the only kind that is removed."""
 
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = make_folder(spark, f"{parent}/tripweave-{uuid4().hex}")
+        self._system, self._location = _open(spark, self.path)
 
-@contextmanager
-def short_lived_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Create a new folder inside `parent`, and remove it again at the end of the block."""
-    path = make_folder(spark, f"{parent}/{uuid4().hex}")
-    system, location = _open(spark, path)
-    try:
-        yield path
-    finally:
-        system.delete(location, True)
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._location)
 
 
 def matches(spark: SparkSession, pattern: str) -> list[str]:

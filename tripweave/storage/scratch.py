@@ -7,7 +7,7 @@ optimizer its real size, which decides whether a later join may broadcast it.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -23,10 +23,11 @@ from tripweave.storage import files
 # Building dictionaries takes a third of a write, which a short-lived table does not earn back.
 _WRITE_OPTIONS = {
     "parquet.enable.dictionary": "false",
+    "parquet.size.statistics.enabled": "false",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
-_run_folders: dict[tuple[str, str], str] = {}
+_run_folders: dict[tuple[str, str], files.OwnFolder] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -40,28 +41,39 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def _run_folder(spark: SparkSession) -> str:
+def _scratch_folder(spark: SparkSession) -> str:
+    """The folder of the current `scratch_scope`, or else of the whole application."""
     shared = _shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)
     if run not in _run_folders:
-        _run_folders[run] = files.make_temporary_folder(spark, shared)
-    return _run_folders[run]
+        _run_folders[run] = folder = files.OwnFolder(spark, shared)
+        folder.remove_at_exit()
+    return _scope_folder.get() or _run_folders[run].path
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that lasts as long as the application, or the current `scratch_scope`."""
-    return f"{_scope_folder.get() or _run_folder(spark)}/{uuid4().hex}"
+    return f"{_scratch_folder(spark)}/{uuid4().hex}"
+
+
+@contextmanager
+def _scratch_in(folder: files.OwnFolder) -> Iterator[None]:
+    token = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Drop the scratch tables made inside the block at its end, for jobs that run for months."""
-    with files.short_lived_folder(spark, _run_folder(spark)) as folder:
-        token = _scope_folder.set(folder)
-        try:
+    folder = files.OwnFolder(spark, _scratch_folder(spark))
+    try:
+        with _scratch_in(folder):
             yield
-        finally:
-            _scope_folder.reset(token)
+    finally:
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -87,3 +99,21 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, and the number of rows written."""
     return materialize_measured(rows, F.count("*"))
+
+
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], goes_on: Column) -> DataFrame:
+    """Replace `rows` by `step(rows)` for as long as the aggregate `goes_on` is true of them.
+
+    Each version is written, and dropped once the next one is, so neither the plan nor the scratch
+    folder grows with the number of steps.
+    """
+    spark, outdated = rows.sparkSession, None
+    while True:
+        folder = files.OwnFolder(spark, _scratch_folder(spark))
+        with _scratch_in(folder):
+            rows, unfinished = materialize_measured(step(rows) if outdated else rows, goes_on)
+        if outdated:
+            outdated.remove()
+        if not unfinished:
+            return rows
+        outdated = folder
