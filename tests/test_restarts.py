@@ -86,6 +86,8 @@ def test_a_zip_overwritten_in_place_is_a_new_release(spark, tmp_path):
     assert len({row[-1] for rows in loaded.values() for row in rows}) == 1
     with pytest.raises(ValueError, match="one feed"):
         Dataset(spark, output).feed()
+    with pytest.raises(LookupError, match="no feed tram"):
+        Dataset(spark, output, feed_id="tram")
 
 
 def test_a_stream_of_zip_files_passes_over_an_incomplete_release(spark, tmp_path):

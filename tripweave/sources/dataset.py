@@ -30,6 +30,8 @@ class Dataset:
         self._stores = [TableStore(spark, folder) for folder in self.folders]
         self._feed_id = feed_id
         self._tables = tables
+        if feed_id is not None and not self._knows_feed():
+            raise LookupError(f"no feed {feed_id} in {self.folders}")
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Dataset:
@@ -121,6 +123,11 @@ class Dataset:
     def _missing(self, name: str) -> FileNotFoundError:
         return FileNotFoundError(f"no {name} in {self.folders}")
 
+    def _knows_feed(self) -> bool:
+        stored = (store.read(name) for store in self._stores for name in store.tables)
+        by_feed = (rows for rows in stored if "feed_id" in rows.columns)
+        return any(not self._of_named_feed(rows).isEmpty() for rows in by_feed)
+
     def _of_named_feed(self, rows: DataFrame) -> DataFrame:
         if self._feed_id is None or "feed_id" not in rows.columns:
             return rows
