@@ -112,11 +112,15 @@ def test_only_a_jam_that_several_runs_meet_becomes_an_incident(spark, tmp_path):
     calls = [(f"T{t}", n, 28_800 + 300 * t + 60 * n) for t in range(24) for n in range(12)]
     jam = {(12, f"T{t}", n) for t in (6, 7, 8) for n in (4, 5, 6)}
     breakdown = {(10, "T20", n) for n in range(8)}
+    # Thirty more vehicles pass a hub within minutes, and on one day two of them happen to be late.
+    stops.append(("S30", None, 44.0, -79.0))
+    calls += [(f"H{t}", 30, 50_400 + 60 * t) for t in range(30)]
+    late = jam | breakdown | {(11, "H1", 30), (11, "H2", 30)}
     updates = []
     for day in range(9, 14):
         for trip, n, at in calls:
             # The end of the line is always ten minutes late, which is no incident.
-            delay = rng.randrange(60) + 600 * (n >= 10) + 900 * ((day, trip, n) in jam | breakdown)
+            delay = rng.randrange(60) + 600 * (n >= 10) + 900 * ((day, trip, n) in late)
             when = datetime(2026, 2, day) + timedelta(seconds=at + delay)
             call = (trip, date(2026, 2, day), f"S{n}", n)
             updates.append((len(updates), *call, None, None, delay, when, when))

@@ -2,8 +2,11 @@
 
 The normal delay of an observation is learned per route, stretch of the trip, time of day and map
 cell. An observation is unusual if it exceeds that by much more than the cell's usual scatter. Boxes
-of one cell and one time slot that hold unusual observations are joined with all touching boxes, and
-each connected set is an incident if it affects enough runs to be more than one vehicle's trouble.
+of one cell and one time slot that hold unusual observations are joined with all touching boxes.
+
+Such a set is an incident if it has a core: a box in which several runs are affected and make up a
+large share of all observations. One vehicle's trouble raises nothing, and neither do two late
+vehicles among the many at a hub.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from tripweave.learning import delays
 from tripweave.learning.effects import MedianEffects, Term
 from tripweave.operators import quantiles
 from tripweave.operators.components import connected_components, with_component
-from tripweave.operators.joins import lookup
+from tripweave.operators.joins import lookup, matching
 from tripweave.realtime.observations import RUN
 from tripweave.storage.scratch import materialize
 
@@ -33,10 +36,15 @@ _MAD_PER_SIGMA = 0.6745
 
 @dataclass(frozen=True)
 class IncidentRules:
-    """What makes a delay unusual, how many runs make an incident, and the size of a box."""
+    """What makes a delay unusual and a box the core of an incident, and the size of a box.
+
+    An excess beyond `max_excess_s` is taken for a clock that is off by an hour or a day.
+    """
 
     min_excess_s: int = 300
+    max_excess_s: int = 3000
     min_sigmas: float = 4.0
+    min_unusual_share: float = 0.5
     min_runs: int = 2
     cells_per_degree: int = 100
     slot_s: int = 900
@@ -45,10 +53,10 @@ class IncidentRules:
 DEFAULT_RULES = IncidentRules()
 
 
-def unusual_observations(
+def rated_observations(
     described: DataFrame, positions: DataFrame, rules: IncidentRules
 ) -> DataFrame:
-    """The observations at positioned stops whose `excess_s` over the normal delay stands out."""
+    """The observations at positioned stops, with `excess_s` over normal and whether `unusual`."""
     placed = lookup(described, positions, "stop_id")
     placed = materialize(placed.select("*", *grid_cell(F.col("position"), rules.cells_per_degree)))
     normal = MedianEffects.fit(placed, "arrival_delay", TERMS).predict(placed, "normal_s")
@@ -56,18 +64,28 @@ def unusual_observations(
     scatter = quantiles.distribution(compared, _CELL, F.abs("excess_s")).agg(
         (quantiles.median() / _MAD_PER_SIGMA).alias("sigma_s")
     )
-    large = compared.where(F.col("excess_s") >= rules.min_excess_s)
-    return lookup(large, scatter, _CELL).where(
-        F.col("excess_s") >= rules.min_sigmas * F.col("sigma_s")
-    )
+    excess = F.col("excess_s")
+    threshold = F.greatest(F.lit(rules.min_excess_s), rules.min_sigmas * F.col("sigma_s"))
+    credible = compared.where(F.abs(excess) <= rules.max_excess_s)
+    return lookup(credible, scatter, _CELL).withColumn("unusual", excess >= threshold)
 
 
-def incidents(unusual: DataFrame, rules: IncidentRules) -> DataFrame:
+def incidents(rated: DataFrame, rules: IncidentRules) -> DataFrame:
     """A row per incident, with its time span, its bounding box and what it affected."""
-    slot = F.window("reported_at", f"{rules.slot_s:d} seconds")["start"]
-    boxed = materialize(unusual.withColumn("slot", slot).withColumn("box", F.concat_ws(" ", *_BOX)))
-    linked = connected_components(_touching(boxed.select("box", *_BOX).distinct(), rules.slot_s))
-    found = with_component(boxed, "box", linked, "incident_id").groupBy("incident_id")
+    slotted = rated.withColumn("slot", F.window("reported_at", f"{rules.slot_s:d} seconds").start)
+    affected_runs = F.count_distinct(F.when(F.col("unusual"), F.struct(*RUN)))
+    share = F.count_if("unusual") / F.count("*")
+    is_core = (affected_runs >= rules.min_runs) & (share >= rules.min_unusual_share)
+    boxes = materialize(
+        slotted.groupBy(*_BOX)
+        .agg(F.bool_or("unusual").alias("affected"), is_core.alias("is_core"))
+        .where("affected")
+        .select(F.concat_ws(" ", *_BOX).alias("box"), *_BOX, "is_core")
+    )
+    linked = connected_components(_touching(boxes, rules.slot_s))
+    labelled = with_component(boxes, "box", linked, "incident_id")
+    confirmed = matching(labelled, labelled.where("is_core"), "incident_id")
+    found = lookup(slotted.where("unusual"), confirmed, _BOX).groupBy("incident_id")
     cell_km = METRES_PER_DEGREE / rules.cells_per_degree / 1000
     cell_km2 = cell_km * cell_km * F.cos(F.radians(F.min("position.lat")))
     return found.agg(
@@ -85,7 +103,7 @@ def incidents(unusual: DataFrame, rules: IncidentRules) -> DataFrame:
         F.count("*").alias("observations"),
         F.avg("excess_s").alias("mean_excess_s"),
         F.max("arrival_delay").alias("peak_delay_s"),
-    ).where(F.col("runs") >= rules.min_runs)
+    )
 
 
 def _touching(boxes: DataFrame, slot_s: int) -> DataFrame:

@@ -95,8 +95,8 @@ def disruption_detection(
     """Learn normal delays by place and time of day, and group unusual ones into incidents."""
     data = Dataset.open(spark, source)
     described = delays.described_observations(data.trips, data.stop_times, data.updates)
-    unusual = disruptions.unusual_observations(described, stop_positions(data.stops, region), rules)
-    return disruptions.incidents(unusual, rules)
+    rated = disruptions.rated_observations(described, stop_positions(data.stops, region), rules)
+    return disruptions.incidents(rated, rules)
 
 
 def _split(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
