@@ -140,10 +140,12 @@ def test_journey_times_equal_trying_all_rides_and_walks(spark, tmp_path):
     # The day is a Tuesday. Monday's trips reach into it with hours past 24; Sunday's do not run.
     shifts = {"TUE": 0, "MON": 86_400, "SUN": 0}
     trips, stop_times, runs = [], [], []
-    for trip in map(str, range(90)):
+    # Many runs share a line, at such random times that they often overtake each other.
+    lines = [rng.sample(list(stops), 3) for _ in range(20)]
+    for trip in map(str, range(120)):
         service = rng.choice(list(shifts))
         times = sorted(rng.sample(range(25_000, 40_000, 60), 3))
-        calls = list(zip(rng.sample(list(stops), 3), times))
+        calls = list(zip(rng.choice(lines), times))
         trips.append(("R", service, trip, None, None))
         for n, (stop, at) in enumerate(calls):
             stop_times += [(trip, *[clock(at + shifts[service])] * 2, stop, n)] * rng.choice([1, 2])
