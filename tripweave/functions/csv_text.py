@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,9 +86,12 @@ def is_number(text: Column, kind: str) -> Column:
 def join_record(values: Sequence[Column]) -> Column:
     """One record, with nulls as empty fields and quotes only where they are needed."""
 
-    def field(value: Column) -> Column:
-        text = F.coalesce(value.cast("string"), F.lit(""))
+    def needs_quotes(text: Column) -> Column:
+        return reduce(or_, map(text.contains, '",\r\n'))
+
+    def field(text: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(text.rlike('[",\r\n]'), quoted).otherwise(text)
+        return F.when(needs_quotes(text), quoted).otherwise(text)
 
-    return F.concat_ws(",", *map(field, values))
+    texts = [F.coalesce(value.cast("string"), F.lit("")) for value in values]
+    return F.concat_ws(",", *map(field, texts))

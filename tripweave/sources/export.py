@@ -15,17 +15,21 @@ from tripweave.sources import zip_io
 from tripweave.sources.archives import unpack, zip_files
 from tripweave.storage import files
 
+# One task has to compress a single archive, which is bearable up to about a country's timetable.
+MAX_SINGLE_ARCHIVE_ROWS = 100_000_000
+
 
 def export_feed(tables: Mapping[str, DataFrame], folder: str, single_archive: bool = False) -> int:
     """Write feed tables into an empty or new folder, and return the number of zip files.
 
     Each partition becomes a zip file of its own, without a shuffle. `single_archive` instead makes
-    the one file that other GTFS tools expect; one task has to compress that, so it is for feeds of
-    a size that such tools can read.
+    the one file that other GTFS tools expect, provided that the feed is small enough.
     """
     spark = next(iter(tables.values())).sparkSession
     if files.last_match(spark, f"{folder}/*.zip"):
         raise FileExistsError(f"{folder} already holds zip files")
+    if single_archive and sum(rows.count() for rows in tables.values()) > MAX_SINGLE_ARCHIVE_ROWS:
+        raise ValueError("the feed is too large for a single archive; export it in parts")
     lines = stack(_lines(table, rows) for table, rows in tables.items())
     if single_archive:
         lines = lines.repartition(1).sortWithinPartitions("member")
