@@ -46,6 +46,15 @@ def test_scans_equal_a_walk_through_each_group(request, session):
     assert_same_rows(scanned, expected)
 
 
+def test_ordinary_groups_are_joined_and_scanned_with_one_shuffle_per_table(spark, capsys):
+    rows = spark.range(100).selectExpr("string(id DIV 10) AS key", "id", "id % 3 AS value")
+    names = spark.range(10).selectExpr("string(id) AS key", "id AS name").hint("merge")
+    groups = ordered.Groups(rows, "key")
+    named = groups.join(groups.least_rows(rows, "id", ["value"]), names)
+    groups.scan(named, ["id"], before=ordered.previous(F.col("value"))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_lookup_splits_a_hot_key_between_two_aggregates_on_that_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -90,6 +90,7 @@ def risk_quality(scored: DataFrame) -> DataFrame:
         F.count_if(~late).alias("timely"),
         F.sum(F.pow(F.col("risk") - late.cast("double"), 2)).alias("squared_error"),
     )
+    # There are at most 10,001 levels to sort.
     outranked = F.sum("timely").over(Window.orderBy("level")) - F.col("timely") / 2
     return levels.withColumn("outranked", outranked).selectExpr(
         "coalesce(sum(late + timely), 0) AS runs",

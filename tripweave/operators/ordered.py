@@ -96,6 +96,12 @@ class Groups:
         self.keys = keys
         self.oversized = oversized_groups(rows, keys)
 
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join on the group keys. Unless a group must be split, scans share the join's shuffle."""
+        if self.oversized is None:
+            return rows.join(table, list(self.keys), how)
+        return lookup(rows, table, self.keys, how)
+
     def least_rows(self, rows: DataFrame, position: str, values: Sequence[str]) -> DataFrame:
         """One row per group and non-null `position`: the least by `values`, with nulls last.
 

@@ -1,7 +1,7 @@
 """Exact medians and percentiles of whole seconds.
 
-Spark's `median` keeps a group's values in one in-memory buffer. Here a group is first reduced to a
-count per value, so the largest group sorts no more rows than there are different seconds.
+Spark's `median` keeps a group's distinct values in a buffer that cannot spill. Here they are rows
+with a count, so the largest group sorts no more rows than there are different seconds.
 """
 
 from __future__ import annotations

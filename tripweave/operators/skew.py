@@ -21,7 +21,7 @@ _SAMPLED_ROWS = 400
 
 
 def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The `keys` of the oversized groups, judged by a sample, or None if there are none."""
+    """The `keys` of the oversized groups, as a sample shows them, or None if there are none."""
     spark = rows.sparkSession
     setting = spark.conf.get(MAX_GROUP_ROWS_SETTING, None)
     limit = int(setting or _SMALL_GROUP_ROWS)

@@ -21,18 +21,20 @@ def with_reasons(stops: DataFrame, trips: DataFrame, stop_times: DataFrame) -> D
 
     Of the otherwise sound rows that share a trip and sequence number, one copy of the least stays.
     """
-    columns = STAGED_COLUMNS["stop_times"]
-    rows = stop_times.select(*columns)
-    for table, key in ((trips, "trip_id"), (stops, "stop_id")):
-        known = table.select(key, F.lit(True).alias(f"known_{key}")).distinct()
-        rows = lookup(rows, known, key, "left")
+
+    def known(table: DataFrame, key: str) -> DataFrame:
+        return table.select(key, F.lit(True).alias(f"known_{key}")).distinct()
+
+    columns, by_trip = STAGED_COLUMNS["stop_times"], Groups(stop_times, "trip_id")
+    rows = lookup(stop_times.select(*columns), known(stops, "stop_id"), "stop_id", "left")
+    rows = by_trip.join(rows, known(trips, "trip_id"), "left")
     own_fault = (
         F.when(F.expr("trip_id IS NULL OR stop_id IS NULL OR stop_sequence IS NULL"), "null_key")
         .when(F.col("known_trip_id").isNull(), "unknown_trip")
         .when(F.col("known_stop_id").isNull(), "unknown_stop")
         .when(has_bad_time(), "bad_time")
     )
-    ordered = Groups(stop_times, "trip_id").scan(
+    ordered = by_trip.scan(
         rows.select(*columns, own_fault.alias("reason")),
         ["stop_sequence", *map(F.asc_nulls_last, ("stop_id", "arrival_time", "departure_time"))],
         last_sound=previous(F.when(F.col("reason").isNull(), F.col("stop_sequence"))),

@@ -40,8 +40,9 @@ def _random_pairs(stops: DataFrame, stop_count: int, pairs: int, seed: int) -> D
 
     def draw(side: str) -> DataFrame:
         lots = tickets.withColumn("lot", F.xxhash64(F.lit(f"{seed} {side}"), "stop_id", "ticket"))
+        drawn = lots.orderBy("lot").limit(pairs)
         number = F.row_number().over(Window.orderBy("lot")).alias("pair")
-        return lots.orderBy("lot").limit(pairs).select(number, F.col("stop_id").alias(side))
+        return drawn.select(number, F.col("stop_id").alias(side))
 
     return draw("forward").join(draw("backward"), "pair").where("forward <> backward")
 

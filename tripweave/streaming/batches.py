@@ -69,6 +69,7 @@ def apply_stream(
 
 def on_same_dates(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The stored rows on the batch's dates, as a filter that skips the files of other dates."""
+    # One value per calendar day is collected, however large the batch.
     dates = [row[0] for row in batch.select(column).distinct().collect()]
     known = F.col(column).isin([date for date in dates if date is not None])
     return stored.where(known | F.col(column).isNull() if None in dates else known)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripweave.functions.clock import is_valid_time, seconds
 from tripweave.functions.geo import DEFAULT_REGION, Region, distance_m, point
 from tripweave.models.staging import identified
-from tripweave.operators.joins import lookup, matching
+from tripweave.operators.joins import lookup
 from tripweave.operators.ordered import Groups, Scan, following
 
 
@@ -88,11 +88,15 @@ class Calls:
         self._trips = Groups(stop_times.where("trip_id IS NOT NULL"), "trip_id")
         keyed = identified("stop_times", stop_times).where("stop_sequence IS NOT NULL")
         if of_trips is not None:
-            keyed = matching(keyed, of_trips, "trip_id")
+            keyed = self._trips.join(keyed, of_trips.select("trip_id").distinct(), "left_semi")
         values = ["stop_id", "arrival_time", "departure_time"] if timed else ["stop_id"]
         rows = self._trips.least_rows(keyed, "stop_sequence", values)
         self.rows = _with_seconds(rows) if timed else rows
 
+    def join_trips(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """Join `rows`, which derive from the calls, to `table` by `trip_id`."""
+        return self._trips.join(rows, table)
+
     def along_trips(
         self, rows: DataFrame, split_by: Sequence[str] = (), **scans: Scan
     ) -> DataFrame:
