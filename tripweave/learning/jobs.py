@@ -28,7 +28,11 @@ def delay_forecast(
     output_dir: str | None = None,
     cutoff: date = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Learn delays from the dates before a cutoff, and forecast the calls observed from then on."""
+    """Predict the delay at each call from the timetable and the reports of earlier days.
+
+    The model learns from the dates before `cutoff` and is saved. The result holds it against the
+    calls observed from then on, and `delay_forecast_quality` has its error beside a baseline's.
+    """
     data, store = Dataset.open(spark, source), TableStore(spark, output_dir)
     described = delays.described_observations(data.trips, data.stop_times, data.updates)
     past, future = _split(materialize(described), cutoff)
@@ -44,7 +48,11 @@ def late_finish_risk(
     output_dir: str | None = None,
     cutoff: date = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """From each run's first report, predict whether it will end more than five minutes late."""
+    """Tell at a run's first report how likely it is to end over five minutes late.
+
+    That leaves dispatchers time to act. The model learns from the dates before `cutoff`, is saved,
+    and scores each later run; `late_finish_quality` tells how well.
+    """
     data, store = Dataset.open(spark, source), TableStore(spark, output_dir)
     described = delays.described_observations(data.trips, data.stop_times, data.updates)
     runs = late_finish.described_runs(materialize(described), data.stop_times)
@@ -61,7 +69,11 @@ def link_run_time_model(
     output_dir: str | None = None,
     region: Region = DEFAULT_REGION,
 ) -> DataFrame:
-    """Learn running times between stops, and predict each link as if it had no schedule."""
+    """Learn how long vehicles take between stops, as a first draft for timing a new route.
+
+    Each known link is returned with a prediction made without it, and `link_run_time_quality` sums
+    up the errors. `run_times.time_new_links` applies the saved model.
+    """
     data, store = Dataset.open(spark, source), TableStore(spark, output_dir)
     timed = trips.run_times(Calls(data.stop_times)).where("timed_hops > 0")
     links = timed.select("from_stop_id", "to_stop_id", "median_run_s")
@@ -79,7 +91,11 @@ def stop_profile_clusters(
     min_departures: int = 20,
     seed: int = 0,
 ) -> DataFrame:
-    """Group stops by their daily rhythm, such as commuter, all-day or night stops."""
+    """Sort stops into kinds by the hours of the day in which they are served.
+
+    Each stop with `min_departures` gets a k-means cluster. `stop_cluster_profiles` has each
+    cluster's size and mean profile, by which to name it.
+    """
     rhythms = profiles.hourly_profiles(Dataset.open(spark, source).stop_times, min_departures)
     clustered = profiles.cluster_profiles(rhythms, clusters, seed)
     TableStore(spark, output_dir).save("stop_cluster_profiles", profiles.cluster_means(clustered))

@@ -56,7 +56,11 @@ def stg_stop_times(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def fct_trip_stops(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Write the wide fact table: every stop time with its stop, trip and route."""
+    """Write the wide fact table, which answers timetable questions without further joins.
+
+    It has a row per stop time, with the details of its stop, trip and route, or nulls where those
+    are unknown. An id that is listed twice doubles its rows.
+    """
     mart = marts.trip_stops(**read_staged(spark, source))
     return TableStore(spark, output_dir).save("fct_trip_stops", mart)
 
@@ -64,7 +68,11 @@ def fct_trip_stops(spark: SparkSession, source: Source, output_dir: str | None =
 def fct_stops_per_route(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the distinct stops and trips of each route name."""
+    """Write how many different stops and trips the stop times show for each route name.
+
+    Stop times of unknown trips or routes share a row without names. Routes without stop times are
+    absent.
+    """
     mart = marts.stops_per_route(**read_staged(spark, source, "routes", "trips", "stop_times"))
     return TableStore(spark, output_dir).save("fct_stops_per_route", mart)
 
@@ -72,7 +80,11 @@ def fct_stops_per_route(
 def fct_busiest_routes(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the trips, stops, stop events and stops per trip of each route name and type."""
+    """Write the trips, stops, stop events and stops per trip of each route name and type.
+
+    Routes that share names and type are merged. Unlike in `fct_stops_per_route`, idle routes appear
+    and trips without stop times count.
+    """
     mart = marts.busiest_routes(**read_staged(spark, source, "routes", "trips", "stop_times"))
     return TableStore(spark, output_dir).save("fct_busiest_routes", mart)
 
@@ -80,7 +92,11 @@ def fct_busiest_routes(
 def fct_stop_popularity(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the visits, serving routes, and first and last times of each stop."""
+    """Write the visits, serving routes, and first and last times of each stop.
+
+    Unvisited stops stay, with zeros. Times are compared as text; `stop_service_span` compares them
+    by the clock.
+    """
     mart = marts.stop_popularity(**read_staged(spark, source, "stops", "trips", "stop_times"))
     return TableStore(spark, output_dir).save("fct_stop_popularity", mart)
 
@@ -88,7 +104,10 @@ def fct_stop_popularity(
 def fct_route_type_summary(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the number of routes and route names of each mode of transport."""
+    """Write the number of routes and route names of each mode of transport.
+
+    There is a row per route type code, so several rows may be labelled `Unknown`.
+    """
     mart = marts.route_type_summary(**read_staged(spark, source, "routes"))
     return TableStore(spark, output_dir).save("fct_route_type_summary", mart)
 
@@ -96,13 +115,17 @@ def fct_route_type_summary(
 def fct_direction_analysis(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the trips and stops of each route name, direction and headsign."""
+    """Write the trips and stops of each route name, direction and headsign.
+
+    It shows a route's branches and any imbalance between its directions. Trips without a direction
+    are left out.
+    """
     mart = marts.direction_analysis(**read_staged(spark, source, "routes", "trips", "stop_times"))
     return TableStore(spark, output_dir).save("fct_direction_analysis", mart)
 
 
 def top_five_busiest_routes(spark: SparkSession, source: Source) -> DataFrame:
-    """List the five routes with the most trips, with their number of stops."""
+    """Rank the five route names with the most trips. Ties go by name and type."""
     mart = marts.busiest_routes(**read_staged(spark, source, "routes", "trips", "stop_times"))
     return marts.top_routes(mart, 5)
 

@@ -32,7 +32,10 @@ def feed_full_refresh(
 ) -> DataFrame:
     """Load feed archives into the four raw tables, and report what each table then holds.
 
-    The table `load_log` tells which archives were invalid and which members absent or malformed.
+    Each feed ends up with the rows of its last release that loads, table by table. The result has a
+    row per feed and table. `load_log` keeps the rows loaded, and tells which archives were invalid
+    and which members absent or malformed.
+
     A missing source is an error, unless `synthetic_fallback` asks for a small made-up feed whenever
     there is no readable zip file.
     """
@@ -50,8 +53,9 @@ def weekly_refresh(
 ) -> DataFrame:
     """Load new archives and rebuild the marts of their feeds; return the busiest routes.
 
-    This is the job for a scheduler to call. A stage that crashes is tried once more after
-    `retry_delay_s`, and the table `stage_outcomes` records every attempt.
+    This is the job for a scheduler to call. A feed's marts always reflect its last load without a
+    fault. A stage that crashes is tried once more after `retry_delay_s`, and the table
+    `stage_outcomes` records every attempt.
     """
     store = TableStore(spark, output_dir)
     weekly.run_weekly(store, Dataset.open(spark, source).archives, retry_delay_s)
@@ -61,9 +65,11 @@ def weekly_refresh(
 def validated_publish(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish each feed's newest complete release that passes the staging tests.
+    """Show readers only whole releases that have passed the staging tests.
 
-    The table `archive_verdicts` keeps the reasons for every rejection.
+    Unlike a refresh, this never leaves a feed with tables of different releases. It stores the four
+    `stg_` tables, and `archive_verdicts` with the reasons for every rejection. The result has a row
+    per feed, with its published archive and its tally.
     """
     store = TableStore(spark, output_dir)
     publish.publish_validated(store, Dataset.open(spark, source).archives)
@@ -73,7 +79,11 @@ def validated_publish(
 def archive_load_log(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Log what loading does with each table of each archive not logged yet, and return the log."""
+    """Log what loading does with each table of each new archive, and return the whole log.
+
+    A row gives the status and, for a loaded member, the records kept and dropped. No feed data is
+    stored, so this is a cheap way to vet a backlog.
+    """
     store = TableStore(spark, output_dir)
     unseen = unseen_archives(Dataset.open(spark, source).archives, store, "archive_load_log")
     if unseen is not None:
@@ -82,24 +92,40 @@ def archive_load_log(
 
 
 def load_routes(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Backfill the routes of every release into one typed table."""
+    """Keep the routes of all releases, and not just the last, in the table `all_routes`.
+
+    Rows carry their archive and feed. `archives_without_routes` lists the archives that had no
+    usable member.
+    """
     return backfill(TableStore(spark, output_dir), Dataset.open(spark, source).archives, "routes")
 
 
 def load_stops(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Backfill the stops of every release into one typed table."""
+    """Keep the stops of all releases, and not just the last, in the table `all_stops`.
+
+    Rows carry their archive and feed. `archives_without_stops` lists the archives that had no
+    usable member.
+    """
     return backfill(TableStore(spark, output_dir), Dataset.open(spark, source).archives, "stops")
 
 
 def load_trips(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Backfill the trips of every release into one typed table."""
+    """Keep the trips of all releases, and not just the last, in the table `all_trips`.
+
+    Rows carry their archive and feed. `archives_without_trips` lists the archives that had no
+    usable member.
+    """
     return backfill(TableStore(spark, output_dir), Dataset.open(spark, source).archives, "trips")
 
 
 def load_stop_times(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Backfill the stop times of every release into one typed table."""
+    """Keep the stop times of all releases, and not just the last, in the table `all_stop_times`.
+
+    Rows carry their archive and feed. `archives_without_stop_times` lists the archives that had no
+    usable member.
+    """
     archives = Dataset.open(spark, source).archives
     return backfill(TableStore(spark, output_dir), archives, "stop_times")
 
@@ -107,9 +133,10 @@ def load_stop_times(
 def feed_export_roundtrip(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the raw tables as zipped CSV, load that back, and account for every column.
+    """Export the raw tables as zipped CSV, load that back, and profile what came back.
 
-    Each run writes its zip files to a new folder under `exports` in the output folder.
+    A row per column gives counts to hold against the source before the export is handed on. Each
+    run writes its zip files to a new folder under `exports` in the output folder.
     """
     store = TableStore(spark, output_dir)
     folder = f"{store.root}/exports/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"

@@ -63,36 +63,60 @@ def expectation_suite_summary(
     region: Region = DEFAULT_REGION,
     suites: Sequence[Suite] | None = None,
 ) -> DataFrame:
-    """Report how many expectations of each suite hold, and which do not."""
+    """Report how many expectations of each suite hold, and which do not.
+
+    This is the short form of `expectation_results`, with a row per suite.
+    """
     return summarize_suites(expectation_results(spark, source, bounds, region, suites))
 
 
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
-    """List the ids that lead nowhere and the records that nothing uses."""
+    """Find ids that are used but never defined, or defined but never used.
+
+    The first kind explains the nulls in the wide fact. A row gives the finding, such as
+    `unknown_stop` or `unused_route`, the id and the number of staged rows that have it.
+    """
     return keys.orphans(read_staged(spark, source))
 
 
 def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """List every repeated key; one variant means plain copies, more mean a conflict."""
+    """Find the keys that several rows of a raw table share.
+
+    A row gives the key, its rows and its `variants`: one means plain copies that are safe to drop,
+    more mean a conflict.
+    """
     return keys.repeated_keys(Dataset.open(spark, source).feed())
 
 
 def join_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Explain which trips gain rows in the wide fact table, and through which repeated ids."""
+    """Explain why the wide fact table has more rows than there are stop times.
+
+    A row per affected trip gives both counts, and whether a repeated stop, trip or route is the
+    cause.
+    """
     return keys.join_fanout(**read_staged(spark, source))
 
 
 def quarantine_stop_times(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the raw stop times into a clean table and a quarantine, and return the latter."""
+    """Set aside the stop times that cannot be trusted, and return them with their reason.
+
+    The reason is the first of `null_key`, `unknown_trip`, `unknown_stop`, `bad_time` and
+    `repeated_key`. The tables `clean_stop_times` and `quarantined_stop_times` are written only if
+    they add up to the input.
+    """
     data, store = Dataset.open(spark, source), TableStore(spark, output_dir)
     quarantine.split_stop_times(store, data.stops, data.trips, data.stop_times)
     return store.read(quarantine.QUARANTINE)
 
 
 def raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Profile every loaded column: nulls, distinct values, skew and the longest value."""
+    """Give exact statistics for each column of the raw tables, as a first look at a new feed.
+
+    `top_value_rows`, the rows of the most frequent value, shows how lopsided a join on the column
+    would be.
+    """
     return column_profile(Dataset.open(spark, source).feed()).select(
         F.concat(F.lit("raw_"), "table_name").alias("table_name"),
         "column_name",
@@ -105,19 +129,30 @@ def raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def archive_members(spark: SparkSession, source: Source) -> DataFrame:
-    """List what every delivered archive contains, and flag files that are no zips."""
+    """Show the entries of each archive with their unpacked sizes, and which of them a load reads.
+
+    A file that is no zip, or has no entries, gets one row without a member.
+    """
     return list_members(Dataset.open(spark, source).archives)
 
 
 def archive_header_drift(spark: SparkSession, source: Source) -> DataFrame:
-    """Find missing, extra and changed columns in feed files, which a load would accept silently."""
+    """Compare each member's header with the wanted columns and with the feed's previous header.
+
+    A load fills a missing or renamed column with nulls and says nothing, so this is where it shows.
+    There is a row per archive and member.
+    """
     return deliveries.header_drift(Dataset.open(spark, source).archives)
 
 
 def load_value_faults(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a reject table of the values that fail a load or are read as null."""
+    """Write the values that fail a load, or that a load takes for null, to `rejected_values`.
+
+    A row names the archive, member, record and column, so that the publisher can be told what to
+    fix.
+    """
     archives, store = Dataset.open(spark, source).archives, TableStore(spark, output_dir)
     faults = deliveries.value_faults(archives)
     store.commit({"rejected_values": upsert(faults, archives.select("archive_id"))})

@@ -15,12 +15,20 @@ from tripweave.storage.store import TableStore
 
 
 def release_diff(spark: SparkSession, source: Source) -> DataFrame:
-    """List the routes, stops, trips and timetables that each release adds, removes or changes."""
+    """Tell what each release changes in its feed.
+
+    A row names a route, stop or trip that was added, removed or changed since the table's previous
+    usable release. Stop times are compared trip by trip. Reordered and repeated rows are no change.
+    """
     return changes.record_changes(unpack(Dataset.open(spark, source).archives))
 
 
 def route_service_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Track each route's trips and stops from release to release, to show cuts and growth."""
+    """Follow the size of every route across its feed's releases.
+
+    Each release has a row for every route that the feed ever had, so a withdrawal shows as zero
+    trips and a negative `trip_change`.
+    """
     archives = Dataset.open(spark, source).archives
     return changes.service_trend(unpack(archives, ["trips", "stop_times"]))
 
@@ -28,23 +36,33 @@ def route_service_trend(spark: SparkSession, source: Source) -> DataFrame:
 def feed_freshness(
     spark: SparkSession, source: Source, as_of: date | None = None, max_age_days: int = 7
 ) -> DataFrame:
-    """Show which feeds are overdue for a release, and how regularly each has been delivered."""
+    """Show which feeds are overdue for a release, and how regularly each has been delivered.
+
+    A publisher that stops delivering fails no load, so its tables would age unnoticed. There is a
+    row per feed, as of the last delivery of any feed unless `as_of` is given.
+    """
     return monitoring.freshness(Dataset.open(spark, source).archives, as_of, max_age_days)
 
 
 def release_volume_alerts(
     spark: SparkSession, source: Source, max_change_percent: int = 25
 ) -> DataFrame:
-    """Flag tables that shrink or grow sharply from one release to the next, as cut exports do."""
+    """Flag tables that shrink or grow sharply from one release to the next.
+
+    An export that was cut short is still well-formed CSV. A row gives the archive, the table and
+    both row counts.
+    """
     return monitoring.volume_jumps(Dataset.open(spark, source).archives, max_change_percent)
 
 
 def stop_history(
     spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Merge new archives into a history of each stop's name and position.
+    """Record when each stop was renamed, moved, withdrawn or brought back.
 
-    They are committed in `batches` steps in order of receipt, so a stopped run keeps its progress.
+    A row is one version of a stop, with the period in which it was published. New archives are
+    merged into the stored table in `batches` steps, in order of receipt, so a stopped run keeps its
+    progress. One that comes late corrects the periods around it.
     """
     store = TableStore(spark, output_dir)
     unseen = unseen_archives(Dataset.open(spark, source).archives, store, history.MERGED_ARCHIVES)
@@ -57,9 +75,11 @@ def stop_history(
 def trip_catalog_upsert(
     spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Upsert the trips of new archives into a catalog that also keeps withdrawn trips.
+    """Keep a row for every trip that a feed has ever had, so that old ids can be looked up.
 
-    They are committed in `batches` steps in order of receipt, so a stopped run keeps its progress.
+    It holds the trip's latest values, when it was first and last seen, and whether it is still
+    `active`. New archives are applied in `batches` steps, in order of receipt, so a stopped run
+    keeps its progress.
     """
     store = TableStore(spark, output_dir)
     unseen = unseen_archives(Dataset.open(spark, source).archives, store, catalog.APPLIED_ARCHIVES)

@@ -14,23 +14,36 @@ from tripweave.timetable.calls import Calls
 
 
 def approx_busiest_routes(spark: SparkSession, source: Source) -> DataFrame:
-    """Preview the busiest-routes mart with estimated distinct counts."""
+    """Estimate the busiest-routes mart without shuffling every trip and stop.
+
+    Stop events are exact. Distinct trips and stops are typically within 1% or 2%.
+    """
     return counts.route_estimates(**read_staged(spark, source, "routes", "trips", "stop_times"))
 
 
 def approx_delay_percentiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate delay percentiles per route and for the network, over all history."""
+    """Estimate the median, 90th and 99th percentile of all delays ever observed.
+
+    There is a row per route and one for the network. An estimate is off by at most 0.05% in rank.
+    """
     data = Dataset.open(spark, source)
     return counts.delay_percentiles(data.trips, data.updates)
 
 
 def approx_hot_stops(spark: SparkSession, source: Source, min_share: float = 0.001) -> DataFrame:
-    """Find the stops that hold a large share of all stop events, in one pass."""
+    """Find the hubs in one pass, without a count per stop.
+
+    Every stop with `min_share` of the stop times is listed, with its estimated visits, and none
+    with under half of that.
+    """
     return counts.frequent_stops(Dataset.open(spark, source).stop_times, min_share)
 
 
 def approx_stop_reach(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate how many stops lie within one ride, and within one change, of every stop."""
+    """Estimate how well connected each stop is.
+
+    A row gives its routes, and the stops that they reach directly and with one change.
+    """
     data = Dataset.open(spark, source)
     return counts.stop_reach(route_stops(data.trips, data.stop_times))
 
@@ -38,6 +51,10 @@ def approx_stop_reach(spark: SparkSession, source: Source) -> DataFrame:
 def approx_critical_stops(
     spark: SparkSession, source: Source, pairs: int = 2500, seed: int = 0
 ) -> DataFrame:
-    """Estimate which stops the most shortest paths through the network depend on."""
+    """Estimate the share of all shortest paths that pass through each stop.
+
+    A high share marks a stop whose closure would lengthen or cut many journeys. More sampled
+    `pairs` give a smaller error.
+    """
     stops, links = stop_graph(Calls(Dataset.open(spark, source).stop_times, timed=False))
     return betweenness(stops, links, pairs, seed)

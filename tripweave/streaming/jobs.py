@@ -22,7 +22,11 @@ from tripweave.streaming.batches import CATCH_UP, Pace, apply_stream, run_query
 def stream_feed_refresh(
     spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Refresh each feed's raw tables and stops-per-route mart as its archives arrive."""
+    """Switch each feed to its newest complete archive as soon as that arrives.
+
+    The feed's raw tables and its rows of the stops-per-route mart, which is returned, change
+    together. Incomplete archives are noted in `archive_verdicts`.
+    """
     archives = Dataset.open(spark, source).stream("feed_archives", pace.files_per_batch)
     store = apply_stream(archives, output_dir, schedule.feed_changes, pace)
     return store.read(schedule.STOPS_PER_ROUTE)
@@ -31,9 +35,10 @@ def stream_feed_refresh(
 def stream_trip_stops(
     spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append arriving stop times to the wide fact table, with their stop, trip and route.
+    """Grow the wide fact table as files of stop times arrive.
 
-    The table is a plain Parquet folder, which Spark's file sink appends to exactly once.
+    The table is a plain Parquet folder, which Spark's file sink appends to exactly once. Routes,
+    stops and trips are read as they are at the start.
     """
     arriving = Dataset.open(spark, source).stream("raw_stop_times", pace.files_per_batch)
     standing = read_staged(spark, source, "routes", "stops", "trips")
@@ -47,7 +52,10 @@ def stream_trip_stops(
 def stream_stop_popularity(
     spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the stop popularity mart current while stop times arrive in pieces."""
+    """Update the stop popularity mart as files of stop times arrive.
+
+    Only the stops that a batch visits are rewritten, and earlier files are never read again.
+    """
     arriving = Dataset.open(spark, source).stream("raw_stop_times", pace.files_per_batch)
     changes = partial(schedule.popularity_changes, **read_staged(spark, source, "stops", "trips"))
     return apply_stream(arriving, output_dir, changes, pace).read(schedule.STOP_POPULARITY)
@@ -56,7 +64,11 @@ def stream_stop_popularity(
 def stream_update_landing(
     spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Land live reports exactly once by service date, and count what was stored and set aside."""
+    """Store each live report once, however often it is delivered.
+
+    Usable reports go to `trip_updates`, which the batch jobs can read, and the rest to
+    `quarantined_updates`. The result counts both, and the slow deliveries, per service date.
+    """
     updates = Dataset.open(spark, source).stream("trip_updates", pace.files_per_batch)
     return landing.landing_report(apply_stream(updates, output_dir, landing.landing_changes, pace))
 
@@ -64,7 +76,10 @@ def stream_update_landing(
 def stream_trip_status(
     spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the latest position and delay of every run of a trip."""
+    """Keep a row per run of a trip with where it was last seen and how late it is.
+
+    A report that arrives out of order is counted, but does not displace a newer one.
+    """
     data = Dataset.open(spark, source)
     updates = data.stream("trip_updates", pace.files_per_batch)
     changes = partial(runs.status_changes, trips=data.trips)
@@ -74,7 +89,10 @@ def stream_trip_status(
 def stream_route_delay_windows(
     spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep an hour of delay figures per route for every quarter hour."""
+    """Keep each route's delay figures for hour-long windows that start every quarter hour.
+
+    They show trouble as it builds up. A late report corrects the four windows that it falls in.
+    """
     data = Dataset.open(spark, source)
     updates = data.stream("trip_updates", pace.files_per_batch)
     changes = partial(windows.window_changes, trips=data.trips)
@@ -84,7 +102,10 @@ def stream_route_delay_windows(
 def stream_vehicle_sessions(
     spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Split each vehicle's reports into spells of activity, to show time in service and gaps."""
+    """Keep a row for each spell in which a vehicle reports at least every half hour.
+
+    The spells show hours in service, and the gaps between them layovers or failed equipment.
+    """
     updates = Dataset.open(spark, source).stream("trip_updates", pace.files_per_batch)
     store = apply_stream(updates, output_dir, sessions.session_changes, pace)
     return store.read(sessions.SESSIONS)
@@ -93,6 +114,10 @@ def stream_vehicle_sessions(
 def stream_delay_episodes(
     spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep alerts on runs that are over five minutes late for three reports in a row."""
+    """Keep alerts on runs that are persistently late, and not just once.
+
+    An alert is a series of at least three reports over five minutes late, and tells whether the run
+    has `recovered`. A late report can correct or withdraw it.
+    """
     updates = Dataset.open(spark, source).stream("trip_updates", pace.files_per_batch)
     return apply_stream(updates, output_dir, runs.episode_changes, pace).read(runs.EPISODES)

@@ -18,7 +18,11 @@ from tripweave.timetable.calls import Calls, stop_positions
 
 
 def timetable_faults(spark: SparkSession, source: Source) -> DataFrame:
-    """Find calls whose times are malformed, missing at a trip's ends or out of order."""
+    """Check the times along each trip, and give a row per call and fault.
+
+    The faults are `bad_time`, `untimed_end`, `departs_before_arrival`, `runs_backwards` and
+    `single_call`. Any of them can mislead a journey planner.
+    """
     return faults.time_faults(Calls(Dataset.open(spark, source).stop_times))
 
 
@@ -28,80 +32,130 @@ def implausible_speeds(
     max_speed_kmh: float = 150.0,
     region: Region = DEFAULT_REGION,
 ) -> DataFrame:
-    """Find hops between stops that would need an implausible speed."""
+    """List the hops that no vehicle could make in the time given.
+
+    Either a stop is in the wrong place or a time is wrong. Speeds are along the straight line, and
+    a hop is allowed at least a minute.
+    """
     data = Dataset.open(spark, source)
     positions = stop_positions(data.stops, region)
     return faults.too_fast_hops(Calls(data.stop_times), positions, max_speed_kmh)
 
 
 def duplicate_trips(spark: SparkSession, source: Source) -> DataFrame:
-    """Find trips that are published more than once under different ids."""
+    """Find trips of one route and service that have the same timetable under different ids.
+
+    They make the route look busier than it is. Each gets a row, with the id to keep and the size of
+    its group.
+    """
     data = Dataset.open(spark, source)
     return faults.same_timetable_trips(data.trips, Calls(data.stop_times))
 
 
 def interpolate_stop_times(spark: SparkSession, source: Source) -> DataFrame:
-    """Turn text times into seconds, and estimate the times of untimed stops."""
+    """Give every call its times in seconds, filling in those that the feed leaves out.
+
+    Many feeds time only their main stops. The calls between are spaced evenly, and `time_source`
+    tells given from interpolated and unknown times.
+    """
     return trips.interpolated_calls(Calls(Dataset.open(spark, source).stop_times))
 
 
 def trip_summary(spark: SparkSession, source: Source, region: Region = DEFAULT_REGION) -> DataFrame:
-    """Give each trip's end points, duration and length."""
+    """Reduce each trip to one row: where and when it starts and ends, and how far it goes.
+
+    The length adds up straight lines between the stops that have a position.
+    """
     data = Dataset.open(spark, source)
     return trips.summaries(Calls(data.stop_times), stop_positions(data.stops, region))
 
 
 def route_stop_patterns(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank each route's stop sequences, such as main line, short turn and express, by use."""
+    """List the different stop sequences that each route runs in each direction.
+
+    Rank 1 has the most trips, and is the one to draw on a map. The others are branches, short
+    workings or faults.
+    """
     data = Dataset.open(spark, source)
     return trips.stop_patterns(data.trips, Calls(data.stop_times, timed=False))
 
 
 def segment_run_times(spark: SparkSession, source: Source) -> DataFrame:
-    """Describe the scheduled running times between neighbouring stops."""
+    """Give the least, median and greatest planned time from each stop to each next one.
+
+    A wide spread marks a stretch where the timetable expects congestion. Hops without usable times
+    count in `hops` only.
+    """
     return trips.run_times(Calls(Dataset.open(spark, source).stop_times))
 
 
 def route_stop_spacing(
     spark: SparkSession, source: Source, short_m: int = 200, region: Region = DEFAULT_REGION
 ) -> DataFrame:
-    """Measure how far apart each route's stops are, and count those close enough to merge."""
+    """Measure how far apart each route's stops are, and count the links under `short_m`.
+
+    Stops that are very close together slow a route down, and are candidates for merging.
+    """
     data = Dataset.open(spark, source)
     positions = stop_positions(data.stops, region)
     return trips.stop_spacing(data.trips, Calls(data.stop_times), positions, short_m)
 
 
 def stop_service_span(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each stop's first arrival and last departure by clock value."""
+    """Tell from when until when each stop is served, and by how many trips.
+
+    Times are compared in seconds, so `7:00:00` comes before `10:00:00`. Every listed stop has a
+    row.
+    """
     data = Dataset.open(spark, source)
     return frequency.service_spans(data.stops, data.stop_times)
 
 
 def stop_headways(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure the gaps between departures, and the expected wait, at each stop of each route."""
+    """Measure how frequent and how even the planned service is.
+
+    A row per stop, route, direction and service describes the gaps between departures, and the mean
+    wait of a rider who turns up at random.
+    """
     data = Dataset.open(spark, source)
     return frequency.headways(data.trips, data.stop_times)
 
 
 def route_hourly_departures(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the trips that start in each hour per route and service, idle hours included."""
+    """Count the trips that start in each hour, per route and service.
+
+    Every hour from the first start to the last has a row, so holes in the service show as zeros.
+    Night hours count on from 24.
+    """
     data = Dataset.open(spark, source)
     return frequency.hourly_departures(data.trips, data.stop_times)
 
 
 def peak_vehicles(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the most trips under way at once per route and service: a floor for fleet size."""
+    """Find how many vehicles each route needs at the least, per service.
+
+    A row gives the most trips that are under way together, the first second at which they are, and
+    the vehicle hours.
+    """
     data = Dataset.open(spark, source)
     return frequency.peaks(data.trips, data.stop_times)
 
 
 def service_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Total the routes, trips and stops of the network, each mode, route and direction."""
+    """Count routes, trips and stops for the network, each mode, each route and each direction.
+
+    `grain` names the level of a row. Routes share stops, so a dashboard cannot get a total by
+    adding up finer rows.
+    """
     return rollup.service_totals(**read_staged(spark, source, "routes", "trips", "stop_times"))
 
 
 def daily_route_service(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the trips and stop events that each route runs on each date, holidays included."""
+    """Count the trips and stop events of each route on each calendar date.
+
+    The marts count every trip in the feed alike. This applies the calendar and its exceptions, so
+    weekends and holidays show.
+    """
     data = Dataset.open(spark, source)
     dates = service_days.service_dates(data.calendar, data.exceptions)
     return service_days.daily_service(data.trips, data.stop_times, dates)
@@ -113,7 +167,11 @@ def stop_departure_board(
     output_dir: str | None = None,
     day: date = service_days.DEFAULT_DAY,
 ) -> DataFrame:
-    """Write every stop's departures on one calendar day, leaving other stored days as they are."""
+    """Write what leaves each stop on one calendar day to the table `departure_board`.
+
+    Trips of earlier service dates that run past midnight are included. Other stored days stay as
+    they are.
+    """
     data, store = Dataset.open(spark, source), TableStore(spark, output_dir)
     dates = service_days.service_dates(data.calendar, data.exceptions)
     board = service_days.departure_board(data.trips, data.stop_times, dates, day)
@@ -129,9 +187,10 @@ def sample_feed(
     one_in: int = 10,
     seed: int = 0,
 ) -> DataFrame:
-    """Write a small consistent feed with a share of each route's trips, and list the draw.
+    """Write a small feed for development, with one in `one_in` of each route's trips.
 
-    The output folder can then be the source of other jobs.
+    The trips keep all their stop times, stops and routes, so the output folder can be the source of
+    other jobs. The result lists every trip and whether it was `sampled`.
     """
     data = Dataset.open(spark, source)
     draw = materialize(sampling.draw_trips(data.trips, data.stop_times, one_in, seed))
