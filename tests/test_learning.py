@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import grouped
-from tests.support import assert_same_rows, clock, rows_of, stated, write_dataset
+from tests.support import assert_same_rows, clock, rows_of, stated, timetable, write_dataset
 from tripweave.learning import jobs, run_times
 from tripweave.sources.dataset import Dataset
 from tripweave.storage.store import TableStore
@@ -106,6 +106,15 @@ def test_stop_clusters_are_settled_and_explain_the_profiles(spark, medium, tmp_p
     assert np.allclose([row[2] for row in saved], means)
 
 
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_fewer_kinds_of_stops_than_clusters_each_get_their_own(spark, tmp_path, kinds):
+    calls = [(f"S{n}", f"{8 + n % kinds}:00") for n in range(6)]
+    stop_times = [row for trip in range(20) for row in timetable(str(trip), *calls)]
+    folder = write_dataset(tmp_path, raw_stop_times=stop_times)
+    labels = [row[2] for row in sorted(rows_of(jobs.stop_profile_clusters(spark, folder)))]
+    assert len(set(labels)) == kinds and labels[:3] == labels[3:]
+
+
 def test_only_a_jam_that_several_runs_meet_becomes_an_incident(spark, tmp_path):
     rng = random.Random(9)
     stops = [(f"S{n}", None, 43.5025 + n / 200, -79.505) for n in range(12)]

@@ -28,7 +28,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
     if not count:
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = VectorAssembler(inputCols=list(_SHARES), outputCol="features").transform(profiles)
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-4, predictionCol="cluster_id")
+    # The default solver fails when there are fewer different profiles than clusters.
+    model = KMeans(
+        k=clusters, seed=seed, maxIter=100, tol=2e-4, solver="row", predictionCol="cluster_id"
+    )
     return materialize(model.fit(vectors).transform(vectors).drop("features"))
 
 
