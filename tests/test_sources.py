@@ -4,7 +4,9 @@ import math
 import random
 import zipfile
 from datetime import datetime
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,11 +15,11 @@ from tests.messy import zipped
 from tests.support import assert_same_rows, read_table
 from tripweave.functions.csv_text import NULL_WORDS
 from tripweave.schemas import FEED_COLUMNS, FEED_TABLES, SCHEMAS
+from tripweave.sources import zip_io
 from tripweave.sources.archives import SLOTS, read_records, unpack, zip_files
 from tripweave.sources.dataset import Dataset
 from tripweave.sources.export import export_feed, import_feed
 from tripweave.sources.synthetic import synthetic_feed
-from tripweave.sources.zip_io import cut_records
 
 
 def parse(text: str) -> list[list[str]] | None:
@@ -35,7 +37,7 @@ def as_archive(spark, *members):
 @settings(max_examples=1000, database=None, deadline=None)
 @given(st.text('aé,"\r\n ', max_size=30), st.integers(1, 8))
 def test_records_are_cut_where_a_csv_reader_ends_them(text, block_bytes):
-    blocks = cut_records(io.BytesIO(text.encode()), block_bytes)
+    blocks = zip_io.cut_records(io.BytesIO(text.encode()), block_bytes)
     if parse(text) is None:
         with pytest.raises(ValueError, match="never closed"):
             list(blocks)
@@ -80,6 +82,24 @@ def test_zip_files_too_large_for_a_row_are_read_by_path(spark, tmp_path, monkeyp
     )
 
 
+def test_a_storage_fault_is_not_taken_for_a_damaged_archive(monkeypatch):
+    class Unreachable(io.BytesIO):
+        def readinto(self, buffer):
+            raise OSError("connection reset")
+
+    system = SimpleNamespace(open_input_file=lambda path: Unreachable(zipped(("stops.txt", ""))))
+    monkeypatch.setattr(zip_io, "_file_system", lambda uri: (system, uri))
+    archives = pa.RecordBatch.from_pydict({"archive_id": [1], "content": [None], "path": ["a.zip"]})
+    with pytest.raises(zip_io.StorageError):
+        list(zip_io.read_blocks([archives], {"stops": "stops.txt"}, block_bytes=64))
+
+
+def test_a_large_feed_is_not_squeezed_into_a_single_archive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripweave.sources.export.MAX_SINGLE_ARCHIVE_ROWS", 1000)
+    with pytest.raises(ValueError, match="in parts"):
+        export_feed(synthetic_feed(spark), str(tmp_path), single_archive=True)
+
+
 def test_every_value_survives_an_export_in_parts(spark, mixed, tmp_path):
     feed = {table: rows.repartition(2) for table, rows in Dataset(spark, mixed).feed().items()}
     assert export_feed(feed, str(tmp_path / "a feed")) == 8
