@@ -46,6 +46,17 @@ def test_records_are_cut_where_a_csv_reader_ends_them(text, block_bytes):
         assert cut == [[record] for record in parse(text)]
 
 
+@settings(max_examples=500, database=None, deadline=None)
+@given(st.dictionaries(st.integers(0, 126), st.integers(0, 255), max_size=4))
+def test_no_damage_to_a_zip_file_stops_the_reader(damage):
+    # A made-up archive of 127 bytes, some of which are overwritten.
+    whole = zipped(("stops.txt", "stop_id\nS1\n"))
+    content = bytes(damage.get(place, byte) for place, byte in enumerate(whole))
+    archives = pa.RecordBatch.from_pydict({"archive_id": [1], "content": [content], "path": [None]})
+    assert list(zip_io.list_entries([archives]))
+    assert list(zip_io.read_blocks([archives], {"stops": "stops.txt"}, block_bytes=64))
+
+
 def test_fields_equal_those_of_a_csv_reader_across_blocks(spark):
     rng = random.Random(4)
     # Made-up noise of quotes, separators and line breaks, and one very long field.

@@ -122,7 +122,8 @@ def _quote_edges(text: bytes) -> np.ndarray:
     codes = np.frombuffer(text, np.uint8)
     quotes = np.flatnonzero(codes == ord('"'))
     opening = quotes[::2]
-    if np.isin(codes[opening[opening > 0] - 1], list(b',\r\n"')).all():
+    before_opening = codes[opening[opening > 0] - 1].tobytes()
+    if not before_opening.translate(None, delete=b',\r\n"'):
         return quotes
     # Some quote is plain text, as in `5" pipe`, so they cannot simply be paired off.
     edges = []
@@ -137,23 +138,25 @@ def _whole_records(text: bytes) -> tuple[pa.BinaryArray, bytes]:
     breaks = np.flatnonzero((codes == ord("\n")) | (codes == ord("\r")))
     ends = breaks[np.searchsorted(_quote_edges(text), breaks) % 2 == 0]
     # These offsets cut the text into lines and their line ends, in turn.
-    offsets = np.append(0, np.column_stack([ends, ends + 1])).astype(np.int32)
+    offsets = np.zeros(2 * len(ends) + 1, np.int32)
+    offsets[1::2], offsets[2::2] = ends, ends + 1
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(text)]
     pieces = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-    filled_lines = 2 * np.flatnonzero(np.diff(offsets)[::2])
+    filled_lines = 2 * np.flatnonzero(offsets[:-1:2] < ends)
     return pieces.take(filled_lines), text[offsets[-1] :]
 
 
 def cut_records(stream: IO[bytes], block_bytes: int) -> Iterator[pa.BinaryArray]:
-    """The records of a CSV stream, in non-empty blocks."""
+    """The records of a buffered CSV stream, in non-empty blocks."""
     rest = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
-    while True:
-        chunk = stream.read(max(block_bytes, len(rest)))
-        records, rest = _whole_records(rest + (chunk or b"\n"))
+    at_end = False
+    while not at_end and len(rest) <= _MAX_RECORD_BYTES:
+        asked = max(block_bytes, len(rest))
+        chunk = stream.read(asked)
+        at_end = len(chunk) < asked
+        records, rest = _whole_records(rest + chunk + b"\n" if at_end else rest + chunk)
         if len(records):
             yield records
-        if not chunk or len(rest) > _MAX_RECORD_BYTES:
-            break
     if rest:
         raise ValueError("a quoted field is never closed")
 
@@ -199,7 +202,7 @@ def read_blocks(
             for table, member in members.items():
                 for block in _member_blocks(archive, member, block_bytes, header_only):
                     pending.append({**row, "table_name": table, "records": _NO_RECORDS, **block})
-                    size += pending[-1]["records"].nbytes
+                    size += pending[-1]["records"].get_total_buffer_size()
                     if size >= block_bytes:
                         yield _block_batch(pending)
                         pending, size = [], 0
