@@ -18,6 +18,7 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
     }
