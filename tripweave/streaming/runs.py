@@ -44,7 +44,7 @@ def status_changes(store: TableStore, batch: DataFrame, trips: DataFrame) -> Cha
             F.sum("updates").alias("updates"),
         )
     )
-    routes = trip_routes(matching(trips, updates, "trip_id"))
+    routes = trip_routes(matching(trips, batch, "trip_id"))
     status = lookup(merged, routes, "trip_id", "left").select(
         *RUN,
         "route_id",

@@ -24,7 +24,7 @@ def window_changes(store: TableStore, batch: DataFrame, trips: DataFrame) -> Cha
         "update_id", "trip_id", "arrival_delay", "reported_at", "date(reported_at) AS report_date"
     )
     updates = first_deliveries(store, usable, "report_date", COUNTED)
-    routed = lookup(updates, trip_routes(matching(trips, updates, "trip_id")), "trip_id", "left")
+    routed = lookup(updates, trip_routes(matching(trips, batch, "trip_id")), "trip_id", "left")
     added = totals = _add_up(
         routed.withColumn("window", F.window("reported_at", "60 minutes", "15 minutes")).selectExpr(
             "date(window.start) AS window_date",
