@@ -27,6 +27,8 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _run_folders: dict[tuple[str, str], files.OwnFolder] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -78,10 +80,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, and return them as a scan of the written result."""
-    spark = rows.sparkSession
-    path = scratch_path(spark)
+    return _write(rows, scratch_path(rows.sparkSession))
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
     rows.write.options(**_WRITE_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_step(step: Callable[..., DataFrame], rows: DataFrame, *arguments: Any) -> DataFrame:
+    """`materialize` the result of `step(rows, *arguments)`, and keep nothing else of the step.
+
+    Its scratch tables are dropped, and Spark frees its shuffle files at once instead of at some
+    later garbage collection. A job of several steps then needs only the disk of its largest.
+    """
+    spark = rows.sparkSession
+    path, cleanup = scratch_path(spark), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope(spark):
+            return _write(step(rows, *arguments), path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
