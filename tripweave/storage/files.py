@@ -24,6 +24,11 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if it is absent, and return its full URI."""
     system, location = _open(spark, path)
