@@ -15,7 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.llm import text_statistics
-from tripweave.llm.arrays import Batches, Texts, balanced, map_batches, owners, run_bounds
+from tripweave.llm.arrays import (
+    Batches,
+    Texts,
+    balanced,
+    bounds_of,
+    map_batches,
+    owners,
+    ranges,
+    run_bounds,
+)
 from tripweave.llm.documents import doc_id, one_per_id, text_bytes
 from tripweave.llm.vocabulary import Vocabulary
 from tripweave.operators.joins import lookup
@@ -23,8 +32,8 @@ from tripweave.storage.scratch import materialize
 
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 
-# Entropy grows with a text's length and levels off at about this many tokens.
-_ENTROPY_TOKENS = 256
+# Entropy grows with length, so it is taken over stretches of up to this many tokens.
+_STRETCH_TOKENS = 96
 
 
 @dataclass(frozen=True)
@@ -34,15 +43,16 @@ class Rules:
     It fails the base rules with fewer than `min_words`, or with over `max_repeat_percent` of its
     words in repeated windows. Otherwise it must lie in its group's bands. A band reaches `fence`
     interquartile ranges beyond the quartiles. So that a uniform group does not reject small
-    deviations, it also spans at least `low_ratio` to `high_ratio` times the median, or for the
-    fallback share `fallback_margin` above it. A group needs `min_group` documents to have bands.
+    deviations, it reaches at least to `fertility_ratios` times the median characters per token,
+    down to `entropy_ratio` times the median entropy, and up to `fallback_margin` above the median
+    fallback share. A group needs `min_group` documents to have bands.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     fence: float = 3.0
-    low_ratio: float = 0.8
-    high_ratio: float = 2.5
+    fertility_ratios: tuple[float, float] = (0.7, 2.5)
+    entropy_ratio: float = 0.9
     fallback_margin: float = 0.1
     min_group: int = 20
 
@@ -96,8 +106,8 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFr
 
     - `chars_per_token`: code points per token.
     - `fallback_share`: the share of tokens that are raw bytes of a non-ASCII character.
-    - `token_entropy`: the entropy of the tokens, relative to the most that a text of this length
-      could have, or one of 256 tokens if it is longer.
+    - `token_entropy`: the entropy of the tokens relative to that of as many different ones, as a
+      mean over equal stretches of the text, so that it does not depend on the text's length.
 
     All three are 0 for a text without tokens.
     """
@@ -131,11 +141,12 @@ def rejection_bands(measured: DataFrame, keys: Sequence[str], rules: Rules) -> D
     def band(name: str) -> Column:
         lower, median, upper = (F.col(name)[place] for place in range(3))
         reach = rules.fence * (upper - lower)
-        low, high = F.least(lower - reach, rules.low_ratio * median), F.lit(float("inf"))
-        if name == "chars_per_token":
-            high = F.greatest(upper + reach, rules.high_ratio * median)
-        elif name == "fallback_share":
-            low, high = F.lit(0.0), F.greatest(upper + reach, median + rules.fallback_margin)
+        least, most = {
+            "chars_per_token": [ratio * median for ratio in rules.fertility_ratios],
+            "fallback_share": [F.lit(0.0), median + rules.fallback_margin],
+            "token_entropy": [rules.entropy_ratio * median, F.lit(float("inf"))],
+        }[name]
+        low, high = F.least(lower - reach, least), F.greatest(upper + reach, most)
         return F.struct(low.alias("low"), high.alias("high")).alias(name)
 
     quartiles = [F.percentile(F.round(name, 3), [0.25, 0.5, 0.75]).alias(name) for name in MEASURES]
@@ -151,10 +162,18 @@ def _fertility(
     n_tokens = np.diff(bounds)
     divisor = np.maximum(n_tokens, 1)
     n_fallbacks = np.diff(np.searchsorted(np.flatnonzero(is_fallback[ids]), bounds))
-    uses = np.sort(owners(bounds) << 32 | ids)
+    chars_per_token = n_chars * (n_tokens > 0) / divisor
+    return np.array([chars_per_token, n_fallbacks / divisor, _relative_entropy(ids, n_tokens)])
+
+
+def _relative_entropy(ids: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
+    counts = -(-n_tokens // _STRETCH_TOKENS)
+    texts = owners(bounds_of(counts))
+    sizes = (n_tokens[texts] + ranges(0, counts)) // counts[texts]
+    uses = np.sort(owners(bounds_of(sizes)) << 32 | ids)
     runs = run_bounds(uses)
-    texts = uses[runs[:-1]] >> 32
-    shares = np.diff(runs) / divisor[texts]
-    entropy = np.bincount(texts, shares * np.log2(1 / shares), len(n_tokens))
-    most = np.log2(np.clip(n_tokens, 2, _ENTROPY_TOKENS))
-    return np.array([n_chars * (n_tokens > 0) / divisor, n_fallbacks / divisor, entropy / most])
+    repeats = np.flatnonzero(np.diff(runs) > 1)
+    times = runs[repeats + 1] - runs[repeats]
+    lost_bits = np.bincount(uses[runs[repeats]] >> 32, times * np.log2(times), len(sizes))
+    relative = 1 - lost_bits / (sizes * np.log2(np.maximum(sizes, 2)))
+    return np.bincount(texts, relative, len(n_tokens)) / np.maximum(counts, 1)
