@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.llm.fertility import judge_quality
+from tripweave.llm.language_id import fit_language_model, identify_languages
 from tripweave.llm.line_chunks import remove_repeated_chunks
 from tripweave.llm.minhash import near_duplicate_groups
 from tripweave.llm.mixing import Mix, mix_sources, repeating_weights
+from tripweave.llm.neighbours import nearest_neighbours
 from tripweave.llm.packing import pack_documents
+from tripweave.llm.repeats import remove_repeats
 from tripweave.llm.token_counts import count_tokens
 from tripweave.llm.vocabulary import Vocabulary
 
@@ -47,6 +50,31 @@ def token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language. A third are `held_out` of training, to measure it on."""
+    docs = read_table(spark, folder)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    predictions = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing repeated passages of 100 bytes takes from each document, and a checksum."""
+    return remove_repeats(read_table(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def similar_vectors(spark: SparkSession, folder: str, k: int = 20, every: int = 20) -> DataFrame:
+    """The `k` nearest of all embeddings to each one whose id is divisible by `every`."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % every == 0), k)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word statistics and tokenizer fertility, and whether it is good enough."""
     return judge_quality(read_table(spark, folder), [*map(Vocabulary, QUALITY_VOCABULARIES)])
