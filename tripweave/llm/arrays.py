@@ -9,21 +9,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 2 << 20
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 Batches = Iterable[pa.RecordBatch]
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send tasks batches of a few megabytes, unless it has a limit of its own.
+
+    By default a batch of documents takes 64 MB, several times over and outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, 2 * BATCH_BYTES)
+
+
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a `task` that yields its batches as plain columns, in `schema`'s order."""
+    limit_arrow_batches(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(batches: Batches) -> Iterator[pa.RecordBatch]:
