@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Callable, Sequence
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -34,8 +36,12 @@ _PROBE = "It's one of the  two,\n\n three.\nFour;\r\n\t5 6 é  中文 \u0301x (
 _WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
 
+_MARKER = " ~"
+_SPACED_WORD = re.compile(rf" [^\s~{_WORD_MARK}]+")
+
 _REMEMBERED_BYTES = 8 << 20
 _PIECES_PER_CALL = 2048
+_WORDS_PER_RUN = 32
 
 
 class Vocabulary:
@@ -86,13 +92,14 @@ class Encoder(ABC):
     _cut_before = b" \n"
 
     def __init__(self) -> None:
-        self._lengths = _Memo(self._count)
-        self._ids = _Memo(lambda texts: [array("I", ids).tobytes() for ids in self._encode(texts)])
         self._ends_space = _space_endings()
+        [self._marker] = self._encode([_MARKER])
+        self._lengths = _Memo(lambda pieces: [len(ids) // 4 for ids in self._packed_ids(pieces)])
+        self._ids = _Memo(self._packed_ids)
         probe = Texts.of(pa.array([_PROBE]))
         [whole] = self._encode([self._prepared(probe).data.tobytes().decode()])
         if self.ids(probe)[0].tolist() != whole:
-            self._cut_before = b""
+            self._cut_before, self._ids = b"", _Memo(self._packed_ids)
 
     def lengths(self, texts: Texts) -> np.ndarray:
         """The number of tokens in each text."""
@@ -115,8 +122,27 @@ class Encoder(ABC):
     def _encode(self, texts: list[str]) -> Sequence[list[int]]:
         """The library's ids for each text."""
 
-    def _count(self, texts: list[str]) -> list[int]:
-        return list(map(len, self._encode(texts)))
+    def _packed_ids(self, pieces: list[str]) -> list[bytes]:
+        """Each piece's ids as 32-bit numbers."""
+        packed = self._in_runs(pieces) if self._cut_before and len(self._marker) == 1 else {}
+        rest = [piece for piece in pieces if piece not in packed]
+        packed.update(zip(rest, (array("I", ids).tobytes() for ids in self._encode(rest))))
+        return list(map(packed.get, pieces))
+
+    def _in_runs(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of the pieces that are a space and a word.
+
+        An input costs the library as much again as one word, so these go in runs, each followed by
+        a marker whose token shows where it ends.
+        """
+        words = list(filter(_SPACED_WORD.fullmatch, pieces))
+        starts = range(0, len(words), _WORDS_PER_RUN)
+        runs = [_MARKER.join(words[first : first + _WORDS_PER_RUN]) + _MARKER for first in starts]
+        ids = np.fromiter(chain.from_iterable(self._encode(runs)), np.uint32)
+        ends, content = 4 * np.flatnonzero(ids == self._marker[0]), ids.tobytes()
+        if len(ends) != len(words):
+            return {}
+        return dict(zip(words, (content[a + 4 : b] for a, b in pairwise([-4, *ends.tolist()]))))
 
     def _prepared(self, texts: Texts) -> Texts:
         return texts
@@ -158,14 +184,9 @@ class _JsonEncoder(Encoder):
         ids = [[token] for token in range(self._tokenizer.get_vocab_size())]
         return np.array([_UNDECODABLE in text for text in self._tokenizer.decode_batch(ids)])
 
-    def _encodings(self, texts: list[str]) -> list[tokenizers.Encoding]:
-        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-
     def _encode(self, texts: list[str]) -> Sequence[list[int]]:
-        return [encoding.ids for encoding in self._encodings(texts)]
-
-    def _count(self, texts: list[str]) -> list[int]:
-        return list(map(len, self._encodings(texts)))
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
 
 
 class _PieceEncoder(Encoder):
