@@ -104,10 +104,11 @@ def test_crowded_minimizers_change_no_result(cramped_spark, max_variants):
 
 def test_a_group_names_all_its_occurrences(spark):
     passage = prose(1, 40)[:100]
-    rows = [(n, f"{str(n) * (n + 1)}{passage}{n}") for n in range(6)]
-    found = repeat_groups(documents(spark, rows)).collect()
-    assert len({bytes(row.repeat) for row in found}) == 1
-    assert sorted(tuple(row)[1:] for row in found) == [(n, n + 1, 100) for n in range(6)]
+    rows = [(n, f"{str(n % 4) * (n % 4 + 1)}{passage}{n % 4}") for n in range(6)]
+    found = repeat_groups(documents(spark, rows)).where("length = 100 AND first_start = 1")
+    assert sorted(found.where("first_doc_id = 0").collect()) == [
+        (0, 1, 100, n, n % 4 + 1) for n in range(6)
+    ]
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -5,9 +5,8 @@ with the same window, and so with the same minimizer (see `minimizers`). The arr
 by minimizer, and each part is built and scanned on its own (see `suffix_array`).
 
 1. One pass lists the segments of all texts. Those whose minimizer is unique hold no repeat.
-2. The others are read, and equal ones collapse into one variant, however often it occurs.
-3. The variants of each minimizer give its maximal repeats with all their members, and a join hands
-   these on to every occurrence of the variants.
+2. The others are read, and equal ones collapse into one variant, named by its first place.
+3. The variants of each minimizer give its maximal repeats, each with all the variants that hold it.
 
 A repeat is thus maximal within its segments, and a longer passage is a chain of overlapping repeats.
 """
@@ -15,13 +14,11 @@ A repeat is thus maximal within its segments, and a longer passage is a chain of
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import md5
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.llm import minimizers
@@ -44,7 +41,9 @@ from tripweave.storage.scratch import materialize, materialize_step
 MAX_VARIANTS = 2048
 
 _VARIANTS_PER_ARRAY = 1024
-_MEMBER = "repeat binary, length int, variant binary, offset int"
+
+# A repeat's first place and length, and a variant that holds it at an offset.
+_MEMBER = "first_doc_id long, first_start int, length int, doc_id long, start int, offset int"
 
 
 def remove_repeats(
@@ -67,7 +66,7 @@ def remove_repeats(
             sizes = np.array(list(map(len, contents)))
             yield batch["doc_id"], sizes, sizes - list(map(len, kept)), runs, kept
 
-    later = materialize_step(_later_occurrences, repeat_groups(texts, min_length, max_variants))
+    later = materialize_step(_later_occurrences, texts, min_length, max_variants)
     removed = "removed array<struct<start: int, end: int>>"
     schema = f"doc_id long, n_bytes long, n_removed long, {removed}, kept binary"
     return map_batches(with_spans(texts, later, "left"), cut, schema)
@@ -78,20 +77,44 @@ def repeat_groups(
 ) -> DataFrame:
     """All occurrences of the repeats in documents with unique ids.
 
-    A row has `repeat` (a 128-bit digest that names the group), `doc_id`, `start` and `length`.
+    A group is named by `first_doc_id`, `first_start` and `length`, and has a row for each `doc_id`
+    and `start` at which it occurs.
 
     A minimizer at the edge of a very common passage has a variant for each neighbouring text. With
     over `max_variants`, these are not brought together. They are split into their single windows,
     and equal windows are reported as repeats of just `min_length`, which covers the same bytes.
     """
-    if min_length < 1:
-        raise ValueError("min_length must be positive")
     texts = docs.select(doc_id(), text_bytes())
     segments = materialize_step(_shared_segments, texts, min_length)
-    return materialize_step(_occurrences, read_spans(texts, segments), min_length, max_variants)
+    variants = materialize_step(_variants, segments, texts)
+    named = variants.select("hash", "content", "doc_id", "start")
+    copies = read_spans(texts, segments).selectExpr("hash", "content", "(doc_id, start) AS copy")
+    members = materialize_step(_members, variants, min_length, max_variants)
+    held = lookup(lookup(copies, named, ["hash", "content"]), members, ["doc_id", "start"])
+    return held.selectExpr(
+        "first_doc_id", "first_start", "length", "copy.doc_id", "copy.start + offset AS start"
+    ).distinct()
+
+
+def _later_occurrences(texts: DataFrame, min_length: int, max_variants: int) -> DataFrame:
+    """Spans that cover all occurrences of all repeats but the first of each.
+
+    Repeats nest, so they are not handed on to every copy of a variant: after its first place, all
+    that a variant holds lies within the repeat that is the variant itself.
+    """
+    segments = materialize_step(_shared_segments, texts, min_length)
+    variants = materialize_step(_variants, segments, texts)
+    members = _members(variants, min_length, max_variants)
+    placed = members.withColumn("start", F.col("start") + F.col("offset"))
+    later = placed.where("doc_id <> first_doc_id OR start <> first_start")
+    copies = segments.join(variants, ["doc_id", "start"], "left_anti")
+    return later.select("doc_id", "start", "length").union(copies.drop("hash"))
 
 
 def _shared_segments(texts: DataFrame, min_length: int) -> DataFrame:
+    if min_length < 1:
+        raise ValueError("min_length must be positive")
+
     def locate(batches: Batches) -> Iterator[tuple]:
         for batch in balanced(batches):
             rows, *columns = minimizers.segments(Texts.of(batch["text"]), min_length)
@@ -103,18 +126,14 @@ def _shared_segments(texts: DataFrame, min_length: int) -> DataFrame:
     return lookup(segments, shared, "hash", "left_semi")
 
 
-def _occurrences(segments: DataFrame, min_length: int, max_variants: int) -> DataFrame:
-    segments = materialize(segments)
-    members = materialize_step(_members, segments, min_length, max_variants)
-    placed = segments.select("doc_id", "start", _digest(F.col("content")).alias("variant"))
-    return lookup(placed, members, "variant").selectExpr(
-        "repeat", "doc_id", "start + offset AS start", "length"
-    )
+def _variants(segments: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct `hash` and `content` of the segments, with their `count` and first place."""
+    equal = read_spans(texts, segments).groupBy("hash", "content")
+    counted = equal.agg(F.expr("count(*) AS count"), F.expr("min((doc_id, start)) AS first"))
+    return counted.select("hash", "content", "count", "first.*")
 
 
-def _members(segments: DataFrame, min_length: int, max_variants: int) -> DataFrame:
-    """The place of each repeat in each variant that holds it."""
-    variants = materialize(segments.groupBy("hash", "content").count())
+def _members(variants: DataFrame, min_length: int, max_variants: int) -> DataFrame:
     sizes = variants.groupBy("hash").count()
     crowded = materialize(sizes.where(F.col("count") > max_variants).select("hash"))
 
@@ -150,30 +169,20 @@ def _scanned(variants: pa.RecordBatch, min_length: int) -> tuple:
     offsets = np.concatenate([ranges(0, counts), np.zeros_like(twice)])
     array = enhanced_suffix_array(texts, strings, offsets)
     repeats, lengths, strings, offsets = maximal_repeats(array, min_length)
-    contents, firsts = variants["content"].to_pylist(), run_bounds(repeats)[:-1]
-    places = zip(*(column[firsts].tolist() for column in (strings, offsets, offsets + lengths)))
-    names = [xxhash.xxh3_128_digest(contents[string][start:end]) for string, start, end in places]
-    digests = [md5(content, usedforsecurity=False).digest() for content in contents]
-    names, digests = pa.array(names, pa.binary()), pa.array(digests, pa.binary())
-    return names.take(repeats), lengths, digests.take(strings), offsets
+    doc_ids, starts = (variants[name].to_numpy()[strings] for name in ("doc_id", "start"))
+    places = starts + offsets
+    firsts = np.lexsort((places, doc_ids, repeats))[run_bounds(repeats)[:-1]][repeats]
+    return doc_ids[firsts], places[firsts], lengths, doc_ids, starts, offsets
 
 
 def _equal_windows(variants: DataFrame, min_length: int) -> DataFrame:
     offsets = F.explode(F.sequence(F.lit(0), F.length("content") - min_length)).alias("offset")
-    windows = variants.withColumn("variant", _digest(F.col("content"))).select("*", offsets)
-    repeat = _digest(F.substring("content", F.col("offset") + 1, min_length))
-    windows = windows.select(repeat.alias("repeat"), "variant", "offset", "count")
-    repeated = windows.groupBy("repeat").agg(F.sum("count").alias("total")).where("total > 1")
-    return lookup(windows, repeated.select("repeat"), "repeat", "left_semi").select(
-        "repeat", F.lit(min_length).alias("length"), "variant", "offset"
+    digest = F.unhex(F.md5(F.substring("content", F.col("offset") + 1, min_length))).alias("digest")
+    windows = variants.select("*", offsets).select(digest, "doc_id", "start", "offset", "count")
+    groups = windows.groupBy("digest").agg(
+        F.expr("min((doc_id AS first_doc_id, start + offset AS first_start)) AS first"),
+        F.expr("sum(count) AS total"),
+    )
+    return lookup(windows, groups.where("total > 1"), "digest").select(
+        "first.*", F.lit(min_length).alias("length"), "doc_id", "start", "offset"
     )
-
-
-def _later_occurrences(occurrences: DataFrame) -> DataFrame:
-    firsts = occurrences.groupBy("repeat").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    later = lookup(occurrences, firsts, "repeat").where("(doc_id, start) > first")
-    return later.select("doc_id", "start", "length")
-
-
-def _digest(content: Column) -> Column:
-    return F.unhex(F.md5(content))
