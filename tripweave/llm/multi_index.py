@@ -33,7 +33,7 @@ class Codebooks:
 
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells by rising distance. A heap holds the frontier, so stopping early is cheap."""
-        distances = [-(centroids @ half) for half, centroids in zip(_halves(query), self._centroids)]
+        distances = self._distances(query)
         rows, columns = (np.argsort(half, kind="stable").tolist() for half in distances)
         down, across = (np.sort(half).tolist() for half in distances)
         frontier = [(down[0] + across[0], 0, 0)]
@@ -56,6 +56,14 @@ class Codebooks:
                     break
         return cells
 
+    def entries_before(self, query: np.ndarray, cell_sizes: np.ndarray, cells: np.ndarray) -> list:
+        """For each of the `cells`, the most entries that a traversal passes before it gets there."""
+        summed = np.add.outer(*self._distances(query)).ravel()
+        return [cell_sizes[summed <= summed[cell]].sum() - cell_sizes[cell] for cell in cells]
+
+    def _distances(self, query: np.ndarray) -> list[np.ndarray]:
+        return [-(centroids @ half) for half, centroids in zip(_halves(query), self._centroids)]
+
 
 class InvertedLists:
     """Entries sorted by cell, with their original vectors for reranking."""

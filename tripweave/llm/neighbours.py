@@ -104,10 +104,8 @@ class VectorIndex:
         asked, cells = truth["query_id"].to_numpy(), truth["cell"].to_numpy()
         tried, needed = sample.toArrow(), []
         for own, query in zip(tried["vec_id"].to_numpy(), _matrix(tried["embedding"], self._width)):
-            order = np.fromiter(self._codebooks.traverse(query), np.int64)
-            entries_before = bounds_of(self._sizes[order])[np.argsort(order)]
-            needed.append(entries_before[cells[asked == own]] + 1)
-        depth = int(np.quantile(np.concatenate(needed), recall, method="higher"))
+            needed += self._codebooks.entries_before(query, self._sizes, cells[asked == own])
+        depth = int(np.quantile(needed, recall, method="higher")) + 1
         logger.info("a recall of %.2f takes %d of %d entries", recall, depth, self.size)
         return depth
 
