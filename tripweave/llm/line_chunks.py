@@ -59,7 +59,10 @@ class Chunking:
 def remove_repeated_chunks(
     docs: DataFrame, chunking: Chunking = Chunking(), keep_first: bool = True
 ) -> DataFrame:
-    """`docs` with the `repeated_chunks` cut out of `text`, and how much went.
+    """`docs` with the repeated chunks cut out of `text`, and how much went.
+
+    A chunk goes if it has two lines that are not blank, and the same bytes as another chunk, in the
+    same document or not. With `keep_first`, the earliest in the document with the least id stays.
 
     The columns `n_removed_chunks`, `n_removed_lines` and `n_removed_bytes` are added, or replaced
     if they exist. The remaining lines are joined by line feeds, so a text without repeats is
@@ -67,15 +70,18 @@ def remove_repeated_chunks(
     ids are settled by `one_per_id`.
     """
     docs = one_per_id(docs)
-    removed = materialize_step(repeated_chunks, docs, chunking, keep_first)
-    others = [docs[f"`{name}`"] for name in docs.columns if name != "text"]
-    rows = docs.select(doc_id(), "text", F.struct(*others).alias("others"))
+    suspects = materialize_step(_recurring_chunks, docs.select(doc_id(), text_bytes()), chunking)
+    others = F.struct(*[docs[f"`{name}`"] for name in docs.columns if name != "text"])
+    # The comparison and the removal both join the texts by id, and share this one shuffle.
+    rows = docs.select(doc_id(), F.col("text").cast("binary"), others.alias("others"))
+    rows = rows.repartition("doc_id")
+    removed = _confirmed(suspects, rows, keep_first)
 
     @F.arrow_udf("binary")
     def remainder(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array(map(_other_lines, texts.to_pylist(), merged_spans(spans)), pa.binary())
 
-    original = F.col("text").cast("binary")
+    original = F.col("text")
     shortened = remainder(F.when(F.col("spans").isNotNull(), original), "spans")
     cut = with_spans(rows, removed, "left").withColumn("left", F.coalesce(shortened, original))
     columns = {name: F.col("others")[name] for name in docs.columns if name.lower() not in _REPORT}
@@ -89,23 +95,19 @@ def remove_repeated_chunks(
     return cut.select(*[column.alias(name) for name, column in columns.items()])
 
 
-def repeated_chunks(
-    docs: DataFrame, chunking: Chunking = Chunking(), keep_first: bool = True
-) -> DataFrame:
-    """The chunks to remove from documents with unique ids: `doc_id`, `start`, `length`, `n_lines`.
+def _recurring_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
+    chunks = materialize(content_defined_chunks(texts, chunking))
+    recurring = chunks.groupBy("hash").count().where("count > 1").select("hash")
+    return lookup(chunks, recurring, "hash", "left_semi")
 
-    These have at least two lines that are not blank, and the same bytes as another chunk, in the
-    same document or not. With `keep_first`, the one in the document with the least id, and there
-    the earliest, stays. Spans are in bytes, and include the line feed after their last line.
 
-    Only chunks whose hash recurs are read for the comparison. Each task reduces equal chunks to one
-    row before they are shuffled, so a chunk may be in any share of the documents.
+def _confirmed(suspects: DataFrame, texts: DataFrame, keep_first: bool) -> DataFrame:
+    """The chunks to remove, after comparing their bytes.
+
+    Each task reduces equal chunks to one row before they are shuffled, so a chunk may be in any
+    share of the documents.
     """
-    texts = docs.select(doc_id(), text_bytes())
-    chunks = materialize(content_defined_chunks(texts, chunking))
-    recurring = chunks.groupBy("hash").count().where("count > 1").select("hash")
-    suspects = materialize(lookup(chunks, recurring, "hash", "left_semi"))
-    contents = read_spans(texts, suspects.selectExpr("doc_id", "start", "length - 1 length", "hash"))
+    contents = read_spans(texts, suspects.withColumn("length", F.col("length") - 1))
     firsts = contents.groupBy("hash", "content").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies")
     )
@@ -114,7 +116,10 @@ def repeated_chunks(
 
 
 def content_defined_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    """The span, `n_lines` and `hash` of each chunk that is large enough to be removed."""
+    """The span, `n_lines` and `hash` of each chunk that is large enough to be removed.
+
+    A span includes the line feed after its last line, also at the end of a text that has none.
+    """
 
     def cut(batches: Batches) -> Iterator[tuple]:
         for batch in balanced(batches):
