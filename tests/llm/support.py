@@ -34,16 +34,16 @@ ODD_TEXTS = (
     "trailing space ",
     "  two  spaces\t\ttabs \n\n new\r\nlines\x0b\x0c ",
     "It's 12,345.6% — don't 'll",
-    "no break   thin  　 wide\u0085 next \x1c sep ▁ mark▁ x",
-    "é ́combining İstanbul ΟΔΟΣ ΟΔΟΣ.",
-    "中文没有空格。日本語のテキスト 😀😀 👩‍👩‍👧",
+    "no\u00a0break \u00a0 thin\u2009 \u3000 wide\u0085 next \x1c sep ▁ mark▁ x",
+    "e\u0301 \u0301combining İstanbul ΟΔΟΣ ΟΔΟΣ.",
+    "中文没有空格。日本語のテキスト 😀😀 👩\u200d👩\u200d👧",
     "before<|endoftext|>after  <|endoftext|> <|startoftext|> </s>",
     "nul\x00 byte \x00",
 )
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """A table from rows of `doc_id`, `text` and optionally `lang` and `source`, with extra columns."""
+    """Rows of `doc_id`, `text` and optionally `lang` and `source`, with extra columns added."""
     table = pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in rows], DOCUMENTS)
     docs = spark.createDataFrame(table).withColumn("n_chars", F.length("text").cast("long"))
     return docs.withColumns(dict.fromkeys(CLASHING, F.lit("extra"))).repartition(3)
@@ -52,7 +52,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnop") -> str:
     """Random words, of which no long run occurs twice."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(n_words))
+    spelled = (chance.choices(letters, k=chance.randint(2, 7)) for _ in range(n_words))
+    return " ".join(map("".join, spelled))
 
 
 def words(text: str | None) -> list[str]:

@@ -69,7 +69,7 @@ def test_measures_agree_with_the_tokenizer(spark):
     assert [found[n]["token_entropy"] for n in (1, 2, 3)] == pytest.approx([1, 0, 0.5])
 
 
-def test_a_text_is_held_against_its_own_language_or_script(cramped_spark, sample_docs, vocabularies):
+def test_a_text_is_held_against_its_language_or_script(cramped_spark, sample_docs, vocabularies):
     english = [doc["text"] for doc in sample_docs if doc["lang"] == "en"][:60]
     # Made-up Ethiopic words, which the vocabularies hardly know, and deliberately garbled text.
     ethiopic = [prose(n, 80, "".join(map(chr, range(0x1200, 0x1240)))) for n in range(31)]

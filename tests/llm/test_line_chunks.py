@@ -22,7 +22,8 @@ def lines(seed: int, count: int) -> list[str]:
 
 
 def bounds_of_one(hashes: list[int]) -> list[int]:
-    return chunk_bounds(np.array(hashes, np.uint64), np.array([0, len(hashes)]), Chunking()).tolist()
+    bounds = np.array([0, len(hashes)])
+    return chunk_bounds(np.array(hashes, np.uint64), bounds, Chunking()).tolist()
 
 
 @given(st.lists(st.lists(st.integers(0, 3), min_size=1, max_size=40), min_size=1, max_size=4))
@@ -39,7 +40,7 @@ def test_chunks_have_several_lines_and_ignore_neighbouring_texts(texts):
 def test_boundaries_resist_a_shift(shift):
     hashes = np.random.default_rng(0).integers(1 << 62, size=200).tolist()
     moved = [bound + shift for bound in bounds_of_one(hashes[shift:])]
-    assert [b for b in moved if b > shift + 3] == [b for b in bounds_of_one(hashes) if b > shift + 3]
+    assert set(moved) ^ set(bounds_of_one(hashes)) <= set(range(shift + 4))
 
 
 def test_the_sample_corpus_loses_just_the_chunks_that_came_earlier(spark, medium, sample_docs):

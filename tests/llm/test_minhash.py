@@ -27,8 +27,8 @@ def brute_force(rows) -> dict[int, dict]:
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
     return {
-        n: {"doc_id": n, "n_shingles": len(sets[n]), "component_id": min(ids), "kept": n == min(ids)}
-        for n, ids in groups.items()
+        n: {"doc_id": n, "n_shingles": len(sets[n]), "component_id": least, "kept": n == least}
+        for n, least in zip(groups, map(min, groups.values()))
     }
 
 
@@ -40,7 +40,7 @@ def edited(text: str, seed: int, edits: int) -> str:
 
 
 def families() -> list[tuple[int, str]]:
-    """Trees of edited copies with similarities on both sides of the threshold, and a shared passage."""
+    """Trees of edited copies, alike to about the threshold, and texts that share a passage."""
     chance, texts = random.Random(0), [prose(seed, 120) for seed in range(4)]
     for seed in range(160):
         texts.append(edited(chance.choice(texts), seed, chance.randint(0, 5)))

@@ -34,7 +34,7 @@ def brute_force(rows, length) -> dict[int, dict]:
             "doc_id": doc_id,
             "n_bytes": len(content),
             "n_removed": gone.count(b"x"),
-            "removed": [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", gone)],
+            "removed": [{"start": r.start(), "end": r.end()} for r in re.finditer(b"x+", gone)],
             "kept": bytes(byte for byte, mark in zip(content, gone) if not mark),
         }
     return expected

@@ -20,7 +20,7 @@ from tripweave.llm.token_counts import count_tokens
 from tripweave.llm.vocabulary import Vocabulary
 
 FILES = ("byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model")
-FRAGMENTS = [*" \n\t\r  \u0085▁aAé1.~'ś中", "  ", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\u00a0\u2003\u0085▁aAé1.~'s\u0301中", "  ", "the", "<|endoftext|>"]
 
 
 @cache

@@ -104,8 +104,10 @@ def test_a_crawl_is_converted_with_revisits_across_files(cramped_spark, tmp_path
     written = (target / "a.arc.warc.gz").read_bytes()
     first_member = zlib.decompressobj(31).decompress(written)
     assert [r.fields["warc-type"] for r in read_warc(io.BytesIO(first_member))] == ["warcinfo"]
-    convert_arc_files(cramped_spark, str(source), str(target))
-    assert (target / "a.arc.warc.gz").read_bytes() == written
+    convert_arc_files(cramped_spark, str(source), str(tmp_path / "again"))
+    assert (tmp_path / "again" / "a.arc.warc.gz").read_bytes() == written
+    with pytest.raises(FileExistsError):
+        convert_arc_files(cramped_spark, str(source), str(target))
 
 
 def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):

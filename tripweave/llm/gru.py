@@ -8,8 +8,8 @@ In each direction, with x the byte's learned row and h the state so far (Cho et
     h = candidate + update * (h - candidate)
 
 A position's label is a softmax over both directions' states. Windows are the columns of a matrix of
-symbols, so each step advances all of them at once. `PAD` fills the end of a short window. Its row is
-zero, which keeps the backward state at zero until the text begins, so padding changes no result.
+symbols, so each step advances all of them at once. `PAD` fills the end of a short window. Its row
+is zero, which keeps the backward state at zero until the text begins, so padding changes no result.
 """
 
 from __future__ import annotations
@@ -78,7 +78,7 @@ def probabilities(network: Network, windows: np.ndarray) -> np.ndarray:
 
 
 def gradients(network: Network, windows: np.ndarray, labels: np.ndarray) -> Network:
-    """The gradient of the mean cross-entropy over all positions, by backpropagation through time."""
+    """The gradient of the positions' mean cross-entropy, by backpropagation through time."""
     both_ways = np.stack([windows, windows[::-1]], axis=1)
     inputs = np.stack([network.symbols[way][:, both_ways[:, way]] for way in range(2)])
     inputs = np.ascontiguousarray(inputs.transpose(2, 0, 1, 3, 4))

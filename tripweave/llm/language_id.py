@@ -109,8 +109,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     """`doc_id`, the likeliest language `lang_pred` and its probability `score`, for each row.
 
     Only the text is looked at, and all of it, in one pass without a shuffle. A tie goes to the
-    language that sorts first. A null text or one without a letter is "und" with score 0, as is every
-    text if there is no model. Rows with null or repeated ids are labelled like any other.
+    language that sorts first. A null text or one without a letter is "und" with score 0, as is
+    every text if there is no model. Rows with null or repeated ids are labelled like any other.
     """
     if model is None:
         return docs.select(doc_id()).withColumns(
@@ -140,7 +140,8 @@ def _sample(labelled: DataFrame, training: Training) -> DataFrame:
     excerpt = F.substring("text", F.pmod(key, spare + 1).cast("int") + 1, training.excerpt_chars)
     return (
         labelled.where(F.col("lang").isNotNull() & _has_letter())
-        .select(F.col("lang").cast("string"), key.alias("key"), excerpt.cast("binary").alias("text"))
+        .select(F.col("lang").cast("string"), key, excerpt.cast("binary"))
+        .toDF("lang", "key", "text")
         .withColumn("rank", F.dense_rank().over(Window.partitionBy("lang").orderBy("key")))
         .where(F.col("rank") <= training.max_per_language)
         .distinct()

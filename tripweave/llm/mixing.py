@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from tripweave.llm.arrays import Batches, map_batches, ranges
 from tripweave.llm.documents import doc_id, one_per_id
 from tripweave.operators.joins import lookup
-from tripweave.session import shuffle_partitions
 from tripweave.storage.scratch import materialize
 
 # The tree holds one quota per source, in every task. More sources than this are refused.
@@ -173,6 +172,7 @@ def _dealt_blocks(
                 yield np.full(len(streams), shard), streams, ranges(firsts, counts)
 
     shards = spark.range(-(-int(quotas.sum()) // shard_blocks))
+    # Spark would take the blocks for as few as the shards, and broadcast them.
     return map_batches(shards, deal, "shard long, stream long, block long").hint("merge")
 
 

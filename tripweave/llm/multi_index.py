@@ -1,8 +1,9 @@
 """The inverted multi-index (Babenko and Lempitsky, 2012) as one task sees it.
 
 Each half of a vector is quantised with a codebook of its own, and a pair of centroids is a cell, so
-two codebooks of K centroids give K * K cells. A query's distance to a cell is the sum of its halves'
-distances to the two centroids. For a search by inner product that distance is the negated product.
+two codebooks of K centroids give K * K cells. A query's distance to a cell is the sum of its
+halves' distances to the two centroids. For a search by inner product that distance is the negated
+product.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ class Codebooks:
         return cells
 
     def entries_before(self, query: np.ndarray, cell_sizes: np.ndarray, cells: np.ndarray) -> list:
-        """For each of the `cells`, the most entries that a traversal passes before it gets there."""
+        """For each of the `cells`, the most entries that a traversal passes before it."""
         summed = np.add.outer(*self._distances(query)).ravel()
         return [cell_sizes[summed <= summed[cell]].sum() - cell_sizes[cell] for cell in cells]
 

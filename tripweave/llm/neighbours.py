@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, over a sharded inverted multi-index.
 
 The cells (see `multi_index`) are laid end to end and cut into shards of equal size, so a crowded
-cell spans several. A query picks its cells once and travels only to the shards that hold them. There
-blocks of queries rerank the cells' entries on their original vectors, and the best are merged.
+cell spans several. A query picks its cells once and travels only to the shards that hold them.
+There blocks of queries rerank the cells' entries on their original vectors, and the best are
+merged.
 """
 
 from __future__ import annotations
@@ -92,7 +93,7 @@ class VectorIndex:
         return self._nearest(_usable(queries), k, max(depth, k + 1)).drop("cell")
 
     def depth_for_recall(self, queries: DataFrame, k: int, recall: float, trials: int = 256) -> int:
-        """The least depth at which a sample of the queries finds this share of its true `k` nearest.
+        """The least depth at which a sample of queries finds this share of its true `k` nearest.
 
         The sample has up to `trials` different vectors, and is searched by brute force.
         """
@@ -133,7 +134,7 @@ class VectorIndex:
         hits = asking.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(rerank, _HIT)
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = hits.withColumn("rank", F.row_number().over(nearest_first))
-        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score", "cell")
+        return ranked.where(f"rank <= {k:d}").select("query_id", "rank", "vec_id", "score", "cell")
 
     def _visits(self, queries: DataFrame, depth: int) -> DataFrame:
         """A row for each query and `shard`, with the `cells` to visit there."""

@@ -1,14 +1,15 @@
 """Finding and removing passages that occur more than once, byte for byte.
 
-No single suffix array could hold a corpus, and none has to: suffixes with a long common prefix begin
-with the same window, and so with the same minimizer (see `minimizers`). The array is therefore split
-by minimizer, and each part is built and scanned on its own (see `suffix_array`).
+No single suffix array could hold a corpus, and none has to: suffixes with a long common prefix
+begin with the same window, and so with the same minimizer (see `minimizers`). The array is
+therefore split by minimizer, and each part is built and scanned on its own (see `suffix_array`).
 
 1. One pass lists the segments of all texts. Those whose minimizer is unique hold no repeat.
 2. The others are read, and equal ones collapse into one variant, named by its first place.
 3. The variants of each minimizer give its maximal repeats, each with all the variants that hold it.
 
-A repeat is thus maximal within its segments, and a longer passage is a chain of overlapping repeats.
+A repeat is thus maximal within its segments, and a longer passage is a chain of overlapping
+repeats.
 """
 
 from __future__ import annotations

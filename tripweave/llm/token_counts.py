@@ -19,7 +19,8 @@ def count_tokens(
 
     Arrow batches are balanced to `batch_bytes` of text, texts are split at safe boundaries, and the
     pieces are encoded in batches of which only the lengths are kept. The counts equal those of the
-    tokenizer's library for the whole text, however long, with special strings read as it reads them.
+    tokenizer's library for the whole text, however long, with special strings read as it reads
+    them.
 
     A null or empty text has no tokens. Rows with null or repeated ids are counted like any other.
     """

@@ -21,7 +21,7 @@ _UNKNOWN_ADDRESSES = ("", "-", "0.0.0.0")
 
 
 class WarcRecord(NamedTuple):
-    """Named fields, and a block that is the `head` of an HTTP message, if any, and the `payload`."""
+    """Named fields and a block, which is any HTTP `head` followed by the `payload`."""
 
     fields: dict[str, str]
     head: bytes

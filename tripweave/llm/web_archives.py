@@ -57,8 +57,10 @@ def convert_arc_files(
 
     The result has each file's `archive` name, `n_records`, `n_revisits` and `problem`. A damaged
     file is converted up to the damage, which `problem` describes. Empty files are passed over.
-    Converting again gives the same bytes.
+    `target` must be new or empty. The same files always give the same bytes.
     """
+    if files.matches(spark, f"{target}/*"):
+        raise FileExistsError(f"{target} is not empty")
     source, target = files.full_uri(spark, source), files.make_folder(spark, target)
     name = F.substring("path", len(source.rstrip("/")) + 2, F.length("path")).alias("archive")
     listing = _list_files(spark, source, "*.{arc,arc.gz}").select("path", name)
