@@ -44,9 +44,19 @@ def cramped_spark(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def shuffling_spark(spark) -> SparkSession:
+    """A session that plans joins as it must once the dimensions are too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the datasets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample datasets", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

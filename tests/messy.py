@@ -72,7 +72,7 @@ def tables() -> dict[str, list[tuple]]:
     repeated = {name: rows + rng.choices(rows, k=len(rows) // 5) for name, rows in made.items()}
     for name in ("raw_stops", "raw_trips"):
         repeated[name] += made[name][:1] * 7
-    return {**repeated, "feed_archives": archives()}
+    return {**repeated, "corridor_updates": repeated["trip_updates"], "feed_archives": archives()}
 
 
 def zipped(*members: tuple[str, str | bytes]) -> bytes:

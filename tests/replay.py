@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import copy
 import csv
 import io
 import math
 import zipfile
+import zlib
 from collections import defaultdict
 from dataclasses import dataclass, field
+from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import groupby, pairwise
 
@@ -42,13 +45,15 @@ class Archive:
             return Member("invalid_archive")
         if f"{table}.txt" not in self.zip.namelist():
             return Member("absent")
-        try:
-            text = self.zip.read(f"{table}.txt").decode("utf-8-sig", "replace")
-        except zipfile.BadZipFile:
-            return Member("malformed")
+        # An entry without its checksum is read unchecked, which leaves a damaged member its header.
+        entry = copy.copy(self.zip.getinfo(f"{table}.txt"))
+        checksum = entry.CRC
+        del entry.CRC
+        content = self.zip.read(entry)
+        text, intact = content.decode("utf-8-sig", "replace"), zlib.crc32(content) == checksum
         *records, end = filter(None, csv.reader(io.StringIO(text + "\nEND", newline="")))
         header = records[0] if records and "\ufffd" not in "".join(records[0]) else None
-        readable = header and end == ["END"] and "\ufffd" not in text
+        readable = intact and header and end == ["END"] and "\ufffd" not in text
         if not readable or not set(header) & set(FEED_COLUMNS[table]):
             return Member("malformed", header)
         member = Member("loaded", header)
@@ -158,6 +163,25 @@ class Replay:
                 last = held.get(table)
                 yield feed, table, last and last.id, len(last.members[table].rows) if last else 0
 
+    def rows_by_week(self):
+        """The rows of `refresh_and_reclaim`."""
+
+        def week_of(archive):
+            return archive.published.date() - timedelta(archive.published.isoweekday() % 7)
+
+        before = {}
+        for week in sorted(set(map(week_of, self.archives))):
+            now = {}
+            for feed, archives in self._feeds():
+                held, _ = self._load([a for a in archives if week_of(a) <= week])
+                now |= {(feed, table): archive for table, archive in held.items()}
+            for table in FEED_TABLES:
+                live = [a for (_, t), a in now.items() if t == table]
+                freed = [a for (f, t), a in before.items() if t == table and now[f, t] is not a]
+                counts = [sum(len(a.members[table].rows) for a in x) for x in (live, freed, live)]
+                yield week, table, *counts
+            before = now
+
     def weekly_refresh(self):
         for feed, archives in self._feeds():
             _, held = self._load(archives)

@@ -59,10 +59,14 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(actual) == len(expected), f"{len(actual)} rows, {len(expected)} expected"
 
 
-def assert_matches_sql(actual: DataFrame, folder: str | Path, name: str) -> None:
+def assert_matches_sql(
+    actual: DataFrame, folder: str | Path, name: str, may_be_empty: bool = False
+) -> None:
     expected = sql(folder, plain_sql.statement(name))
     assert actual.columns == expected.columns
-    assert_same_rows(actual, expected.fetchall())
+    rows = expected.fetchall()
+    assert rows or may_be_empty, f"{name} has no rows to compare"
+    assert_same_rows(actual, rows)
 
 
 def write_table(folder: Path, name: str, rows: Iterable[tuple], part: str = "part") -> None:

@@ -10,9 +10,12 @@ from tests.replay import Replay
 from tests.support import assert_same_rows, read_table, rows_of, write_table
 from tripweave.models.staging import read_staged
 from tripweave.plans import jobs, weekly
+from tripweave.plans.refresh import refresh_raw_tables
 from tripweave.releases import catalog, history
 from tripweave.sources.archives import unpack
 from tripweave.sources.dataset import Dataset
+from tripweave.storage.reclaiming import ReclaimingStore
+from tripweave.storage.scratch import materialize
 from tripweave.storage.store import TableStore
 from tripweave.streaming.jobs import stream_feed_refresh
 
@@ -61,17 +64,51 @@ def test_a_weekly_run_that_stopped_after_loading_is_finished_by_the_next(spark,
     assert again.inputFiles() == mart.inputFiles()
 
 
-def test_a_feed_whose_last_good_archive_is_gone_holds_up_no_other(spark, tmp_path, caplog):
-    source, output = tmp_path / "feeds", tmp_path / "out"
+HALF_GOOD = zipped(("routes.txt", "route_id\nR2\n"), ("stops.txt", "stop_lat\nnorth\n"))
+
+
+@pytest.fixture
+def two_feeds(tmp_path):
     for feed in ("metro", "ferry"):
-        (source / feed).mkdir(parents=True)
-        (source / feed / "feed.zip").write_bytes(release(feed))
-    jobs.feed_full_refresh(spark, str(source), output)
-    half_good = zipped(("routes.txt", "route_id\nR2\n"), ("stops.txt", "stop_lat\nnorth\n"))
-    (source / "ferry" / "feed.zip").write_bytes(half_good)
-    mart = jobs.weekly_refresh(spark, str(source), output)
+        (tmp_path / "feeds" / feed).mkdir(parents=True)
+        (tmp_path / "feeds" / feed / "feed.zip").write_bytes(release(feed))
+    return tmp_path / "feeds"
+
+
+@pytest.mark.parametrize("first_run", [jobs.weekly_refresh, jobs.feed_full_refresh])
+def test_a_stop_before_the_models_loses_nothing_if_the_zip_is_then_overwritten(
+    spark, two_feeds, tmp_path, first_run
+):
+    first_run(spark, str(two_feeds), tmp_path / "out")
+    (two_feeds / "ferry" / "feed.zip").write_bytes(HALF_GOOD)
+    mart = jobs.weekly_refresh(spark, str(two_feeds), tmp_path / "out")
+    assert_same_rows(mart, [(f, f, "Line", None, 1, 1, 1, 1.0) for f in ("metro", "ferry")])
+
+
+def test_a_feed_whose_last_good_rows_are_gone_is_reported_and_holds_up_no_other(spark, two_feeds):
+    store = ReclaimingStore(spark)
+    refresh_raw_tables(store, Dataset(spark, two_feeds).archives)
+    (two_feeds / "ferry" / "feed.zip").write_bytes(HALF_GOOD)
+    refresh_raw_tables(store, Dataset(spark, two_feeds).archives)
+    store.reclaim("raw_routes")
+    mart = jobs.weekly_refresh(spark, str(two_feeds), store.root)
     assert rows_of(mart.select("feed_id")) == [("metro",)]
-    assert "ferry keep their old marts" in caplog.text
+    models = TableStore(spark, store.root).read(weekly.STAGE_OUTCOMES).where("stage = 'models'")
+    assert models.first().outcome == "incomplete" and "ferry" in models.first().error
+
+
+def test_a_backlog_stores_no_records_of_superseded_archives(spark, tmp_path, monkeypatch):
+    days = [datetime(2026, 1, day) for day in (1, 2, 3)]
+    write_table(tmp_path, "feed_archives", [(d.day, "metro", d, d, release("1")) for d in days])
+    stored = []
+
+    def remembered(rows, *partition_by):
+        stored.append(materialize(rows, *partition_by))
+        return stored[-1]
+
+    monkeypatch.setattr("tripweave.sources.archives.materialize", remembered)
+    jobs.feed_full_refresh(spark, str(tmp_path))
+    assert [rows_of(records.select("archive_id")) for records in stored] == [[(3,)] * 4]
 
 
 def test_a_zip_overwritten_in_place_is_a_new_release(spark, tmp_path):

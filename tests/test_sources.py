@@ -5,6 +5,7 @@ import random
 import zipfile
 from datetime import datetime
 from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -14,12 +15,15 @@ from hypothesis import strategies as st
 from tests.messy import zipped
 from tests.support import assert_same_rows, read_table
 from tripweave.functions.csv_text import NULL_WORDS
+from tripweave.plans.jobs import archive_load_log
+from tripweave.quality.jobs import archive_header_drift, archive_members
 from tripweave.schemas import FEED_COLUMNS, FEED_TABLES, SCHEMAS
 from tripweave.sources import zip_io
-from tripweave.sources.archives import SLOTS, read_records, unpack, zip_files
+from tripweave.sources.archives import read_records, slots, unpack, zip_files
 from tripweave.sources.dataset import Dataset
 from tripweave.sources.export import export_feed, import_feed
 from tripweave.sources.synthetic import synthetic_feed
+from tripweave.storage import task_files
 
 
 def parse(text: str) -> list[list[str]] | None:
@@ -35,15 +39,52 @@ def as_archive(spark, *members):
 
 
 @settings(max_examples=1000, database=None, deadline=None)
-@given(st.text('aé,"\r\n ', max_size=30), st.integers(1, 8))
-def test_records_are_cut_where_a_csv_reader_ends_them(text, block_bytes):
+@given(st.text('aé,"\r\n ', max_size=30), st.integers(1, 8), st.sampled_from([1, 4, 1000]))
+def test_records_of_any_length_are_cut_where_a_csv_reader_ends_them(text, block_bytes, long_record):
     blocks = zip_io.cut_records(io.BytesIO(text.encode()), block_bytes)
-    if parse(text) is None:
-        with pytest.raises(ValueError, match="never closed"):
-            list(blocks)
-    else:
-        cut = [parse(record.decode()) for block in blocks for record in block.to_pylist()]
-        assert cut == [[record] for record in parse(text)]
+    with mock.patch.object(zip_io, "_LONG_RECORD_BYTES", long_record):
+        if parse(text) is None:
+            with pytest.raises(ValueError, match="never closed"):
+                list(blocks)
+        else:
+            cut = [parse(record.decode()) for block in blocks for record in block.to_pylist()]
+            assert cut == [[record] for record in parse(text)]
+
+
+def test_a_long_closed_record_loads_and_a_long_open_one_is_malformed(spark):
+    long = "x,\n" * (zip_io._LONG_RECORD_BYTES * 3 // 4)
+    stops, trips = f'stop_id,note\nS1,"{long}"\nS2,\n', f'trip_id\n"{long}'
+    unpacked = unpack(as_archive(spark, ("stops.txt", stops), ("trips.txt", trips)))
+    assert_same_rows(unpacked.rows("stops").select("stop_id"), [("S1",), ("S2",)])
+    assert unpacked.members.where("table_name = 'trips'").first().status == "malformed"
+
+
+def test_a_closed_record_that_fits_no_row_fails_loudly(monkeypatch):
+    monkeypatch.setattr(zip_io, "_LONG_RECORD_BYTES", 100)
+    monkeypatch.setattr(zip_io, "_MAX_VALUE_BYTES", 1000)
+    content = zipped(("stops.txt", "stop_id\n" + "x" * 2000))
+    archives = pa.RecordBatch.from_pydict({"archive_id": [1], "content": [content], "path": [None]})
+    with pytest.raises(zip_io.RecordTooLargeError, match="2000 bytes"):
+        list(zip_io.read_blocks([archives], {"stops": "stops.txt"}, block_bytes=64))
+
+
+def test_damage_after_the_header_hides_it_at_no_size(spark, tmp_path):
+    for feed, records in {"tiny": 0, "small": 5, "large": 700_000}.items():
+        # The last record is deliberately changed after its checksum was taken.
+        whole = zipped(("stops.txt", "stop_id,zone\n" + "S1\n" * records + "last"))
+        (tmp_path / feed).mkdir()
+        (tmp_path / feed / "feed.zip").write_bytes(whole.replace(b"last", b"lost"))
+    drift = archive_header_drift(spark, str(tmp_path)).select("feed_id", "extra_columns")
+    assert_same_rows(drift, [(feed, ["zone"]) for feed in ("tiny", "small", "large")])
+
+
+def test_an_empty_file_is_an_invalid_archive(spark, tmp_path):
+    (tmp_path / "failed download.zip").touch()
+    assert [row.is_zip for row in archive_members(spark, str(tmp_path)).collect()] == [False]
+    log = archive_load_log(spark, str(tmp_path))
+    assert_same_rows(log.select("status"), [("invalid_archive",)] * 4)
+    with pytest.raises(ValueError, match="damaged"):
+        import_feed(spark, str(tmp_path))
 
 
 @settings(max_examples=500, database=None, deadline=None)
@@ -64,7 +105,7 @@ def test_fields_equal_those_of_a_csv_reader_across_blocks(spark):
     lines = [line for line in noise if parse(line)] + ['"' + 'x""' * 40_000 + '",end']
     body = "\r\n".join(lines)
     archive = as_archive(spark, ("trips.txt", ",".join(FEED_COLUMNS["trips"]) + "\n" + body))
-    records = read_records(archive, ["trips"], block_bytes=512).select("record_number", *SLOTS)
+    records = read_records(archive, ["trips"], block_bytes=512).select("record_number", *slots())
     expected = [(n, *(record + [None] * 5)[:5]) for n, record in enumerate(parse(body), 1)]
     assert_same_rows(records, expected)
 
@@ -78,15 +119,14 @@ def test_a_bad_number_in_the_last_block_voids_the_whole_member(spark):
     assert (unpacked.rows("stop_times").count(), unpacked.rows("stops").count()) == (0, 500)
 
 
-def test_zip_files_too_large_for_a_row_are_read_by_path(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tripweave.sources.archives.MAX_CONTENT_BYTES", 1000)
+def test_zip_files_of_any_size_are_read_by_path(spark, tmp_path):
     stops = {"small": 3, "50% larger": 900}
     contents = {feed: zipped(("stops.txt", "stop_id\n" + "S1\n" * n)) for feed, n in stops.items()}
-    for feed, content in {**contents, "no zip": b"x" * 2000}.items():
+    for feed, content in {**contents, "no zip": b"x" * 2000, "_hidden": b""}.items():
         (tmp_path / feed).mkdir()
         (tmp_path / feed / "feed.zip").write_bytes(content)
     archives = zip_files(spark, str(tmp_path))
-    assert archives.where("content IS NULL").count() == 2
+    assert "content" not in archives.columns
     assert_same_rows(
         unpack(archives, ["stops"]).members.select("feed_id", "status", "rows_kept"),
         [("small", "ok", 3), ("50% larger", "ok", 900), ("no zip", "invalid_archive", 0)],
@@ -99,18 +139,12 @@ def test_a_storage_fault_is_not_taken_for_a_damaged_archive(monkeypatch):
             raise OSError("connection reset")
 
     system = SimpleNamespace(open_input_file=lambda path: Unreachable(zipped(("stops.txt", ""))))
-    monkeypatch.setattr(zip_io, "_file_system", lambda uri: (system, uri))
+    monkeypatch.setattr(task_files, "_file_system", lambda uri: (system, uri))
     archives = pa.RecordBatch.from_pydict({"archive_id": [1], "content": [None], "path": ["a.zip"]})
-    with pytest.raises(zip_io.StorageError):
+    with pytest.raises(task_files.StorageError):
         list(zip_io.read_blocks([archives], {"stops": "stops.txt"}, block_bytes=64))
 
 
-def test_a_large_feed_is_not_squeezed_into_a_single_archive(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tripweave.sources.export.MAX_SINGLE_ARCHIVE_ROWS", 1000)
-    with pytest.raises(ValueError, match="in parts"):
-        export_feed(synthetic_feed(spark), str(tmp_path), single_archive=True)
-
-
 def test_every_value_survives_an_export_in_parts(spark, mixed, tmp_path):
     feed = {table: rows.repartition(2) for table, rows in Dataset(spark, mixed).feed().items()}
     assert export_feed(feed, str(tmp_path / "a feed")) == 8
@@ -127,12 +161,13 @@ def test_every_value_survives_an_export_in_parts(spark, mixed, tmp_path):
     assert {row.stop_lat for row in reloaded["stops"].collect()} == latitudes
 
 
-def test_a_single_archive_has_all_members_and_is_never_overwritten(spark, tmp_path):
-    feed = synthetic_feed(spark, stops=0)
-    assert export_feed(feed, str(tmp_path), single_archive=True) == 1
-    (path,) = tmp_path.glob("*.zip")
-    with zipfile.ZipFile(path) as archive:
-        lines = {name: archive.read(name).count(b"\n") for name in archive.namelist()}
+def test_an_export_has_all_members_and_is_never_overwritten(spark, tmp_path):
+    feed = {table: rows.coalesce(1) for table, rows in synthetic_feed(spark, stops=0).items()}
+    assert export_feed(feed, str(tmp_path)) == 4
+    lines = {}
+    for path in tmp_path.glob("*.zip"):
+        with zipfile.ZipFile(path) as archive:
+            lines |= {name: archive.read(name).count(b"\n") for name in archive.namelist()}
     assert lines == {"routes.txt": 11, "stops.txt": 1, "trips.txt": 101, "stop_times.txt": 1001}
     with pytest.raises(FileExistsError):
         export_feed(feed, str(tmp_path))

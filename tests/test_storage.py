@@ -2,12 +2,22 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from tripweave.schemas import literal_table
-from tripweave.storage.scratch import iterate, materialize, scratch_path, scratch_scope
+from tripweave.storage import files
+from tripweave.storage.editions import publish_tables
+from tripweave.storage.reclaiming import ReclaimingStore
+from tripweave.storage.scratch import (
+    iterate,
+    materialize,
+    materialize_step,
+    scratch_path,
+    scratch_scope,
+)
 from tripweave.storage.store import TableStore, append, replace, upsert
 
 
@@ -34,6 +44,9 @@ def test_a_failed_commit_changes_none_of_its_tables(spark, table, tmp_path):
         store.commit({"a": replace(table(("new", 1))), "b": replace(failing)})
     reopened = TableStore(spark, tmp_path)
     assert_same_rows(reopened.read("a").union(reopened.read("b")), [("old", 1), ("old", 2)])
+    # Until a later commit, the abandoned write cannot be told from one in progress.
+    assert not reopened.unused_folders()
+    reopened.save("b", table(("new", 2)))
     assert any("/a/rows/" in folder for folder in reopened.unused_folders())
 
 
@@ -80,6 +93,78 @@ def test_large_writes_are_rewritten_only_to_shed_replaced_rows(spark, table, tmp
     assert (store.read("current").count(), len(store.read("current").inputFiles())) == (27, 1)
 
 
+def test_the_last_and_any_earlier_version_can_be_opened(spark, table, tmp_path):
+    for version in range(1, 7):
+        TableStore(spark, tmp_path).save("t", table(("a", version)))
+        assert TableStore(spark, tmp_path).version == version
+    assert_same_rows(TableStore(spark, tmp_path, version=3).read("t"), [("a", 3)])
+
+
+def test_a_date_filter_skips_the_replaced_keys_of_other_dates(spark, tmp_path):
+    days = [date(2026, 2, 1), date(2026, 2, 2)]
+    rows = literal_table(spark, [("a", day) for day in days], "key string, day date")
+    store = TableStore(spark, tmp_path)
+    for _ in range(2):
+        store.commit({"t": upsert(rows, rows, "day")})
+    (other_keys,) = tmp_path.glob("t/keys/*/day=2026-02-02/*.parquet")
+    other_keys.write_bytes(b"deliberately unreadable")
+    assert_same_rows(store.read("t", F.col("day") == days[0]), [("a", days[0])])
+
+
+def test_reclaiming_frees_just_the_runs_own_replaced_rows(spark, table, tmp_path):
+    store = ReclaimingStore(spark, tmp_path)
+    store.commit({"t": append(table(("a", 1), ("a", 1), ("b", 2)))})
+    store.commit({"t": upsert(table(("a", 3)), table(("a", 0)).select("key"))})
+    assert store.reclaim("t") == {"t": (2, 2, 2)}
+    files_left = sorted(tmp_path.rglob("*"))
+    assert store.reclaim("t") == {"t": (2, 0, 2)}
+    assert sorted(tmp_path.rglob("*")) == files_left
+
+    later_run = ReclaimingStore(spark, tmp_path)
+    later_run.commit({"t": upsert(table(("b", 4)), table(("b", 0)).select("key"))})
+    later_run.reclaim("t")
+    assert all(path.exists() for path in files_left)
+    assert_same_rows(TableStore(spark, tmp_path).read("t"), [("a", 3), ("b", 4)])
+
+
+def test_a_stop_while_reclaiming_leaves_the_live_rows(spark, table, tmp_path):
+    store = ReclaimingStore(spark, tmp_path)
+    store.commit({"t": append(table(("a", 1), ("b", 2)))})
+    store.commit({"t": upsert(table(), table(("a", 0)).select("key"))})
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files.OwnFolder, "remove", lambda folder: 1 / 0)
+        store.reclaim("t")
+    assert_same_rows(TableStore(spark, tmp_path).read("t"), [("b", 2)])
+    assert store.reclaim("t")["t"].stored_rows == 1
+
+
+def test_an_edition_replaces_the_last_unless_it_fails(spark, table, tmp_path):
+    def published():
+        read_plainly = pq.read_table(tmp_path / "editions" / "t")
+        plain = [tuple(row.values()) for row in read_plainly.to_pylist()]
+        assert_same_rows(spark.table("editions.t"), plain)
+        return plain
+
+    publish_tables({"t": table(("first", 1))}, tmp_path, "editions")
+    assert published() == [("first", 1)]
+    publish_tables({"t": table(("second", 2), ("second", 2))}, tmp_path, "editions")
+    failing = table(("third", 3)).selectExpr("int(raise_error('disk full')) AS value")
+    with pytest.raises(Exception, match="disk full"):
+        publish_tables({"t": table(("third", 3)), "u": failing}, tmp_path, "editions")
+    assert published() == [("second", 2)] * 2
+
+
+def test_a_step_keeps_only_its_result(table):
+    made = []
+
+    def step(rows):
+        made.extend(materialize(rows).inputFiles())
+        return rows.groupBy("key").count()
+
+    assert_same_rows(materialize_step(step, table(("a", 1), ("a", 2))), [("a", 2)])
+    assert made and not any(Path(name.removeprefix("file:")).exists() for name in made)
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark, table):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     with scratch_scope(spark):

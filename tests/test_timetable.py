@@ -2,7 +2,15 @@ import math
 from collections import Counter
 from datetime import date
 
-from tests.support import assert_matches_sql, assert_same_rows, read_table, rows_of, stated
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    read_table,
+    rows_of,
+    stated,
+    timetable,
+    write_dataset,
+)
 from tripweave.sources.dataset import Dataset
 from tripweave.storage.store import TableStore
 from tripweave.timetable import jobs
@@ -50,3 +58,16 @@ def test_writing_a_departure_board_replaces_only_its_day(spark, mixed, tmp_path)
     assert_matches_sql(board, mixed, "stop_departure_board")
     stored = TableStore(spark, tmp_path).read("departure_board").drop("day")
     assert_same_rows(stored, before + rows_of(board))
+
+
+def test_stop_spacing_counts_each_link_of_a_route_once(spark, tmp_path):
+    # A thousandth of a degree of latitude is 111 m.
+    stops = [(name, None, 43.5 + n / 1000, -79.0) for name, n in zip("ABCD", (0, 1, 4, 14))]
+    course = [("A", "8:00"), ("B", "8:01"), ("B", "8:02"), ("C", "8:03"), ("D", "8:09")]
+    folder = write_dataset(
+        tmp_path,
+        raw_stops=stops,
+        raw_trips=[("R", None, trip, None, None) for trip in ("long", "short")],
+        raw_stop_times=timetable("long", *course) + timetable("short", *course[:2], ("?", "9:00")),
+    )
+    assert_same_rows(jobs.route_stop_spacing(spark, folder), [("R", 3, 1, 111.0, 334.0, 1112.0)])

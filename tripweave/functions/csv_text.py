@@ -42,9 +42,10 @@ _FIELD = r'\G((?:"[^"]*+")*+[^,]*+),'
 # A quoted field is read as a chain of quoted pieces, with a quote wherever two of them meet.
 _QUOTED_PIECE = r'\G"([^"]*+)"(?=("?))'
 
-_NUMBER = {
+_FORMS = {
     "int": r"\A *[+-]?[0-9]+ *\z",
     "double": r"\A *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]+)? *\z",
+    "date": r"\A([0-9]{4})([0-9]{2})([0-9]{2})\z",
 }
 
 
@@ -74,13 +75,28 @@ def null_if_missing(column: str) -> Column:
 
 
 def is_finite(number: Column) -> Column:
-    """False for infinity and NaN, and true for anything else, null included."""
+    """False for infinity, NaN and null, and true for any other number."""
     return (F.abs(number.cast("double")) <= sys.float_info.max).eqNullSafe(True)
 
 
-def is_number(text: Column, kind: str) -> Column:
-    """Whether text is a plain, finite `int` or `double`. Spark's cast alone also takes `43.5d`."""
-    return text.rlike(_NUMBER[kind]) & is_finite(text.try_cast(kind))
+def parse(text: Column, kind: str) -> Column:
+    """Text as a `string`, `int`, `double` or `date` (YYYYMMDD); null where the cast fails."""
+    if kind == "date":
+        text = F.regexp_replace(text, _FORMS[kind], "$1-$2-$3")
+    return text.try_cast(kind)
+
+
+def is_well_formed(text: Column, kind: str) -> Column:
+    """Whether text is a plain, finite number or a real date. A cast alone also takes `43.5d`."""
+    value = parse(text, kind)
+    return text.rlike(_FORMS[kind]) & (is_finite(value) if kind == "double" else value.isNotNull())
+
+
+def as_text(value: Column, kind: str) -> Column:
+    """The text that `parse` reads back. Infinity and NaN have none, and become null."""
+    if kind == "date":
+        return F.replace(value.cast("string"), F.lit("-"))
+    return (F.when(is_finite(value), value) if kind == "double" else value).cast("string")
 
 
 def join_record(values: Sequence[Column]) -> Column:

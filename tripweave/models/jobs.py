@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tripweave.models import marts
 from tripweave.models.staging import offer_views, read_staged, stage, staged_name
 from tripweave.operators.joins import stack
+from tripweave.quality.profile import value_counts
 from tripweave.schemas import FEED_TABLES, raw_name
 from tripweave.sources.dataset import Dataset, Source
+from tripweave.storage.editions import publish_tables
+from tripweave.storage.scratch import scratch_path
 from tripweave.storage.store import TableStore, replace
 
 
@@ -35,6 +38,30 @@ def build_models(spark: SparkSession, source: Source, output_dir: str | None = N
     )
 
 
+def publish_marts(
+    spark: SparkSession, source: Source, output_dir: str | None = None, schema: str = "analytics"
+) -> DataFrame:
+    """Hand the six marts to other tools, as plain Parquet folders and as tables of a schema.
+
+    The folders keep their paths from one edition to the next. The result is read back from them:
+    per mart and column, the rows, the non-null values and the distinct values.
+    """
+    tables = marts.all_marts(read_staged(spark, source))
+    published = publish_tables(tables, output_dir or scratch_path(spark), schema)
+    return value_counts(published).selectExpr(
+        "table_name AS mart", "column_name", "row_count", "filled", "distinct_values"
+    )
+
+
+def republish_marts(
+    spark: SparkSession, source: Source, output_dir: str | None = None, schema: str = "analytics"
+) -> DataFrame:
+    """Run `publish_marts` twice, to see on new storage that one edition replaces the other."""
+    folder = output_dir or scratch_path(spark)
+    publish_marts(spark, source, folder, schema)
+    return publish_marts(spark, source, folder, schema)
+
+
 def stg_routes(spark: SparkSession, source: Source) -> DataFrame:
     """Offer the routes that have an id as the view `stg_routes`."""
     return _view(spark, source, "routes")
@@ -126,8 +153,7 @@ def fct_direction_analysis(
 
 def top_five_busiest_routes(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the five route names with the most trips. Ties go by name and type."""
-    mart = marts.busiest_routes(**read_staged(spark, source, "routes", "trips", "stop_times"))
-    return marts.top_routes(mart, 5)
+    return marts.top_routes(**read_staged(spark, source, "routes", "trips", "stop_times"), count=5)
 
 
 def run_sql(spark: SparkSession, source: Source, statement: str = "SHOW VIEWS") -> DataFrame:

@@ -143,18 +143,34 @@ def trip_stops(
     return fan_out(placed, named_trips, trip, crowded_trips)
 
 
-def counted_trip_stops(staged: Mapping[str, DataFrame], columns: Collection[str]) -> DataFrame:
-    """Some `columns` of the wide fact, with the rows that repeated ids would add as `copies`."""
-    rows = staged["stop_times"].withColumn("copies", F.lit(1))
+def counted_trip_stops(
+    staged: Mapping[str, DataFrame], columns: Collection[str], flagged: Collection[str] = ()
+) -> DataFrame:
+    """The distinct values of some `columns` of the wide fact, with their number of `copies`.
+
+    Of the `flagged` columns only the nulls matter, so their other values become true. Rows are
+    added up after every join, so usually a row per trip meets the trips, and one per route the
+    routes.
+    """
+    rows, later_keys = staged["stop_times"].withColumn("copies", F.lit(1)), {"trip_id", "route_id"}
     for table, key, details in (
         ("stops", "stop_id", _STOP_DETAILS),
         ("trips", "trip_id", _TRIP_DETAILS),
         ("routes", "route_id", ROUTE_NAME),
     ):
-        needed = [name for name in details if name in (*columns, "route_id")]
-        joined = lookup(rows, staged[table].groupBy(key, *needed).count(), key, "left")
-        rows = joined.withColumn("copies", F.expr("copies * coalesce(count, 1)")).drop("count")
-    return rows.select(*columns, "copies")
+        later_keys -= {key}
+        needed = [name for name in details if name in (*columns, *later_keys)]
+        listings = staged[table].groupBy(key, *needed).count()
+        joined = lookup(rows, listings if needed else listings.where("count > 1"), key, "left")
+        kept = [
+            F.when(F.col(name).isNotNull(), True).alias(name)
+            if name in flagged and name not in later_keys
+            else name
+            for name in joined.columns
+            if name in (*columns, *later_keys)
+        ]
+        rows = joined.groupBy(*kept).agg(F.expr("sum(copies * coalesce(count, 1)) AS copies"))
+    return rows
 
 
 def stops_per_route(
@@ -168,16 +184,17 @@ def stops_per_route(
 
     Stop times of an unknown trip or route share the row without names.
     """
-    if visits is None:
-        visits = stop_visits(trips, stop_times, scope)
     keys, trip = [*scope, *ROUTE_NAME], [*scope, "trip_id"]
     listings = trips.select(*trip, "route_id").distinct()
-    running = lookup(stop_times.select(*trip).distinct(), listings, trip, "left")
-    counted = [
-        visits.selectExpr(*scope, "route_id", "stop_id AS total_stops"),
-        running.withColumnRenamed("trip_id", "total_trips"),
-    ]
-    counts = distinct_side_by_side(keys, _by_route_name(stack(counted), routes, scope))
+    if visits is None:
+        either = "stack(2, stop_id, NULL, NULL, trip_id) AS (total_stops, total_trips)"
+        routed = lookup(stop_times, listings, trip, "left")
+        counted = routed.selectExpr(*scope, "route_id", either).distinct()
+    else:
+        running = lookup(stop_times.select(*trip).distinct(), listings, trip, "left")
+        served = visits.selectExpr(*scope, "route_id", "stop_id AS total_stops")
+        counted = stack([served, running.withColumnRenamed("trip_id", "total_trips")])
+    counts = distinct_side_by_side(keys, _by_route_name(counted, routes, scope))
     return _largest_first(counts, "total_trips", scope)
 
 
@@ -213,12 +230,22 @@ def busiest_routes(
     return _largest_first(averaged, "total_trips", scope)
 
 
-def top_routes(busiest: DataFrame, count: int) -> DataFrame:
-    """The `count` rows of the busiest-routes mart with the most trips, ranked from 1."""
-    order = [F.desc("total_trips"), *map(F.asc_nulls_last, ROUTE_NAME_AND_TYPE)]
+def top_routes(routes: DataFrame, trips: DataFrame, stop_times: DataFrame, count: int) -> DataFrame:
+    """The `count` rows of the busiest-routes mart with the most trips, ranked from 1.
+
+    The ranking needs only the trips, so stops are counted for the winners alone.
+    """
+    keys = ROUTE_NAME_AND_TYPE
+    order = [F.desc("total_trips"), *map(F.asc_nulls_last, keys)]
+    listed = stack([routes.select("route_id"), trips.select("route_id", "trip_id")])
+    named = lookup(listed, routes.select("route_id", *keys).distinct(), "route_id")
+    sized = named.groupBy(*keys).agg(F.count_distinct("trip_id").alias("total_trips"))
     rank = F.row_number().over(Window.orderBy(*order)).alias("route_rank")
-    top = busiest.orderBy(*order).limit(count)
-    return top.select(rank, *ROUTE_NAME_AND_TYPE, "total_trips", "unique_stops")
+    top = materialize(sized.orderBy(*order).limit(count).select(rank, "*"))
+    winners = lookup(named, top, keys, match_nulls=True).select("route_rank", "trip_id").distinct()
+    served = lookup(stop_times, winners, "trip_id").groupBy("route_rank")
+    stops = served.agg(F.count_distinct("stop_id").alias("unique_stops"))
+    return top.join(stops, "route_rank", "left").fillna({"unique_stops": 0})
 
 
 def stop_popularity(

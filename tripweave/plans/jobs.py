@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tripweave.functions.clock import load_time
-from tripweave.plans import publish, refresh, weekly
+from tripweave.plans import publish, reclaim, refresh, weekly, whole_feed
 from tripweave.plans.backfill import backfill
 from tripweave.plans.pending import unseen_archives
 from tripweave.quality.profile import column_profile
@@ -18,8 +18,10 @@ from tripweave.sources.archives import inspect_members, list_members, zip_files
 from tripweave.sources.dataset import Dataset, Source
 from tripweave.sources.export import export_feed, import_feed
 from tripweave.sources.synthetic import synthetic_feed
+from tripweave.storage.reclaiming import ReclaimingStore
 from tripweave.storage.scratch import scratch_path
 from tripweave.storage.store import TableStore, append, replace
+from tripweave.timetable.service_days import services_by_date
 
 logger = logging.getLogger(__name__)
 
@@ -62,6 +64,34 @@ def weekly_refresh(
     return store.read("fct_busiest_routes")
 
 
+def refresh_and_reclaim(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh the raw tables for each week of archives in turn, freeing the rows that it replaces.
+
+    However many weeks it works through, the tables take the room of one. A row per week and table
+    gives the rows that are live, that were freed, and that the table's files then hold. Only files
+    that this run has written are removed, so it is meant for a new output folder.
+    """
+    archives = Dataset.open(spark, source).archives
+    return reclaim.refresh_by_week(ReclaimingStore(spark, output_dir), archives)
+
+
+def load_service_calendars(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Load one zipped feed with its calendar files, and list the services that run on each date.
+
+    The output folder is then a source for the jobs that need dates, and its `member_report` tells
+    which members were absent or malformed. A row of the result gives a service's trips and stop
+    events on a date, and whether only an exception has `added` that date.
+    """
+    store = TableStore(spark, output_dir)
+    whole_feed.load_whole_feed(store, Dataset.open(spark, source).archives)
+    loaded = Dataset(spark, store.root)
+    return services_by_date(loaded.trips, loaded.stop_times, loaded.calendar, loaded.exceptions)
+
+
 def validated_publish(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
@@ -162,5 +192,5 @@ def _real_or_synthetic(data: Dataset) -> DataFrame:
             return data.archives
     logger.warning("no readable archive in %s, so a synthetic feed is loaded", data.folders)
     folder = f"{scratch_path(data.spark)}/synthetic"
-    export_feed(synthetic_feed(data.spark), folder, single_archive=True)
+    export_feed({t: rows.coalesce(1) for t, rows in synthetic_feed(data.spark).items()}, folder)
     return zip_files(data.spark, folder)

@@ -13,10 +13,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.functions.clock import load_time
-from tripweave.operators.joins import stack
+from tripweave.operators.joins import matching, stack
 from tripweave.plans.pending import unseen_archives
 from tripweave.schemas import FEED_TABLES, raw_name
-from tripweave.sources.archives import ARCHIVE_COLUMNS, RELEASE_ORDER, newest, unpack
+from tripweave.sources.archives import (
+    ARCHIVE_COLUMNS,
+    RELEASE_ORDER,
+    Unpacked,
+    inspect_members,
+    newest,
+    stored_records,
+    unpack,
+)
 from tripweave.storage.scratch import materialize
 from tripweave.storage.store import TableStore, append, upsert
 
@@ -60,10 +68,14 @@ def refresh_raw_tables(store: TableStore, archives: DataFrame) -> None:
     if unseen is None:
         logger.info("no new archives")
         return
-    unpacked = unpack(unseen)
-    outcomes = load_outcomes(unpacked.members)
+    # In a backlog most archives are superseded, so records are stored only once the log is known.
+    is_backlog = unseen.select(F.count("*") > F.count_distinct("feed_id")).first()[0]
+    unpacked = None if is_backlog else unpack(unseen)
+    members = unpacked.members if unpacked else materialize(inspect_members(unseen))
+    outcomes = load_outcomes(members)
     log = store.read_or_empty(LOAD_LOG, outcomes.schema).unionByName(outcomes)
-    loads = materialize(last_loads(log).join(unpacked.members, "archive_id", "left_semi"))
+    loads = materialize(last_loads(log).join(members, "archive_id", "left_semi"))
+    unpacked = unpacked or Unpacked(members, stored_records(matching(unseen, loads, "archive_id")))
     loaded_at = load_time()
     changes = {LOAD_LOG: append(outcomes)}
     for table in FEED_TABLES:

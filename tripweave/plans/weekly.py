@@ -7,7 +7,7 @@ can be stopped anywhere and simply be started again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from time import sleep
 
 from pyspark.sql import DataFrame, Window
@@ -43,21 +43,27 @@ def run_weekly(store: TableStore, archives: DataFrame, retry_delay_s: float) ->
 
 
 def run_stages(
-    store: TableStore, stages: Mapping[str, Callable[[], None]], retry_delay_s: float
+    store: TableStore, stages: Mapping[str, Callable[[], str | None]], retry_delay_s: float
 ) -> None:
-    """Run the stages in turn, each at most twice, and store the outcome of every attempt."""
+    """Run the stages in turn, each at most twice, and store the outcome of every attempt.
+
+    A stage that had to leave work undone returns the reason, and is recorded as `incomplete`.
+    """
     started_at = load_time()
     outcomes = []
 
     def attempt(name: str, number: int) -> None:
         try:
-            stages[name]()
+            shortfall = stages[name]() or None
         except Exception as error:
             logger.exception("stage %s failed in attempt %d", name, number)
             outcomes.append((name, number, "failed", repr(error)))
             raise
-        logger.info("stage %s succeeded in attempt %d", name, number)
-        outcomes.append((name, number, "succeeded", None))
+        if shortfall:
+            logger.warning("stage %s is incomplete: %s", name, shortfall)
+        else:
+            logger.info("stage %s succeeded in attempt %d", name, number)
+        outcomes.append((name, number, "incomplete" if shortfall else "succeeded", shortfall))
 
     try:
         for name in stages:
@@ -83,59 +89,80 @@ def model_inputs(log: DataFrame) -> DataFrame:
     return last_loads(until_then).select(*_INPUT)
 
 
-def rebuild_models(store: TableStore, archives: DataFrame) -> None:
-    """Offer the staging views, and rebuild the marts of the feeds whose inputs have changed."""
-    raw = {table: store.read(raw_name(table)) for table in FEED_TABLES}
-    offer_views(stage_all(raw, ["feed_id"]))
-    inputs, (at_hand, lost) = materialize_measured(
+def rebuild_models(store: TableStore, archives: DataFrame) -> str | None:
+    """Offer the staging views, and rebuild the marts of the feeds whose inputs have changed.
+
+    If a feed's inputs are no longer to be had, it keeps its old marts and the result says so.
+    """
+    offer_views(stage_all({t: store.read(raw_name(t)) for t in FEED_TABLES}, ["feed_id"]))
+    lost = F.when(~F.col("buildable"), F.col("feed_id"))
+    inputs, (at_hand, versions, first_lost) = materialize_measured(
         _changed_inputs(store, archives),
-        F.struct(F.count_if("buildable"), F.min(F.when(~F.col("buildable"), F.col("feed_id")))),
+        F.struct(F.count_if("buildable"), F.collect_set("version"), F.min(lost)),
     )
-    if lost is not None:
-        logger.warning("feeds such as %s keep their old marts, as an archive is gone", lost)
-    if not at_hand and MODEL_INPUTS in store.tables:
-        return
-    inputs = inputs.where("buildable")
-    marts = all_marts(stage_all(_input_rows(raw, archives, inputs), ["feed_id"]), ["feed_id"])
-    rebuilt = {**marts, MODEL_INPUTS: inputs.select(*_INPUT)}
-    feeds = inputs.select("feed_id").distinct()
-    store.commit({name: upsert(rows, feeds) for name, rows in rebuilt.items()})
+    if at_hand or MODEL_INPUTS not in store.tables:
+        inputs = inputs.where("buildable")
+        raw = _input_rows(store, versions or [store.version], archives, inputs)
+        marts = all_marts(stage_all(raw, ["feed_id"]), ["feed_id"])
+        rebuilt = {**marts, MODEL_INPUTS: inputs.select(*_INPUT)}
+        feeds = inputs.select("feed_id").distinct()
+        store.commit({name: upsert(rows, feeds) for name, rows in rebuilt.items()})
+    if first_lost is None:
+        return None
+    return f"feeds such as {first_lost} keep their old marts, as an archive is gone"
+
+
+def _loaded_versions(store: TableStore) -> Iterator[TableStore]:
+    """The store as it is, and as it was before each load since the marts were last built."""
+    built = store.changed_in(MODEL_INPUTS)
+    while LOAD_LOG in store.tables and store.is_intact(LOAD_LOG, *map(raw_name, FEED_TABLES)):
+        yield store
+        if store.changed_in(LOAD_LOG) < built:
+            return
+        store = TableStore(store.spark, store.root, store.changed_in(LOAD_LOG) - 1)
 
 
 def _changed_inputs(store: TableStore, archives: DataFrame) -> DataFrame:
     """The `model_inputs` of the feeds whose marts are out of date.
 
-    A feed is `buildable` if each of its inputs is `held` by a raw table or can be read again.
+    `version` is the last in which a raw table held the input. A feed is `buildable` if each of its
+    inputs has one, or can be read again.
     """
-    log = store.read(LOAD_LOG)
-    wanted = model_inputs(log)
+    wanted = model_inputs(store.read(LOAD_LOG))
     if MODEL_INPUTS in store.tables:
         changed = wanted.join(store.read(MODEL_INPUTS), list(_INPUT), "left_anti")
         wanted = matching(wanted, changed, "feed_id")
-    held = last_loads(log).selectExpr(*_INPUT, "true AS held")
-    kept = archives.selectExpr("archive_id", "true AS kept")
-    buildable = F.expr("every(coalesce(held, kept, false))").over(Window.partitionBy("feed_id"))
+    loads = stack(
+        last_loads(past.read(LOAD_LOG)).withColumn("version", F.lit(past.version))
+        for past in _loaded_versions(store)
+    )
+    held = loads.groupBy(*_INPUT).agg(F.max("version").alias("version"))
+    kept = archives.selectExpr("archive_id", "0 AS kept")
     traced = wanted.join(held, list(_INPUT), "left").join(kept, "archive_id", "left")
-    return traced.select(*_INPUT, "held", buildable.alias("buildable"))
+    at_hand = F.coalesce("version", "kept").isNotNull()
+    buildable = F.every(at_hand).over(Window.partitionBy("feed_id"))
+    return traced.select(*_INPUT, "version", buildable.alias("buildable"))
 
 
 def _input_rows(
-    raw: Mapping[str, DataFrame], archives: DataFrame, inputs: DataFrame
+    store: TableStore, versions: Sequence[int], archives: DataFrame, inputs: DataFrame
 ) -> dict[str, DataFrame]:
     """The rows that `inputs` names.
 
-    Most are still `held` by the raw tables. Where a later archive replaced a table and then failed,
-    the earlier archive is read again.
+    Most are in the current raw tables. Where a later archive replaced a table and then failed, they
+    come from an earlier version, or if they were never stored, from the archive itself.
     """
 
     def of_table(listing: DataFrame, table: str) -> DataFrame:
         return listing.where(F.col("table_name") == table).select("feed_id", "archive_id")
 
-    rows = {
-        table: lookup(raw[table], of_table(inputs, table), ["feed_id", "archive_id"], "left_semi")
-        for table in FEED_TABLES
-    }
-    replaced = inputs.where("held IS NULL")
+    def stored(past: TableStore, table: str) -> DataFrame:
+        listing = of_table(inputs.where(F.col("version") == past.version), table)
+        return lookup(past.read(raw_name(table)), listing, ["feed_id", "archive_id"], "left_semi")
+
+    pasts = [TableStore(store.spark, store.root, version) for version in versions]
+    rows = {table: stack(stored(past, table) for past in pasts) for table in FEED_TABLES}
+    replaced = inputs.where("version IS NULL")
     again = listed_archives(archives, replaced)
     if again is None:
         return rows

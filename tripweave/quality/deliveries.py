@@ -11,10 +11,10 @@ from tripweave.operators.ordered import Groups, previous
 from tripweave.sources.archives import (
     ARCHIVE_COLUMNS,
     RELEASE_ORDER,
-    SLOTS,
-    is_bad_number,
+    is_bad_value,
     read_headers,
     read_records,
+    slots,
     wanted_columns,
 )
 from tripweave.storage.scratch import materialize
@@ -44,10 +44,10 @@ def value_faults(archives: DataFrame) -> DataFrame:
     values = [
         F.struct(
             F.lit(i),
-            F.when(is_null_word(slot), "null_word").when(is_bad_number(slot), "bad_number"),
+            F.when(is_null_word(slot), "null_word").when(is_bad_value(slot), "bad_number"),
             slot,
         ).cast("struct<place: int, fault: string, raw_value: string>")
-        for i, slot in enumerate(SLOTS)
+        for i, slot in enumerate(slots())
     ]
     member = ["archive_id", "table_name"]
     cells = read_records(archives).select(

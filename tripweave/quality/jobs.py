@@ -170,8 +170,10 @@ def _models(spark: SparkSession, source: Source) -> ModelReader:
         if existing is not None:
             return existing
         if name == "fct_trip_stops":
-            columns = sorted({check.column for check in checks} - {"*"})
-            return counted_trip_stops(staged, columns).withColumnRenamed("copies", ROW_WEIGHT)
+            columns = {check.column for check in checks} - {"*"}
+            flagged = columns - {check.column for check in checks if check.kind != "not_null"}
+            counted = counted_trip_stops(staged, columns, flagged)
+            return counted.withColumnRenamed("copies", ROW_WEIGHT)
         return mart(name, staged)
 
     return read

@@ -1,4 +1,4 @@
-"""Exact statistics of every loaded column."""
+"""Exact statistics of every column."""
 
 from __future__ import annotations
 
@@ -12,20 +12,25 @@ from tripweave.schemas import FEED_COLUMNS, literal_table
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """A row per column of the feed tables, from one scan of each.
+    """`value_counts` of the columns that are loaded into the feed tables."""
+    return value_counts({name: rows.select(*FEED_COLUMNS[name]) for name, rows in tables.items()})
+
+
+def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A row per column of the tables, from one scan of each.
 
     Values are counted before the shuffle, so a frequent one costs a row per task. Lengths are null
     for numeric columns.
     """
     spark = next(iter(tables.values())).sparkSession
-    columns = [(t, name, kind) for t in tables for name, kind in FEED_COLUMNS[t].items()]
+    columns = [(t, name, kind) for t, rows in tables.items() for name, kind in rows.dtypes]
     listed = literal_table(
         spark,
         [(place, *column) for place, column in enumerate(columns)],
         "place int, table_name string, column_name string, kind string",
     )
     owners = [table for table, _, _ in columns]
-    cells = stack(_cells(table, rows, owners.index(table)) for table, rows in tables.items())
+    cells = stack(_cells(rows, owners.index(table)) for table, rows in tables.items())
     measured = (
         collapse(cells, "place", "value")
         .groupBy("place")
@@ -48,11 +53,11 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _cells(table: str, rows: DataFrame, first_place: int) -> DataFrame:
+def _cells(rows: DataFrame, first_place: int) -> DataFrame:
     """Each `value` as text, with its column's `place` in the list of all profiled columns."""
     # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
     values = [
         f"{place}, string({name} + 0D)" if kind == "double" else f"{place}, string({name})"
-        for place, (name, kind) in enumerate(FEED_COLUMNS[table].items(), first_place)
+        for place, (name, kind) in enumerate(rows.dtypes, first_place)
     ]
     return rows.selectExpr(f"stack({len(values)}, {', '.join(values)}) AS (place, value)")

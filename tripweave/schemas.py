@@ -42,6 +42,18 @@ FEED_TABLES = tuple(FEED_COLUMNS)
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
+# The same for the two calendar members, which only the loader of a whole feed reads.
+CALENDAR_COLUMNS = {
+    "calendar": {
+        "service_id": "string",
+        **dict.fromkeys(WEEKDAYS, "string"),
+        "start_date": "date",
+        "end_date": "date",
+    },
+    "calendar_dates": {"service_id": "string", "date": "date", "exception_type": "string"},
+}
+MEMBER_COLUMNS = FEED_COLUMNS | CALENDAR_COLUMNS
+
 
 def raw_name(table: str) -> str:
     return f"raw_{table}"
@@ -56,21 +68,21 @@ def _ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
+_UPDATES = (
+    "update_id bigint, trip_id string, service_date date, stop_id string, stop_sequence int, "
+    "vehicle_id string, schedule_relationship string, arrival_delay int, "
+    "reported_at timestamp_ntz, received_at timestamp_ntz"
+)
+
 SCHEMAS = {
     **{
         raw_name(table): _ddl({**columns, "loaded_at": "timestamp_ntz"})
         for table, columns in FEED_COLUMNS.items()
     },
-    "service_calendar": (
-        f"service_id string, {_ddl(dict.fromkeys(WEEKDAYS, 'string'))}, "
-        "start_date date, end_date date"
-    ),
+    "service_calendar": _ddl(CALENDAR_COLUMNS["calendar"]),
     "service_exceptions": "service_id string, service_date date, exception_type string",
-    "trip_updates": (
-        "update_id bigint, trip_id string, service_date date, stop_id string, stop_sequence int, "
-        "vehicle_id string, schedule_relationship string, arrival_delay int, "
-        "reported_at timestamp_ntz, received_at timestamp_ntz"
-    ),
+    "trip_updates": _UPDATES,
+    "corridor_updates": _UPDATES,
     "feed_archives": (
         "archive_id bigint, feed_id string, published_at timestamp_ntz, "
         "received_at timestamp_ntz, content binary"

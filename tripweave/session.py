@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # Loops and streams run the same stages again and again; this keeps them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A write into a few partition folders then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

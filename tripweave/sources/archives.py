@@ -17,45 +17,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripweave.functions import csv_text
-from tripweave.operators.joins import lookup, stack
-from tripweave.schemas import FEED_COLUMNS, FEED_TABLES, member_name
+from tripweave.operators.joins import lookup
+from tripweave.schemas import FEED_TABLES, MEMBER_COLUMNS, member_name
+from tripweave.session import shuffle_partitions
 from tripweave.sources import zip_io
+from tripweave.storage import files, task_files
 from tripweave.storage.scratch import materialize
 
 BLOCK_BYTES = 1 << 20
 
-# A value in a row must stay under 2 GB, so tasks read zip files beyond this size by their path.
-MAX_CONTENT_BYTES = 1 << 30
-
 ARCHIVE_COLUMNS = ("archive_id", "feed_id", "published_at", "received_at")
 
 # The order in which a feed's archives supersede each other, whenever they were received.
 RELEASE_ORDER = ("published_at", "archive_id")
 
-# Records of all tables share one layout: slot i holds the table's i-th wanted column, as text.
-SLOTS = tuple(f"slot_{i}" for i in range(max(map(len, FEED_COLUMNS.values()))))
-
 _PROBLEMS = ("invalid_archive", "absent", "malformed")
 _ZIP_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def zip_files(spark: SparkSession, path: str, stream_options: dict | None = None) -> DataFrame:
+def slots(tables: Sequence[str] = FEED_TABLES) -> list[str]:
+    """The layout that the tables' records share: slot i holds the i-th wanted column, as text."""
+    return [f"slot_{i}" for i in range(max(len(MEMBER_COLUMNS[table]) for table in tables))]
+
+
+def zip_files(spark: SparkSession, path: str) -> DataFrame:
     """The zip files at or below `path`, in the layout of the archive table.
 
     A file belongs to the feed named like its folder and is dated by its modification time, so a
-    file that is overwritten in place is a new archive. With `stream_options` this is a stream.
+    file that is overwritten in place is a new archive. Rows have a `path` instead of `content`:
+    tasks open the files themselves, whatever their size.
     """
-    reader = spark.read if stream_options is None else spark.readStream.options(**stream_options)
-    reader = reader.format("binaryFile").schema(_ZIP_FILE_SCHEMA)
+    listing = spark.createDataFrame(task_files.list_files(files.full_uri(spark, path), ".zip"))
+    return _as_archives(listing, F.timestamp_millis("modified_ms"))
+
+
+def arriving_zip_files(spark: SparkSession, path: str, options: dict) -> DataFrame:
+    """`zip_files` as a stream. It has no rows for empty files, which Spark's source skips."""
+    reader = spark.readStream.options(**options).format("binaryFile").schema(_ZIP_FILE_SCHEMA)
     found = reader.load(path, pathGlobFilter="*.zip", recursiveFileLookup=True)
-    fits = F.col("length") <= MAX_CONTENT_BYTES
-    modified = F.col("modificationTime").cast("timestamp_ntz")
-    return stack([found.where(fits), found.where(~fits).drop("content")]).select(
-        F.expr("shiftrightunsigned(xxhash64(path, modificationTime, length), 1) AS archive_id"),
+    return _as_archives(found, F.col("modificationTime"))
+
+
+def _as_archives(listing: DataFrame, modified: Column) -> DataFrame:
+    return listing.select(
+        F.shiftrightunsigned(F.xxhash64("path", modified, "length"), 1).alias("archive_id"),
         F.element_at(F.split("path", "/"), -2).alias("feed_id"),
-        modified.alias("published_at"),
-        modified.alias("received_at"),
-        "content",
+        modified.cast("timestamp_ntz").alias("published_at"),
+        modified.cast("timestamp_ntz").alias("received_at"),
         "path",
     )
 
@@ -71,7 +79,7 @@ def list_members(archives: DataFrame) -> DataFrame:
 
 def wanted_columns() -> Column:
     """The names of the columns that are loaded for the row's `table_name`."""
-    cases = [f"WHEN '{table}' THEN array{tuple(names)}" for table, names in FEED_COLUMNS.items()]
+    cases = [f"WHEN '{table}' THEN array{tuple(names)}" for table, names in MEMBER_COLUMNS.items()]
     return F.expr(f"CASE table_name {' '.join(cases)} END")
 
 
@@ -86,21 +94,19 @@ def read_headers(archives: DataFrame) -> DataFrame:
 def read_records(
     archives: DataFrame, tables: Sequence[str] = FEED_TABLES, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Each record's wanted values as unquoted text in `SLOTS`, bound to the header by name.
+    """Each record's wanted values as unquoted text in `slots`, bound to the header by name.
 
     Every archive and table has at least one row; `record_number` is null where that is no record.
     A `problem` (invalid_archive, absent, malformed) on any row applies to the whole member.
     """
     places = {
         slot: F.expr(f"int(array_position(column_names, get(wanted, {i}))) - 1")
-        for i, slot in enumerate(SLOTS)
+        for i, slot in enumerate(slots(tables))
     }
-    no_wanted_column = F.when(F.greatest(*SLOTS) < 0, "malformed")
-    # Keeping each table's blocks together lets a reader of one table skip the pages of the others.
+    no_wanted_column = F.when(F.greatest(*places) < 0, "malformed")
     records = (
         _blocks(archives, tables, block_bytes)
         .repartition("archive_id", "table_name", "first_record")
-        .sortWithinPartitions("table_name")
         .withColumns({"column_names": _header_names(), "wanted": wanted_columns()})
         .withColumns(places)
         .withColumn("problem", F.coalesce("problem", no_wanted_column))
@@ -112,18 +118,18 @@ def read_records(
         "table_name",
         "problem",
         (F.col("first_record") + F.col("offset")).alias("record_number"),
-        *[csv_text.unquote(F.get("fields", slot)).alias(slot) for slot in SLOTS],
+        *[csv_text.unquote(F.get("fields", slot)).alias(slot) for slot in places],
     )
 
 
-def is_bad_number(slot: str) -> Column:
-    """Whether a slot holds text where the row's table needs a number or a missing value."""
+def is_bad_value(slot: str, tables: Sequence[str] = FEED_TABLES) -> Column:
+    """Whether a slot holds other text where the row's table needs a number, a date or nothing."""
     cases = [
         (F.col("table_name") == table)
-        & ~csv_text.is_number(F.col(slot), kind)
+        & ~csv_text.is_well_formed(F.col(slot), kind)
         & csv_text.null_if_missing(slot).isNotNull()
-        for table, columns in FEED_COLUMNS.items()
-        for place, kind in zip(SLOTS, columns.values())
+        for table in tables
+        for place, kind in zip(slots(tables), MEMBER_COLUMNS[table].values())
         if place == slot and kind != "string"
     ]
     return reduce(or_, cases, F.lit(False))
@@ -153,13 +159,17 @@ class Unpacked:
         """
         if archives is None:
             archives = self.usable(table).select("archive_id", "feed_id")
+        rows = lookup(self.parsed(table), archives, "archive_id")
+        return rows.select(*archives.columns, *MEMBER_COLUMNS[table])
+
+    def parsed(self, table: str) -> DataFrame:
+        """`archive_id` and the typed rows of `table`, also those of members that are not usable."""
         kept = self.records.where((F.col("table_name") == table) & F.col("kept"))
         typed = [
-            F.col(slot).try_cast(kind).alias(name)
-            for slot, (name, kind) in zip(SLOTS, FEED_COLUMNS[table].items())
+            csv_text.parse(F.col(slot), kind).alias(name)
+            for slot, (name, kind) in zip(slots([table]), MEMBER_COLUMNS[table].items())
         ]
-        rows = lookup(kept.select("archive_id", *typed), archives, "archive_id")
-        return rows.select(*archives.columns, *FEED_COLUMNS[table])
+        return kept.select("archive_id", *typed)
 
 
 def unpack(
@@ -171,13 +181,20 @@ def unpack(
     number makes its whole member malformed, which is known only after all its blocks are parsed, so
     the records wait in a scratch table.
     """
-    records = materialize(_checked(read_records(archives, tables, block_bytes)))
+    records = stored_records(archives, tables, block_bytes)
     return Unpacked(materialize(_members(archives, records)), records)
 
 
+def stored_records(
+    archives: DataFrame, tables: Sequence[str] = FEED_TABLES, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The `records` that `unpack` would give, in a scratch table with a folder per table."""
+    return materialize(_checked(read_records(archives, tables, block_bytes), tables), "table_name")
+
+
 def inspect_members(archives: DataFrame) -> DataFrame:
     """The `members` that `unpack` would give, without storing any record."""
-    return _members(archives, _checked(read_records(archives)))
+    return _members(archives, _checked(read_records(archives), FEED_TABLES))
 
 
 def newest(archives: DataFrame, *keys: str) -> DataFrame:
@@ -186,17 +203,18 @@ def newest(archives: DataFrame, *keys: str) -> DataFrame:
     return last.select(*keys, "release.*")
 
 
-def _checked(records: DataFrame) -> DataFrame:
+def _checked(records: DataFrame, tables: Sequence[str]) -> DataFrame:
     """The records with missing values as nulls, their `problem`, and whether they are `kept`."""
-    bad_number = reduce(or_, map(is_bad_number, SLOTS))
+    values = slots(tables)
+    has_bad_value = reduce(or_, (is_bad_value(slot, tables) for slot in values))
     checked = records.withColumns(
         {
-            "problem": F.coalesce("problem", F.when(bad_number, "malformed")),
-            **{slot: csv_text.null_if_missing(slot) for slot in SLOTS},
+            "problem": F.coalesce("problem", F.when(has_bad_value, "malformed")),
+            **{slot: csv_text.null_if_missing(slot) for slot in values},
         }
     )
-    kept = f"if(record_number IS NULL, NULL, coalesce({', '.join(SLOTS)}) IS NOT NULL) AS kept"
-    return checked.selectExpr("archive_id", "table_name", "problem", *SLOTS, kept)
+    kept = f"if(record_number IS NULL, NULL, coalesce({', '.join(values)}) IS NOT NULL) AS kept"
+    return checked.selectExpr("archive_id", "problem", *values, kept, "table_name")
 
 
 def _members(archives: DataFrame, records: DataFrame) -> DataFrame:
@@ -228,6 +246,9 @@ def _blocks(
 
 
 def _contents(archives: DataFrame, *columns: str) -> DataFrame:
-    """The `columns`, with the archive's `content` or, where that is null, its `path`."""
-    path = "path" if "path" in archives.columns else "string(NULL) AS path"
-    return archives.selectExpr(*columns, "content", path)
+    """The `columns`, with either the archive's `content` or its `path`."""
+    if "path" not in archives.columns:
+        return archives.selectExpr(*columns, "content", "string(NULL) AS path")
+    # Paths are so small that Spark would leave all of them to one task.
+    spread = archives.repartition(shuffle_partitions(archives.sparkSession))
+    return spread.selectExpr(*columns, "binary(NULL) AS content", "path")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.schemas import FEED_TABLES, SCHEMAS, raw_name
-from tripweave.sources.archives import zip_files
+from tripweave.sources.archives import arriving_zip_files, zip_files
 from tripweave.storage import files
 from tripweave.storage.store import TableStore
 
@@ -73,7 +73,7 @@ class Dataset:
                 return reader.parquet(f"{folder}/{{{name}.parquet}}")
         if name != ARCHIVES:
             raise self._missing(name)
-        return zip_files(self.spark, self._zip_folder(), options)
+        return arriving_zip_files(self.spark, self._zip_folder(), options)
 
     def feed(self) -> dict[str, DataFrame]:
         """The four raw tables, by their short names."""

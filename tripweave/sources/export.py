@@ -10,33 +10,25 @@ from pyspark.sql import functions as F
 
 from tripweave.functions import csv_text
 from tripweave.operators.joins import stack
-from tripweave.schemas import FEED_COLUMNS, FEED_TABLES, member_name
+from tripweave.schemas import FEED_TABLES, MEMBER_COLUMNS, member_name
 from tripweave.sources import zip_io
 from tripweave.sources.archives import unpack, zip_files
 from tripweave.storage import files
 
-# One task has to compress a single archive, which is bearable up to about a country's timetable.
-MAX_SINGLE_ARCHIVE_ROWS = 100_000_000
 
+def export_feed(tables: Mapping[str, DataFrame], folder: str) -> int:
+    """Write tables, by member, into an empty or new folder, and return the number of zip files.
 
-def export_feed(tables: Mapping[str, DataFrame], folder: str, single_archive: bool = False) -> int:
-    """Write feed tables into an empty or new folder, and return the number of zip files.
-
-    Each partition becomes a zip file of its own, without a shuffle. `single_archive` instead makes
-    the one file that other GTFS tools expect, provided that the feed is small enough.
+    Each partition becomes a zip file of its own, without a shuffle.
     """
     spark = next(iter(tables.values())).sparkSession
-    if files.last_match(spark, f"{folder}/*.zip"):
+    if files.matches(spark, f"{folder}/*.zip"):
         raise FileExistsError(f"{folder} already holds zip files")
-    if single_archive and sum(rows.count() for rows in tables.values()) > MAX_SINGLE_ARCHIVE_ROWS:
-        raise ValueError("the feed is too large for a single archive; export it in parts")
     lines = stack(_lines(table, rows) for table, rows in tables.items())
-    if single_archive:
-        lines = lines.repartition(1).sortWithinPartitions("member")
     write = partial(
         zip_io.write_archive,
         folder_uri=files.make_folder(spark, folder),
-        headers={member_name(table): ",".join(FEED_COLUMNS[table]) + "\n" for table in tables},
+        headers={member_name(table): ",".join(MEMBER_COLUMNS[table]) + "\n" for table in tables},
     )
     return lines.mapInArrow(write, "file_name string").count()
 
@@ -47,18 +39,13 @@ def import_feed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     damaged = unpacked.members.where("status IN ('invalid_archive', 'malformed')")
     if not damaged.isEmpty():
         raise ValueError(f"{folder} holds a damaged part, so the feed would be incomplete")
-    return {table: unpacked.rows(table).select(*FEED_COLUMNS[table]) for table in FEED_TABLES}
+    return {table: unpacked.rows(table).select(*MEMBER_COLUMNS[table]) for table in FEED_TABLES}
 
 
 def _lines(table: str, rows: DataFrame) -> DataFrame:
     """The table's CSV lines. A table without rows gives empty text, so its header is written."""
-    # An infinite coordinate is left empty, as its text would make the whole member unreadable.
-    values = [
-        F.when(csv_text.is_finite(F.col(name)), F.col(name)) if kind == "double" else F.col(name)
-        for name, kind in FEED_COLUMNS[table].items()
-    ]
-    record = csv_text.join_record(values)
-    line = F.concat(record, F.lit("\n"))
+    values = [csv_text.as_text(F.col(name), kind) for name, kind in MEMBER_COLUMNS[table].items()]
+    line = F.concat(csv_text.join_record(values), F.lit("\n"))
     if rows.isEmpty():
         rows, line = rows.sparkSession.range(1), F.lit("")
     return rows.select(F.lit(member_name(table)).alias("member"), line.alias("line"))

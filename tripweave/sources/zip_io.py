@@ -16,14 +16,16 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from typing import IO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs as pafs
 from pyspark import TaskContext, cloudpickle
 
+from tripweave.storage.task_files import new_file, open_file
+
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -49,8 +51,11 @@ BLOCK_SCHEMA = pa.schema(
 
 _NO_RECORDS = pa.array([], pa.string())
 
-# A quote that is still open after this many bytes is taken to be unclosed.
-_MAX_RECORD_BYTES = 1 << 28
+# A record that is still open after this many bytes is measured before more of it is kept.
+_LONG_RECORD_BYTES = 1 << 24
+
+# Neither Arrow nor Spark can hold a longer value.
+_MAX_VALUE_BYTES = (1 << 31) - (1 << 10)
 
 # A quote is special only at the start of a field. The last quoted field may still be open.
 _QUOTED_FIELD = re.compile(rb'"(?<![^,\r\n]")(?:[^"]++|"")*+("|\Z)')
@@ -69,36 +74,15 @@ _DAMAGE = (
 )
 
 
-class StorageError(Exception):
-    """A file could not be read. Unlike damage, this fails the task, which Spark then retries."""
-
-
-class _StoredFile(io.BufferedReader):
-    def read(self, size: int | None = -1) -> bytes:
-        try:
-            return super().read(size)
-        except OSError as error:
-            raise StorageError(str(error)) from error
-
-
-def _file_system(uri: str) -> tuple[pafs.FileSystem, str]:
-    """Arrow's file system and path for a Hadoop URI."""
-    if uri.startswith("file:"):
-        return pafs.LocalFileSystem(), uri.removeprefix("file:")
-    return pafs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
-
-
-def _open_content(content: bytes | None, uri: str | None) -> IO[bytes]:
-    if content is not None:
-        return io.BytesIO(content)
-    system, path = _file_system(uri)
-    return _StoredFile(system.open_input_file(path))
+class RecordTooLargeError(Exception):
+    """A well-formed record does not fit into a row. Unlike damage, this fails the job."""
 
 
 def _archives(batch: pa.RecordBatch) -> Iterator[tuple[dict, zipfile.ZipFile | None]]:
     """Each row's other columns, with its `content` or `path` opened, or None if that is no zip."""
     for row, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
-        with _open_content(content.as_py(), row.pop("path")) as file:
+        path = row.pop("path")
+        with open_file(path) if path else io.BytesIO(content.as_py()) as file:
             try:
                 archive = zipfile.ZipFile(file)
             except _DAMAGE:
@@ -146,21 +130,70 @@ def _whole_records(text: bytes) -> tuple[pa.BinaryArray, bytes]:
     return pieces.take(filled_lines), text[offsets[-1] :]
 
 
+def _stand_in(start: bytes) -> bytes:
+    """A short text after which a record goes on just as it does after its unfinished `start`."""
+    edges = _quote_edges(start)
+    if len(edges) % 2:
+        return b'"'
+    if len(edges) and edges[-1] == len(start) - 1:
+        return b'""'
+    return b"," if start.endswith(b",") else b"x"
+
+
+def _rest_of_record(start: bytes, stream: IO[bytes], block_bytes: int) -> int:
+    """How many more bytes belong to the record that has this `start`, found in constant memory."""
+    position, passed = stream.tell(), 0
+    while True:
+        start, chunk = _stand_in(start), stream.read(block_bytes)
+        records, rest = _whole_records(start + (chunk or b"\n"))
+        if len(records):
+            stream.seek(position)
+            return passed + len(records[0].as_buffer()) - len(start)
+        if not chunk:
+            raise ValueError("a quoted field is never closed")
+        start, passed = rest, passed + len(chunk)
+
+
 def cut_records(stream: IO[bytes], block_bytes: int) -> Iterator[pa.BinaryArray]:
-    """The records of a buffered CSV stream, in non-empty blocks."""
-    rest = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
-    at_end = False
-    while not at_end and len(rest) <= _MAX_RECORD_BYTES:
-        asked = max(block_bytes, len(rest))
+    """The records of a buffered, seekable CSV stream, in non-empty blocks."""
+    rest = stream.read(len(codecs.BOM_UTF8))
+    rest, asked = rest.removeprefix(codecs.BOM_UTF8), block_bytes
+    while True:
         chunk = stream.read(asked)
         at_end = len(chunk) < asked
         records, rest = _whole_records(rest + chunk + b"\n" if at_end else rest + chunk)
         if len(records):
             yield records
+        if at_end:
+            break
+        asked = max(block_bytes, len(rest))
+        if len(rest) > _LONG_RECORD_BYTES:
+            asked = _rest_of_record(rest, stream, block_bytes) + 1
+            if len(rest) + asked > _MAX_VALUE_BYTES:
+                raise RecordTooLargeError(f"a record has {len(rest) + asked - 1} bytes")
     if rest:
         raise ValueError("a quoted field is never closed")
 
 
+def _header(archive: zipfile.ZipFile, member: str, block_bytes: int) -> pa.BinaryArray:
+    """Records that begin with the member's first, whatever damage may follow that."""
+    with suppress(zipfile.BadZipFile, zlib.error, EOFError), archive.open(member) as stream:
+        return next(cut_records(stream, block_bytes), _NO_RECORDS)
+    # A read that meets damage returns nothing, so the bytes before it are fetched one by one.
+    sound = bytearray()
+    with suppress(*_DAMAGE), archive.open(member) as stream:
+        stream.MIN_READ_SIZE = 1
+        while byte := stream.read(1):
+            sound += byte
+    return _whole_records(bytes(sound).removeprefix(codecs.BOM_UTF8))[0]
+
+
+def _first_record(records: pa.BinaryArray) -> str:
+    if not len(records):
+        raise ValueError("the member has no header")
+    return records[0].as_py().decode()
+
+
 def _member_blocks(
     archive: zipfile.ZipFile | None, member: str, block_bytes: int, header_only: bool
 ) -> Iterator[dict]:
@@ -172,15 +205,13 @@ def _member_blocks(
         yield {"problem": "absent"}
         return
     try:
+        if header_only:
+            yield {"header": _first_record(_header(archive, member, block_bytes))}
+            return
         with archive.open(member) as stream:
             blocks = cut_records(stream, block_bytes)
-            first_block = next(blocks, None)
-            if first_block is None:
-                raise ValueError("the member has no header")
-            header, number = first_block[0].as_py().decode(), 1
-            if header_only:
-                yield {"header": header}
-                return
+            first_block = next(blocks, _NO_RECORDS)
+            header, number = _first_record(first_block), 1
             for block in itertools.chain([first_block[1:]], blocks):
                 # The cast fails unless the bytes are UTF-8.
                 yield {"header": header, "first_record": number, "records": block.cast(pa.string())}
@@ -239,12 +270,9 @@ def write_archive(
     first = next(pieces, None)
     if first is None:
         return
-    task = TaskContext.get()
-    system, folder = _file_system(folder_uri)
-    name = f"part-{task.partitionId():06d}.zip"
-    draft = f"{folder}/_{name}.{task.taskAttemptId()}.draft"
+    name = f"part-{TaskContext.get().partitionId():06d}.zip"
     with (
-        system.open_output_stream(draft) as sink,
+        new_file(f"{folder_uri}/{name}") as sink,
         zipfile.ZipFile(sink, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive,
     ):
         for member, texts in itertools.groupby(itertools.chain([first], pieces), lambda p: p[0]):
@@ -252,5 +280,4 @@ def write_archive(
                 stream.write(headers[member].encode())
                 for _, text in texts:
                     stream.write(text)
-    system.move(draft, f"{folder}/{name}")
     yield pa.RecordBatch.from_pydict({"file_name": [name]})

@@ -37,10 +37,13 @@ def make_folder(spark: SparkSession, path: str) -> str:
 
 
 class OwnFolder:
-    """A folder newly made under a random name inside `parent`: the only kind that is removed."""
+    """A folder that this run has newly made inside `parent`: the only kind that is removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = make_folder(spark, f"{parent}/tripweave-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, name: str | None = None):
+        path = f"{parent}/{name or f'tripweave-{uuid4().hex}'}"
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not made by this run")
+        self.path = make_folder(spark, path)
         self._system, self._location = _open(spark, self.path)
 
     def remove(self) -> None:
@@ -56,11 +59,11 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path, in name order, that matches a glob pattern."""
-    system, location = _open(spark, pattern)
-    found = system.globStatus(location)
-    return found[len(found) - 1].getPath().toString() if found else None
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken."""
+    (system, location), (_, target) = _open(spark, path), _open(spark, new_path)
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"could not rename {path} to {new_path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -78,13 +78,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once, and return them as a scan of the written result."""
-    return _write(rows, scratch_path(rows.sparkSession))
+    return _write(rows, scratch_path(rows.sparkSession), *partition_by)
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.options(**_WRITE_OPTIONS).parquet(path)
+def _write(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    rows.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=partition_by or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,7 +8,7 @@ names the folders making up each table:
     <root>/<table>/rows/write_id=<id>/    the rows of one write
     <root>/<table>/keys/write_id=<id>/    the keys whose earlier rows that write replaces
 
-A stopped run leaves only folders that no commit names. Nothing is ever deleted. A root takes one
+A stopped run leaves only folders that no commit names. Nothing is deleted here. A root takes one
 writer at a time, and any number of readers.
 """
 
@@ -16,12 +16,13 @@ from __future__ import annotations
 
 import dataclasses
 import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripweave.schemas import empty_table
@@ -69,7 +70,7 @@ class _Write:
 
 
 @dataclass(frozen=True)
-class _Table:
+class TableState:
     """What a commit records of one table. `columns` maps names to SQL types."""
 
     name: str
@@ -79,7 +80,7 @@ class _Table:
     key_columns: Sequence[str] = ()
     writes: Sequence[_Write] = ()
 
-    def with_writes(self, writes: Sequence[_Write]) -> _Table:
+    def with_writes(self, writes: Sequence[_Write]) -> TableState:
         return dataclasses.replace(self, writes=writes)
 
 
@@ -87,27 +88,37 @@ class TableStore:
     """The tables under one folder, as of the moment it was opened or last committed to.
 
     Without a `root`, the tables go to a scratch folder and last as long as the application.
-    `batch_id` is the last streaming batch that was committed, or -1.
+    `version` counts the commits, and can be given to read an earlier state. `batch_id` is the last
+    streaming batch that was committed, or -1.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, version: int | None = None):
         self.spark = spark
         self.root = str(root or scratch_path(spark))
         self.batch_id = -1
-        self._commits = 0
-        self._tables: dict[str, _Table] = {}
-        latest = files.last_match(spark, f"{self.root}/_commits/*.json")
-        if latest:
-            self._adopt(json.loads(files.read_text(spark, latest)))
+        self.version = self._last_version() if version is None else version
+        self._tables: dict[str, TableState] = {}
+        if self.version:
+            self._adopt(json.loads(files.read_text(spark, self._commit_file(self.version))))
 
     @property
     def tables(self) -> list[str]:
         return list(self._tables)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, dates: Column | None = None) -> DataFrame:
+        """The table's rows. `dates`, a filter on its `by_date` column, skips all other files."""
         if name not in self._tables:
             raise LookupError(f"no table {name} in {self.root}")
-        return self._rows(self._tables[name])
+        return self._rows(self._tables[name], dates)
+
+    def changed_in(self, name: str) -> int:
+        """The version that last wrote to a table, or 0 if there is no such table."""
+        return _version_of(self._tables[name].writes[-1].id) if name in self._tables else 0
+
+    def is_intact(self, *names: str) -> bool:
+        """Whether the tables' files are all there, which those of an earlier version may not be."""
+        folders = [f"{n}/rows/write_id={w.id}" for n in names for w in self._tables[n].writes]
+        return all(files.exists(self.spark, f"{self.root}/{folder}") for folder in folders)
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         return self.read(name) if name in self._tables else empty_table(self.spark, schema)
@@ -120,53 +131,77 @@ class TableStore:
     def commit(self, changes: Mapping[str, Change], batch_id: int | None = None) -> None:
         """Write the changes side by side, then show them to readers together."""
         changed = concurrently(self.spark, *[partial(self._apply, *c) for c in changes.items()])
+        self._record(changed, self.batch_id if batch_id is None else batch_id)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and abandoned writes. A write in progress is not among them."""
+        used = {write.id for table in self._tables.values() for write in table.writes}
+        folders = files.matches(self.spark, f"{self.root}/*/{{rows,keys}}/write_id=*")
+        writes = {folder: folder.rpartition("=")[2] for folder in folders}
+        return [f for f, w in writes.items() if w not in used and _version_of(w) <= self.version]
+
+    def _commit_file(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:010d}.json"
+
+    def _last_version(self) -> int:
+        """Versions have no gaps, so the last is found by bisection, without listing them all."""
+
+        def is_absent(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+
+    def _record(self, changed: Sequence[TableState], batch_id: int) -> None:
         tables = self._tables | {table.name: table for table in changed}
-        number = self._commits + 1
         state = {
-            "number": number,
-            "batch_id": self.batch_id if batch_id is None else batch_id,
+            "number": self.version + 1,
+            "batch_id": batch_id,
             "tables": [dataclasses.asdict(table) for table in tables.values()],
         }
-        files.create_text(self.spark, f"{self.root}/_commits/{number:010d}.json", json.dumps(state))
+        files.create_text(self.spark, self._commit_file(self.version + 1), json.dumps(state))
         self._adopt(state)
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced and abandoned writes, for an operator to clear between runs."""
-        used = {write.id for table in self._tables.values() for write in table.writes}
-        folders = files.matches(self.spark, f"{self.root}/*/{{rows,keys}}/write_id=*")
-        return [folder for folder in folders if folder.rpartition("=")[2] not in used]
-
     def _adopt(self, state: dict) -> None:
-        self._commits, self.batch_id = state["number"], state["batch_id"]
+        self.version, self.batch_id = state["number"], state["batch_id"]
         self._tables = {
-            table["name"]: _Table(**table).with_writes([_Write(**w) for w in table["writes"]])
+            table["name"]: TableState(**table).with_writes([_Write(**w) for w in table["writes"]])
             for table in state["tables"]
         }
 
-    def _apply(self, name: str, change: Change) -> _Table:
-        table = _Table(name, dict(change.rows.dtypes), change.by_date, change.keeps_old_rows)
+    def _apply(self, name: str, change: Change) -> TableState:
+        table = TableState(name, dict(change.rows.dtypes), change.by_date, change.keeps_old_rows)
         stored = self._tables.get(name, table)
         if (stored.incremental or table.incremental) and stored.columns != table.columns:
             raise ValueError(f"{name} in {self.root} has other columns; use another folder")
         base = stored if change.keeps_old_rows else table
         return self._merge_recent(self._write(base, change.rows, change.replaced_keys))
 
-    def _write(self, table: _Table, rows: DataFrame, keys: DataFrame | None) -> _Table:
+    def _write(self, table: TableState, rows: DataFrame, keys: DataFrame | None) -> TableState:
         """Write rows and the keys they replace to new folders, and add those to the table."""
-        write_id = f"{self._commits + 1:010d}-{uuid4().hex[:12]}"
-        folder = f"{self.root}/{table.name}/rows/write_id={write_id}"
-        if table.by_date:
-            rows.hint("rebalance", table.by_date).write.partitionBy(table.by_date).parquet(folder)
-        else:
-            rows.write.parquet(folder)
+        write_id = f"{self.version + 1:010d}-{uuid4().hex[:12]}"
+        folder = self._write_folder(table, "rows", write_id, rows)
         has_keys = keys is not None and bool(table.writes)
         if has_keys:
-            keys.write.parquet(f"{self.root}/{table.name}/keys/write_id={write_id}")
+            self._write_folder(table, "keys", write_id, keys)
             table = dataclasses.replace(table, key_columns=keys.columns)
         write = _Write(write_id, files.size(self.spark, folder), has_keys)
         return table.with_writes([*table.writes, write])
 
-    def _merge_recent(self, table: _Table) -> _Table:
+    def _write_folder(self, table: TableState, kind: str, write_id: str, rows: DataFrame) -> str:
+        folder = self._new_folder(f"{self.root}/{table.name}/{kind}", f"write_id={write_id}")
+        writer = rows.write
+        if table.by_date in rows.columns and len(rows.columns) > 1:
+            writer = rows.hint("rebalance", table.by_date).write.partitionBy(table.by_date)
+        writer.parquet(folder, mode="append")
+        return folder
+
+    def _new_folder(self, parent: str, name: str) -> str:
+        return f"{parent}/{name}"
+
+    def _merge_recent(self, table: TableState) -> TableState:
         """Rewrite the longest series of most recent writes that is worth it as a single write."""
         for start in range(len(table.writes)):
             older, recent = table.writes[:start], table.writes[start:]
@@ -176,20 +211,28 @@ class TableStore:
                 return self._write(table.with_writes(older), rows, keys)
         return table
 
-    def _rows(self, table: _Table) -> DataFrame:
+    def _rows(self, table: TableState, dates: Column | None = None) -> DataFrame:
+        return self._live(table, dates).selectExpr(*[f"`{name}`" for name in table.columns])
+
+    def _live(self, table: TableState, dates: Column | None = None) -> DataFrame:
+        """The rows that no later write has replaced, with their `write_id`."""
         rows = self._scan(table, "rows", list(table.columns), table.writes)
         keys = self._keys(table, table.writes[1:])
+        if dates is not None:
+            rows = rows.where(dates)
+            if keys is not None and table.by_date in table.key_columns:
+                keys = keys.where(dates)
         if keys is not None:
             same_key = [rows[key].eqNullSafe(keys[key]) for key in table.key_columns]
             rows = rows.join(keys, [*same_key, rows["write_id"] < keys["write_id"]], "left_anti")
-        return rows.selectExpr(*[f"`{name}`" for name in table.columns])
+        return rows
 
-    def _keys(self, table: _Table, writes: Sequence[_Write]) -> DataFrame | None:
+    def _keys(self, table: TableState, writes: Sequence[_Write]) -> DataFrame | None:
         replacing = [write for write in writes if write.has_keys]
         return self._scan(table, "keys", table.key_columns, replacing) if replacing else None
 
     def _scan(
-        self, table: _Table, kind: str, columns: Sequence[str], writes: Sequence[_Write]
+        self, table: TableState, kind: str, columns: Sequence[str], writes: Sequence[_Write]
     ) -> DataFrame:
         base = f"{self.root}/{table.name}/{kind}"
         schema = ", ".join(f"`{name}` {table.columns[name]}" for name in columns)
@@ -197,6 +240,10 @@ class TableStore:
         return reader.parquet(*[f"{base}/write_id={write.id}" for write in writes])
 
 
+def _version_of(write_id: str) -> int:
+    return int(write_id.partition("-")[0])
+
+
 def _worth_merging(writes: Sequence[_Write]) -> bool:
     """Whether later writes outweigh the first. This keeps the rewrites of any row logarithmic."""
     first, *later = writes

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from typing import IO
 from uuid import uuid4
 
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark import cloudpickle
 
@@ -17,6 +18,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BUFFER_BYTES = 1 << 16
+_LISTING = pa.schema({"path": pa.string(), "modified_ms": pa.int64(), "length": pa.int64()})
 
 
 class StorageError(Exception):
@@ -40,6 +42,24 @@ def _file_system(uri: str) -> tuple[pafs.FileSystem, str]:
     return system, base.rstrip("/") + path
 
 
+def list_files(uri: str, suffix: str) -> pa.Table:
+    """`path`, `modified_ms` and `length` of the files at or below `uri`, the empty ones included.
+
+    Like Spark, it passes over files and folders whose names begin with a dot or an underscore.
+    """
+    system, root = _file_system(uri)
+    found = [system.get_file_info(root)]
+    if not found[0].is_file:
+        found = system.get_file_info(pafs.FileSelector(root, recursive=True))
+    below = {file.path.removeprefix(root): file for file in found if file.is_file}
+    rows = [
+        {"path": uri + name, "modified_ms": file.mtime_ns // 1_000_000, "length": file.size}
+        for name, file in below.items()
+        if file.path.endswith(suffix) and not re.search("/[._]", name)
+    ]
+    return pa.Table.from_pylist(rows, _LISTING)
+
+
 def open_file(uri: str) -> io.BufferedReader:
     """A seekable stream of the file."""
     system, path = _file_system(uri)

@@ -79,17 +79,24 @@ class Calls:
 
     Of rows that share a trip and sequence number, the least by stop and times counts. `rows` has
     `trip_id`, `stop_sequence` and `stop_id`, and if `timed` also both times, as text and in
-    seconds. `of_trips` limits the calls to the `trip_id`s of another table.
+    seconds. `of_trips` limits the calls to the `trip_id`s of another table. `positions` adds each
+    stop's `position` before the rows are sorted by trip, so that they need not be sorted again.
     """
 
     def __init__(
-        self, stop_times: DataFrame, timed: bool = True, of_trips: DataFrame | None = None
+        self,
+        stop_times: DataFrame,
+        timed: bool = True,
+        of_trips: DataFrame | None = None,
+        positions: DataFrame | None = None,
     ):
         self._trips = Groups(stop_times.where("trip_id IS NOT NULL"), "trip_id")
         keyed = identified("stop_times", stop_times).where("stop_sequence IS NOT NULL")
         if of_trips is not None:
             keyed = self._trips.join(keyed, of_trips.select("trip_id").distinct(), "left_semi")
         values = ["stop_id", "arrival_time", "departure_time"] if timed else ["stop_id"]
+        if positions is not None:
+            keyed, values = lookup(keyed, positions, "stop_id", "left"), [*values, "position"]
         rows = self._trips.least_rows(keyed, "stop_sequence", values)
         self.rows = _with_seconds(rows) if timed else rows
 

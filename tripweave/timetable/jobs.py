@@ -67,7 +67,7 @@ def trip_summary(spark: SparkSession, source: Source, region: Region = DEFAULT_R
     The length adds up straight lines between the stops that have a position.
     """
     data = Dataset.open(spark, source)
-    return trips.summaries(Calls(data.stop_times), stop_positions(data.stops, region))
+    return trips.summaries(Calls(data.stop_times, positions=stop_positions(data.stops, region)))
 
 
 def route_stop_patterns(spark: SparkSession, source: Source) -> DataFrame:
@@ -173,7 +173,8 @@ def stop_departure_board(
     they are.
     """
     data, store = Dataset.open(spark, source), TableStore(spark, output_dir)
-    dates = service_days.service_dates(data.calendar, data.exceptions)
+    first = service_days.first_date_reaching(day)
+    dates = service_days.service_dates(data.calendar, data.exceptions, first, day)
     board = service_days.departure_board(data.trips, data.stop_times, dates, day)
     the_day = literal_table(spark, [(day,)], "day date")
     store.commit({"departure_board": upsert(board.withColumn("day", F.lit(day)), the_day)})
