@@ -17,7 +17,7 @@ from tests.support import (
     write_table,
 )
 from tripweave.streaming import jobs
-from tripweave.streaming.batches import Pace
+from tripweave.streaming.batches import CheckpointError, Pace
 
 STREAMED_TABLES = {
     "stream_feed_refresh": "feed_archives",
@@ -91,3 +91,18 @@ def test_a_late_report_joins_two_sessions(spark, tmp_path):
     sessions = jobs.stream_vehicle_sessions(spark, deliver(tmp_path, (30, 0), (0, 0)), output)
     spans = [(f"{start:%H:%M}", f"{end:%H:%M}", n) for _, start, end, n, _ in rows_of(sessions)]
     assert sorted(spans) == [("08:00", "09:00", 3), ("09:31", "09:31", 1)]
+
+
+@pytest.mark.parametrize("checkpoint", ["new", "foreign", "outdated"])
+def test_a_checkpoint_that_does_not_fit_the_output_is_refused(spark, tmp_path, checkpoint):
+    output, moved = tmp_path / "out", tmp_path / "moved"
+    jobs.stream_update_landing(spark, deliver(tmp_path, (0, 0)), output)
+    if checkpoint == "foreign":
+        jobs.stream_update_landing(spark, str(tmp_path), tmp_path / "other")
+        shutil.copytree(tmp_path / "other" / "_checkpoint", moved / "_checkpoint")
+    if checkpoint == "outdated":
+        shutil.copytree(output / "_checkpoint", moved / "_checkpoint")
+        jobs.stream_update_landing(spark, deliver(tmp_path, (1, 0)), output)
+    shutil.copytree(output, moved, ignore=shutil.ignore_patterns("_checkpoint"), dirs_exist_ok=True)
+    with pytest.raises(CheckpointError):
+        jobs.stream_update_landing(spark, deliver(tmp_path, (2, 0)), moved)

@@ -7,15 +7,17 @@ its changes are committed together with its number, so a replayed batch is skipp
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripweave.operators.joins import stack
 from tripweave.schemas import empty_table
+from tripweave.storage import files
 from tripweave.storage.scratch import materialize, scratch_scope
 from tripweave.storage.store import Change, TableStore
 
@@ -33,14 +35,30 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_query(writer: DataStreamWriter, checkpoint_dir: str, pace: Pace) -> None:
-    """Start or resume a stream, and wait until it ends."""
+class CheckpointError(Exception):
+    """A checkpoint does not belong to the output beside it, so going on would lose rows."""
+
+
+def run_query(spark: SparkSession, writer: DataStreamWriter, root: str, pace: Pace) -> None:
+    """Start or resume the stream whose output and checkpoint lie in `root`, and wait until it ends.
+
+    Batch numbers mean something only within one checkpoint, so the output remembers its stream's id
+    and refuses any other before a file is read.
+    """
+    checkpoint, owner_file = f"{root}/_checkpoint", f"{root}/_stream_id"
+    owner = files.read_text(spark, owner_file) if files.exists(spark, owner_file) else None
+    if owner or files.matches(spark, f"{checkpoint}/commits/[0-9]*"):
+        metadata = files.matches(spark, f"{checkpoint}/metadata")
+        if [owner] != [json.loads(files.read_text(spark, path))["id"] for path in metadata]:
+            raise CheckpointError(f"{root} was not written under the checkpoint that is there now")
     if pace.poll_s:
         writer = writer.trigger(processingTime=f"{pace.poll_s} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", checkpoint_dir).start()
+    query = writer.option("checkpointLocation", checkpoint).start()
     try:
+        if owner is None:
+            files.create_text(spark, owner_file, query.id)
         query.awaitTermination()
     finally:
         query.stop()
@@ -55,24 +73,30 @@ def apply_stream(
     """Commit the changes of each batch to a folder that belongs to this stream alone."""
     spark = stream.sparkSession
     store = TableStore(spark, output_dir)
+    planned, ahead = (
+        files.exists(spark, f"{store.root}/_checkpoint/{entry}")
+        for entry in (f"offsets/{store.batch_id}", f"commits/{store.batch_id + 1}")
+    )
+    if ahead or (store.batch_id >= 0 and not planned):
+        raise CheckpointError(f"the checkpoint in {store.root} is not at batch {store.batch_id}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.batch_id:
             with scratch_scope(spark):
                 store.commit(changes_for(store, batch), batch_id)
 
-    run_query(stream.writeStream.foreachBatch(apply), f"{store.root}/_checkpoint", pace)
+    run_query(spark, stream.writeStream.foreachBatch(apply), store.root, pace)
     if not store.tables:
         store.commit(changes_for(store, empty_table(spark, stream.schema)))
     return store
 
 
-def on_same_dates(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows on the batch's dates, as a filter that skips the files of other dates."""
+def same_dates(batch: DataFrame, column: str) -> Column:
+    """A filter for the batch's dates, with which a store skips the files of all others."""
     # One value per calendar day is collected, however large the batch.
     dates = [row[0] for row in batch.select(column).distinct().collect()]
     known = F.col(column).isin([date for date in dates if date is not None])
-    return stored.where(known | F.col(column).isNull() if None in dates else known)
+    return known | F.col(column).isNull() if None in dates else known
 
 
 def first_deliveries(store: TableStore, batch: DataFrame, by_date: str, *logs: str) -> DataFrame:
@@ -81,5 +105,5 @@ def first_deliveries(store: TableStore, batch: DataFrame, by_date: str, *logs: s
     seen = [store.read(log).select(by_date, "update_id") for log in logs if log in store.tables]
     if not seen:
         return updates
-    recent = on_same_dates(stack(seen), batch, by_date).select("update_id")
+    recent = stack(seen).where(same_dates(batch, by_date)).select("update_id")
     return materialize(updates.join(recent, "update_id", "left_anti").select(*batch.columns))

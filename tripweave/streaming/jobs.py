@@ -45,7 +45,7 @@ def stream_trip_stops(
     fact = trip_stops(**standing, stop_times=stage("stop_times", arriving))
     root = output_dir or scratch_path(spark)
     table = f"{root}/fct_trip_stops"
-    run_query(fact.writeStream.format("parquet").option("path", table), f"{root}/_checkpoint", pace)
+    run_query(spark, fact.writeStream.format("parquet").option("path", table), root, pace)
     return spark.read.schema(fact.schema).parquet(table)
 
 

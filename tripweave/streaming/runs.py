@@ -10,7 +10,7 @@ from tripweave.operators.joins import lookup, matching
 from tripweave.operators.ordered import Groups, following, row_number, running_sum
 from tripweave.realtime.observations import GIVES_DELAY, LATE_S, REPORT_ORDER, RUN
 from tripweave.storage.store import TableStore, append, upsert
-from tripweave.streaming.batches import Changes, first_deliveries, on_same_dates
+from tripweave.streaming.batches import Changes, first_deliveries, same_dates
 from tripweave.timetable.calls import trip_routes
 
 STATUS = "trip_status"
@@ -108,5 +108,5 @@ def _with_stored(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
     """`rows` together with what `table` holds for the same runs."""
     if table not in store.tables:
         return rows
-    stored = on_same_dates(store.read(table), rows, "service_date").select(*rows.columns)
+    stored = store.read(table, same_dates(rows, "service_date")).select(*rows.columns)
     return rows.unionByName(matching(stored, rows, *RUN))

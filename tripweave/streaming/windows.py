@@ -9,7 +9,7 @@ from tripweave.operators.joins import lookup, matching
 from tripweave.realtime.observations import GIVES_DELAY, LATE_S
 from tripweave.storage.scratch import materialize
 from tripweave.storage.store import TableStore, append, upsert
-from tripweave.streaming.batches import Changes, first_deliveries, on_same_dates
+from tripweave.streaming.batches import Changes, first_deliveries, same_dates
 from tripweave.timetable.calls import trip_routes
 
 WINDOWS = "route_delay_windows"
@@ -38,7 +38,7 @@ def window_changes(store: TableStore, batch: DataFrame, trips: DataFrame) -> Cha
     )
     if WINDOWS in store.tables:
         added = materialize(added)
-        stored = on_same_dates(store.read(WINDOWS), added, "window_date")
+        stored = store.read(WINDOWS, same_dates(added, "window_date"))
         earlier = lookup(stored, added.select(*_WINDOW), _WINDOW, "left_semi", match_nulls=True)
         totals = _add_up(added.unionByName(earlier))
     return {
