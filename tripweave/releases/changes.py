@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripweave.functions.fingerprint import fingerprint
 from tripweave.operators.joins import lookup, side_by_side, stack
 from tripweave.releases.sequence import with_neighbours
 from tripweave.schemas import FEED_COLUMNS
@@ -18,43 +19,40 @@ RECORD_IDS = {"routes": "route_id", "stops": "stop_id", "trips": "trip_id", "sto
 def record_changes(unpacked: Unpacked) -> DataFrame:
     """The records added, removed or changed by each release of each table.
 
-    Every row is entered into two comparisons, as the new side of its own release and the old side
-    of the next. Grouping equal rows then shows the ones that only one side has, which is exact and
-    needs neither hashes nor a list of a record's rows.
+    A record's distinct rows are reduced to one fingerprint per release. Only that is entered into
+    the two comparisons, as the new side of its own release and the old side of the next.
     """
     usable = unpacked.members.where("status = 'ok'")
     releases = materialize(with_neighbours(usable, ["table_name"]))
-    changes = stack(_table_changes(unpacked, releases, table) for table in RECORD_IDS)
-    return lookup(changes, releases, ["archive_id", "table_name"]).select(
+    member = ["archive_id", "table_name"]
+    rows = stack(_row_hashes(unpacked, table) for table in RECORD_IDS).distinct()
+    records = rows.groupBy(*member, "record_id").agg(fingerprint("row_hash"))
+    sides = lookup(records, releases, member).selectExpr(
+        "table_name",
+        "record_id",
+        "stack(2, archive_id, fingerprint, NULL, next_archive_id, NULL, fingerprint)"
+        " AS (archive_id, new, old)",
+    )
+    change_type = F.expr(
+        "CASE WHEN max(old) IS NULL THEN 'added' WHEN max(new) IS NULL THEN 'removed' "
+        "WHEN max(old) <> max(new) THEN 'changed' END AS change_type"
+    )
+    compared = sides.where("archive_id IS NOT NULL").groupBy(*member, "record_id").agg(change_type)
+    later = releases.where("previous_archive_id IS NOT NULL")
+    return lookup(compared.where("change_type IS NOT NULL"), later, member).select(
         "feed_id", "archive_id", "previous_archive_id", "table_name", "record_id", "change_type"
     )
 
 
-def _table_changes(unpacked: Unpacked, releases: DataFrame, table: str) -> DataFrame:
-    own = releases.where(F.col("table_name") == table)
-    sides = stack(
-        [
-            own.where("previous_archive_id IS NOT NULL").selectExpr(
-                "archive_id", "archive_id AS comparison", "true AS is_new"
-            ),
-            own.where("next_archive_id IS NOT NULL").selectExpr(
-                "archive_id", "next_archive_id AS comparison", "false AS is_new"
-            ),
-        ]
-    )
-    record_id = RECORD_IDS[table]
-    change_type = F.expr(
-        "CASE WHEN NOT any(in_old) THEN 'added' WHEN NOT any(in_new) THEN 'removed' "
-        "WHEN any(in_old <> in_new) THEN 'changed' END"
-    )
-    return (
-        unpacked.rows(table, sides)
-        .where(F.col(record_id).isNotNull())
-        .groupBy("comparison", *FEED_COLUMNS[table])
-        .agg(F.expr("any(is_new) AS in_new"), F.expr("any(NOT is_new) AS in_old"))
-        .groupBy(F.col("comparison").alias("archive_id"), F.col(record_id).alias("record_id"))
-        .agg(F.lit(table).alias("table_name"), change_type.alias("change_type"))
-        .where("change_type IS NOT NULL")
+def _row_hashes(unpacked: Unpacked, table: str) -> DataFrame:
+    # Hashing skips nulls, so each value comes with a flag that says whether it is one.
+    values = [part for name in FEED_COLUMNS[table] for part in (F.isnull(name), name)]
+    identified = unpacked.parsed(table).withColumn("record_id", F.col(RECORD_IDS[table]))
+    return identified.where("record_id IS NOT NULL").select(
+        "archive_id",
+        F.lit(table).alias("table_name"),
+        "record_id",
+        F.xxhash64(*values).alias("row_hash"),
     )
 
 
