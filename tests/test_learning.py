@@ -62,6 +62,21 @@ def test_risks_of_odd_runs_are_probabilities(spark, mixed):
     assert all(0 <= row[4] <= 1 for row in rows)
 
 
+def test_a_risk_ignores_all_but_the_first_observation_of_its_own_run(spark, medium):
+    later = grouped((row[:2], row[2]) for row in observed(medium) if row[0] >= CUTOFF)
+    firsts = [(*run, min(sequences), True) for run, sequences in later.items()]
+    call = ["service_date", "trip_id", "stop_sequence"]
+    updates = Dataset(spark, medium).updates
+    marked = updates.join(spark.createDataFrame(firsts, [*call, "is_first"]), call, "left")
+    is_known = (F.col("service_date") < CUTOFF) | F.col("is_first")
+    delay = F.col("arrival_delay") + F.when(is_known, 0).otherwise(5000)
+    changed = marked.withColumn("arrival_delay", delay).select(updates.columns)
+    risks = jobs.late_finish_risk(spark, medium)
+    blind = jobs.late_finish_risk(spark, Dataset(spark, medium, trip_updates=changed))
+    assert blind.where("finished_late").count() > risks.where("finished_late").count()
+    assert_same_rows(blind.drop("finished_late"), rows_of(risks.drop("finished_late")))
+
+
 def test_run_times_of_unseen_links_beat_the_median(spark, medium, tmp_path):
     rows = rows_of(jobs.link_run_time_model(spark, medium, tmp_path))
     placed = {stop for (stop,) in stated(medium, "stop_positions", "stop_id")}
@@ -115,7 +130,8 @@ def test_fewer_kinds_of_stops_than_clusters_each_get_their_own(spark, tmp_path,
     assert len(set(labels)) == kinds and labels[:3] == labels[3:]
 
 
-def test_only_a_jam_that_several_runs_meet_becomes_an_incident(spark, tmp_path):
+@pytest.mark.parametrize("jam_s", [900, 3200, 3600, 5400])
+def test_only_a_jam_that_several_runs_meet_becomes_an_incident(spark, tmp_path, jam_s):
     rng = random.Random(9)
     stops = [(f"S{n}", None, 43.5025 + n / 200, -79.505) for n in range(12)]
     calls = [(f"T{t}", n, 28_800 + 300 * t + 60 * n) for t in range(24) for n in range(12)]
@@ -124,12 +140,15 @@ def test_only_a_jam_that_several_runs_meet_becomes_an_incident(spark, tmp_path):
     # Thirty more vehicles pass a hub within minutes, and on one day two of them happen to be late.
     stops.append(("S30", None, 44.0, -79.0))
     calls += [(f"H{t}", 30, 50_400 + 60 * t) for t in range(30)]
-    late = jam | breakdown | {(11, "H1", 30), (11, "H2", 30)}
+    late = dict.fromkeys(breakdown | {(11, "H1", 30), (11, "H2", 30)}, 900)
+    late |= dict.fromkeys(jam, jam_s)
+    # Two vehicles have clocks that are off by an hour and by a day.
+    late |= {(day, "T15", n): off for day, off in [(9, 3600), (13, 86_400)] for n in range(12)}
     updates = []
     for day in range(9, 14):
         for trip, n, at in calls:
             # The end of the line is always ten minutes late, which is no incident.
-            delay = rng.randrange(60) + 600 * (n >= 10) + 900 * ((day, trip, n) in late)
+            delay = rng.randrange(60) + 600 * (n >= 10) + late.get((day, trip, n), 0)
             when = datetime(2026, 2, day) + timedelta(seconds=at + delay)
             call = (trip, date(2026, 2, day), f"S{n}", n)
             updates.append((len(updates), *call, None, None, delay, when, when))
@@ -145,4 +164,4 @@ def test_only_a_jam_that_several_runs_meet_becomes_an_incident(spark, tmp_path):
     assert (incident.runs, incident.stops, incident.observations) == (3, 3, 9)
     assert (incident.south, incident.north) == (stops[4][2], stops[6][2])
     assert incident.duration_s == pytest.approx(720, abs=60)
-    assert incident.mean_excess_s == pytest.approx(900, abs=40)
+    assert incident.mean_excess_s == pytest.approx(jam_s, abs=40)

@@ -7,6 +7,9 @@ of one cell and one time slot that hold unusual observations are joined with all
 Such a set is an incident if it has a core: a box in which several runs are affected and make up a
 large share of all observations. One vehicle's trouble raises nothing, and neither do two late
 vehicles among the many at a hub.
+
+No delay is too large to count. One of about a whole number of hours may come from a clock that is
+set wrongly, so it counts only where another run is affected too.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripweave.functions.clock import HOUR_S
 from tripweave.functions.geo import METRES_PER_DEGREE, grid_cell
 from tripweave.learning import delays
 from tripweave.learning.effects import MedianEffects, Term
@@ -38,11 +42,11 @@ _MAD_PER_SIGMA = 0.6745
 class IncidentRules:
     """What makes a delay unusual and a box the core of an incident, and the size of a box.
 
-    An excess beyond `max_excess_s` is taken for a clock that is off by an hour or a day.
+    An excess within `clock_tolerance_s` of whole hours needs another run to confirm it.
     """
 
     min_excess_s: int = 300
-    max_excess_s: int = 3000
+    clock_tolerance_s: int = 300
     min_sigmas: float = 4.0
     min_unusual_share: float = 0.5
     min_runs: int = 2
@@ -64,10 +68,8 @@ def rated_observations(
     scatter = quantiles.distribution(compared, _CELL, F.abs("excess_s")).agg(
         (quantiles.median() / _MAD_PER_SIGMA).alias("sigma_s")
     )
-    excess = F.col("excess_s")
     threshold = F.greatest(F.lit(rules.min_excess_s), rules.min_sigmas * F.col("sigma_s"))
-    credible = compared.where(F.abs(excess) <= rules.max_excess_s)
-    return lookup(credible, scatter, _CELL).withColumn("unusual", excess >= threshold)
+    return lookup(compared, scatter, _CELL).withColumn("unusual", F.col("excess_s") >= threshold)
 
 
 def incidents(rated: DataFrame, rules: IncidentRules) -> DataFrame:
@@ -76,9 +78,12 @@ def incidents(rated: DataFrame, rules: IncidentRules) -> DataFrame:
     affected_runs = F.count_distinct(F.when(F.col("unusual"), F.struct(*RUN)))
     share = F.count_if("unusual") / F.count("*")
     is_core = (affected_runs >= rules.min_runs) & (share >= rules.min_unusual_share)
+    hours = F.greatest(F.round(F.col("excess_s") / HOUR_S), F.lit(1))
+    is_credible = F.abs(F.col("excess_s") - hours * HOUR_S) > rules.clock_tolerance_s
+    affected = F.bool_or(F.col("unusual") & is_credible) | (affected_runs > 1)
     boxes = materialize(
         slotted.groupBy(*_BOX)
-        .agg(F.bool_or("unusual").alias("affected"), is_core.alias("is_core"))
+        .agg(affected.alias("affected"), is_core.alias("is_core"))
         .where("affected")
         .select(F.concat_ws(" ", *_BOX).alias("box"), *_BOX, "is_core")
     )

@@ -109,8 +109,26 @@ def disruption_detection(
     region: Region = DEFAULT_REGION,
 ) -> DataFrame:
     """Learn normal delays by place and time of day, and group unusual ones into incidents."""
-    data = Dataset.open(spark, source)
-    described = delays.described_observations(data.trips, data.stop_times, data.updates)
+    return _incidents(Dataset.open(spark, source), "trip_updates", rules, region)
+
+
+def corridor_disruptions(
+    spark: SparkSession,
+    source: Source,
+    rules: disruptions.IncidentRules = disruptions.DEFAULT_RULES,
+    region: Region = DEFAULT_REGION,
+) -> DataFrame:
+    """Find jams and blockages on the trunk routes, whose every run `corridor_updates` follows.
+
+    This is `disruption_detection` on a log so dense that most incidents meet several vehicles.
+    """
+    return _incidents(Dataset.open(spark, source), "corridor_updates", rules, region)
+
+
+def _incidents(
+    data: Dataset, log: str, rules: disruptions.IncidentRules, region: Region
+) -> DataFrame:
+    described = delays.described_observations(data.trips, data.stop_times, data.table(log))
     rated = disruptions.rated_observations(described, stop_positions(data.stops, region), rules)
     return disruptions.incidents(rated, rules)
 
