@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,3 +54,31 @@ def fan_out(
     visitors = visitors.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts - 1}))"))
     met = lookup(visitors.repartition(salts, *keys, "_salt"), dealt, [*keys, "_salt"])
     return lookup(*ordinary, keys, "left").unionByName(met.drop("_salt"))
+
+
+def spread_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which each of the `rows` may meet many rows of `table`.
+
+    Adaptive execution judges a key by the bytes that go into a join, and so misses one that is
+    large only coming out. Here the `rows` of an oversized key are dealt out over salts.
+    """
+    return spread_joiner(rows, keys)(table)
+
+
+def spread_joiner(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """`spread_join` of the same `rows` to one table after another, sizing the keys only once."""
+    oversized = oversized_groups(rows.dropna(subset=list(keys)), keys)
+    if oversized is None:
+        return lambda table: lookup(rows, table, keys)
+    salts = shuffle_partitions(rows.sparkSession)
+    sized = oversized.withColumn("_salts", F.lit(salts))
+
+    def with_salts(side: DataFrame, salt: str) -> DataFrame:
+        counted = lookup(side, sized, keys, "left").fillna({"_salts": 1})
+        return counted.withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    # Writing the salts fixes them, so a task that is run again sees the same ones.
+    salted = materialize(with_salts(rows, "int(rand(0) * _salts)"))
+    dealt = salted.repartition(salts, *keys, "_salt")
+    every_salt = "explode(sequence(0, _salts - 1))"
+    return lambda table: dealt.join(with_salts(table, every_salt), [*keys, "_salt"]).drop("_salt")
