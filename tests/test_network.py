@@ -2,15 +2,17 @@ import math
 import random
 import statistics
 from datetime import date
+from functools import partial
 from itertools import combinations, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import distances, grouped, metres
 from tests.support import assert_same_rows, clock, rows_of, timetable, write_dataset
 from tripweave.functions.geo import DEFAULT_REGION
-from tripweave.network import jobs, proximity
+from tripweave.network import jobs, patterns, proximity
 from tripweave.network.journeys import JourneyRules
 from tripweave.network.overlap import similar_routes
 from tripweave.network.walking import WALK_M_PER_S
@@ -77,6 +79,25 @@ def test_stations_are_exact_when_scouts_miss_links(spark, crowd):
     assert_same_rows(found, [(stop, min(distances(near, stop))) for stop in crowd])
 
 
+def test_crowded_cells_that_do_not_touch_are_compared_by_many_tasks(shuffling_spark, monkeypatch):
+    # Two rows of 200 stops, each a few metres long, that lie 56 m apart.
+    stops = {f"{y}-{n}": (43.5 + y / 2000, -79 + n / 1e7) for y in (0, 1) for n in range(200)}
+    searches, search = [], proximity.touching_clusters
+
+    def remembered(borders, spots, radius_m):
+        searches.append((borders, spots))
+        return search(borders, spots, radius_m)
+
+    monkeypatch.setattr(proximity, "touching_clusters", remembered)
+    positions = positions_of(shuffling_spark, stops)
+    found = proximity.clusters_within(positions, 50, DEFAULT_REGION, slice_stops=8)
+    assert_same_rows(found, [(stop, f"{stop[0]}-0") for stop in stops])
+    # With a wider radius every compared stop comes out of the task that compared it.
+    tasks = search(*searches[-1], 100).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in rows_of(tasks)]
+    assert sum(sizes) == 200 and len(sizes) >= 4
+
+
 @pytest.mark.parametrize("percent", [20, 50, 100])
 def test_prefix_filtering_misses_no_similar_routes(spark, percent):
     rng = random.Random(6)
@@ -98,23 +119,29 @@ def travel_times(stops: dict, runs: list[list[tuple]], rules: JourneyRules) -> l
         return math.ceil(metres(a, b) / WALK_M_PER_S)
 
     def zone_of(lat, lon):
-        return f"{math.floor(lat * 10)}:{math.floor(lon * 10)}"
+        return ":".join(str(math.floor(degrees * rules.zones_per_degree)) for degrees in (lat, lon))
 
     zones = grouped((zone_of(*spot), stop) for stop, spot in stops.items())
     access = {}
     for members in zones.values():
         centre = [statistics.fmean(stops[stop][axis] for stop in members) for axis in (0, 1)]
         access |= {stop: walk_s(stops[stop], centre) for stop in members}
+    walks = grouped(
+        (a, (b, walk_s(stops[a], stops[b])))
+        for a in stops
+        for b in stops
+        if metres(stops[a], stops[b]) <= rules.max_transfer_walk_m
+    )
     rides = [
-        (a, leaves, c, arrives + walk_s(stops[b], stops[c]))
+        (a, leaves, c, arrives + walk)
         for calls in runs
         for (a, leaves), (b, arrives) in combinations(calls, 2)
-        for c in stops
-        if metres(stops[b], stops[c]) <= rules.max_transfer_walk_m
+        for c, walk in walks[b]
     ]
     journeys = []
     for origin, start in ((zone, start) for zone in zones for start in rules.departures):
-        at, before = {stop: start + access[stop] for stop in zones[origin]}, None
+        on_foot = grouped((b, access[a] + walk) for a in zones[origin] for b, walk in walks[a])
+        at, before = {stop: start + min(times) for stop, times in on_foot.items()}, None
         while at != before:
             before = dict(at)
             for a, leaves, c, arrives in rides:
@@ -122,7 +149,7 @@ def travel_times(stops: dict, runs: list[list[tuple]], rules: JourneyRules) -> l
                     at[c] = min(arrives, at.get(c, arrives))
         for zone in zones.keys() - {origin}:
             travel = min(at.get(stop, math.inf) + access[stop] for stop in zones[zone]) - start
-            if travel <= rules.max_travel_s:
+            if travel < math.inf and travel <= (rules.max_travel_s or travel):
                 journeys.append(((origin, zone), travel))
     return [
         (*pair, len(rules.departures), len(t), min(t), float(statistics.median(t)), max(t))
@@ -130,35 +157,71 @@ def travel_times(stops: dict, runs: list[list[tuple]], rules: JourneyRules) -> l
     ]
 
 
-def test_journey_times_equal_trying_all_rides_and_walks(spark, tmp_path):
+def test_a_journey_may_be_a_walk_or_begin_with_one_into_the_next_zone(spark, tmp_path):
+    # A and B lie 100 m apart, a walk of 98 s, on either side of the edge of a zone.
+    folder = write_dataset(
+        tmp_path,
+        raw_stops=[(s, None, lat, -79.01) for s, lat in zip("ABC", (43.5996, 43.6005, 43.9))],
+        raw_trips=[("R", "now", "out", None, None), ("R", "later", "back", None, None)],
+        raw_stop_times=timetable("out", ("B", "7:30"), ("C", "8:00"))
+        + timetable("back", ("C", "7:00"), ("B", "8:00")),
+        service_exceptions=[("now", date(2026, 2, 10), "1"), ("later", date(2026, 2, 17), "1")],
+    )
+    matrix = jobs.journey_time_matrix(spark, folder, rules=JourneyRules(last_departure_s=25_200))
+    a, b, c = (f"{cell}:-1976" for cell in (1089, 1090, 1097))
+    week_s = 7 * 86_400
+    assert_same_rows(
+        matrix.select("from_zone", "to_zone", "min_travel_s"),
+        [(a, b, 98), (b, a, 98), (a, c, 3600), (b, c, 3600)]
+        + [(c, b, week_s + 3600), (c, a, week_s + 3698)],
+    )
+
+
+@pytest.mark.parametrize(
+    ("session", "section_calls", "rules"),
+    [
+        ("spark", patterns.SECTION_CALLS, JourneyRules(zones_per_degree=500)),
+        ("cramped_spark", 8, JourneyRules(max_travel_s=7200)),
+    ],
+)
+def test_journey_times_with_a_hot_trip_equal_trying_all_rides_and_walks(
+    request, tmp_path, monkeypatch, session, section_calls, rules
+):
+    build = partial(patterns.ride_network, section_calls=section_calls)
+    monkeypatch.setattr(patterns, "ride_network", build)
     rng = random.Random(8)
     towns = [(43.05 + y / 10, -79.95 + x / 10) for y in range(3) for x in range(3)]
     stops = {
         f"S{n}": (lat + rng.random() / 300, lon + rng.random() / 300)
         for n, (lat, lon) in enumerate(towns * 4)
     }
-    # The day is a Tuesday. Monday's trips reach into it with hours past 24; Sunday's do not run.
+    # The day is a Tuesday. Monday's trips reach into it with hours past 24; Sunday's come later.
     shifts = {"TUE": 0, "MON": 86_400, "SUN": 0}
     trips, stop_times, runs = [], [], []
     # Many runs share a line, at such random times that they often overtake each other.
     lines = [rng.sample(list(stops), 3) for _ in range(20)]
     for trip in map(str, range(120)):
-        service = rng.choice(list(shifts))
-        times = sorted(rng.sample(range(25_000, 40_000, 60), 3))
-        calls = list(zip(rng.choice(lines), times))
+        service = rng.choice(list(shifts)) if trip != "0" else "MON"
+        course = rng.choice(lines) if trip != "0" else sorted(rng.choices(list(stops)[:6], k=180))
+        calls = list(zip(course, sorted(rng.sample(range(25_000, 40_000, 60), len(course)))))
         trips.append(("R", service, trip, None, None))
         for n, (stop, at) in enumerate(calls):
             stop_times += [(trip, *[clock(at + shifts[service])] * 2, stop, n)] * rng.choice([1, 2])
-        runs += [calls] if service != "SUN" else []
-    year = (date(2026, 1, 1), date(2026, 12, 31))
+        days = (5, 12) if service == "SUN" else (0, 7)
+        runs += [[(stop, at + day * 86_400) for stop, at in calls] for day in days]
+    season = (date(2026, 1, 1), date(2026, 2, 22))
     weeks = {"MON": "1000000", "TUE": "0100000", "SUN": "0000001"}
     folder = write_dataset(
         tmp_path,
         raw_stops=[(stop, None, *spot) for stop, spot in stops.items()] + [("S0", None, 0.0, 0.0)],
         raw_trips=trips,
         raw_stop_times=[*stop_times, (None, "8:00:00", "8:00:00", "S1", 1)],
-        service_calendar=[(service, *days, *year) for service, days in weeks.items()],
+        service_calendar=[(service, *days, *season) for service, days in weeks.items()],
     )
-    expected = travel_times(stops, runs, JourneyRules())
-    assert {row[3] for row in expected} == {1, 2, 3}
-    assert_same_rows(jobs.journey_time_matrix(spark, folder), expected)
+    expected = travel_times(stops, runs, rules)
+    if rules.max_travel_s:
+        assert {row[3] for row in expected} == {1, 2, 3}
+    else:
+        assert max(row[-1] for row in expected) > 5 * 86_400
+    matrix = jobs.journey_time_matrix(request.getfixturevalue(session), folder, rules=rules)
+    assert_same_rows(matrix, expected)

@@ -9,36 +9,25 @@ from pyspark.sql import functions as F
 
 from tripweave.storage.scratch import iterate
 
-_ABOVE_ALL_COSTS = 1 << 48
-
 
 def least_costs(
-    start: DataFrame,
-    keys: Sequence[str],
-    expand: Callable[[DataFrame], DataFrame],
-    costs: Sequence[str] = ("cost",),
+    start: DataFrame, keys: Sequence[str], expand: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The least whole-numbered cost at which each value of `keys` can be reached from `start`.
+    """The least `cost` at which each value of `keys` can be reached from `start`.
 
     `expand` gets the best costs so far, with `improved` set where the last step changed them, and
     returns keys and costs one step further on. The search ends when a step improves nothing.
-
-    With several `costs` columns, as many separate searches share their rows, joins and shuffles. A
-    cost is null where its search has not arrived.
     """
-    least = [F.expr(f"min({cost}) AS {cost}") for cost in costs]
-    # Costs only ever fall, so their total tells whether any has changed.
-    total = " + ".join(f"coalesce({cost}, {_ABOVE_ALL_COSTS})" for cost in costs)
 
     def best_of(offers: DataFrame) -> DataFrame:
-        merged = offers.groupBy(*keys).agg(*least, F.expr("max(known_total) AS known_total"))
-        return merged.selectExpr(*keys, *costs, f"NOT known_total <=> {total} AS improved")
+        improved = F.expr("NOT max(known) <=> min(cost) AS improved")
+        return offers.groupBy(*keys).agg(F.min("cost").alias("cost"), improved)
 
     def offered(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*keys, *costs, "bigint(NULL) AS known_total")
+        return rows.selectExpr(*keys, "cost", "bigint(NULL) AS known")
 
     def step(best: DataFrame) -> DataFrame:
-        known = best.selectExpr(*keys, *costs, f"{total} AS known_total")
+        known = best.selectExpr(*keys, "cost", "cost AS known")
         return best_of(known.unionByName(offered(expand(best))))
 
     return iterate(best_of(offered(start)), step, F.bool_or("improved")).drop("improved")
