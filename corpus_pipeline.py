@@ -8,6 +8,8 @@ text; `lang`, `source` and `n_chars` may be null throughout.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tripweave.llm.line_chunks import remove_repeated_chunks
 from tripweave.llm.minhash import drop_near_duplicates
 from tripweave.llm.packing import pack_documents
 from tripweave.llm.vocabulary import Vocabulary
+from tripweave.session import build_session
 from tripweave.storage.scratch import materialize_step
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -75,3 +78,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_step(lambda rows, apply: apply(spark, rows, sf_dir), docs, stage)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source).write.parquet(arguments.output)
