@@ -70,4 +70,4 @@ def test_stop_spacing_counts_each_link_of_a_route_once(spark, tmp_path):
         raw_trips=[("R", None, trip, None, None) for trip in ("long", "short")],
         raw_stop_times=timetable("long", *course) + timetable("short", *course[:2], ("?", "9:00")),
     )
-    assert_same_rows(jobs.route_stop_spacing(spark, folder), [("R", 3, 1, 111.0, 334.0, 1112.0)])
+    assert_same_rows(jobs.route_stop_spacing(spark, folder), [("R", 3, 1, 111, 334.0, 1112)])

@@ -9,7 +9,7 @@ large share of all observations. One vehicle's trouble raises nothing, and neith
 vehicles among the many at a hub.
 
 No delay is too large to count. One of about a whole number of hours may come from a clock that is
-set wrongly, so it counts only where another run is affected too.
+set wrongly, so such delays of a single run do not carry an incident along its route.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.functions.clock import HOUR_S
+from tripweave.functions.clock import HOUR_S, interval
 from tripweave.functions.geo import METRES_PER_DEGREE, grid_cell
 from tripweave.learning import delays
 from tripweave.learning.effects import MedianEffects, Term
@@ -42,7 +42,7 @@ _MAD_PER_SIGMA = 0.6745
 class IncidentRules:
     """What makes a delay unusual and a box the core of an incident, and the size of a box.
 
-    An excess within `clock_tolerance_s` of whole hours needs another run to confirm it.
+    An excess within `clock_tolerance_s` of whole hours is sure only if another run confirms it.
     """
 
     min_excess_s: int = 300
@@ -73,19 +73,25 @@ def rated_observations(
 
 
 def incidents(rated: DataFrame, rules: IncidentRules) -> DataFrame:
-    """A row per incident, with its time span, its bounding box and what it affected."""
-    slotted = rated.withColumn("slot", F.window("reported_at", f"{rules.slot_s:d} seconds").start)
+    """A row per incident, with its time span, its bounding box and what it affected.
+
+    An observation falls into the slot in which its vehicle would normally have come, so vehicles
+    that are held together stay together, however long they are held. `first_due_at` is the earliest
+    such time, and `started_at` that of the first late report.
+    """
+    due = rated.withColumn("due_at", F.col("reported_at") - F.round("excess_s") * interval(1))
+    slotted = due.withColumn("slot", F.window("due_at", f"{rules.slot_s:d} seconds").start)
     affected_runs = F.count_distinct(F.when(F.col("unusual"), F.struct(*RUN)))
     share = F.count_if("unusual") / F.count("*")
     is_core = (affected_runs >= rules.min_runs) & (share >= rules.min_unusual_share)
     hours = F.greatest(F.round(F.col("excess_s") / HOUR_S), F.lit(1))
     is_credible = F.abs(F.col("excess_s") - hours * HOUR_S) > rules.clock_tolerance_s
-    affected = F.bool_or(F.col("unusual") & is_credible) | (affected_runs > 1)
+    is_sure = F.bool_or(F.col("unusual") & is_credible) | (affected_runs > 1)
     boxes = materialize(
         slotted.groupBy(*_BOX)
-        .agg(affected.alias("affected"), is_core.alias("is_core"))
+        .agg(F.expr("any(unusual) AS affected"), is_core.alias("is_core"), is_sure.alias("is_sure"))
         .where("affected")
-        .select(F.concat_ws(" ", *_BOX).alias("box"), *_BOX, "is_core")
+        .select(F.concat_ws(" ", *_BOX).alias("box"), *_BOX, "is_core", "is_sure")
     )
     linked = connected_components(_touching(boxes, rules.slot_s))
     labelled = with_component(boxes, "box", linked, "incident_id")
@@ -108,17 +114,20 @@ def incidents(rated: DataFrame, rules: IncidentRules) -> DataFrame:
         F.count("*").alias("observations"),
         F.avg("excess_s").alias("mean_excess_s"),
         F.max("arrival_delay").alias("peak_delay_s"),
+        F.min("due_at").alias("first_due_at"),
     )
 
 
 def _touching(boxes: DataFrame, slot_s: int) -> DataFrame:
-    """Pairs of boxes that are at most one step apart in time and on the map."""
+    """Pairs of boxes at most one step apart in time and on the map, unless neither `is_sure`."""
     steps = [step for step in itertools.product((-1, 0, 1), repeat=3) if step > (0, 0, 0)]
     moved = boxes.selectExpr("*", f"inline(array({', '.join(map(str, steps))})) AS (dt, dy, dx)")
     beside = moved.selectExpr(
         "box AS other_box",
+        "is_sure AS other_is_sure",
         f"slot + dt * INTERVAL {slot_s:d} SECONDS AS slot",
         "cell_y + dy AS cell_y",
         "cell_x + dx AS cell_x",
     )
-    return boxes.join(beside, list(_BOX)).select("box", "other_box")
+    pairs = boxes.join(beside, list(_BOX)).where("is_sure OR other_is_sure")
+    return pairs.select("box", "other_box")
