@@ -14,8 +14,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripweave.operators.joins import lookup, stack
-from tripweave.storage.scratch import materialize, materialize_counted, materialize_measured
+from tripweave.operators.joins import lookup
+from tripweave.storage.files import make_folder
+from tripweave.storage.scratch import iterate, materialize, materialize_counted, scratch_path
 
 # A side waits if it has more links to follow than this, which is far more than the other side has.
 _AFFORDABLE_LINKS = "64 + 4 * least(forward_links, backward_links)"
@@ -67,14 +68,15 @@ def _random_shortest_paths(ends: DataFrame, links: DataFrame, seed: int) -> Data
     reached = lookup(origins, degrees, place, "left").selectExpr(
         "pair", *place, "1D AS ways", "array(stop_id) AS path", "coalesce(pending, 0) AS pending"
     )
-    found = []
-    while True:
-        reached = materialize(reached)
-        searches, unfinished = materialize_measured(_assess(reached, seed), F.count_if("goes_on"))
-        found.append(searches.where("path IS NOT NULL").select("path"))
-        if not unfinished:
-            return stack(found)
-        reached = _advance(reached, searches.where("goes_on").drop("path"), steps, seed)
+    spark, found = ends.sparkSession, scratch_path(ends.sparkSession)
+
+    def step(reached: DataFrame) -> DataFrame:
+        searches = materialize(_assess(reached, seed))
+        searches.where("path IS NOT NULL").select("path").write.parquet(found, mode="append")
+        return _advance(reached, searches.where("goes_on").drop("path"), steps, seed)
+
+    iterate(reached, step, F.count("*") > 0)
+    return spark.read.schema("path array<string>").parquet(make_folder(spark, found))
 
 
 def _assess(reached: DataFrame, seed: int) -> DataFrame:
