@@ -152,6 +152,8 @@ class TableStore:
         beyond = 1
         while not is_absent(beyond):
             beyond *= 2
+        if beyond == 1 and files.matches(self.spark, f"{self.root}/_commits/*.json"):
+            raise FileNotFoundError(f"the first commits in {self.root} have been removed")
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
 
     def _record(self, changed: Sequence[TableState], batch_id: int) -> None:
