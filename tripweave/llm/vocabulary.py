@@ -18,6 +18,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -39,7 +40,7 @@ _UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
 _MARKER = " ~"
 _SPACED_WORD = re.compile(rf" [^\s~{_WORD_MARK}]+")
 
-_REMEMBERED_BYTES = 8 << 20
+_REMEMBERED_BYTES = 32 << 20
 _PIECES_PER_CALL = 2048
 _WORDS_PER_RUN = 32
 
@@ -64,26 +65,34 @@ class Vocabulary:
 
 
 class _Memo:
-    """A function of a batch of pieces that remembers its results, up to a fixed size."""
+    """A function from pieces to bytes that remembers its results, up to a fixed size.
 
-    def __init__(self, compute: Callable[[list[str]], list]):
+    They are kept in two Arrow arrays, which take a fraction of the room of a dictionary.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], list[bytes]]):
         self._compute = compute
-        self._known: dict[bytes, object] = {}
-        self._size = 0
-
-    def __call__(self, distinct: pa.Array) -> list:
-        if self._size > _REMEMBERED_BYTES:
-            self._known, self._size = {}, 0
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._known.get, pieces))
-        unknown = [place for place, result in enumerate(results) if result is None]
-        for first in range(0, len(unknown), _PIECES_PER_CALL):
-            places = unknown[first : first + _PIECES_PER_CALL]
-            texts = [pieces[place].decode(errors="replace") for place in places]
-            self._size += sum(map(len, texts))
-            for place, result in zip(places, self._compute(texts)):
-                results[place] = self._known[pieces[place]] = result
-        return results
+        self.forget()
+
+    def forget(self) -> None:
+        self._pieces = self._results = pa.array([], pa.large_binary())
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        if self._pieces.nbytes + self._results.nbytes > _REMEMBERED_BYTES:
+            self.forget()
+        places = np.full(len(distinct) + 1, -1)
+        asked_as = pc.index_in(self._pieces, distinct).fill_null(len(distinct)).to_numpy()
+        places[asked_as] = np.arange(len(self._pieces))
+        unknown = np.flatnonzero(places[:-1] < 0)
+        places[unknown] = len(self._pieces) + np.arange(len(unknown))
+        new, results = distinct.take(unknown), [self._results]
+        for first in range(0, len(new), _PIECES_PER_CALL):
+            pieces = new.slice(first, _PIECES_PER_CALL).to_numpy(zero_copy_only=False)
+            computed = self._compute([piece.decode(errors="replace") for piece in pieces])
+            results.append(pa.array(computed, pa.large_binary()))
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._results = pa.concat_arrays(results)
+        return self._results.take(places[:-1])
 
 
 class Encoder(ABC):
@@ -94,24 +103,23 @@ class Encoder(ABC):
     def __init__(self) -> None:
         self._ends_space = _space_endings()
         [self._marker] = self._encode([_MARKER])
-        self._lengths = _Memo(lambda pieces: [len(ids) // 4 for ids in self._packed_ids(pieces)])
         self._ids = _Memo(self._packed_ids)
         probe = Texts.of(pa.array([_PROBE]))
         [whole] = self._encode([self._prepared(probe).data.tobytes().decode()])
         if self.ids(probe)[0].tolist() != whole:
-            self._cut_before, self._ids = b"", _Memo(self._packed_ids)
+            self._cut_before = b""
+            self._ids.forget()
 
     def lengths(self, texts: Texts) -> np.ndarray:
         """The number of tokens in each text."""
         pieces, bounds = self._pieces(texts)
-        lengths = np.array(self._lengths(pieces.dictionary), np.int64)
+        lengths = pc.binary_length(self._ids(pieces.dictionary)).to_numpy() // 4
         return sums(lengths[pieces.indices.to_numpy()], bounds)
 
     def ids(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and each text's bounds among them."""
         pieces, bounds = self._pieces(texts)
-        distinct = pa.array(self._ids(pieces.dictionary), pa.large_binary())
-        packed = Texts.of(distinct.take(pieces.indices))
+        packed = Texts.of(self._ids(pieces.dictionary).take(pieces.indices))
         return packed.data.view(np.uint32), packed.bounds[bounds] // 4
 
     @abstractmethod
