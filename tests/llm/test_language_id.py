@@ -11,7 +11,7 @@ from tripweave.llm import gru, jobs
 from tripweave.llm.arrays import Texts
 from tripweave.llm.language_id import Training, fit_language_model, identify_languages
 
-QUICK = Training(max_per_language=10, hidden=8, window=24, steps=60)
+QUICK = Training(max_examples=20, hidden=8, window=24, steps=60)
 
 
 def syllables(seed: int, n_words: int, forward: bool) -> str:

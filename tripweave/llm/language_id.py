@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.llm import gru
@@ -26,6 +26,8 @@ from tripweave.llm.arrays import (
     run_bounds,
 )
 from tripweave.llm.documents import doc_id
+from tripweave.operators.joins import lookup
+from tripweave.storage.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -37,13 +39,13 @@ _WINDOWS_PER_PASS = 1024
 class Training:
     """How the network is fitted.
 
-    The sample is an excerpt of up to `excerpt_chars` from each of at most `max_per_language` texts
-    of a language, and `max_examples` in all, whatever the size of the corpus. Each of the `steps`
-    learns from `batch` windows of `window` bytes, with all languages equally likely. Corpora with
-    dozens of languages need more `hidden` units and more steps.
+    The sample is an excerpt of up to `excerpt_chars` from each of about `per_language` texts of a
+    language, and at most `max_examples` in all, whatever the size of the corpus. Each of the
+    `steps` learns from `batch` windows of `window` bytes, with all languages equally likely.
+    Corpora with dozens of languages need more `hidden` units and more steps.
     """
 
-    max_per_language: int = 900
+    per_language: int = 1000
     max_examples: int = 20_000
     excerpt_chars: int = 512
     hidden: int = 16
@@ -82,7 +84,7 @@ def fit_language_model(
     """Learn from `text` and `lang`. Rows without a language or a letter teach nothing.
 
     The sample is chosen by hashes of the texts, so it does not depend on ids or on row order, and
-    a repeated text counts once. The result is None if there is nothing to learn from.
+    holds no text twice. The result is None if there is nothing to learn from.
     """
     examples = _sample(labelled, training).toArrow()
     if not len(examples):
@@ -134,16 +136,21 @@ def _has_letter() -> Column:
 
 
 def _sample(labelled: DataFrame, training: Training) -> DataFrame:
-    """`lang`, `rank` and an excerpt as `text`. Tasks cut their rows to the top before shuffling."""
-    key = F.xxhash64(F.lit(training.seed), "text")
+    """`lang`, `rank` and an excerpt as `text`, for the texts with each language's least hashes.
+
+    Hashes are uniform, so a hash and its language's count give its rank closely enough, and no
+    language has to be gathered and sorted.
+    """
+    labelled = labelled.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
+    counts = materialize(labelled.groupBy("lang").count())
+    key = F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), "text"), 1)
     spare = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0))
-    excerpt = F.substring("text", F.pmod(key, spare + 1).cast("int") + 1, training.excerpt_chars)
+    excerpt = F.substring("text", (key % (spare + 1)).cast("int") + 1, training.excerpt_chars)
     return (
-        labelled.where(F.col("lang").isNotNull() & _has_letter())
-        .select(F.col("lang").cast("string"), key, excerpt.cast("binary"))
-        .toDF("lang", "key", "text")
-        .withColumn("rank", F.dense_rank().over(Window.partitionBy("lang").orderBy("key")))
-        .where(F.col("rank") <= training.max_per_language)
+        lookup(labelled, counts, "lang")
+        .withColumn("rank", key / 2.0**63 * F.col("count"))
+        .where((F.col("rank") <= training.per_language) & _has_letter())
+        .select("lang", "rank", excerpt.cast("binary").alias("text"))
         .distinct()
         .orderBy("rank", "lang")
         .limit(training.max_examples)
