@@ -82,7 +82,9 @@ def remove_repeated_chunks(
         return pa.array(map(_other_lines, texts.to_pylist(), merged_spans(spans)), pa.binary())
 
     original = F.col("text")
-    shortened = remainder(F.when(F.col("spans").isNotNull(), original), "spans")
+    # Unless it is marked so, a later filter on the text would run the function a second time.
+    once = remainder.asNondeterministic()
+    shortened = once(F.when(F.col("spans").isNotNull(), original), "spans")
     cut = with_spans(rows, removed, "left").withColumn("left", F.coalesce(shortened, original))
     columns = {name: F.col("others")[name] for name in docs.columns if name.lower() not in _REPORT}
     columns["text"] = F.col("left").cast("string")
