@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import grouped
-from tests.support import assert_same_rows, clock, rows_of, stated, timetable, write_dataset
+from tests.support import (
+    assert_same_rows,
+    clock,
+    rows_of,
+    run_all,
+    stated,
+    timetable,
+    write_dataset,
+)
 from tripweave.learning import jobs, run_times
 from tripweave.sources.dataset import Dataset
 from tripweave.storage.store import TableStore
@@ -130,8 +138,21 @@ def test_fewer_kinds_of_stops_than_clusters_each_get_their_own(spark, tmp_path,
     assert len(set(labels)) == kinds and labels[:3] == labels[3:]
 
 
-@pytest.mark.parametrize("jam_s", [900, 3200, 3600, 5400])
-def test_only_a_jam_that_several_runs_meet_becomes_an_incident(spark, tmp_path, jam_s):
+JAM_LENGTHS_S = (900, 3200, 3600, 5400)
+
+
+@pytest.fixture(scope="module")
+def jam_outcomes(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("jams")
+    return run_all(JAM_LENGTHS_S, lambda jam_s: check_jam(spark, root / str(jam_s), jam_s))
+
+
+@pytest.mark.parametrize("jam_s", JAM_LENGTHS_S)
+def test_only_a_jam_that_several_runs_meet_becomes_an_incident(jam_outcomes, jam_s):
+    jam_outcomes[jam_s].result()
+
+
+def check_jam(spark, tmp_path, jam_s):
     rng = random.Random(9)
     stops = [(f"S{n}", None, 43.5025 + n / 200, -79.505) for n in range(12)]
     calls = [(f"T{t}", n, 28_800 + 300 * t + 60 * n) for t in range(24) for n in range(12)]
