@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripweave.llm import jobs
-from tripweave.llm.multi_index import Codebooks
+from tripweave.llm.multi_index import Codebooks, InvertedLists
 from tripweave.llm.neighbours import Layout, VectorIndex, nearest_neighbours
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
@@ -49,6 +49,12 @@ def test_the_heap_yields_every_cell_by_summed_distance():
     assert list(codebooks.traverse(query)) == codebooks.cells(nearest_first).tolist()
 
 
+def test_a_shard_may_lack_the_cells_at_its_edges():
+    lists = InvertedLists(np.array([10, 11]), np.array([3, 4]), np.array([[1.0], [2.0]]))
+    [(places, scores)] = lists.search(np.array([0]), np.array([[1.0]]), [np.array([2, 4, 5])], 5)
+    assert (lists.ids[places].tolist(), scores.tolist()) == ([11], [2.0])
+
+
 def test_recall_on_the_sample_embeddings(spark, data_dir):
     rows = pq.read_table(data_dir / "sf0.1" / "embeddings.parquet").to_pylist()
     vectors = {row["vec_id"]: np.array(row["embedding"]) for row in rows}

@@ -80,9 +80,7 @@ class InvertedLists:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, the places and scores of the `k` best other entries in its cells."""
         listed = self.cells[self._bounds[:-1]]
-        visits = np.zeros((len(listed), len(queries)), bool)
-        for query, cells in enumerate(probes):
-            visits[np.searchsorted(listed, cells), query] = True
+        visits = np.stack([np.isin(listed, cells) for cells in probes], axis=1)
         scores = np.full((len(queries), len(self.ids)), -np.inf)
         for visitors, (first, end) in zip(visits, pairwise(self._bounds)):
             scores[visitors, first:end] = queries[visitors] @ self._vectors[first:end].T
