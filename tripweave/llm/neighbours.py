@@ -26,6 +26,7 @@ from tripweave.session import shuffle_partitions
 from tripweave.storage.scratch import materialize, materialize_counted, materialize_measured
 
 _QUERIES_PER_PASS = 256
+_MIN_SHARD_ROWS = 512
 _HIT = "query_id long, vec_id long, cell long, score double"
 
 logger = logging.getLogger(__name__)
@@ -37,14 +38,15 @@ class Layout:
 
     The codebooks are fitted to at most `sample_rows` vectors, and have as many centroids as give
     about `cell_rows` entries a cell, up to `max_centroids`. Every vector is indexed. A task holds a
-    shard of about `shard_rows` entries and a block of about `block_rows` queries.
+    shard of up to about `shard_rows` entries and a block of up to about `block_rows` queries. An
+    index too small to fill the shuffle partitions with such shards gets smaller ones.
     """
 
     sample_rows: int = 16_384
     cell_rows: int = 16
     max_centroids: int = 1024
     shard_rows: int = 8192
-    block_rows: int = 1024
+    block_rows: int = 8192
     seed: int = 0
 
 
@@ -73,12 +75,14 @@ class VectorIndex:
         counts = entries.groupBy("cell").count().toArrow()
         sizes = np.zeros(codebooks.size**2, np.int64)
         sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+        even_share = self.size // shuffle_partitions(entries.sparkSession) + 1
+        shard_rows = self._shard_rows = min(layout.shard_rows, max(even_share, _MIN_SHARD_ROWS))
 
         @F.arrow_udf("long")
         def shard(cells: pa.Array, salts: pa.Array) -> pa.Array:
             cells = cells.to_numpy()
             places = bounds_of(sizes)[cells] + salts.to_numpy() % sizes[cells]
-            return pa.array(places // layout.shard_rows)
+            return pa.array(places // shard_rows)
 
         self.entries = entries.withColumn("shard", shard("cell", F.xxhash64("vec_id")))
         self._layout, self._width, self._codebooks, self._sizes = layout, width, codebooks, sizes
@@ -139,7 +143,7 @@ class VectorIndex:
     def _visits(self, queries: DataFrame, depth: int) -> DataFrame:
         """A row for each query and `shard`, with the `cells` to visit there."""
         codebooks, sizes, width = self._codebooks, self._sizes, self._width
-        shard_rows = self._layout.shard_rows
+        shard_rows = self._shard_rows
 
         def route(batches: Batches) -> Iterator[tuple]:
             listed, bounds = sizes.tolist(), bounds_of(sizes)
