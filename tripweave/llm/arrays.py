@@ -41,8 +41,10 @@ def map_batches(
         for columns in task(batches):
             arrays = [pa.array(c, field.type) for c, field in zip(columns, fields, strict=True)]
             yield from pa.table(arrays, schema=fields).to_batches()
-            # Workers are reused, and Arrow would keep for good the most memory that it ever took.
             pa.default_memory_pool().release_unused()
+        # Workers are reused, and would keep for good the most memory that they ever took.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(typed, schema)
 

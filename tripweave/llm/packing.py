@@ -11,16 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.llm.arrays import (
-    BATCH_BYTES,
-    Batches,
-    Texts,
-    balanced,
-    bounds_of,
-    map_batches,
-    owners,
-    ranges,
-)
+from tripweave.llm.arrays import Batches, Texts, balanced, bounds_of, map_batches, owners, ranges
 from tripweave.llm.bins import pack
 from tripweave.llm.documents import doc_id, text_bytes
 from tripweave.llm.vocabulary import Vocabulary
@@ -91,7 +82,7 @@ def _pieces(
 ) -> DataFrame:
     def cut(batches: Batches) -> Iterator[list]:
         encoder = vocabulary.encoder()
-        for batch in balanced(batches, 2 * BATCH_BYTES):
+        for batch in balanced(batches):
             ids, bounds = encoder.ids(Texts.of(batch["text"]))
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
             totals = np.diff(bounds) + 1

@@ -65,19 +65,18 @@ class Vocabulary:
 
 
 class _Memo:
-    """A function from pieces to bytes that remembers its results, up to a fixed size.
+    """The results of a function from pieces to bytes, remembered up to a fixed size.
 
     They are kept in two Arrow arrays, which take a fraction of the room of a dictionary.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list[bytes]]):
-        self._compute = compute
+    def __init__(self) -> None:
         self.forget()
 
     def forget(self) -> None:
         self._pieces = self._results = pa.array([], pa.large_binary())
 
-    def __call__(self, distinct: pa.Array) -> pa.Array:
+    def get(self, distinct: pa.Array, compute: Callable[[list[str]], list[bytes]]) -> pa.Array:
         if self._pieces.nbytes + self._results.nbytes > _REMEMBERED_BYTES:
             self.forget()
         places = np.full(len(distinct) + 1, -1)
@@ -88,7 +87,7 @@ class _Memo:
         new, results = distinct.take(unknown), [self._results]
         for first in range(0, len(new), _PIECES_PER_CALL):
             pieces = new.slice(first, _PIECES_PER_CALL).to_numpy(zero_copy_only=False)
-            computed = self._compute([piece.decode(errors="replace") for piece in pieces])
+            computed = compute([piece.decode(errors="replace") for piece in pieces])
             results.append(pa.array(computed, pa.large_binary()))
         self._pieces = pa.concat_arrays([self._pieces, new])
         self._results = pa.concat_arrays(results)
@@ -103,23 +102,24 @@ class Encoder(ABC):
     def __init__(self) -> None:
         self._ends_space = _space_endings()
         [self._marker] = self._encode([_MARKER])
-        self._ids = _Memo(self._packed_ids)
+        self._memo = _Memo()
         probe = Texts.of(pa.array([_PROBE]))
         [whole] = self._encode([self._prepared(probe).data.tobytes().decode()])
         if self.ids(probe)[0].tolist() != whole:
             self._cut_before = b""
-            self._ids.forget()
+            self._memo.forget()
 
     def lengths(self, texts: Texts) -> np.ndarray:
         """The number of tokens in each text."""
         pieces, bounds = self._pieces(texts)
-        lengths = pc.binary_length(self._ids(pieces.dictionary)).to_numpy() // 4
+        distinct = self._memo.get(pieces.dictionary, self._packed_ids)
+        lengths = pc.binary_length(distinct).to_numpy() // 4
         return sums(lengths[pieces.indices.to_numpy()], bounds)
 
     def ids(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and each text's bounds among them."""
         pieces, bounds = self._pieces(texts)
-        packed = Texts.of(self._ids(pieces.dictionary).take(pieces.indices))
+        packed = Texts.of(self._memo.get(pieces.dictionary, self._packed_ids).take(pieces.indices))
         return packed.data.view(np.uint32), packed.bounds[bounds] // 4
 
     @abstractmethod
