@@ -3,7 +3,8 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -111,5 +112,49 @@ def test_a_group_names_all_its_occurrences(spark):
     ]
 
 
+def test_a_long_copy_is_one_group_across_a_commoner_passage_within_it(spark):
+    head, notice, tail = prose(1, 2000), prose(2, 400), prose(3, 2000)
+    copied = f"{head}<{notice}>{tail}"
+    rows = [(1, copied), (2, f"##{copied}#"), (3, f"[{notice}]"), (4, None), (5, "")]
+    found = repeat_groups(documents(spark, [*rows, rows[0], (None, copied)]))
+    inner = (1, len(head) + 1, len(notice))
+    assert sorted(found.collect()) == [
+        (1, 0, len(copied), 1, 0),
+        (1, 0, len(copied), 2, 2),
+        (*inner, 1, len(head) + 1),
+        (*inner, 2, len(head) + 3),
+        (*inner, 3, 1),
+    ]
+
+
+@pytest.mark.parametrize("max_variants", [3, 10_000])
+def test_groups_are_maximal_whole_and_hold_every_repeated_window(cramped_spark, max_variants):
+    chance = random.Random(0)
+    parts = ["".join(chance.choices("ab", k=chance.randint(5, 70))) for _ in range(12)]
+    texts = ["a" * 80, *("".join(chance.choices(parts, k=n % 5)) for n in range(40))]
+
+    def places(passage):
+        starts = ((n, at) for n, text in enumerate(texts) for at in range(len(text)))
+        return {(n, at) for n, at in starts if texts[n].startswith(passage, at)}
+
+    def extended(passage):
+        found = places(passage)
+        behind = commonprefix([texts[n][:at][::-1] for n, at in found])
+        return behind[::-1] + commonprefix([texts[n][at:] for n, at in found])
+
+    groups = defaultdict(list)
+    found = repeat_groups(documents(cramped_spark, enumerate(texts)), 14, max_variants)
+    for first_id, first_start, length, *place in sorted(found.collect()):
+        group = groups[texts[first_id][first_start : first_start + length]]
+        group.append(tuple(place))
+        assert group[0] == (first_id, first_start)
+    for passage, group in groups.items():
+        assert len(group) > 1 and group == sorted(places(passage))
+        assert extended(passage) == passage
+    windows = Counter(text[at : at + 14] for text in texts for at in range(len(text) - 13))
+    assert {extended(window) for window, count in windows.items() if count > 1} <= groups.keys()
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
+    assert repeat_groups(documents(spark, [])).count() == 0

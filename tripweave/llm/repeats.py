@@ -9,7 +9,7 @@ therefore split by minimizer, and each part is built and scanned on its own (see
 3. The variants of each minimizer give its maximal repeats, each with all the variants that hold it.
 
 A repeat is thus maximal within its segments, and a longer passage is a chain of overlapping
-repeats.
+repeats. That is enough to remove it. To report it, the chain is joined (see `passages`).
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from tripweave.llm.arrays import (
     run_bounds,
 )
 from tripweave.llm.documents import doc_id, one_per_id, text_bytes
+from tripweave.llm.passages import whole_passages
 from tripweave.llm.spans import merged_spans, read_spans, with_spans, without
 from tripweave.llm.suffix_array import enhanced_suffix_array, maximal_repeats
 from tripweave.operators.joins import lookup
@@ -76,16 +77,26 @@ def remove_repeats(
 def repeat_groups(
     docs: DataFrame, min_length: int = 100, max_variants: int = MAX_VARIANTS
 ) -> DataFrame:
-    """All occurrences of the repeats in documents with unique ids.
+    """Maximal repeats of at least `min_length` bytes, however long, with all their occurrences.
 
     A group is named by `first_doc_id`, `first_start` and `length`, and has a row for each `doc_id`
-    and `start` at which it occurs.
+    and `start` at which it occurs. One byte more on either side would lose it an occurrence. For
+    any `min_length` bytes that recur, the longest passage around them that recurs as often is a
+    group. A repeat is left out only if every segment of it also occurs elsewhere, so a run of one
+    letter is one group and not one for each length.
 
     A minimizer at the edge of a very common passage has a variant for each neighbouring text. With
     over `max_variants`, these are not brought together. They are split into their single windows,
-    and equal windows are reported as repeats of just `min_length`, which covers the same bytes.
+    which then count as the segments.
+
+    A null or empty text has no repeats. Null and repeated ids are settled by `one_per_id`.
     """
-    texts = docs.select(doc_id(), text_bytes())
+    texts = one_per_id(docs.select(doc_id(), "text")).select("doc_id", text_bytes())
+    groups = materialize_step(_groups_in_segments, texts, min_length, max_variants)
+    return materialize_step(whole_passages, groups, texts)
+
+
+def _groups_in_segments(texts: DataFrame, min_length: int, max_variants: int) -> DataFrame:
     segments = materialize_step(_shared_segments, texts, min_length)
     variants = materialize_step(_variants, segments, texts)
     named = variants.select("hash", "content", "doc_id", "start")
