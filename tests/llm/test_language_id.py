@@ -9,7 +9,12 @@ import pytest
 from tests.llm.support import by_id, documents, prose
 from tripweave.llm import gru, jobs
 from tripweave.llm.arrays import Texts
-from tripweave.llm.language_id import Training, fit_language_model, identify_languages
+from tripweave.llm.language_id import (
+    Training,
+    fit_language_model,
+    identify_languages,
+    language_spans,
+)
 
 QUICK = Training(max_examples=20, hidden=8, window=24, steps=60)
 
@@ -66,6 +71,19 @@ def test_the_order_of_bytes_and_the_whole_of_a_long_text_count(spark, model):
     assert 0.8 < found[2]["score"] < 0.92
 
 
+def test_spans_cover_each_text_and_show_where_its_language_changes(spark, model):
+    forward, backward = syllables(0, 6000, True), syllables(1, 100, False)
+    rows = [(1, forward + backward), (None, "é"), (2, None), (3, ""), (4, "12")]
+    spans = language_spans(documents(spark, rows), model).orderBy("start").collect()
+    assert {span.doc_id for span in spans} == {1, None}
+    for doc_id, text in rows[:2]:
+        own = [span for span in spans if span.doc_id == doc_id]
+        assert [0, *(span.end for span in own)] == [*(s.start for s in own), len(text.encode())]
+    labels = np.array([s.lang_pred for s in spans if s.doc_id == 1 for _ in range(s.start, s.end)])
+    assert np.mean(labels[: len(forward)] == "fw") > 0.95
+    assert np.mean(labels[len(forward) :] == "bw") > 0.95
+
+
 def test_a_prediction_does_not_depend_on_its_batch(model):
     texts = [syllables(n, n, True).encode() for n in range(9)]
     alone = [model.pooled(Texts.of(pa.array([text])))[0] for text in texts]
@@ -90,4 +108,5 @@ def test_texts_without_letters_are_undetermined(spark, model):
 def test_empty_tables(spark, model):
     assert fit_language_model(documents(spark, [])) is None
     assert identify_languages(documents(spark, []), model).count() == 0
+    assert language_spans(documents(spark, []), model).count() == 0
     assert identify_languages(documents(spark, [(1, "text")]), None).collect() == [(1, "und", 0)]

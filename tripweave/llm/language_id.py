@@ -25,7 +25,7 @@ from tripweave.llm.arrays import (
     ranges,
     run_bounds,
 )
-from tripweave.llm.documents import doc_id
+from tripweave.llm.documents import doc_id, text_bytes
 from tripweave.operators.joins import lookup
 from tripweave.storage.scratch import materialize
 
@@ -66,16 +66,27 @@ class LanguageModel:
 
     def pooled(self, texts: Texts) -> np.ndarray:
         """For each text and language, the mean probability over the text's bytes, or 0 if none."""
-        sizes = np.diff(texts.bounds)
-        counts = -(-sizes // self.window)
+        totals = np.zeros((len(texts), len(self.languages)))
+        for rows, windows in self._passes(texts):
+            np.add.at(totals, rows, gru.probabilities(self.network, windows).sum(axis=0).T)
+        return np.minimum(totals / np.maximum(np.diff(texts.bounds), 1)[:, None], 1)
+
+    def labels(self, texts: Texts) -> np.ndarray:
+        """The number of the likeliest language at each byte of the texts."""
+        labels = [np.empty(0, np.int32)]
+        for _, windows in self._passes(texts):
+            best = gru.probabilities(self.network, windows).argmax(axis=1)
+            labels.append(best.T[windows.T != gru.PAD].astype(np.int32))
+        return np.concatenate(labels)
+
+    def _passes(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All windows of the texts in order, some at a time, with the text that each is from."""
+        counts = -(-np.diff(texts.bounds) // self.window)
         rows = owners(bounds_of(counts))
         starts = texts.bounds[rows] + ranges(0, counts) * self.window
-        totals = np.zeros((len(texts), len(self.languages)))
         for first in range(0, len(rows), _WINDOWS_PER_PASS):
             part = slice(first, first + _WINDOWS_PER_PASS)
-            windows = _windows(texts, rows[part], starts[part], self.window)
-            np.add.at(totals, rows[part], gru.probabilities(self.network, windows).sum(axis=0).T)
-        return np.minimum(totals / np.maximum(sizes, 1)[:, None], 1)
+            yield rows[part], _windows(texts, rows[part], starts[part], self.window)
 
 
 def fit_language_model(
@@ -131,6 +142,28 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     return map_batches(texts, identify, "doc_id long, lang_pred string, score double")
 
 
+def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The runs of bytes with one label, which show where a text changes its language.
+
+    A row has `doc_id`, `start`, `end` and `lang_pred`, and a text's rows cover its UTF-8 bytes
+    without gaps. A null text or one without a letter has none. Rows with null or repeated ids are
+    labelled like any other.
+    """
+
+    def label(batches: Batches) -> Iterator[tuple]:
+        names = pa.array(model.languages)
+        for batch in balanced(batches):
+            texts = Texts.of(batch["text"])
+            labels = model.labels(texts)
+            runs, bounds = texts.cut(run_bounds(labels))
+            rows, starts, ends = owners(bounds), runs.bounds[:-1], runs.bounds[1:]
+            ids, origins = batch["doc_id"].take(rows), texts.bounds[rows]
+            yield ids, starts - origins, ends - origins, names.take(labels[starts])
+
+    texts = docs.where(_has_letter()).select(doc_id(), text_bytes())
+    return map_batches(texts, label, "doc_id long, start int, end int, lang_pred string")
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
