@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import by_id, documents, prose, words
 from tripweave.llm import jobs
-from tripweave.llm.mixing import mix_sources, shard_share, source_targets
+from tripweave.llm.mixing import mix_sources, shard_shares, source_targets
 
 
 def reshared(sizes, weights, volume, max_epochs):
@@ -33,15 +33,26 @@ def test_targets_equal_repeated_resharing(sources, volume):
 
 def test_shards_get_equal_numbers_of_disjoint_blocks_that_fill_every_quota():
     quotas = np.array([500, 0, 37, 163, 1])
-    shares = [shard_share(quotas, shard, 64, seed=3) for shard in range(11)]
-    assert [counts.sum() for _, counts in shares] == [64] * 10 + [61]
+    shares = list(shard_shares(quotas, range(11), 64, seed=3))
+    assert [len(blocks) for _, _, blocks in shares] == [64] * 10 + [61]
     for source, quota in enumerate(quotas):
-        blocks = [first[source] + n for first, counts in shares for n in range(counts[source])]
-        assert blocks == list(range(quota))
+        dealt = [block for _, sources, blocks in shares for block in blocks[sources == source]]
+        assert dealt == list(range(quota))
+
+
+@given(st.lists(st.integers(0, 40), min_size=1, max_size=9), st.integers(0, 60))
+def test_shards_get_the_same_blocks_however_tasks_share_them(quotas, cut):
+    def dealt(shards):
+        shares = shard_shares(np.array(quotas), shards, 7, seed=1)
+        return [(shard, *block) for shard, *blocks in shares for block in zip(*blocks)]
+
+    assert dealt(range(cut)) + dealt(range(cut, 60)) == dealt(range(60))
+    assert len(dealt(range(60))) == sum(quotas)
 
 
 def test_a_shard_varies_as_under_a_global_shuffle():
-    drawn = [shard_share(np.array([300, 700]), 6, 100, seed)[1][0] for seed in range(2000)]
+    shares = (shard_shares(np.array([300, 700]), range(6, 7), 100, seed) for seed in range(2000))
+    drawn = [np.count_nonzero(sources == 0) for [(_, sources, _)] in shares]
     assert np.mean(drawn) == pytest.approx(30, rel=0.02)
     assert np.var(drawn) == pytest.approx(100 * 0.3 * 0.7 * 900 / 999, rel=0.1)
 

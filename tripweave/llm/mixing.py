@@ -142,21 +142,32 @@ def source_targets(
     return targets
 
 
-def shard_share(
-    quotas: np.ndarray, shard: int, shard_blocks: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's first block and number of blocks in each source, by its path down the tree."""
-    firsts, counts = np.zeros_like(quotas), quotas
-    low, high = 0, -(-int(quotas.sum()) // shard_blocks)
-    while high - low > 1:
+def shard_shares(
+    quotas: np.ndarray, shards: range, shard_blocks: int, seed: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each of the successive `shards`, with the source and the number of each of its blocks.
+
+    Only the nodes above these shards are drawn, each once and among the sources that reach it. A
+    node's draw depends on the seed alone, so tasks agree however the shards are shared out.
+    """
+
+    def split(
+        low: int, high: int, sources: np.ndarray, firsts: np.ndarray, counts: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        if max(low, shards.start) >= min(high, shards.stop):
+            return
+        sources, firsts, counts = (values[counts > 0] for values in (sources, firsts, counts))
+        if high - low == 1:
+            yield low, np.repeat(sources, counts), ranges(firsts, counts)
+            return
         middle = (low + high) // 2
         node = np.random.default_rng([seed, low, high])
         left = node.multivariate_hypergeometric(counts, (middle - low) * shard_blocks)
-        if shard < middle:
-            high, counts = middle, left
-        else:
-            low, firsts, counts = middle, firsts + left, counts - left
-    return firsts, counts
+        yield from split(low, middle, sources, firsts, left)
+        yield from split(middle, high, sources, firsts + left, counts - left)
+
+    n_shards = -(-int(quotas.sum()) // shard_blocks)
+    return split(0, n_shards, np.arange(len(quotas)), np.zeros_like(quotas), quotas)
 
 
 def _dealt_blocks(
@@ -166,10 +177,9 @@ def _dealt_blocks(
 
     def deal(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
-            for shard in batch["id"].to_pylist():
-                firsts, counts = shard_share(quotas, shard, shard_blocks, seed)
-                streams = np.repeat(np.arange(len(quotas)), counts)
-                yield np.full(len(streams), shard), streams, ranges(firsts, counts)
+            own = range(batch["id"][0].as_py(), batch["id"][-1].as_py() + 1)
+            for shard, streams, blocks in shard_shares(quotas, own, shard_blocks, seed):
+                yield np.full(len(streams), shard), streams, blocks
 
     shards = spark.range(-(-int(quotas.sum()) // shard_blocks))
     # Spark would take the blocks for as few as the shards, and broadcast them.
