@@ -3,13 +3,15 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import by_id, documents, prose, words
 from tripweave.llm import jobs
-from tripweave.llm.mixing import mix_sources, shard_shares, source_targets
+from tripweave.llm.mixing import mix_sources, shard_shares
+from tripweave.llm.targets import repeating_weights, with_targets
 
 
 def reshared(sizes, weights, volume, max_epochs):
@@ -24,11 +26,18 @@ def reshared(sizes, weights, volume, max_epochs):
     return [capped.get(source, weight * unit) for source, weight in enumerate(weights)]
 
 
+def source_targets(spark, sizes, weights, volume, max_epochs):
+    table = pa.table({"source_size": sizes, "weight": pa.array(weights, pa.float64())})
+    targets = with_targets(spark.createDataFrame(table).coalesce(1), volume, max_epochs)
+    return [row.target for row in targets.collect()]
+
+
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 500), st.integers(1, 5)), min_size=1), st.floats(0, 3))
-def test_targets_equal_repeated_resharing(sources, volume):
+def test_targets_equal_repeated_resharing(spark, sources, volume):
     sizes, weights = zip(*sources)
     expected = reshared(sizes, weights, volume, 2)
-    assert source_targets(sizes, weights, volume, 2) == pytest.approx(expected)
+    assert source_targets(spark, sizes, weights, volume, 2) == pytest.approx(expected)
 
 
 def test_shards_get_equal_numbers_of_disjoint_blocks_that_fill_every_quota():
@@ -92,6 +101,24 @@ def test_a_hot_source_is_mixed_alike_however_the_rows_are_partitioned(cramped_sp
     assert Counter(row.doc_id for row in mixed.collect()) == Counter(d.doc_id for d in draws)
 
 
+def test_sources_that_share_a_lane_keep_their_draws_and_spread_over_the_shards(cramped_spark):
+    rows = [(n, prose(n, 5 + n % 7), None, f"s{n % 12}" if n % 12 else None) for n in range(1200)]
+    docs, layout = documents(cramped_spark, rows), {"block_words": 20, "shard_blocks": 120}
+    wide, narrow = (
+        mix_sources(docs, repeating_weights(2, 1), tree_width=width, **layout).draws.collect()
+        for width in (12, 2)
+    )
+    assert sorted(draw[2:] for draw in wide) == sorted(draw[2:] for draw in narrow)
+    assert {draw.doc_id % 12 for draw in narrow if draw.shard == 0} == set(range(12))
+
+
+def test_every_document_may_be_a_source_of_its_own(shuffling_spark):
+    source = "format_string('s%06d', id) AS source"
+    docs = shuffling_spark.range(120_000).selectExpr("id AS doc_id", "'a b c d e f' text", source)
+    usage = jobs.production_mix(docs).usage().selectExpr("doc_id % 3", "round(target, 6)", "taken")
+    assert Counter(usage.collect()) == dict.fromkeys([(0, 12, 12), (1, 10, 12), (2, 5, 6)], 40_000)
+
+
 def test_odd_rows_have_defined_sizes_and_null_sorts_last(spark):
     rows = [(1, None, None, "b"), (2, " ", None, "é"), (3, "x " * 100_000, None, None)]
     rows += [(4, "one two", None, "B")] * 2 + [(4, "zzz", None, "B"), (None, "no id", None, "a")]
@@ -108,6 +135,6 @@ def test_an_empty_table_gives_an_empty_mix(spark):
     assert jobs.production_mix(documents(spark, [])).usage().count() == 0
 
 
-def test_negative_weights_are_refused():
+def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="negative"):
-        source_targets([1], [-1], 1, 1)
+        source_targets(spark, [1], [-1], 1, 1)

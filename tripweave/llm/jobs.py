@@ -9,10 +9,11 @@ from tripweave.llm.fertility import judge_quality
 from tripweave.llm.language_id import fit_language_model, identify_languages
 from tripweave.llm.line_chunks import remove_repeated_chunks
 from tripweave.llm.minhash import near_duplicate_groups
-from tripweave.llm.mixing import Mix, mix_sources, repeating_weights
+from tripweave.llm.mixing import Mix, mix_sources
 from tripweave.llm.neighbours import nearest_neighbours
 from tripweave.llm.packing import pack_documents
 from tripweave.llm.repeats import remove_repeats
+from tripweave.llm.targets import repeating_weights
 from tripweave.llm.token_counts import count_tokens
 from tripweave.llm.vocabulary import Vocabulary
 

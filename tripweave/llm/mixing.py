@@ -10,23 +10,18 @@ finds its own disjoint ranges of blocks from the seed alone, and then shuffles o
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.llm.arrays import Batches, map_batches, ranges
 from tripweave.llm.documents import doc_id, one_per_id
+from tripweave.llm.targets import Weights, weighted_sources, with_targets
 from tripweave.operators.joins import lookup
-from tripweave.storage.scratch import materialize
-
-# The tree holds one quota per source, in every task. More sources than this are refused.
-MAX_SOURCES = 100_000
+from tripweave.storage.scratch import materialize, materialize_measured
 
 # NumPy draws from fewer than a billion items, so a larger mix gets longer blocks.
 _MAX_BLOCKS = 500_000_000
@@ -35,7 +30,7 @@ _MAX_BLOCKS = 500_000_000
 _SLICE_ROWS = 256
 _MAX_SLICES = 1 << 20
 
-Weights = Mapping[str | None, float]
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
 @dataclass(frozen=True)
@@ -54,7 +49,7 @@ class Mix:
     def usage(self) -> DataFrame:
         """Each document's `size`, `source_size` and `target`, and the words `taken` from it."""
         taken = self.draws.groupBy("doc_id").agg(F.sum("size").alias("taken"))
-        sized = lookup(self.sizes, F.broadcast(self.sources), "source", match_nulls=True)
+        sized = lookup(self.sizes, self.sources, "source", match_nulls=True)
         return sized.join(taken, "doc_id", "left").selectExpr(
             "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
         )
@@ -66,82 +61,55 @@ class Mix:
         return drawn.sortWithinPartitions("shard", "position").select("row.*")
 
 
-def repeating_weights(*pattern: float) -> Callable[[Sequence[str | None]], Weights]:
-    """Weights that follow `pattern` again and again along the sorted sources."""
-    return lambda sources: dict(zip(sources, cycle(pattern)))
-
-
 def mix_sources(
     docs: DataFrame,
-    weights: Weights | Callable[[Sequence[str | None]], Weights],
+    weights: Weights,
     volume: float = 1.0,
     max_epochs: float = 2.0,
     block_words: int = 2048,
     shard_blocks: int = 64,
+    tree_width: int = 65_536,
     seed: int = 0,
 ) -> Mix:
     """Mix `docs` by their `source` into `volume` times as many words as they have.
 
-    `weights` maps sources to weights, a missing one to 0, or makes that mapping from the sources
-    sorted by code point, null last. No source is used more than `max_epochs` times; see
-    `source_targets`. Documents are taken whole, so a source misses its target by half a document at
-    most. The mix depends only on the rows and the `seed`, not on their order or partitions.
+    No source is used more than `max_epochs` times; see `targets` for that and for `weights`.
+    Documents are taken whole, so a source misses its target by half a document at most. The mix
+    depends only on the rows and the `seed`, not on their order or partitions.
+
+    The tree splits up to `tree_width` quotas. If there are more sources, several share a lane of
+    the tree, in which their blocks are interleaved. That changes which shard a document goes to,
+    but not how often it is drawn.
 
     Null is a source like any other. A document without words, or with a null text, has size 0 and
     is never drawn. Null and repeated ids are settled by `one_per_id`.
     """
-    spark = docs.sparkSession
+    if min(block_words, shard_blocks, tree_width) < 1:
+        raise ValueError("block_words, shard_blocks and tree_width must be positive")
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     identified = one_per_id(docs.select(doc_id(), "text", F.col("source").cast("string")))
-    sizes = materialize(identified.select("doc_id", "source", size.alias("size")))
-    totals = sizes.groupBy("source").agg(F.sum("size"), F.count("*")).take(MAX_SOURCES + 1)
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"a mix takes at most {MAX_SOURCES} sources")
-    totals.sort(key=lambda total: (total.source is None, total.source))
-    names, words, counts = zip(*totals) if totals else ((), (), ())
-    weight_of = weights(names) if callable(weights) else weights
-    targets = source_targets(words, [weight_of.get(name, 0) for name in names], volume, max_epochs)
-    sources = spark.createDataFrame(
-        pa.table(
-            {
-                "source": pa.array(names, pa.string()),
-                "source_size": pa.array(words, pa.int64()),
-                "target": pa.array(targets, pa.float64()),
-                "stream": np.arange(len(names)),
-                "slices": np.clip(np.array(counts, np.int64) // _SLICE_ROWS, 1, _MAX_SLICES),
-            }
-        )
+    sizes = identified.select("doc_id", "source", size.alias("size"))
+    sizes, words = materialize_measured(sizes, F.sum("size"))
+    block_words = max(block_words, math.ceil(volume * (words or 0) / _MAX_BLOCKS))
+    along_lane = Window.partitionBy("lane").orderBy("place")
+    sources = materialize(
+        with_targets(materialize(weighted_sources(sizes, weights)), volume, max_epochs)
+        .withColumn("quota", F.ceil(F.col("target") / block_words))
+        .withColumn("lane", F.col("place") % tree_width)
+        .withColumn("first_block", F.sum("quota").over(along_lane) - F.col("quota"))
     )
-    block_words = max(block_words, math.ceil(sum(targets) / _MAX_BLOCKS))
-    quotas = np.ceil(np.array(targets) / block_words).astype(np.int64)
     shuffled = Window.partitionBy("shard").orderBy(
         F.xxhash64(F.lit(seed), "shard", "doc_id", "epoch"), "doc_id", "epoch"
     )
     draws = (
         _permuted_blocks(sizes, sources, block_words, seed)
-        .join(_dealt_blocks(spark, quotas, shard_blocks, seed), ["stream", "block"])
+        .join(_dealt_blocks(sources, shard_blocks, seed), ["lane", "block"])
         .withColumn("position", F.row_number().over(shuffled) - 1)
         .select("shard", "position", "doc_id", "size", "epoch")
     )
     return Mix(sizes, sources.select("source", "source_size", "target"), draws)
 
 
-def source_targets(
-    sizes: Sequence[int], weights: Sequence[float], volume: float, max_epochs: float
-) -> list[float]:
-    """Share `volume` times all sizes by weight, resharing what exceeds `max_epochs` of a source."""
-    if min(volume, max_epochs, *weights) < 0:
-        raise ValueError("weights, volume and max_epochs must not be negative")
-    left, open_weight = Fraction(volume) * sum(sizes), sum(map(Fraction, weights))
-    weighted = {source: Fraction(weight) for source, weight in enumerate(weights) if weight}
-    targets = [0.0] * len(sizes)
-    for source in sorted(weighted, key=lambda source: sizes[source] / weighted[source]):
-        target = min(left * weighted[source] / open_weight, Fraction(max_epochs) * sizes[source])
-        targets[source] = float(target)
-        left, open_weight = left - target, open_weight - weighted[source]
-    return targets
-
-
 def shard_shares(
     quotas: np.ndarray, shards: range, shard_blocks: int, seed: int
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -170,20 +138,30 @@ def shard_shares(
     return split(0, n_shards, np.arange(len(quotas)), np.zeros_like(quotas), quotas)
 
 
-def _dealt_blocks(
-    spark: SparkSession, quotas: np.ndarray, shard_blocks: int, seed: int
-) -> DataFrame:
-    """The `shard` of each `block` of each `stream`."""
+def _dealt_blocks(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
+    """The `shard` of each `block` of each `lane`."""
+    # There is a row per lane, so the tree's width bounds their number.
+    totals = sources.groupBy("lane").agg(F.sum("quota").alias("quota")).toArrow()
+    quotas = totals.sort_by("lane")["quota"].to_numpy()
+    strides = _strides(quotas)
 
     def deal(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
             own = range(batch["id"][0].as_py(), batch["id"][-1].as_py() + 1)
-            for shard, streams, blocks in shard_shares(quotas, own, shard_blocks, seed):
-                yield np.full(len(streams), shard), streams, blocks
+            for shard, lanes, turns in shard_shares(quotas, own, shard_blocks, seed):
+                yield np.full(len(lanes), shard), lanes, turns * strides[lanes] % quotas[lanes]
 
-    shards = spark.range(-(-int(quotas.sum()) // shard_blocks))
+    shards = sources.sparkSession.range(-(-int(quotas.sum()) // shard_blocks))
     # Spark would take the blocks for as few as the shards, and broadcast them.
-    return map_batches(shards, deal, "shard long, stream long, block long").hint("merge")
+    return map_batches(shards, deal, "shard long, lane long, block long").hint("merge")
+
+
+def _strides(quotas: np.ndarray) -> np.ndarray:
+    """For each quota, a step that visits all its blocks once and spreads successive visits."""
+    strides = np.maximum((quotas * _GOLDEN_SECTION).astype(np.int64), 1)
+    while (shares_factor := np.gcd(strides, quotas) > 1).any():
+        strides += shares_factor
+    return strides
 
 
 def _permuted_blocks(
@@ -195,23 +173,23 @@ def _permuted_blocks(
     so no task sorts a whole source.
     """
     uses = (
-        lookup(sizes.where("size > 0"), F.broadcast(sources), "source", match_nulls=True)
-        .where("target > 0")
+        lookup(sizes.where("size > 0"), sources.where("target > 0"), "source", match_nulls=True)
         .withColumn("epoch", F.expr("explode(sequence(0, int(ceil(target / source_size)) - 1))"))
         .withColumn("key", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
+        .withColumn("slices", F.expr(f"least(n_docs div {_SLICE_ROWS} + 1, {_MAX_SLICES})"))
         .withColumn("slice", F.expr("epoch * slices + pmod(key, slices)"))
-        .select("stream", "slice", "key", "doc_id", "size", "epoch", "target")
     )
-    along_slices = Window.partitionBy("stream").orderBy("slice")
-    along_slice = Window.partitionBy("stream", "slice").orderBy("key", "doc_id")
+    along_slices = Window.partitionBy("place").orderBy("slice")
+    along_slice = Window.partitionBy("place", "slice").orderBy("key", "doc_id")
     slices = (
-        uses.groupBy("stream", "slice")
+        uses.groupBy("place", "slice")
         .agg(F.sum("size").alias("words"))
         .withColumn("earlier", F.sum("words").over(along_slices) - F.col("words"))
     )
     return (
-        uses.join(slices, ["stream", "slice"])
+        uses.join(slices, ["place", "slice"])
         .withColumn("start", F.col("earlier") + F.sum("size").over(along_slice) - F.col("size"))
         .where("start + size / 2 <= target")
-        .selectExpr("stream", f"start div {block_words} AS block", "doc_id", "size", "epoch")
+        .withColumn("block", F.expr(f"first_block + start div {block_words}"))
+        .select("lane", "block", "doc_id", "size", "epoch")
     )
