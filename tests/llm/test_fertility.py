@@ -35,6 +35,11 @@ def base_columns(doc_id, text):
     )
 
 
+def kept_ids(spark, rows, vocabularies):
+    found = by_id(judge_quality(documents(spark, rows), vocabularies))
+    return {number for number, row in found.items() if row["kept"]}
+
+
 def test_base_columns_of_odd_long_and_repeated_rows(spark, vocabularies):
     eight = prose(1, 8)
     texts = [eight, eight, f"{eight}\n{eight}\n \n \n{eight}\r", "a " * 9, "<b>#1</b> & 5% | $*"]
@@ -84,5 +89,25 @@ def test_a_text_is_held_against_its_language_or_script(cramped_spark, sample_doc
     assert [found[n]["reason"] for n in (200, 201, 202)] == ["chars_per_token"] * 2 + [None]
 
 
+@pytest.mark.parametrize(("copies", "ending"), [(30, ""), (30, " {}"), (300, " {}")])
+def test_copies_of_junk_do_not_widen_the_bands(spark, sample_docs, vocabularies, copies, ending):
+    english = [doc["text"] for doc in sample_docs if doc["lang"] == "en"][:60]
+    # Symbol soup, made up for the test.
+    junk, other_junk = (prose(seed, 80, "ab#*$%&|<>") for seed in (0, 1))
+    rows = [(n, text, "en") for n, text in enumerate([*english, other_junk])]
+    flood = [(100 + n, junk + ending.format(n), "en") for n in range(copies)]
+    expected = kept_ids(spark, rows, vocabularies)
+    assert len(expected) > 40 and 60 not in expected
+    assert kept_ids(spark, rows + flood, vocabularies) == expected
+
+
+def test_a_third_of_unlike_junk_does_not_draw_the_bands_over_it(spark, sample_docs, vocabularies):
+    english = [doc["text"] for doc in sample_docs if doc["lang"] == "en"][:60]
+    # Symbol soup, made up for the test.
+    junk = [prose(seed, 80, "ab#*$%&|<>") for seed in range(30)]
+    kept = kept_ids(spark, [(n, text, "en") for n, text in enumerate(english + junk)], vocabularies)
+    assert len(kept) > 40 and max(kept) < 60
+
+
 def test_an_empty_table_has_no_verdicts(spark, vocabularies):
     assert judge_quality(documents(spark, []), vocabularies).count() == 0

@@ -45,7 +45,9 @@ class Rules:
     interquartile ranges beyond the quartiles. So that a uniform group does not reject small
     deviations, it reaches at least to `fertility_ratios` times the median characters per token,
     down to `entropy_ratio` times the median entropy, and up to `fallback_margin` above the median
-    fallback share. A group needs `min_group` documents to have bands.
+    fallback share. Much junk of one kind can draw a quartile onto itself, so a band ends at the
+    `outer_` ratios and margin at the latest. A group needs `min_group` different texts to have
+    bands.
     """
 
     min_words: int = 20
@@ -55,6 +57,9 @@ class Rules:
     entropy_ratio: float = 0.9
     fallback_margin: float = 0.1
     min_group: int = 20
+    outer_fertility_ratios: tuple[float, float] = (0.6, 3.0)
+    outer_entropy_ratio: float = 0.85
+    outer_fallback_margin: float = 0.2
 
 
 def judge_quality(
@@ -102,7 +107,9 @@ def drop_low_quality(
 
 
 def measure_texts(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
-    """`doc_id`, `lang`, the columns of `text_statistics`, and these means over the vocabularies:
+    """`doc_id`, `lang`, a `digest` of the text, the columns of `text_statistics`, and `MEASURES`.
+
+    Each measure is a mean over the vocabularies:
 
     - `chars_per_token`: code points per token.
     - `fallback_share`: the share of tokens that are raw bytes of a non-ASCII character.
@@ -120,37 +127,50 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFr
         fallbacks = [encoder.byte_fallbacks() for encoder in encoders]
         for batch in balanced(batches):
             texts = Texts.of(batch["text"])
-            n_chars, scripts, counts = text_statistics.describe(texts, classes)
+            n_chars, scripts, counts, digests = text_statistics.describe(texts, classes)
             found = [_fertility(*e.ids(texts), f, n_chars) for e, f in zip(encoders, fallbacks)]
-            yield batch["doc_id"], batch["lang"], scripts, *counts, *np.mean(found, axis=0)
+            yield batch["doc_id"], batch["lang"], digests, scripts, *counts, *np.mean(found, axis=0)
 
     columns = [f"{name} long" for name in text_statistics.COUNTS]
     columns += [f"{name} double" for name in MEASURES]
     texts = docs.select(doc_id(), F.col("lang").cast("string"), text_bytes())
-    schema = f"doc_id long, lang string, script string, {', '.join(columns)}"
+    schema = f"doc_id long, lang string, digest long, script string, {', '.join(columns)}"
     return map_batches(texts, measure, schema)
 
 
 def rejection_bands(measured: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
     """For each large enough group, `bands`: the `low` and `high` accepted value of each measure.
 
-    The quartiles are exact for the measures rounded to three places. They are found from a count
-    per rounded value, so a group of any size is a few thousand counts.
+    Copies and near copies that share a `digest` count once, with their least measures. The
+    quartiles are exact for the measures rounded to three places. They are found from a count per
+    rounded value, so a group of any size is a few thousand counts.
     """
 
     def band(name: str) -> Column:
         lower, median, upper = (F.col(name)[place] for place in range(3))
         reach = rules.fence * (upper - lower)
-        least, most = {
-            "chars_per_token": [ratio * median for ratio in rules.fertility_ratios],
-            "fallback_share": [F.lit(0.0), median + rules.fallback_margin],
-            "token_entropy": [rules.entropy_ratio * median, F.lit(float("inf"))],
-        }[name]
-        low, high = F.least(lower - reach, least), F.greatest(upper + reach, most)
+
+        def around_median(ratios: Sequence[float], entropy: float, margin: float) -> list[Column]:
+            return {
+                "chars_per_token": [ratio * median for ratio in ratios],
+                "fallback_share": [F.lit(0.0), median + margin],
+                "token_entropy": [entropy * median, F.lit(float("inf"))],
+            }[name]
+
+        least, most = around_median(
+            rules.fertility_ratios, rules.entropy_ratio, rules.fallback_margin
+        )
+        floor, ceiling = around_median(
+            rules.outer_fertility_ratios, rules.outer_entropy_ratio, rules.outer_fallback_margin
+        )
+        low = F.least(F.greatest(lower - reach, floor), least)
+        high = F.greatest(F.least(upper + reach, ceiling), most)
         return F.struct(low.alias("low"), high.alias("high")).alias(name)
 
-    quartiles = [F.percentile(F.round(name, 3), [0.25, 0.5, 0.75]).alias(name) for name in MEASURES]
-    groups = measured.groupBy(*keys).agg(F.count("*").alias("members"), *quartiles)
+    rounded = [F.round(F.min(name), 3).alias(name) for name in MEASURES]
+    different = measured.groupBy(*keys, "digest").agg(*rounded)
+    quartiles = [F.percentile(name, [0.25, 0.5, 0.75]).alias(name) for name in MEASURES]
+    groups = different.groupBy(*keys).agg(F.count("*").alias("members"), *quartiles)
     large = groups.where(F.col("members") >= rules.min_group)
     return large.select(*keys, F.struct(*map(band, MEASURES)).alias("bands"))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import regex
 
-from tripweave.llm.arrays import Texts, fold, owners, sums
+from tripweave.llm.arrays import Texts, fold, owners, ranges, sums
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = "#*$%&|<>"
@@ -42,6 +42,10 @@ _REST, _SPACE, _SYMBOL, _LETTER = range(4)
 _SCRIPT_NAMES = np.array(["Other", *SCRIPTS])
 _LAST_LETTER = 0x33FFF
 
+# Texts with a share s of their shingles in common have one digest with a chance of s ** 4.
+_SHINGLE_WORDS = 5
+_MIN_HASHES = 4
+
 
 def character_classes() -> np.ndarray:
     """For each code point, whether it is white space, a symbol, or a letter and of which script."""
@@ -55,8 +59,13 @@ def character_classes() -> np.ndarray:
     return classes
 
 
-def describe(texts: Texts, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Each text's number of code points, its main script ("None" without letters) and `COUNTS`."""
+def describe(
+    texts: Texts, classes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
+    """Each text's number of code points, main script ("None" without letters), `COUNTS` and digest.
+
+    A text shares its digest with all of its copies, and with most of its close near copies.
+    """
     by_class = np.zeros((len(texts), _LETTER + len(_SCRIPT_NAMES)), np.int64)
     n_dup_lines = np.zeros(len(texts), np.int64)
     for row, text in enumerate(texts.to_arrow().to_pylist()):
@@ -69,7 +78,22 @@ def describe(texts: Texts, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     words, bounds = texts.word_hashes()
     word_chars, n_symbols = n_chars - by_class[:, _SPACE], by_class[:, _SYMBOL]
     n_repeat_words = sums(_in_repeated_window(words, bounds), bounds)
-    return n_chars, scripts, [np.diff(bounds), word_chars, n_symbols, n_dup_lines, n_repeat_words]
+    counts = [np.diff(bounds), word_chars, n_symbols, n_dup_lines, n_repeat_words]
+    return n_chars, scripts, counts, _digests(words, bounds)
+
+
+def _digests(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    sizes = np.diff(bounds)
+    before, has_words = ranges(0, sizes), sizes > 0
+    shingles = np.zeros(len(words), np.uint64)
+    for back in range(_SHINGLE_WORDS):
+        shingles = fold(shingles, np.roll(words, back) * (before >= back))
+    digests = np.zeros(len(sizes), np.uint64)
+    for seed in np.arange(_MIN_HASHES, dtype=np.uint64):
+        shingles = fold(shingles, seed)
+        least = np.minimum.reduceat(shingles, bounds[:-1][has_words])
+        digests[has_words] = fold(digests[has_words], least)
+    return digests.view(np.int64)
 
 
 def _in_repeated_window(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
