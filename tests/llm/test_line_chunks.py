@@ -72,6 +72,21 @@ def test_a_common_block_goes_wherever_it_stands_but_a_common_line_stays(cramped_
         assert found[number]["n_removed_lines"] == 30 - len(set(kept) & set(block)) >= 20
 
 
+@pytest.mark.parametrize("gap", ["\n\n", "\r\n \r\n", "\n" * 12])
+def test_a_copy_with_blank_lines_between_its_paragraphs_is_emptied(spark, gap):
+    texts = [gap * (n % 2) + gap.join(lines(n, n)) + gap * (n % 3) for n in range(2, 22)]
+    found = by_id(remove_repeated_chunks(documents(spark, enumerate(texts * 2))))
+    assert [found[n]["text"] for n in range(40)] == texts + [""] * 20
+    for number, text in enumerate(texts, start=20):
+        assert found[number]["n_removed_lines"] == text.count("\n") + 1
+
+
+def test_a_table_of_blank_texts_is_unchanged(spark):
+    texts = [None, "", "\n" * 30, "\n" * 30]
+    found = by_id(remove_repeated_chunks(documents(spark, enumerate(texts))))
+    assert [found[n]["text"] for n in range(4)] == texts
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     def colliding(texts, chunking):
         return content_defined_chunks(texts, chunking).withColumn("hash", F.lit(7).cast("long"))

@@ -4,6 +4,9 @@ Documents are cut into chunks of lines by their content alone. A rolling hash ru
 of the lines, and a chunk ends where that hash is lower than on the lines around it. A block that
 two documents share is therefore cut alike in both, whatever stands before it; only chunks that
 reach over its ends differ. Chunks with equal hashes are then compared byte by byte.
+
+Blank lines are neither rolled over nor counted. They go with the line before them, or at the start
+of a text with the line after.
 """
 
 from __future__ import annotations
@@ -38,7 +41,7 @@ _REPORT = ("n_removed_chunks", "n_removed_lines", "n_removed_bytes")
 
 @dataclass(frozen=True)
 class Chunking:
-    """How lines are grouped into chunks.
+    """How the lines that are not blank are grouped into chunks.
 
     The rolling hash covers `window` lines. A chunk ends where it is lower than on the `radius`
     lines before and after, so chunks have over `radius` lines, and about twice as many on average.
@@ -128,11 +131,12 @@ def content_defined_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
             split = pc.split_pattern(batch["text"], b"\n")
             lines, bounds = split.flatten(), bounds_of(split.value_lengths().to_numpy())
             line_hashes = hashes(lines)
-            edges = chunk_bounds(line_hashes, bounds, chunking)
+            filled = pc.match_substring_regex(lines, r"[^\x20\x09-\x0D]")
+            filled = filled.to_numpy(zero_copy_only=False)
+            edges = _bounds_with_blanks(line_hashes, filled, bounds, chunking)
             firsts, n_lines = edges[:-1], np.diff(edges)
             placed = fold(line_hashes, ranges(0, n_lines).astype(np.uint64))
-            filled = pc.match_substring_regex(lines, r"[^\x20\x09-\x0D]")
-            n_filled = np.add.reduceat(filled.to_numpy(zero_copy_only=False).astype(int), firsts)
+            n_filled = np.add.reduceat(filled.astype(int), firsts)
             line_starts = bounds_of(pc.binary_length(lines).to_numpy() + 1)
             rows, lengths = owners(bounds)[firsts], np.diff(line_starts[edges])
             columns = (
@@ -148,6 +152,16 @@ def content_defined_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
     return map_batches(texts, cut, "doc_id long, start int, length int, n_lines int, hash long")
 
 
+def _bounds_with_blanks(
+    line_hashes: np.ndarray, filled: np.ndarray, bounds: np.ndarray, chunking: Chunking
+) -> np.ndarray:
+    """`chunk_bounds` of the `filled` lines, as bounds among all lines."""
+    filled_bounds = bounds_of(filled)[bounds]
+    edges = chunk_bounds(line_hashes[filled], filled_bounds, chunking)
+    within_texts = np.setdiff1d(edges, filled_bounds)
+    return np.union1d(bounds, np.flatnonzero(filled)[within_texts])
+
+
 def chunk_bounds(line_hashes: np.ndarray, bounds: np.ndarray, chunking: Chunking) -> np.ndarray:
     """The bounds of the chunks among the lines of texts that have the given `bounds`."""
     sizes = np.diff(bounds)
