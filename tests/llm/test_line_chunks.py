@@ -43,21 +43,48 @@ def test_boundaries_resist_a_shift(shift):
     assert set(moved) ^ set(bounds_of_one(hashes)) <= set(range(shift + 4))
 
 
-def test_the_sample_corpus_loses_just_the_chunks_that_came_earlier(spark, medium, sample_docs):
+def test_the_sample_corpus_loses_just_the_blocks_that_came_earlier(spark, medium, sample_docs):
     texts = jobs.read_table(spark, medium).select(doc_id(), text_bytes())
-    left = {doc["doc_id"]: [*doc["text"].encode(), ord("\n")] for doc in sample_docs}
-    seen = set()
+    whole = {doc["doc_id"]: doc["text"].encode() + b"\n" for doc in sample_docs}
+    split = {number: text.split(b"\n")[:-1] for number, text in whole.items()}
+    line_at = {(number, n): line for number in split for n, line in enumerate(split[number])}
+    firsts, matches, in_chunks = {}, [], set()
     for chunk in sorted(content_defined_chunks(texts, Chunking()).collect()):
-        span = slice(chunk.start, chunk.start + chunk.length)
-        content = bytes(left[chunk.doc_id][span])
+        content = whole[chunk.doc_id][chunk.start : chunk.start + chunk.length]
         assert content.count(b"\n") == chunk.n_lines > 1
-        if content in seen:
-            left[chunk.doc_id][span] = [None] * chunk.length
-        seen.add(content)
+        place = chunk.doc_id, whole[chunk.doc_id].count(b"\n", 0, chunk.start)
+        if firsts.setdefault(content, place) != place:
+            matches.append((*place, *firsts[content], chunk.n_lines))
+            in_chunks |= {(chunk.doc_id, place[1] + n) for n in range(chunk.n_lines)}
+    gone = set(in_chunks)
+    for number, line, first_number, first_line, n_lines in matches:
+        for n, step in ((-1, -1), (n_lines, 1)):
+            while (place := (number, line + n)) in line_at and place not in in_chunks:
+                if line_at[place] != line_at.get((first_number, first_line + n)):
+                    break
+                gone.add(place)
+                n += step
     found = by_id(jobs.deduplicated_lines(spark, medium))
-    assert sum(row["n_removed_chunks"] for row in found.values()) > 100
-    for number, content in left.items():
-        assert found[number]["text"].encode() == bytes(b for b in content if b is not None)[:-1]
+    assert sum(row["n_removed_chunks"] for row in found.values()) == len(matches) > 100
+    for number, all_lines in split.items():
+        left = [line for n, line in enumerate(all_lines) if (number, n) not in gone]
+        assert found[number]["text"].encode() == b"\n".join(left)
+        assert found[number]["n_removed_lines"] == len(all_lines) - len(left)
+
+
+@pytest.mark.parametrize(("gap", "keep_first"), [("\n", True), ("\n\n", True), ("\n", False)])
+def test_a_match_is_extended_to_the_ends_of_its_block(cramped_spark, gap, keep_first):
+    block = [f"né {line}" for line in lines(0, 20)]
+    # The lines next to the block are parts of those in the first text, but not equal to them.
+    ends = {n: ([*lines(n, n % 4), "x" * (30 - n)], ["y" * (30 - n)]) for n in range(1, 20)}
+    ends[20] = [], ["z"]
+    rows = [(n, gap.join([*above, *block, *below])) for n, (above, below) in ends.items()]
+    found = by_id(remove_repeated_chunks(documents(cramped_spark, rows), keep_first=keep_first))
+    expected = {n: gap.join(above + below) for n, (above, below) in ends.items()}
+    if keep_first:
+        expected[1] = rows[0][1]
+    assert {number: row["text"] for number, row in found.items()} == expected
+    assert found[2]["n_removed_lines"] == 20 * len(gap)
 
 
 def test_a_common_block_goes_wherever_it_stands_but_a_common_line_stays(cramped_spark):

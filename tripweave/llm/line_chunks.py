@@ -3,7 +3,8 @@
 Documents are cut into chunks of lines by their content alone. A rolling hash runs over the hashes
 of the lines, and a chunk ends where that hash is lower than on the lines around it. A block that
 two documents share is therefore cut alike in both, whatever stands before it; only chunks that
-reach over its ends differ. Chunks with equal hashes are then compared byte by byte.
+reach over its ends differ. Chunks with equal hashes are then compared byte by byte, and each match
+is extended line by line to the ends of the block.
 
 Blank lines are neither rolled over nor counted. They go with the line before them, or at the start
 of a text with the line after.
@@ -11,13 +12,14 @@ of a text with the line after.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.llm.arrays import (
@@ -31,12 +33,13 @@ from tripweave.llm.arrays import (
     ranges,
 )
 from tripweave.llm.documents import doc_id, one_per_id, text_bytes
-from tripweave.llm.spans import merged_spans, read_spans, with_spans, without
+from tripweave.llm.spans import read_spans, with_spans, without
 from tripweave.operators.joins import lookup
 from tripweave.storage.scratch import materialize, materialize_step
 
 _ROLLING_BASE = np.uint64(0x100000001B3)
 _REPORT = ("n_removed_chunks", "n_removed_lines", "n_removed_bytes")
+_REMAINDER = pa.struct({"text": pa.binary(), "n_removed_lines": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ class Chunking:
     The rolling hash covers `window` lines. A chunk ends where it is lower than on the `radius`
     lines before and after, so chunks have over `radius` lines, and about twice as many on average.
     A stretch without such a place, such as one line many times over, is cut every `max_lines`.
-    Chunks shorter than `min_bytes` are too likely to be equal by chance, and always stay.
+    Chunks shorter than `min_bytes` are too likely to be equal by chance to be searched for.
     """
 
     window: int = 2
@@ -66,6 +69,8 @@ def remove_repeated_chunks(
 
     A chunk goes if it has two lines that are not blank, and the same bytes as another chunk, in the
     same document or not. With `keep_first`, the earliest in the document with the least id stays.
+    The lines next to a chunk go with it as far as they equal those next to its earliest copy, or up
+    to the next chunk that goes. A repeated block in which no whole chunk falls stays.
 
     The columns `n_removed_chunks`, `n_removed_lines` and `n_removed_bytes` are added, or replaced
     if they exist. The remaining lines are joined by line feeds, so a text without repeats is
@@ -73,37 +78,57 @@ def remove_repeated_chunks(
     ids are settled by `one_per_id`.
     """
     docs = one_per_id(docs)
-    suspects = materialize_step(_recurring_chunks, docs.select(doc_id(), text_bytes()), chunking)
+    texts = docs.select(doc_id(), text_bytes())
+    suspects = materialize_step(_recurring_chunks, texts, chunking, keep_first)
     others = F.struct(*[docs[f"`{name}`"] for name in docs.columns if name != "text"])
-    # The comparison and the removal both join the texts by id, and share this one shuffle.
+    # Comparison, extension and removal all join the texts by id, and share this one shuffle.
     rows = docs.select(doc_id(), F.col("text").cast("binary"), others.alias("others"))
     rows = rows.repartition("doc_id")
-    removed = _confirmed(suspects, rows, keep_first)
+    removed = _with_excerpts(_confirmed(suspects, rows, keep_first), _twin_texts(suspects, rows))
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<text: binary, n_removed_lines: long>")
     def remainder(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(_other_lines, texts.to_pylist(), merged_spans(spans)), pa.binary())
+        chunks = (row.as_py() for row in spans)
+        return pa.array(map(_other_lines, texts.to_pylist(), chunks), _REMAINDER)
 
     original = F.col("text")
     # Unless it is marked so, a later filter on the text would run the function a second time.
     once = remainder.asNondeterministic()
     shortened = once(F.when(F.col("spans").isNotNull(), original), "spans")
-    cut = with_spans(rows, removed, "left").withColumn("left", F.coalesce(shortened, original))
+    cut = with_spans(rows, removed, "left").withColumn("shortened", shortened)
+    cut = cut.withColumn("left", F.coalesce("shortened.text", original))
     columns = {name: F.col("others")[name] for name in docs.columns if name.lower() not in _REPORT}
     columns["text"] = F.col("left").cast("string")
     amounts = (
         F.array_size("spans"),
-        F.aggregate("spans.n_lines", F.lit(0), lambda total, lines: total + lines),
+        F.col("shortened.n_removed_lines"),
         F.octet_length("text") - F.octet_length("left"),
     )
     columns |= {name: F.coalesce(n, F.lit(0)).cast("long") for name, n in zip(_REPORT, amounts)}
     return cut.select(*[column.alias(name) for name, column in columns.items()])
 
 
-def _recurring_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
+def _recurring_chunks(texts: DataFrame, chunking: Chunking, keep_first: bool) -> DataFrame:
+    """The chunks that share a hash. Their twin is the first, whose own is the last if it goes."""
     chunks = materialize(content_defined_chunks(texts, chunking))
     recurring = chunks.groupBy("hash").count().where("count > 1").select("hash")
-    return lookup(chunks, recurring, "hash", "left_semi")
+    suspects = materialize(lookup(chunks, recurring, "hash", "left_semi"))
+    place, twin = F.struct("doc_id", "start", "text_end"), F.col("first")
+    ends = suspects.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    if not keep_first:
+        twin = F.when(place == twin, F.col("last")).otherwise(twin)
+    names = {"doc_id": "twin_id", "start": "twin_start", "text_end": "twin_text_end"}
+    about_twin = [twin[field].alias(name) for field, name in names.items()]
+    return lookup(suspects, ends, "hash").select(*suspects.columns, *about_twin)
+
+
+def _twin_texts(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts that hold a twin, with a line feed added at both ends."""
+    whole = suspects.selectExpr(
+        "twin_id AS doc_id", "0 AS start", "twin_text_end - 1 AS length", "0L AS hash"
+    )
+    framed = F.concat(F.lit(b"\n"), "content", F.lit(b"\n")).alias("twin_text")
+    return read_spans(texts, whole.distinct()).select(F.col("doc_id").alias("twin_id"), framed)
 
 
 def _confirmed(suspects: DataFrame, texts: DataFrame, keep_first: bool) -> DataFrame:
@@ -112,7 +137,8 @@ def _confirmed(suspects: DataFrame, texts: DataFrame, keep_first: bool) -> DataF
     Each task reduces equal chunks to one row before they are shuffled, so a chunk may be in any
     share of the documents.
     """
-    contents = read_spans(texts, suspects.withColumn("length", F.col("length") - 1))
+    spans = suspects.selectExpr("doc_id", "start", "length - 1 AS length", "hash")
+    contents = read_spans(texts, spans)
     firsts = contents.groupBy("hash", "content").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies")
     )
@@ -120,10 +146,32 @@ def _confirmed(suspects: DataFrame, texts: DataFrame, keep_first: bool) -> DataF
     return suspects.drop("hash").join(staying.select("first.*"), ["doc_id", "start"], "left_anti")
 
 
+def _with_excerpts(chunks: DataFrame, twin_texts: DataFrame) -> DataFrame:
+    """Each chunk's span, the bytes `before` and `after` it that no chunk takes, and an `excerpt`.
+
+    The excerpt is the same stretch around the twin, from the line feed before it, and has the twin
+    at `offset`. It is null where there is nothing to extend over, so the excerpts for a text take
+    about twice its size at most.
+    """
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    start, end = F.col("start"), F.col("start") + F.col("length")
+    gaps = {
+        "before": start - F.lag(end, default=0).over(in_order),
+        "after": F.coalesce(F.lead(start).over(in_order), "text_end") - end,
+    }
+    offset = F.least("before", "twin_start") + 1
+    first, size = F.col("twin_start") + 2 - offset, offset + F.col("length") + F.col("after")
+    excerpt = F.when(F.expr("before + after > 0"), F.substring("twin_text", first, size))
+    return lookup(chunks.withColumns(gaps), twin_texts, "twin_id", "left").select(
+        "doc_id", "start", "length", *gaps, offset.alias("offset"), excerpt.alias("excerpt")
+    )
+
+
 def content_defined_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
     """The span, `n_lines` and `hash` of each chunk that is large enough to be removed.
 
     A span includes the line feed after its last line, also at the end of a text that has none.
+    So does `text_end`, the length of the chunk's text.
     """
 
     def cut(batches: Batches) -> Iterator[tuple]:
@@ -145,11 +193,13 @@ def content_defined_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
                 lengths,
                 n_lines,
                 np.add.reduceat(placed, firsts).view(np.int64),
+                np.diff(line_starts[bounds])[rows],
             )
             large = (n_filled > 1) & (lengths > chunking.min_bytes)
             yield tuple(column[large] for column in columns)
 
-    return map_batches(texts, cut, "doc_id long, start int, length int, n_lines int, hash long")
+    schema = "doc_id long, start int, length int, n_lines int, hash long, text_end int"
+    return map_batches(texts, cut, schema)
 
 
 def _bounds_with_blanks(
@@ -179,5 +229,43 @@ def chunk_bounds(line_hashes: np.ndarray, bounds: np.ndarray, chunking: Chunking
     return np.append(firsts, len(line_hashes))
 
 
-def _other_lines(text: bytes | None, runs: list[tuple[int, int]]) -> bytes | None:
-    return without(text + b"\n", runs)[:-1] if runs else text
+def _other_lines(text: bytes | None, chunks: list[dict] | None) -> tuple[bytes | None, int]:
+    """The text without the extended chunks, and the number of lines that went."""
+    if not chunks:
+        return text, 0
+    text += b"\n"
+    runs, reach = [], 0
+    for start, end in sorted(_extended(text, **chunk) for chunk in chunks):
+        runs.append((max(start, reach), end))
+        reach = end
+    left = without(text, runs)
+    return left[:-1], text.count(b"\n") - left.count(b"\n")
+
+
+def _extended(
+    text: bytes,
+    start: int,
+    length: int,
+    before: int,
+    after: int,
+    offset: int,
+    excerpt: bytes | None,
+) -> tuple[int, int]:
+    """The start and end of a chunk together with the lines around it that its twin has too."""
+    end = start + length
+    if excerpt is None or excerpt[offset : offset + length] != text[start:end]:
+        return start, end
+    # The excerpt may begin and end within a line.
+    twin_above = excerpt[:offset].split(b"\n")[1:-1]
+    twin_below = excerpt[offset + length :].split(b"\n")[:-1]
+    own_above = text[start - before : start].split(b"\n")[:-1]
+    above = _common_lines(reversed(own_above), reversed(twin_above))
+    below = _common_lines(text[end : end + after].split(b"\n")[:-1], twin_below)
+    # A line that stays keeps the blank lines after it.
+    while 0 < len(above) < len(own_above) and not above[-1].strip():
+        above.pop()
+    return start - sum(len(line) + 1 for line in above), end + sum(len(line) + 1 for line in below)
+
+
+def _common_lines(lines: Iterable[bytes], others: Iterable[bytes]) -> list[bytes]:
+    return [line for line, _ in takewhile(lambda pair: pair[0] == pair[1], zip(lines, others))]
