@@ -109,5 +109,23 @@ def test_a_third_of_unlike_junk_does_not_draw_the_bands_over_it(spark, sample_do
     assert len(kept) > 40 and max(kept) < 60
 
 
+@pytest.mark.parametrize("count", [1, 70])
+def test_texts_without_letters_are_held_against_the_corpus(spark, sample_docs, vocabularies, count):
+    english = [doc["text"] for doc in sample_docs if doc["lang"] == "en"][:60]
+    # Runs of digits, made up for the test.
+    digits = [prose(seed, 80, "0123456789") for seed in range(count)]
+    rows = [(n, text, "en") for n, text in enumerate(english + digits)]
+    kept = kept_ids(spark, rows, vocabularies)
+    assert len(kept) > 40 and max(kept) < 60
+
+
+def test_a_rare_script_loses_its_filler_and_keeps_its_words(spark, vocabularies):
+    # Made-up Greek and Ethiopic words, and filler of a single letter.
+    alphabets = ["αβγδεζηθικλμνξοπ", "".join(map(chr, range(0x1200, 0x1240))), "α", "ሀ"]
+    rows = [(n, prose(n, 80, letters)) for n, letters in enumerate(alphabets)]
+    found = by_id(judge_quality(documents(spark, rows), vocabularies))
+    assert [found[n]["reason"] for n in range(4)] == [None] * 2 + ["token_entropy"] * 2
+
+
 def test_an_empty_table_has_no_verdicts(spark, vocabularies):
     assert judge_quality(documents(spark, []), vocabularies).count() == 0

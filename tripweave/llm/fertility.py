@@ -27,7 +27,7 @@ from tripweave.llm.arrays import (
 )
 from tripweave.llm.documents import doc_id, one_per_id, text_bytes
 from tripweave.llm.vocabulary import Vocabulary
-from tripweave.operators.joins import lookup
+from tripweave.operators.joins import lookup, stack
 from tripweave.storage.scratch import materialize
 
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
@@ -47,7 +47,8 @@ class Rules:
     down to `entropy_ratio` times the median entropy, and up to `fallback_margin` above the median
     fallback share. Much junk of one kind can draw a quartile onto itself, so a band ends at the
     `outer_` ratios and margin at the latest. A group needs `min_group` different texts to have
-    bands.
+    bands. Without any, a text needs `fixed_min_entropy` and at most `fixed_max_chars_per_token`,
+    which leave room for a script that the vocabularies know only as raw bytes.
     """
 
     min_words: int = 20
@@ -60,6 +61,8 @@ class Rules:
     outer_fertility_ratios: tuple[float, float] = (0.6, 3.0)
     outer_entropy_ratio: float = 0.85
     outer_fallback_margin: float = 0.2
+    fixed_min_entropy: float = 0.35
+    fixed_max_chars_per_token: float = 10.0
 
 
 def judge_quality(
@@ -67,9 +70,10 @@ def judge_quality(
 ) -> DataFrame:
     """Each row's measures (see `measure_texts`), `base_failed`, `kept` and the `reason` if not.
 
-    Bands come from all documents that pass the base rules. A document is held against those with
-    its `lang` and script. If `lang` is null or they are too few, it is held against all of its
-    script, and if those are too few as well, it is kept.
+    Bands come from all documents that have letters and pass the base rules. A document is held
+    against those with its `lang` and script. If `lang` is null or they are too few, it is held
+    against all of its script, and one without letters against those of all scripts. If these are
+    too few as well, it is held against fixed bands.
 
     A null or empty text fails the base rules. Rows with null or repeated ids are judged one by one.
     """
@@ -77,12 +81,13 @@ def judge_quality(
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = measure_texts(docs, vocabularies).withColumn("base_failed", too_short | repetitive)
     measured = materialize(measured)
-    sound = measured.where("NOT base_failed")
+    sound = measured.where("NOT base_failed AND script <> 'None'")
     by_language = rejection_bands(sound.where("lang IS NOT NULL"), ["lang", "script"], rules)
-    by_script = rejection_bands(sound, ["script"], rules).withColumnRenamed("bands", "wider")
+    peers = stack([sound, sound.withColumn("script", F.lit("None"))])
+    by_script = rejection_bands(peers, ["script"], rules).withColumnRenamed("bands", "wider")
     banded = lookup(measured, materialize(by_language), ["lang", "script"], "left")
     banded = lookup(banded, materialize(by_script), "script", "left")
-    bands = F.coalesce("bands", "wider")
+    bands = F.coalesce("bands", "wider", _fixed_bands(rules))
     reason = F.when(too_short, "n_words").when(repetitive, "n_repeat_words")
     for name in MEASURES:
         reason = reason.when(~F.col(name).between(bands[name]["low"], bands[name]["high"]), name)
@@ -165,7 +170,7 @@ def rejection_bands(measured: DataFrame, keys: Sequence[str], rules: Rules) -> D
         )
         low = F.least(F.greatest(lower - reach, floor), least)
         high = F.greatest(F.least(upper + reach, ceiling), most)
-        return F.struct(low.alias("low"), high.alias("high")).alias(name)
+        return _band(name, low, high)
 
     rounded = [F.round(F.min(name), 3).alias(name) for name in MEASURES]
     different = measured.groupBy(*keys, "digest").agg(*rounded)
@@ -175,6 +180,18 @@ def rejection_bands(measured: DataFrame, keys: Sequence[str], rules: Rules) -> D
     return large.select(*keys, F.struct(*map(band, MEASURES)).alias("bands"))
 
 
+def _fixed_bands(rules: Rules) -> Column:
+    return F.struct(
+        _band("chars_per_token", 0.0, rules.fixed_max_chars_per_token),
+        _band("fallback_share", 0.0, 1.0),
+        _band("token_entropy", rules.fixed_min_entropy, float("inf")),
+    )
+
+
+def _band(name: str, low: Column | float, high: Column | float) -> Column:
+    return F.struct(F.lit(low).alias("low"), F.lit(high).alias("high")).alias(name)
+
+
 def _fertility(
     ids: np.ndarray, bounds: np.ndarray, is_fallback: np.ndarray, n_chars: np.ndarray
 ) -> np.ndarray:
