@@ -15,7 +15,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripweave.operators.joins import collapse, distinct_side_by_side, lookup, stack
+from tripweave.operators.joins import collapse, distinct_side_by_side, is_large, lookup, stack
 from tripweave.operators.skew import fan_out, oversized_groups
 from tripweave.schemas import FEED_TABLES
 from tripweave.session import concurrently
@@ -122,7 +122,9 @@ def trip_stops(
 ) -> DataFrame:
     """Every stop time with its stop, trip and route; null where one of them is unknown.
 
-    Trips get their route names first, which spares the stop times a join.
+    Few trips get their route names first, which spares the stop times a join. Many trips need a
+    shuffle by trip, which would scatter the rows of each stop and route so that no name compresses.
+    The stop times then take only a variant number from their trip, and end up grouped by it.
     """
     route, stop, trip = ([*scope, key] for key in ("route_id", "stop_id", "trip_id"))
     crowded_routes, crowded_stops, crowded_trips = concurrently(
@@ -131,16 +133,27 @@ def trip_stops(
         lambda: oversized_groups(stops, stop),
         lambda: oversized_groups(trips, trip),
     )
-    named_trips = fan_out(
-        trips.select(*trip, *_TRIP_DETAILS),
-        routes.select(*route, *ROUTE_NAME),
-        route,
-        crowded_routes,
+    names, places = routes.select(*route, *ROUTE_NAME), stops.select(*stop, *_STOP_DETAILS)
+    visits = stop_times.select(*scope, *_VISIT)
+    if not is_large(trips):
+        named_trips = fan_out(trips.select(*trip, *_TRIP_DETAILS), names, route, crowded_routes)
+        placed = fan_out(visits, places, stop, crowded_stops)
+        return fan_out(placed, named_trips, trip, crowded_trips)
+    variants, numbered = _trip_variants(trips, scope)
+    named_variants = fan_out(variants, names, route, crowded_routes).drop(*scope)
+    placed = fan_out(fan_out(visits, numbered, trip, crowded_trips), places, stop, crowded_stops)
+    return lookup(placed, named_variants.hint("merge"), "variant", "left").drop("variant")
+
+
+def _trip_variants(trips: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """A numbered `variant` per route, headsign and direction, and the trips with their numbers."""
+    details = [*scope, *_TRIP_DETAILS]
+    # Writing the numbers fixes them, so a task that is run again sees the same ones.
+    variants = materialize(
+        trips.select(*details).distinct().withColumn("variant", F.monotonically_increasing_id())
     )
-    placed = fan_out(
-        stop_times.select(*scope, *_VISIT), stops.select(*stop, *_STOP_DETAILS), stop, crowded_stops
-    )
-    return fan_out(placed, named_trips, trip, crowded_trips)
+    numbered = lookup(trips, variants, details, match_nulls=True)
+    return variants, materialize(numbered.select(*scope, "trip_id", "variant"))
 
 
 def counted_trip_stops(

@@ -8,6 +8,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A table is large beyond this setting. Only speed and memory depend on it.
+MAX_BROADCAST_ROWS_SETTING = "spark.tripweave.maxBroadcastRows"
+_MAX_BROADCAST_ROWS = 250_000
+
+
+def is_large(table: DataFrame) -> bool:
+    """Whether a table has too many rows for every task to hold. This counts them."""
+    setting = table.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, None)
+    return table.count() > int(setting or _MAX_BROADCAST_ROWS)
+
 
 def lookup(
     rows: DataFrame,
