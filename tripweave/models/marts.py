@@ -52,7 +52,13 @@ _VISIT = ("trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time
 
 def all_marts(staged: Mapping[str, DataFrame], scope: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The six marts by name. Stop times are reduced once, right away, for all that count them."""
-    visits = materialize(stop_visits(staged["trips"], staged["stop_times"], scope, _TRIP_DETAILS))
+    trips, stop_times = staged["trips"], staged["stop_times"]
+    if is_large(trips):
+        variants, numbered = _trip_variants(trips, scope)
+        by_number = stop_visits(numbered, stop_times, scope, ["variant"])
+        visits = materialize(lookup(by_number, variants.drop(*scope), "variant", "left"))
+    else:
+        visits = materialize(stop_visits(trips, stop_times, scope, _TRIP_DETAILS))
     return {name: mart(name, staged, scope, visits) for name in MARTS}
 
 
