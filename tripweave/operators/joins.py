@@ -19,6 +19,15 @@ def is_large(table: DataFrame) -> bool:
     return table.count() > int(setting or _MAX_BROADCAST_ROWS)
 
 
+def partitioned_if_large(table: DataFrame, source: DataFrame) -> DataFrame:
+    """`table`, to be joined in partitions if the `source` of its rows is large.
+
+    Spark broadcasts by the size of the compressed files, in which an id may take a byte or two. As
+    a hash table in every task, millions of them take a hundred times that.
+    """
+    return table.hint("shuffle_hash") if is_large(source) else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

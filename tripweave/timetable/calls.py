@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripweave.functions.clock import is_valid_time, seconds
 from tripweave.functions.geo import DEFAULT_REGION, Region, distance_m, point
 from tripweave.models.staging import identified
-from tripweave.operators.joins import lookup
+from tripweave.operators.joins import lookup, partitioned_if_large
 from tripweave.operators.ordered import Groups, Scan, following
 
 
@@ -58,7 +58,8 @@ def with_distance(links: DataFrame, positions: DataFrame) -> DataFrame:
 def trip_routes(trips: DataFrame) -> DataFrame:
     """One `route_id` per trip: the least that it is listed under, or null."""
     listed = trips.where("trip_id IS NOT NULL")
-    return listed.groupBy("trip_id").agg(F.min("route_id").alias("route_id"))
+    routes = listed.groupBy("trip_id").agg(F.min("route_id").alias("route_id"))
+    return partitioned_if_large(routes, trips)
 
 
 def trip_listings(trips: DataFrame, *columns: str) -> DataFrame:
