@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions.geo import grid_cell
-from tripweave.operators.joins import lookup, side_by_side
+from tripweave.network.overlap import route_stops
+from tripweave.operators.joins import lookup, partitioned_if_large, side_by_side
+from tripweave.session import tasks_for
 from tripweave.storage.scratch import materialize
-from tripweave.timetable.calls import trip_listings, visits
+from tripweave.timetable.calls import visits
+
+_VISITS_PER_TASK = 500_000
 
 
 def station_service(clusters: DataFrame, stop_times: DataFrame) -> DataFrame:
@@ -30,8 +34,12 @@ def grid_service(
     cell = ["cell_y", "cell_x"]
     stops = positions.select("stop_id", *grid_cell(F.col("position"), cells_per_degree))
     served = visits(stop_times).select("stop_id", F.lit(True).alias("served")).distinct()
-    cell_trips = lookup(visits(stop_times), stops, "stop_id").select(*cell, "trip_id").distinct()
-    cell_routes = lookup(cell_trips, trip_listings(trips), "trip_id")
+    cells = partitioned_if_large(stops, positions)
+    # Few visits in a task repeat a cell and trip, so they are dealt out before any are dropped.
+    tasks = tasks_for(stop_times.sparkSession, stop_times.count(), _VISITS_PER_TASK)
+    placed = lookup(visits(stop_times), cells, "stop_id").select(*cell, "trip_id")
+    cell_trips = placed.repartition(tasks, *cell, "trip_id").distinct()
+    cell_routes = lookup(route_stops(trips, stop_times), cells, "stop_id")
     return side_by_side(
         cell,
         stops.join(served, "stop_id", "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -45,6 +46,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int, per_task: int) -> int:
+    """Enough tasks to keep the cores busy, and to give each no more than about `per_task` rows."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / per_task))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that small ones fill the cores left idle."""
     with_job_properties = inheritable_thread_target(spark)

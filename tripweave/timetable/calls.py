@@ -65,7 +65,7 @@ def trip_routes(trips: DataFrame) -> DataFrame:
 def trip_listings(trips: DataFrame, *columns: str) -> DataFrame:
     """Every distinct route, with the further `columns`, that each trip is listed under."""
     routed = trips.where("trip_id IS NOT NULL AND route_id IS NOT NULL")
-    return routed.select("trip_id", "route_id", *columns).distinct()
+    return partitioned_if_large(routed.select("trip_id", "route_id", *columns).distinct(), trips)
 
 
 def first_listing(trips: DataFrame, *columns: str) -> DataFrame:
