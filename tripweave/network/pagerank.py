@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.operators.joins import lookup
-from tripweave.operators.ordered import following
+from tripweave.operators.ordered import Groups, following
 from tripweave.storage.scratch import iterate, materialize
 from tripweave.timetable.calls import Calls
 
@@ -35,20 +35,25 @@ def pagerank(stops: DataFrame, links: DataFrame, damping: float, tolerance: floa
     onward = lookup(links, totals, "from_stop_id").selectExpr(
         "from_stop_id AS stop_id", "to_stop_id", "weight / out_weight AS share"
     )
-    # A link of share 0 to itself keeps a stop without inflow, and carries its previous rank.
-    flows = materialize(onward.union(stops.selectExpr("stop_id", "stop_id AS to_stop_id", "0D")))
+    # Joins imply this filter in some steps only. Stated for all, it lets them share one shuffle.
+    flows = materialize(onward).where("stop_id IS NOT NULL AND to_stop_id IS NOT NULL")
+    sources = Groups(flows, "stop_id")
     target = F.col("to_stop_id").alias("stop_id")
-    new_rank = (1 + damping * F.expr("sum(rank * share)")).alias("rank")
-    rank_before = F.expr("sum(if(share = 0, rank, 0)) AS rank_before")
+    # A stop without inflow has the rank 1, and no row while the loop runs.
+    new_rank = (1 + damping * F.expr("sum(coalesce(rank, 1) * share)")).alias("rank")
+
+    def step(ranks: DataFrame) -> DataFrame:
+        return sources.join(flows, ranks, "left").groupBy(target).agg(new_rank)
 
     def advance(ranks: DataFrame) -> DataFrame:
-        for _ in range(_STEPS_PER_WRITE):
-            ranks = lookup(flows, ranks, "stop_id").groupBy(target).agg(new_rank, rank_before)
-        return ranks
+        for _ in range(_STEPS_PER_WRITE - 1):
+            ranks = step(ranks)
+        return step(ranks).join(ranks.withColumnRenamed("rank", "rank_before"), "stop_id")
 
     even = stops.withColumn("rank", F.lit(1 / (1 - damping)))
     unsettled = F.expr("max(abs(rank - rank_before))") > tolerance / (2 + tolerance)
-    ranks = iterate(advance(even), advance, unsettled)
+    ranks = stops.join(iterate(advance(even), advance, unsettled), "stop_id", "left")
+    ranks = ranks.fillna({"rank": 1.0})
     (total,) = ranks.select(F.sum("rank")).first()
     scores = ranks.join(totals.toDF("stop_id", "out_weight"), "stop_id", "left")
     score = (F.col("rank") / F.lit(total)).alias("score")
