@@ -15,7 +15,14 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripweave.operators.joins import collapse, distinct_side_by_side, is_large, lookup, stack
+from tripweave.operators.joins import (
+    collapse,
+    distinct_side_by_side,
+    is_large,
+    lookup,
+    partitioned_if_large,
+    stack,
+)
 from tripweave.operators.skew import fan_out, oversized_groups
 from tripweave.schemas import FEED_TABLES
 from tripweave.session import concurrently
@@ -97,7 +104,7 @@ def stop_visits(
     This is all that the aggregate marts need of the largest table. Each takes it as `visits`, at
     its own grain or a finer one, or else works it out.
     """
-    listings = collapse(trips, *scope, "trip_id", *by)
+    listings = partitioned_if_large(collapse(trips, *scope, "trip_id", *by), trips)
     visits = lookup(stop_times, listings, [*scope, "trip_id"], "left").select(
         *scope,
         "stop_id",
@@ -204,7 +211,7 @@ def stops_per_route(
     Stop times of an unknown trip or route share the row without names.
     """
     keys, trip = [*scope, *ROUTE_NAME], [*scope, "trip_id"]
-    listings = trips.select(*trip, "route_id").distinct()
+    listings = partitioned_if_large(trips.select(*trip, "route_id").distinct(), trips)
     if visits is None:
         either = "stack(2, stop_id, NULL, NULL, trip_id) AS (total_stops, total_trips)"
         routed = lookup(stop_times, listings, trip, "left")
