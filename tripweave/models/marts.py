@@ -187,6 +187,8 @@ def counted_trip_stops(
         later_keys -= {key}
         needed = [name for name in details if name in (*columns, *later_keys)]
         listings = staged[table].groupBy(key, *needed).count()
+        if needed:
+            listings = partitioned_if_large(listings, staged[table])
         joined = lookup(rows, listings if needed else listings.where("count > 1"), key, "left")
         kept = [
             F.when(F.col(name).isNotNull(), True).alias(name)
