@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripweave.operators.joins import lookup, matching
 from tripweave.operators.ordered import Groups, row_number
+from tripweave.storage.scratch import materialize_all
 from tripweave.timetable.calls import trip_routes
 
 
@@ -37,8 +38,10 @@ def draw_trips(trips: DataFrame, stop_times: DataFrame, one_in: int, seed: int)
 
 def cut_feed(raw: Mapping[str, DataFrame], trip_ids: DataFrame) -> dict[str, DataFrame]:
     """The given trips with all their stop times, and the routes and stops that those name."""
-    trips = matching(raw["trips"], trip_ids, "trip_id")
-    stop_times = matching(raw["stop_times"], trip_ids, "trip_id")
+    trips, stop_times = materialize_all(
+        matching(raw["trips"], trip_ids, "trip_id"),
+        matching(raw["stop_times"], trip_ids, "trip_id"),
+    )
     return {
         "routes": matching(raw["routes"], trips, "route_id"),
         "stops": matching(raw["stops"], stop_times, "stop_id"),
