@@ -11,13 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from tripweave.operators.sizing import Deal, undealt
 
-def distribution(rows: DataFrame, keys: Sequence[str], value: Column) -> GroupedData:
-    """Group `rows` for the aggregates below, as one row per `value` with its `weight` in rows."""
-    counted = rows.groupBy(*keys, value.cast("bigint").alias("value")).agg(
-        F.count("*").alias("weight")
-    )
-    return weighted_distribution(counted, keys)
+
+def distribution(
+    rows: DataFrame, keys: Sequence[str], value: Column, deal: Deal = undealt
+) -> GroupedData:
+    """Group `rows` for the aggregates below, as one row per `value` with its `weight` in rows.
+
+    `deal` is for groups so small that few values repeat, and counting leaves nearly all rows.
+    """
+    values = deal(rows.select(*keys, value.cast("bigint").alias("value")), *keys, "value")
+    counted = values.groupBy(*keys, "value").agg(F.count("*").alias("weight"))
+    return weighted_distribution(deal(counted, *keys), keys)
 
 
 def weighted_distribution(counted: DataFrame, keys: Sequence[str]) -> GroupedData:

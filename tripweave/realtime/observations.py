@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripweave.functions.clock import interval, local_time
 from tripweave.operators.joins import lookup, matching
 from tripweave.operators.ordered import following, previous
+from tripweave.operators.sizing import grouped
 from tripweave.timetable.calls import Calls
 
 RUN = ("service_date", "trip_id")
@@ -27,7 +28,7 @@ def observations(updates: DataFrame) -> DataFrame:
     """The last report on each call of each run, if it gives a delay. Corrections thus win."""
     call = [*RUN, "stop_sequence"]
     report = F.struct(*REPORT_ORDER, "stop_id", "schedule_relationship", "arrival_delay")
-    last = updates.dropna(subset=call).groupBy(*call).agg(F.max(report).alias("report"))
+    last = grouped(updates.dropna(subset=call), *call).agg(F.max(report).alias("report"))
     usable = last.select(*call, "report.*").where(GIVES_DELAY)
     return usable.select(*call, "stop_id", "arrival_delay", "reported_at")
 

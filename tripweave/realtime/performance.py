@@ -9,6 +9,7 @@ from tripweave.functions.clock import HOUR_S
 from tripweave.operators import quantiles
 from tripweave.operators.joins import lookup, matching, side_by_side
 from tripweave.operators.ordered import Groups, following, previous
+from tripweave.operators.sizing import dealer
 from tripweave.realtime.observations import (
     EARLY_S,
     LATE_S,
@@ -27,7 +28,8 @@ def punctuality(trips: DataFrame, updates: DataFrame) -> DataFrame:
     routed = lookup(observations(updates), trip_routes(trips), "trip_id", "left")
     delay = F.col("value")
     on_time = quantiles.count(delay.between(EARLY_S, LATE_S))
-    return quantiles.distribution(routed, ["route_id", "service_date"], F.col("arrival_delay")).agg(
+    keys, deal = ["route_id", "service_date"], dealer(updates.sparkSession, updates.count())
+    return quantiles.distribution(routed, keys, F.col("arrival_delay"), deal).agg(
         quantiles.count().alias("observations"),
         quantiles.count(delay < EARLY_S).alias("early"),
         on_time.alias("on_time"),
