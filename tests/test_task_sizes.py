@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 from tripweave.cli import all_jobs
 from tripweave.operators import sizing
+from tripweave.sketches import counts
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +56,21 @@ def test_an_oversized_group_is_combined_in_several_tasks(spark):
     least = sizing.grouped(rows, "key").agg(F.min("text"), F.count("*"))
     assert dealt_by(least) == ["key _input"]
     assert_same_rows(least, [(97, "0", 98), (98, "98", 1), (99, "99", 1)])
+
+
+def test_delays_are_dealt_out_before_they_are_sketched(dealing_spark):
+    trips = dealing_spark.range(2).selectExpr("string(id) trip_id", "'R' || id route_id")
+    updates = dealing_spark.range(600).selectExpr(
+        "id update_id",
+        "string(id % 2) trip_id",
+        "DATE'2026-02-10' service_date",
+        "'A' stop_id",
+        "int(id) stop_sequence",
+        "'SCHEDULED' schedule_relationship",
+        "int(id DIV 2 + 1) arrival_delay",
+        "TIMESTAMP_NTZ'2026-02-10 08:00' reported_at",
+    )
+    rows = counts.delay_percentiles(trips, updates)
+    assert any("stop_sequence" in keys for keys in dealt_by(rows))
+    groups = [("network", None, 600), ("route", "R0", 300), ("route", "R1", 300)]
+    assert_same_rows(rows_of(rows), [(*group, 150.0, 270.0, 297.0) for group in groups])

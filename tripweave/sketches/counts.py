@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tripweave.models.marts import ROUTE_NAME_AND_TYPE
 from tripweave.operators.joins import collapse, lookup, stack
-from tripweave.realtime.observations import observations
+from tripweave.operators.sizing import dealer
+from tripweave.realtime.observations import RUN, observations
 from tripweave.storage.scratch import materialize
 from tripweave.timetable.calls import trip_routes, visits
 
@@ -95,7 +96,11 @@ def delay_percentiles(trips: DataFrame, updates: DataFrame) -> DataFrame:
     routed = lookup(observations(updates), trip_routes(trips), "trip_id", "left")
     percents = (50, 90, 99)
     shares = [percent / 100 for percent in percents]
-    groups = routed.rollup("route_id").agg(
+    # The rollup doubles the rows, and a task that meets many routes sorts them all. The calls of a
+    # run stay together up to a point, which makes for fewer sketches.
+    deal = dealer(updates.sparkSession, 2 * updates.count())
+    dealt = deal(routed, *RUN, F.shiftright("stop_sequence", 10))
+    groups = dealt.rollup("route_id").agg(
         F.when(F.grouping("route_id") == 1, "network").otherwise("route").alias("grain"),
         F.count("*").alias("observations"),
         F.percentile_approx("arrival_delay", shares, _PERCENTILE_ACCURACY).alias("delays"),
