@@ -74,3 +74,10 @@ def test_delays_are_dealt_out_before_they_are_sketched(dealing_spark):
     assert any("stop_sequence" in keys for keys in dealt_by(rows))
     groups = [("network", None, 600), ("route", "R0", 300), ("route", "R1", 300)]
     assert_same_rows(rows_of(rows), [(*group, 150.0, 270.0, 297.0) for group in groups])
+
+
+def test_stop_spacing_deals_out_calls_without_their_times(dealing_spark, mixed):
+    rows = all_jobs()["route_stop_spacing"](dealing_spark, mixed)
+    assert dealt_by(rows) == ["trip_id"]
+    assert "arrival_time" not in plan_of(rows)
+    assert_matches_sql(rows, mixed, "route_stop_spacing")

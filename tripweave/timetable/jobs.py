@@ -98,7 +98,7 @@ def route_stop_spacing(
     """
     data = Dataset.open(spark, source)
     positions = stop_positions(data.stops, region)
-    return trips.stop_spacing(data.trips, Calls(data.stop_times), positions, short_m)
+    return trips.stop_spacing(data.trips, Calls(data.stop_times, timed=False), positions, short_m)
 
 
 def stop_service_span(spark: SparkSession, source: Source) -> DataFrame:
