@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +82,11 @@ def test_stop_spacing_deals_out_calls_without_their_times(dealing_spark, mixed):
     assert dealt_by(rows) == ["trip_id"]
     assert "arrival_time" not in plan_of(rows)
     assert_matches_sql(rows, mixed, "route_stop_spacing")
+
+
+def test_the_streamed_fact_is_tightly_compressed(dealing_spark, mixed):
+    fact = all_jobs()["stream_trip_stops"](dealing_spark, mixed)
+    footers = [pq.ParquetFile(path).metadata for path in fact.inputFiles()]
+    codecs = {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+    assert codecs == {"ZSTD"}
+    assert_matches_sql(fact, mixed, "stream_trip_stops")

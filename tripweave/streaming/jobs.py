@@ -45,7 +45,8 @@ def stream_trip_stops(
     fact = trip_stops(**standing, stop_times=stage("stop_times", arriving))
     root = output_dir or scratch_path(spark)
     table = f"{root}/fct_trip_stops"
-    run_query(spark, fact.writeStream.format("parquet").option("path", table), root, pace)
+    writer = fact.writeStream.format("parquet").options(path=table, compression="zstd")
+    run_query(spark, writer, root, pace)
     return spark.read.schema(fact.schema).parquet(table)
 
 
