@@ -1,13 +1,16 @@
 """Large feeds are worked through in small tasks and narrow rows. All rows here are made up."""
 
 import re
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_dataset
 from tripweave.cli import all_jobs
+from tripweave.models import marts
+from tripweave.models.staging import read_staged
 from tripweave.operators import sizing
 from tripweave.sketches import counts
 
@@ -90,3 +93,20 @@ def test_the_streamed_fact_is_tightly_compressed(dealing_spark, mixed):
     codecs = {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
     assert codecs == {"ZSTD"}
     assert_matches_sql(fact, mixed, "stream_trip_stops")
+
+
+def test_the_wide_fact_joins_packed_times_and_restores_any_text(dealing_spark, tmp_path):
+    # The malformed times are made up for the test.
+    times = ["00:00:00", "08:05:09", "25:61:00", "99:99:99", "8:05:09", "108:05:09", "-1:00:00"]
+    times += ["08:05:09\n", " 08:05:09", "\u0660\u0668:05:09", "080509", "", None]
+    numbers = [0, 1, 4095, 4096, -1, 2**31 - 1, None]
+    folder = write_dataset(
+        tmp_path,
+        raw_trips=[("R", "S", "T", "North", "0")],
+        raw_stop_times=[("T", a, d, "A", n) for a, d, n in product(times, times, numbers)],
+    )
+    fact = marts.trip_stops(**read_staged(dealing_spark, folder))
+    plan = plan_of(fact)
+    carried = plan[plan.index("Join [coalesce(variant") : plan.index("Join [coalesce(trip_id")]
+    assert "arrival_time" not in carried
+    assert_matches_sql(fact, folder, "fct_trip_stops")

@@ -15,6 +15,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripweave.models.timings import pack_timings, unpack_timings
 from tripweave.operators.joins import (
     collapse,
     distinct_side_by_side,
@@ -138,6 +139,7 @@ def trip_stops(
     Few trips get their route names first, which spares the stop times a join. Many trips need a
     shuffle by trip, which would scatter the rows of each stop and route so that no name compresses.
     The stop times then take only a variant number from their trip, and end up grouped by it.
+    Their sequence numbers and times go through the shuffles as a single number.
     """
     route, stop, trip = ([*scope, key] for key in ("route_id", "stop_id", "trip_id"))
     crowded_routes, crowded_stops, crowded_trips = concurrently(
@@ -154,8 +156,10 @@ def trip_stops(
         return fan_out(placed, named_trips, trip, crowded_trips)
     variants, numbered = _trip_variants(trips, scope)
     named_variants = fan_out(variants, names, route, crowded_routes).drop(*scope)
-    placed = fan_out(fan_out(visits, numbered, trip, crowded_trips), places, stop, crowded_stops)
-    return lookup(placed, named_variants.hint("merge"), "variant", "left").drop("variant")
+    on_trips = fan_out(pack_timings(visits), numbered, trip, crowded_trips)
+    placed = fan_out(on_trips, places, stop, crowded_stops)
+    named = unpack_timings(lookup(placed, named_variants.hint("merge"), "variant", "left"))
+    return named.select(*scope, *_VISIT, *_STOP_DETAILS, *_TRIP_DETAILS, *ROUTE_NAME)
 
 
 def _trip_variants(trips: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, DataFrame]:
