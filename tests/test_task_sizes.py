@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_dataset
 from tripweave.cli import all_jobs
+from tripweave.learning import delays
 from tripweave.models import marts
 from tripweave.models.staging import read_staged
 from tripweave.operators import sizing
 from tripweave.sketches import counts
+from tripweave.sources.dataset import Dataset
 
 
 @pytest.fixture(scope="module")
@@ -110,3 +112,14 @@ def test_the_wide_fact_joins_packed_times_and_restores_any_text(dealing_spark, t
     carried = plan[plan.index("Join [coalesce(variant") : plan.index("Join [coalesce(trip_id")]
     assert "arrival_time" not in carried
     assert_matches_sql(fact, folder, "fct_trip_stops")
+
+
+def described_observations(data):
+    return delays.described_observations(data.trips, data.stop_times, data.updates)
+
+
+def test_observations_meet_their_calls_in_dealt_tasks(spark, dealing_spark, mixed):
+    rows = described_observations(Dataset(dealing_spark, mixed))
+    assert dealt_by(rows).count("trip_id stop_sequence") == 2
+    assert not re.search("SortMergeJoin .*LeftSemi", plan_of(rows))
+    assert_same_rows(rows, rows_of(described_observations(Dataset(spark, mixed))))

@@ -9,6 +9,7 @@ from tripweave.functions.clock import hour_of_day
 from tripweave.learning.effects import MedianEffects, Term, overall_median
 from tripweave.operators.joins import lookup
 from tripweave.operators.ordered import row_number, running_min
+from tripweave.operators.sizing import dealer
 from tripweave.realtime.observations import RUN, observations
 from tripweave.storage.store import TableStore
 from tripweave.timetable.calls import Calls, trip_routes
@@ -44,7 +45,11 @@ def described_observations(
         F.expr(f"(nth - 1) DIV {_CALLS_PER_STRETCH} AS stretch"),
         hour_of_day(F.col("start_s")).alias("start_hour"),
     )
-    placed = lookup(observations(updates), planned, ["trip_id", "stop_sequence"], "left")
+    # A call is observed once a day at most, so no key of this join is frequent.
+    call, observed = ["trip_id", "stop_sequence"], observations(updates)
+    deal = dealer(updates.sparkSession, calls.max_rows + updates.count())
+    met = deal(observed, *call).join(deal(planned, *call), call, "left")
+    placed = met.select(*observed.columns, *planned.drop(*call).columns)
     routed = lookup(placed, trip_routes(trips), "trip_id", "left")
     return routed.withColumn("weekend", F.weekday("service_date") >= 5)
 

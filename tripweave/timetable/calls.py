@@ -97,7 +97,8 @@ class Calls:
         self._trips = Groups(stop_times.where("trip_id IS NOT NULL"), "trip_id")
         keyed = identified("stop_times", stop_times).where("stop_sequence IS NOT NULL")
         if of_trips is not None:
-            keyed = self._trips.join(keyed, of_trips.select("trip_id").distinct(), "left_semi")
+            wanted = partitioned_if_large(of_trips.select("trip_id").distinct(), of_trips)
+            keyed = self._trips.join(keyed, wanted, "left_semi")
         values = ["stop_id", "arrival_time", "departure_time"] if timed else ["stop_id"]
         if positions is not None:
             keyed, values = lookup(keyed, positions, "stop_id", "left"), [*values, "position"]
