@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_dataset
 from tripweave.cli import all_jobs
-from tripweave.learning import delays
+from tripweave.learning import delays, late_finish
 from tripweave.models import marts
 from tripweave.models.staging import read_staged
 from tripweave.operators import sizing
@@ -123,3 +123,12 @@ def test_observations_meet_their_calls_in_dealt_tasks(spark, dealing_spark, mixe
     assert dealt_by(rows).count("trip_id stop_sequence") == 2
     assert not re.search("SortMergeJoin .*LeftSemi", plan_of(rows))
     assert_same_rows(rows, rows_of(described_observations(Dataset(spark, mixed))))
+
+
+def test_observations_are_dealt_out_before_runs_are_described(spark, dealing_spark, mixed):
+    rows, expected = (
+        late_finish.described_runs(described_observations(data), data.stop_times)
+        for data in (Dataset(dealing_spark, mixed), Dataset(spark, mixed))
+    )
+    assert "service_date trip_id" in dealt_by(rows)
+    assert_same_rows(rows, rows_of(expected))

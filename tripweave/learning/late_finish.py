@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripweave.learning.effects import MedianEffects, Term
 from tripweave.operators.joins import lookup
+from tripweave.operators.sizing import grouped
 from tripweave.realtime.observations import LATE_S, RUN
 from tripweave.schemas import literal_table
 from tripweave.storage.scratch import materialize
@@ -35,7 +36,7 @@ FEATURES = {
 def described_runs(described: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Runs with two or more observations: what is known at the first, and how they ended."""
     known = F.struct("arrival_delay", "nth", "start_hour", "weekend", "route_id")
-    runs = described.groupBy(*RUN).agg(
+    runs = grouped(described, *RUN).agg(
         F.min_by(known, "stop_sequence").alias("first"),
         F.max_by("arrival_delay", "stop_sequence").alias("last_delay_s"),
         F.count("*").alias("observations"),
