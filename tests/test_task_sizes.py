@@ -132,3 +132,10 @@ def test_observations_are_dealt_out_before_runs_are_described(spark, dealing_spa
     )
     assert "service_date trip_id" in dealt_by(rows)
     assert_same_rows(rows, rows_of(expected))
+
+
+@pytest.mark.parametrize("name", ["running_time_advice", "segment_delay_gain"])
+def test_the_calls_of_runs_meet_their_delays_in_dealt_tasks(dealing_spark, mixed, name):
+    rows = all_jobs()[name](dealing_spark, mixed)
+    assert dealt_by(rows).count("service_date trip_id stop_sequence") == 3
+    assert_matches_sql(rows, mixed, name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripweave.functions.clock import interval, local_time
 from tripweave.operators.joins import lookup, matching
 from tripweave.operators.ordered import following, previous
-from tripweave.operators.sizing import grouped
+from tripweave.operators.sizing import dealer, grouped
 from tripweave.timetable.calls import Calls
 
 RUN = ("service_date", "trip_id")
@@ -48,8 +48,10 @@ def reported_dates(dates: DataFrame, updates: DataFrame) -> DataFrame:
 def run_calls(calls: Calls, updates: DataFrame) -> DataFrame:
     """All calls of every reported run, with the `arrival_delay` of those that were observed."""
     scheduled = lookup(calls.rows, reported_runs(updates).select(*RUN), "trip_id")
-    delays = observations(updates).select(*RUN, "stop_sequence", "arrival_delay")
-    return scheduled.join(delays, [*RUN, "stop_sequence"], "left")
+    call = [*RUN, "stop_sequence"]
+    delays = observations(updates).select(*call, "arrival_delay")
+    deal = dealer(updates.sparkSession, calls.max_rows + updates.count())
+    return deal(scheduled, *call).join(deal(delays, *call), call, "left")
 
 
 def realized_calls(calls: Calls, updates: DataFrame) -> DataFrame:
