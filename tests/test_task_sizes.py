@@ -139,3 +139,11 @@ def test_the_calls_of_runs_meet_their_delays_in_dealt_tasks(dealing_spark, mixed
     rows = all_jobs()[name](dealing_spark, mixed)
     assert dealt_by(rows).count("service_date trip_id stop_sequence") == 3
     assert_matches_sql(rows, mixed, name)
+
+
+def test_a_hubs_sketch_is_handed_over_in_dealt_tasks(dealing_spark, monkeypatch):
+    monkeypatch.setattr(counts, "_TAKERS_PER_COPY", 7, raising=False)
+    stops = "explode(array('hub', 'S' || id)) stop_id"
+    rows = counts.stop_reach(dealing_spark.range(40).selectExpr("'R' || id route_id", stops))
+    assert set(dealt_by(rows)) == {"route_id copy", "stop_id copy"}
+    assert_same_rows(rows, [("hub", 40, 41, 41), *((f"S{n}", 1, 2, 41) for n in range(40))])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripweave.models.marts import ROUTE_NAME_AND_TYPE
 from tripweave.operators.joins import collapse, lookup, stack
-from tripweave.operators.sizing import dealer
+from tripweave.operators.sizing import Deal, dealer, undealt
 from tripweave.realtime.observations import RUN, observations
 from tripweave.storage.scratch import materialize
 from tripweave.timetable.calls import trip_routes, visits
@@ -26,6 +26,12 @@ _PERCENTILE_ACCURACY = 2000
 # Sketches of a whole table are merged in this many groups first, so no task merges them all.
 _MERGE_GROUPS = 256
 
+# A full sketch takes the memory of about this many narrow rows.
+_ROWS_PER_SKETCH = 32
+
+# One copy of a sketch serves about this many takers, so those of a hub spread over many tasks.
+_TAKERS_PER_COPY = 1000
+
 
 def route_estimates(routes: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """The busiest-routes figures from staged tables, with estimated trips and stops.
@@ -55,12 +61,15 @@ def stop_reach(served: DataFrame) -> DataFrame:
     stop sets are passed from routes to stops, back to routes and to stops again instead.
     """
     served = materialize(served)
+    deal = dealer(served.sparkSession, served.count() * _ROWS_PER_SKETCH)
+    givers = F.count("*").alias("givers")
 
     def passed_on(sketches: DataFrame, giver: str, taker: str) -> DataFrame:
-        taken = lookup(served, sketches.select(giver, "stops"), giver).groupBy(taker)
-        return taken.agg(F.hll_union_agg("stops").alias("stops"), F.count("*").alias("givers"))
+        taken = _handed_over(served, sketches, giver, taker, deal).groupBy(taker)
+        return taken.agg(F.hll_union_agg("stops").alias("stops"), givers)
 
-    on_route = materialize(served.groupBy("route_id").agg(_sketch("stop_id").alias("stops")))
+    routes = served.groupBy("route_id")
+    on_route = materialize(routes.agg(_sketch("stop_id").alias("stops"), givers))
     direct = materialize(passed_on(on_route, "route_id", "stop_id"))
     one_change = passed_on(passed_on(direct, "stop_id", "route_id"), "route_id", "stop_id")
     size = F.hll_sketch_estimate("stops")
@@ -68,6 +77,24 @@ def stop_reach(served: DataFrame) -> DataFrame:
     return near.join(one_change.select("stop_id", size.alias("one_change_stops")), "stop_id")
 
 
+def _handed_over(
+    served: DataFrame, sketches: DataFrame, giver: str, taker: str, deal: Deal
+) -> DataFrame:
+    """Each served pair with the sketch of its `giver`, whose number of pairs is in `givers`.
+
+    A pair enters this join with a few bytes and leaves it with kilobytes, which its task then
+    sorts. Spark would size the tasks by what enters.
+    """
+    if deal is undealt:
+        return lookup(served, sketches.select(giver, "stops"), giver)
+    copies = F.ceil(F.col("givers") / _TAKERS_PER_COPY)
+    sized = lookup(served, served.groupBy(giver).agg(F.count("*").alias("givers")), giver)
+    takers = sized.select(giver, taker, F.pmod(F.xxhash64(taker), copies).alias("copy"))
+    every_copy = F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy")
+    offers, keys = sketches.select(giver, "stops", every_copy), [giver, "copy"]
+    return deal(takers, *keys).join(deal(offers, *keys).hint("merge"), keys)
+
+
 def frequent_stops(stop_times: DataFrame, min_share: float) -> DataFrame:
     """All stops with `min_share` of the stop times, and none with under half of that.
 
