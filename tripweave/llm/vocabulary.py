@@ -2,17 +2,20 @@
 
 Texts are split at safe boundaries, which no token can span: before white space that follows another
 character. A text of any length thus becomes short pieces, and as most pieces recur, a task hands
-only those to the library that it has not met yet.
+only those to the library that it has not met yet. Where a tokenizer merges within lower-cased words
+only, a piece is the bare word, which recurs more often still.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -40,6 +43,22 @@ _UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
 _MARKER = " ~"
 _SPACED_WORD = re.compile(rf" [^\s~{_WORD_MARK}]+")
 
+# The steps before the merges of a tokenizer that sees only lower-cased words, as its file has them.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_BRACKETED_NAME = re.compile(r"<\|\w+\|>")
+
+# In UTF-8, no combining mark starts with a smaller byte.
+_FIRST_MARK_BYTE = 0xCC
+
 _REMEMBERED_BYTES = 32 << 20
 _PIECES_PER_CALL = 2048
 _WORDS_PER_RUN = 32
@@ -58,6 +77,8 @@ class Vocabulary:
         if file.suffix not in kinds:
             raise ValueError(f"{path} ends in none of {', '.join(kinds)}")
         self._kind, self._content = kinds[file.suffix], file.read_bytes()
+        if self._kind is _JsonEncoder and _sees_only_words(json.loads(self._content)):
+            self._kind = _WordEncoder
 
     def encoder(self) -> Encoder:
         """Load the tokenizer, which a task should do once."""
@@ -76,7 +97,7 @@ class _Memo:
     def forget(self) -> None:
         self._pieces = self._results = pa.array([], pa.large_binary())
 
-    def get(self, distinct: pa.Array, compute: Callable[[list[str]], list[bytes]]) -> pa.Array:
+    def get(self, distinct: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
         if self._pieces.nbytes + self._results.nbytes > _REMEMBERED_BYTES:
             self.forget()
         places = np.full(len(distinct) + 1, -1)
@@ -86,9 +107,7 @@ class _Memo:
         places[unknown] = len(self._pieces) + np.arange(len(unknown))
         new, results = distinct.take(unknown), [self._results]
         for first in range(0, len(new), _PIECES_PER_CALL):
-            pieces = new.slice(first, _PIECES_PER_CALL).to_numpy(zero_copy_only=False)
-            computed = compute([piece.decode(errors="replace") for piece in pieces])
-            results.append(pa.array(computed, pa.large_binary()))
+            results.append(compute(new.slice(first, _PIECES_PER_CALL)))
         self._pieces = pa.concat_arrays([self._pieces, new])
         self._results = pa.concat_arrays(results)
         return self._results.take(places[:-1])
@@ -130,12 +149,13 @@ class Encoder(ABC):
     def _encode(self, texts: list[str]) -> Sequence[list[int]]:
         """The library's ids for each text."""
 
-    def _packed_ids(self, pieces: list[str]) -> list[bytes]:
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
         """Each piece's ids as 32-bit numbers."""
-        packed = self._in_runs(pieces) if self._cut_before and len(self._marker) == 1 else {}
-        rest = [piece for piece in pieces if piece not in packed]
+        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
+        packed = self._in_runs(texts) if self._cut_before and len(self._marker) == 1 else {}
+        rest = [text for text in texts if text not in packed]
         packed.update(zip(rest, (array("I", ids).tobytes() for ids in self._encode(rest))))
-        return list(map(packed.get, pieces))
+        return pa.array(list(map(packed.get, texts)), pa.large_binary())
 
     def _in_runs(self, pieces: list[str]) -> dict[str, bytes]:
         """The ids of the pieces that are a space and a word.
@@ -155,6 +175,10 @@ class Encoder(ABC):
     def _prepared(self, texts: Texts) -> Texts:
         return texts
 
+    def _is_safe(self, texts: Texts, cuts: np.ndarray) -> np.ndarray:
+        """For each cut before one of `_cut_before`, whether no token can span it."""
+        return ~self._ends_space[texts.data[cuts - 2], texts.data[cuts - 1]]
+
     def _pieces(self, texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
         texts = self._prepared(texts)
         data = texts.data
@@ -162,8 +186,8 @@ class Encoder(ABC):
         for byte in self._cut_before:
             is_cut[2:-1] |= data[2:] == byte
         is_cut[texts.bounds - 1] = False
-        spaces = np.flatnonzero(is_cut)
-        pieces, bounds = texts.cut(spaces[~self._ends_space[data[spaces - 2], data[spaces - 1]]])
+        cuts = np.flatnonzero(is_cut)
+        pieces, bounds = texts.cut(cuts[self._is_safe(texts, cuts)])
         return pieces.to_arrow().dictionary_encode(), bounds
 
 
@@ -197,6 +221,91 @@ class _JsonEncoder(Encoder):
         return [encoding.ids for encoding in encodings]
 
 
+def _sees_only_words(definition: dict) -> bool:
+    """Whether a `.json` tokenizer has exactly the rules that `_WordEncoder` relies on."""
+    added = [token["content"] for token in definition.get("added_tokens", [])]
+    return (
+        (definition.get("normalizer") or {}).get("normalizers") == _WORD_NORMALIZERS
+        and (definition.get("pre_tokenizer") or {}).get("pretokenizers") == _WORD_SPLITTERS
+        and bool(definition["model"].get("end_of_word_suffix"))
+        and all(map(_BRACKETED_NAME.fullmatch, added))
+    )
+
+
+class _WordEncoder(_JsonEncoder):
+    """A tokenizer that lower-cases, drops white space, and never merges letters with punctuation.
+
+    A word is thus the same piece with a capital, at the start of a line and before a comma. One
+    that is in normal form already goes straight to the library's merges, since normalizing and
+    splitting cost almost as much as they do. Any other piece passes through the whole tokenizer.
+    """
+
+    _cut_before = b' ,.;:!?)"'
+
+    @cached_property
+    def _letters(self) -> str:
+        """The letters of one or two bytes that normalizing leaves alone, also beside each other."""
+        normal = self._tokenizer.normalizer.normalize_str
+        return "".join(c for c in map(chr, range(0x800)) if c.isalpha() and normal(c) == c)
+
+    @cached_property
+    def _ends_letter(self) -> np.ndarray:
+        """For each pair of bytes, whether one of `_letters` ends with it."""
+        endings = np.zeros((256, 256), bool)
+        for letter in self._letters:
+            endings[..., *letter.encode()] = True
+        return endings
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """For each id, whether it is the last of a word."""
+        ids, suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
+        last = np.zeros(max(ids.values()) + 1, bool)
+        last[[number for token, number in ids.items() if token.endswith(suffix)]] = True
+        return last
+
+    @cached_property
+    def _merger(self) -> tokenizers.Tokenizer:
+        """The tokenizer for words of `_letters` between spaces."""
+        merger, steps = tokenizers.Tokenizer(self._tokenizer.model), tokenizers.pre_tokenizers
+        as_bytes = steps.ByteLevel(add_prefix_space=False, use_regex=False)
+        merger.pre_tokenizer = steps.Sequence([steps.WhitespaceSplit(), as_bytes])
+        return merger
+
+    def _prepared(self, texts: Texts) -> Texts:
+        data = texts.data.copy()
+        data[data == ord("\n")] = ord(" ")
+        capitals = 1 + np.flatnonzero((data[1:-1] >= ord("A")) & (data[1:-1] <= ord("Z")))
+        # Case matters within a special string, and before a mark that joins only the small letter.
+        is_free = (data[capitals - 1] == ord(" ")) & (data[capitals + 1] < _FIRST_MARK_BYTE)
+        data[capitals[is_free]] += ord("a") - ord("A")
+        return Texts(data, texts.bounds)
+
+    def _is_safe(self, texts: Texts, cuts: np.ndarray) -> np.ndarray:
+        data = texts.data
+        # The inside of a run of spaces stays one piece.
+        safe = (data[cuts - 1] != ord(" ")) | (data[cuts + 1] != ord(" "))
+        is_sign = data[cuts] != ord(" ")
+        signs = cuts[is_sign]
+        after_letter = self._ends_letter[data[signs - 2], data[signs - 1]]
+        # Two bytes of different texts are no letter.
+        safe[is_sign] = after_letter & ~np.isin(signs - 1, texts.bounds, kind="table")
+        return safe
+
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        is_word = pc.match_substring_regex(pieces.view(pa.large_string()), f"^ [{self._letters}]+$")
+        words = Texts.of(pieces.filter(is_word))
+        runs = Texts(words.data, np.append(words.bounds[:-1:_WORDS_PER_RUN], len(words.data)))
+        merged = self._merger.encode_batch_fast(runs.to_arrow().cast(pa.large_string()).to_pylist())
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in merged), np.uint32)
+        bounds = 4 * np.flatnonzero(np.append(True, self._ends_word[ids]))
+        if len(bounds) != len(words.bounds):
+            return super()._packed_ids(pieces)
+        others = super()._packed_ids(pieces.filter(pc.invert(is_word)))
+        packed = pa.concat_arrays([others, Texts(ids.view(np.uint8), bounds).to_arrow()])
+        return packed.take(pc.rank(is_word, tiebreaker="first").to_numpy() - 1)
+
+
 class _PieceEncoder(Encoder):
     """The model puts a space before its input, so every piece has one that is taken off for it."""
 
